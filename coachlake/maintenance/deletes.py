@@ -100,7 +100,24 @@ def delete_rows(db: Database, name: str, keys: DataFrame) -> Deletion:
     wanted = _stored(db, table, keys)
     blockers = stage(_blockers(db, table, wanted))
     deleted = stage(wanted.join(blockers.selectExpr("row_key AS key"), "key", "anti"))
-    return Deletion(dict(_after_delete(db, table, deleted)), deleted, _described(table, blockers))
+    tables = {name: _without(db, table, deleted), **children_after_delete(db, table, deleted)}
+    return Deletion(tables, deleted, _described(table, blockers))
+
+
+def children_after_delete(db: Database, table: Table, keys: DataFrame) -> dict[str, DataFrame]:
+    """The other tables that change, by cascade or by detaching, when these keys are deleted."""
+    changed = {}
+    for child, fk in children_of(table.name):
+        gone = keys.toDF(fk.column)
+        if fk.on_delete is OnDelete.CASCADE:
+            changed[child.name] = lookup(db[child.name], gone, fk.column, "anti")
+            dropped = lookup(db[child.name], gone, fk.column, "semi").select(child.key)
+            changed |= children_after_delete(db, child, dropped)
+        elif fk.on_delete is OnDelete.SET_NULL:
+            marked = lookup(db[child.name], gone.withColumn("gone", F.lit(True)), fk.column)
+            parent = F.when(F.isnull("gone"), F.col(fk.column))
+            changed[child.name] = marked.withColumn(fk.column, parent).drop("gone")
+    return changed
 
 
 def _delete_requested(db: Database, table: Table, warehouse: Warehouse) -> Deletion:
@@ -153,19 +170,6 @@ def _blocking_rows(db: Database, table: Table, doomed: DataFrame) -> Iterator[Da
             yield children.select("row_key", *place)
 
 
-def _after_delete(db: Database, table: Table, keys: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    yield table.name, _without(db, table, keys)
-    for child, fk in children_of(table.name):
-        gone = keys.toDF(fk.column)
-        if fk.on_delete is OnDelete.CASCADE:
-            children = db[child.name].join(gone, fk.column, "semi").select(child.key)
-            yield from _after_delete(db, child, children.toDF("key"))
-        elif fk.on_delete is OnDelete.SET_NULL:
-            marked = lookup(db[child.name], gone.withColumn("gone", F.lit(True)), fk.column)
-            parent = F.when(F.isnull("gone"), F.col(fk.column))
-            yield child.name, marked.withColumn(fk.column, parent).drop("gone")
-
-
 def _dependents(db: Database, table: Table, removed: dict[str, DataFrame]) -> DataFrame:
     """The `key` and `depth` of the table's rows that point at a removed row."""
     ways = [

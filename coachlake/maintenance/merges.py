@@ -17,7 +17,7 @@ from coachlake.maintenance.intake import Intake
 from coachlake.model import TABLES, Table
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.staging import stage
-from coachlake.quality.requests import REQUEST_ORDER, WRITES, carrier, raw, sets, value
+from coachlake.quality.requests import REQUEST_ORDER, WRITES, carrier, inserted_value, raw, sets
 from coachlake.sources.database import Source
 from coachlake.sources.warehouse import Replace, Target
 
@@ -53,16 +53,26 @@ def patches(table: Table, edits: DataFrame, *also_by: Column) -> DataFrame:
 
     A patch wraps the last value set in a struct, which tells "set to null" from "never set".
     """
-    turn = F.struct(*REQUEST_ORDER)
-    last_set = [
-        F.max_by(F.struct(value(table, c).alias("value")), F.when(sets(c), turn)).alias(f"patch_{c}")
-        for c in editable(table)
-    ]
+
+    def last_set(column: str) -> Column:
+        written = sets(column)
+        if column in table.defaults:
+            written |= F.col("verb") == "insert"
+        wrapped = F.struct(inserted_value(table, column).alias("value"))
+        return F.max_by(wrapped, F.when(written, F.struct(*REQUEST_ORDER))).alias(f"patch_{column}")
+
     return edits.groupBy(raw(table.key).alias(table.key), *also_by).agg(
-        F.count("*").alias("applied_requests"), *last_set
+        F.count("*").alias("applied_requests"), *map(last_set, editable(table))
     )
 
 
+def apply_patches(table: Table, rows: DataFrame, changes: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """The table's rows, and a blank row for each of the new keys, with their patches applied."""
+    # A left join, unlike a full one, leaves the table unshuffled when the patches are few.
+    columns = (patched(column, F.col(f"patch_{column}")) for column in editable(table))
+    return union_all([rows, new_keys]).join(changes, table.key, "left").select(table.key, *columns)
+
+
 def patched(column: str, patch: Column) -> Column:
     """A column's value once a patch, which may be null, is applied to it."""
     return F.when(F.isnotnull(patch), patch["value"]).otherwise(F.col(column)).alias(column)
@@ -73,12 +83,7 @@ def _merge(intake: Intake, table: Table, verbs: Collection[str]) -> DataFrame:
     decided = stage(_decide(table, stored, intake.judged(verbs, [table.name])))
     edits = decided.where(F.col("outcome") == APPLIED)
     changes = stage(patches(table, edits, F.col("is_stored")))
-
-    # A left join, unlike a full one, leaves the table unshuffled when the patches are few.
-    rows = union_all([stored, changes.where("NOT is_stored").select(key)])
-    merged = rows.join(changes, key, "left").select(
-        key, *(patched(column, F.col(f"patch_{column}")) for column in editable(table))
-    )
+    merged = apply_patches(table, stored, changes, changes.where("NOT is_stored").select(key))
     intake.commit(decided.drop("is_stored"), [APPLIED], Replace(table.name, merged))
     return (
         intake.warehouse[table.name]

@@ -139,13 +139,14 @@ class Ordered:
     _order: list[str]
     _has_cuts: bool
     _sort: bool
+    _shuffled: bool = False
 
     def scan(self, **measures: Measure) -> Ordered:
         """Add a column per measure. A further scan may use them and needs no further shuffle."""
         block = Window.partitionBy(*self._partition)
         forward, backward = block.orderBy(*self._order), block.orderBy(*map(F.desc, self._order))
         values = {name: measure.within(forward, backward) for name, measure in measures.items()}
-        blocks = self._blocks.withColumns(values)
+        blocks = self._by_block().withColumns(values)
         if self._has_cuts:
             # There is one carry per block of a cut group, so at most twice _MAX_BLOCKS.
             carries = F.broadcast(stage(self._carries(measures)))
@@ -155,7 +156,7 @@ class Ordered:
                 .withColumns(merged)
                 .drop(*(f"_carry_{name}" for name in measures))
             )
-        return replace(self, _blocks=blocks)
+        return replace(self, _blocks=blocks, _shuffled=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -167,6 +168,13 @@ class Ordered:
     def _partition(self) -> list[str]:
         return [*self._group, "_block"] if self._has_cuts else self._group
 
+    def _by_block(self) -> DataFrame:
+        # Left to itself, a window would accept rows that are already partitioned by the group alone.
+        if self._shuffled:
+            return self._blocks
+        shuffle = self._blocks.repartitionByRange if self._sort else self._blocks.repartition
+        return shuffle(*self._partition)
+
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         place = F.struct(*self._order)
         summaries = (
@@ -203,8 +211,6 @@ def ordered(
     if not is_small(rows):
         rows = rows if reread and by else stage(rows)
         rows, has_cuts = _cut_into_blocks(rows, list(group), F.struct(*place))
-    partition = [*group, "_block"] if has_cuts else list(group)
-    rows = rows.repartitionByRange(*partition) if sort else rows.repartition(*partition)
     return Ordered(rows, list(group), list(place), has_cuts, sort)
 
 

@@ -17,8 +17,7 @@ from coachlake.quality.requests import (
     raw,
     rights_fault,
     sets,
-    typed_fields,
-    unfit,
+    unfit_fields,
     value,
     with_fields,
 )
@@ -77,21 +76,10 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_value_types(spark: SparkSession, source: Source) -> DataFrame:
     """Unreadable payloads, and the values in readable ones that their column's type rejects."""
-    tables = [name for name in CORE_TABLES if typed_fields(TABLES[name])]
-
-    def finding(column: str, text: Column) -> Column:
-        return F.struct(*labels(column_name=column), text.alias("raw_value"))
-
-    def unfit_values(table: Table) -> Column:
-        return F.array(*(F.when(unfit(table, c), finding(c, raw(c))) for c in typed_fields(table)))
-
-    findings = F.when(F.isnull("fields"), F.array(finding("payload", F.col("payload")))).otherwise(
-        by_table(tables, unfit_values)
-    )
+    findings = F.coalesce(unfit_fields(CORE_TABLES), F.create_map(F.lit("payload"), "payload"))
     return (
         with_fields(deliveries(open_database(spark, source), WRITES, CORE_TABLES))
-        .select("request_id", "table_name", F.inline(findings))
-        .where("column_name IS NOT NULL")
+        .select("request_id", "table_name", F.explode(findings).alias("column_name", "raw_value"))
         .distinct()
     )
 

@@ -54,11 +54,6 @@ def carrier(column: str) -> str | None:
     return name if name in WRITE_REQUEST.names else None
 
 
-def typed_fields(table: Table) -> list[str]:
-    """The payload columns of a table whose text has to be cast."""
-    return [name for name, kind in table.columns.items() if kind != TEXT and not carrier(name)]
-
-
 def raw(column: str) -> Column:
     """The value that the request gives for a column, uncast; null if it is omitted."""
     return F.expr(carrier(column) or f"fields['{column}']")
@@ -82,9 +77,19 @@ def inserted_value(table: Table, column: str) -> Column:
     return F.when(sets(column), value(table, column)).otherwise(default)
 
 
-def unfit(table: Table, column: str) -> Column:
-    """Whether the request sets a column to text that its type does not accept."""
-    return F.isnotnull(raw(column)) & F.isnull(value(table, column))
+def unfit_fields(tables: Collection[str]) -> Column:
+    """Those of the `fields` whose text the type of their column does not accept."""
+
+    def unfit_in(table: Table) -> Column:
+        typed = {c: kind for c, kind in table.columns.items() if kind != TEXT and not carrier(c)}
+
+        def is_unfit(name: Column, text: Column) -> Column:
+            rejected = ((name == c) & F.isnull(strict_cast(text, kind)) for c, kind in typed.items())
+            return F.isnotnull(text) & any_of(rejected)
+
+        return F.map_filter("fields", is_unfit)
+
+    return by_table(tables, unfit_in)
 
 
 def by_table(tables: Collection[str], expression: Callable[[Table], Column]) -> Column:
@@ -121,17 +126,16 @@ def own_fault(tables: Collection[str]) -> Column:
     """
     inserting, deleting = F.col("verb") == "insert", F.col("verb") == "delete"
 
-    def fault_in(table: Table) -> Column:
+    def lacks_value(table: Table) -> Column:
         keyless = F.isnull(raw(table.key)) & (~inserting if table.serial else True)
         emptied = any_of(F.isnull(raw(c)) & (inserting | sets(c)) for c in table.not_null)
-        return (
-            F.when(deleting, F.when(keyless, "missing_value"))
-            .when(F.isnull("fields"), "unreadable")
-            .when(any_of(unfit(table, c) for c in typed_fields(table)), "bad_value")
-            .when(keyless | emptied, "missing_value")
-        )
-
-    return by_table(tables, fault_in)
+        return keyless | (emptied & ~deleting)
+
+    return (
+        F.when(~deleting & F.isnull("fields"), "unreadable")
+        .when(~deleting & (F.size(unfit_fields(tables)) > 0), "bad_value")
+        .when(by_table(tables, lacks_value), "missing_value")
+    )
 
 
 def judge(db: Database, delivered: DataFrame, tables: Collection[str]) -> DataFrame:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, DecimalType
 
 from coachlake.definitions import definition
-from coachlake.model import CORE_TABLES, SCHEMAS
+from coachlake.model import CORE_TABLES, SCHEMAS, WRITE_REQUEST
 from coachlake.session import TASK_ROWS
 
 # Settings under which small tables take the paths meant for large ones: nothing is broadcast, and
@@ -60,6 +63,28 @@ def write_database(folder: Path, **tables: Sequence[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def request(number: int, verb: str, table: str, **values) -> dict:
+    """An admin's request in a batch of its own. Values that have no column go into the payload."""
+    columns = {name: value for name, value in values.items() if name in WRITE_REQUEST.names}
+    return {
+        "request_id": number,
+        "batch_id": number,
+        "issued_at": "2026-01-01 12:00:00",
+        "actor_role": "admin",
+        "verb": verb,
+        "table_name": table,
+        "payload": json.dumps({name: v for name, v in values.items() if name not in columns}),
+        **columns,
+    }
+
+
+def typed(text: str | None, kind: DataType):
+    """Well-formed text as the Python value of a column of that type."""
+    if text is not None and isinstance(kind, DecimalType):
+        return Decimal(text).quantize(Decimal(10) ** -kind.scale, ROUND_HALF_UP)
+    return pa.scalar(text, pa.string()).cast(to_arrow_type(kind)).as_py()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of a folder under their names."""
     connection = duckdb.connect()
