@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlake.maintenance.appends import SERIAL_TABLES, with_new_ids
 from coachlake.maintenance.deletes import children_after_delete
+from coachlake.maintenance.holdings import row_subject
 from coachlake.maintenance.intake import Intake
 from coachlake.maintenance.merges import APPLIED, apply_patches, patches
 from coachlake.maintenance.verdicts import find_troubles, with_troubles
@@ -47,7 +48,7 @@ def replay_all_requests(spark: SparkSession, source: Source, target: Target = No
         with_troubles(requests, troubles)
         .withColumn("outcome", F.coalesce("fault", "trouble", rejected, F.lit(APPLIED)))
         .withColumn("new_id", F.when(F.col("outcome") == APPLIED, F.col("new_id")))
-        .drop("key", "spoiled", "trouble", "failed")
+        .drop("row", "spoiled", "trouble", "failed")
     )
     tables = _new_state(intake.db, decided.where(F.col("outcome") == APPLIED))
     replacements = (Replace(name, rows) for name, rows in tables.items())
@@ -55,24 +56,21 @@ def replay_all_requests(spark: SparkSession, source: Source, target: Target = No
 
 
 def _queue(intake: Intake) -> DataFrame:
-    """Each request with its own `fault`, its row's `key`, and its statement's `turn` and `spoiled`."""
+    """Each request with its own `fault`, its `row`, and its statement's `turn` and `spoiled`."""
     requests = with_fields(intake.undecided(intake.db["write_request"]).distinct())
     keyed = with_new_ids(intake.db, requests, SERIAL_TABLES, F.col("verb") == "insert")
-    named_key = by_table(CORE_TABLES, lambda table: raw(table.key).cast("string"))
-    requests = stage(
-        keyed.withColumns(
-            {
-                "fault": F.coalesce(rights_fault(), own_fault(CORE_TABLES)),
-                "key": F.coalesce(F.col("new_id").cast("string"), named_key),
-            }
-        )
-    )
+    fault = F.coalesce(rights_fault(), own_fault(CORE_TABLES))
+    requests = stage(keyed.withColumns({"fault": fault, "row": by_table(CORE_TABLES, _row_named)}))
     statements = requests.groupBy(_STATEMENT).agg(
         F.min(F.struct(*REQUEST_ORDER)).alias("turn"), (F.count("fault") > 0).alias("spoiled")
     )
     return lookup(requests, stage(statements), _STATEMENT)
 
 
+def _row_named(table: Table) -> Column:
+    return row_subject(table.name, F.coalesce("new_id", table.key) if table.serial else raw(table.key))
+
+
 def _new_state(db: Database, applied: DataFrame) -> dict[str, DataFrame]:
     # Edits are ordered by `issued_at` first, which here has to mean the turn of their statement.
     applied = applied.withColumn("issued_at", F.struct("turn", "issued_at"))

@@ -1,16 +1,12 @@
 """Deciding which statements of a long sequence succeed, without running them one by one.
 
-Every rule that involves other rows asks whether anybody *holds* something at that moment:
+Given a guess of which events take effect, windows give every row's history, and from that the number
+of holders of every subject at every turn. That answers all questions at once, and the answers are the
+next guess. A statement depends on earlier ones only, so every pass settles at least the earliest that
+was wrong, and a guess that repeats is exactly what running them in order gives.
 
-- `row/<table>/<key>` is held by that row while it exists;
-- `pin/<table>/<key>` is held by each child that forbids deleting that row;
-- `value/<table>/<values>` is held by each row with these values in the table's unique columns.
-
-Given a guess of which operations take effect, windows give every row's history and from that the
-number of holders at every turn, which answers all checks at once. The answers are the next guess. A
-statement depends on earlier ones only, so every pass settles at least the earliest that was wrong,
-and a guess that repeats is exactly what running them in order gives. The number of passes follows the
-longest chain of verdicts that hinge on each other, not the number of statements.
+The number of passes follows the longest chain of verdicts that hinge on each other, not the number of
+statements. The passes see only contested rows, those that can change the answer to some question.
 """
 
 from __future__ import annotations
@@ -18,243 +14,174 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachlake.functions.columns import labels
-from coachlake.model import CORE_TABLES, TABLES, OnDelete, Table, enforced_keys
+from coachlake.functions.columns import any_of
+from coachlake.maintenance.holdings import (
+    ANCHOR,
+    CELLS,
+    NO_ROW,
+    PARENTS,
+    VALUES,
+    holdings,
+    is_anchored,
+    pin_on,
+    questions,
+    requested_events,
+    stored_events,
+    unique_value,
+)
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.ordered import following, latest, ordered, previous, running_sum
-from coachlake.operators.staging import stage
-from coachlake.quality.requests import REQUEST_ORDER, by_table, raw, sets
-from coachlake.session import concurrently
+from coachlake.operators.staging import stage, stage_all
 from coachlake.sources.database import Database
 
-NO_ROW = "no_row"
+# If a row has several troubles in one statement, the first of these is reported.
+_TROUBLES = [NO_ROW, "duplicate", "no_parent", "blocked"]
 
-# If an operation has several troubles, the first of these is reported.
-_TROUBLES = (NO_ROW, "duplicate", "no_parent", "blocked")
-
-_ROW = ["table_name", "key"]
-# The columns that rules look at. Each is carried as a *cell*: null if the column is left alone, else
-# an array with its one value as text.
-_CELLS = sorted(
-    {fk.column for name in CORE_TABLES for fk in TABLES[name].foreign_keys}
-    | {column for name in CORE_TABLES for column in TABLES[name].unique}
-)
-# What happens within one turn, in order. Unique values are checked once the statement's own rows have
-# let go of theirs, so that a row never conflicts with itself.
-_CHECK, _RELEASE, _CHECK_VALUE, _ACQUIRE = range(4)
-
-_SLOTS, _BOOKINGS, _SESSIONS = "schedule_trainer", "schedule_client", "training_session"
+# What happens within one turn, in order. Unique values are asked about once the statement's own rows
+# have let go of theirs, so that a row never conflicts with itself.
+_ASK, _RELEASE, _ASK_VALUE, _ACQUIRE = range(4)
 
 
 def find_troubles(db: Database, requests: DataFrame) -> DataFrame:
-    """The `trouble` of each row that a statement cannot change, by `turn` and `key`.
+    """The `trouble` of each `row` that the statement at some `turn` cannot change.
 
-    `requests` are free of faults of their own. Their `turn` orders the statements, and `key` is the
-    key of their row as text. Any trouble but `no_row` makes the whole statement fail.
+    `requests` have these two columns and no faults of their own. Any trouble but `no_row` makes the
+    whole statement fail.
     """
-    operations = stage(_operations(requests))
-    stored = _stored_rows(db)
-    starts, opening = concurrently(
-        db.spark, stage, [_affected(stored, operations), _opening_counts(db, stored, operations)]
-    )
-    troubles = operations.select("turn", "key", *labels(trouble=NO_ROW)).limit(0)
+    requested, asked = stage_all(requested_events(db, requests), questions(db, requests))
+    asked, subjects = asked.withColumn("phase", F.lit(_ASK)), asked.select("subject").distinct()
+    stored = stored_events(db)
+    affected, opening = stage_all(_affected(stored, requested), _holders(stored, subjects))
+    events = stage(_contested(union_all([affected, requested]), subjects))
+
+    variable = events.select(F.explode(F.array("row", ANCHOR, *PARENTS)).alias("subject")).distinct()
+    entries = lookup(union_all([opening, asked]), variable.withColumn("varies", F.lit(True)), "subject")
+    varies = F.isnotnull("varies") | _is_value()
+    certain, uncertain = stage_all(_answer(entries.where(~varies)), entries.where(varies))
+
+    troubles = _one_per_row(certain)
+    guess = stage(_with_effect(events, troubles))
     while True:
-        guess = with_troubles(operations, troubles).withColumn(
-            "effective", F.isnull("trouble") & F.isnull("failed")
-        )
-        found = stage(_check(db, _histories(starts, guess.drop("trouble", "failed")), opening))
-        if found.union(troubles).groupBy(*found.columns).count().where("count = 1").isEmpty():
-            return found
-        troubles = found
+        answers = _answer(union_all([uncertain, _entries(_histories(guess))]))
+        troubles = stage(_one_per_row(certain.union(answers)))
+        guess = _with_effect(guess.withColumnRenamed("effective", "guessed"), troubles)
+        if guess.where("effective <> guessed").isEmpty():
+            return troubles
+        guess = stage(guess.drop("guessed"))
 
 
 def with_troubles(rows: DataFrame, troubles: DataFrame) -> DataFrame:
     """Add each row's own `trouble`, and `failed`, which is null unless its statement fails."""
     failed = troubles.where(F.col("trouble") != NO_ROW).selectExpr("turn", "true AS failed")
-    return lookup(lookup(rows, troubles, ["turn", "key"]), failed.distinct(), "turn")
+    return lookup(lookup(rows, troubles, ["turn", "row"]), failed.distinct(), "turn")
 
 
-def _of(rows: DataFrame, table: str) -> DataFrame:
-    return rows.where(F.col("table_name") == table)
+def _with_effect(events: DataFrame, troubles: DataFrame) -> DataFrame:
+    effective = F.isnull("trouble") & F.isnull("failed")
+    return with_troubles(events, troubles).withColumn("effective", effective).drop("trouble", "failed")
 
 
-def _subject(kind: str, table: str, *parts: Column) -> Column:
-    """The name of something that can be held; null if one of its parts is."""
-    return F.concat(F.lit(f"{kind}/{table}"), *(F.concat(F.lit("/"), part) for part in parts))
+def _is_value() -> Column:
+    return F.col("subject").startswith("=")
 
 
-def _operations(requests: DataFrame) -> DataFrame:
-    """What each statement does to each row. An insert sets every cell."""
-    inserting, order = F.col("verb") == "insert", F.struct(*REQUEST_ORDER)
-    cells = [
-        F.max_by(F.array(raw(c).cast("string")), F.when(inserting | sets(c), order)).alias(c)
-        for c in _CELLS
-    ]
-    return requests.groupBy("turn", "verb", *_ROW).agg(F.count("*").alias("requests"), *cells)
-
+def _holders(stored: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The number of stored holders of these subjects and of every unique value, as a `change`."""
+    held = stored.select(F.explode(holdings()).alias("subject")).dropna()
+    return (
+        lookup(held, subjects.withColumn("asked", F.lit(True)), "subject")
+        .where(F.col("asked") | _is_value())
+        .groupBy("subject")
+        .agg(F.count("*").alias("change"))
+    )
 
-def _stored_rows(db: Database) -> DataFrame:
-    """Every stored row as an insert before the first turn. A booking's sessions are its `pins`."""
 
-    def as_insert(table: Table) -> DataFrame:
-        rows = db[table.name]
-        if table.name == _BOOKINGS:
-            sessions = db[_SESSIONS].groupBy("slot_id").agg(F.count("*").alias("pins"))
-            rows = rows.join(sessions, "slot_id", "left")
-        return rows.selectExpr(
-            f"'{table.name}' AS table_name",
-            f"string({table.key}) AS key",
-            *(f"array(string({column})) AS {column}" for column in _CELLS if column in table.columns),
-            *(["pins"] if table.name == _BOOKINGS else []),
-        )
+def _affected(stored: DataFrame, requested: DataFrame) -> DataFrame:
+    """The stored rows that are named, and the anchored ones whose parent may be deleted."""
+    named = stored.join(requested.select("row").distinct(), "row", "semi")
+    doomed = requested.where("verb = 'delete'").select(pin_on("row").alias(ANCHOR)).distinct()
+    return named.unionByName(lookup(stored.dropna(subset=ANCHOR), doomed, ANCHOR, "semi")).distinct()
 
-    rows = union_all(as_insert(table) for table in TABLES.values() if table.name in db)
-    return rows.withColumns({"verb": F.lit("insert"), "effective": F.lit(True)})
 
+def _contested(events: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The events of the rows that can change who holds one of these subjects or a unique value."""
+    existence = F.expr("if(turn IS NOT NULL AND verb <> 'update', row, NULL)")
+    stakes = events.select("row", F.explode(F.array(existence, ANCHOR, *PARENTS)).alias("subject"))
 
-def _affected(stored: DataFrame, operations: DataFrame) -> DataFrame:
-    """The stored rows whose holdings may change.
+    def with_stake_in(contested: DataFrame) -> DataFrame:
+        return lookup(stakes.dropna(), contested, "subject", "semi").select("row").distinct()
 
-    Beside those that are named, these are the bookings that may lose their slot, or gain or lose a
-    session.
-    """
-    sessions = union_all(
-        [_of(operations, _SESSIONS), _of(stored, _SESSIONS).join(operations, _ROW, "semi")]
-    )
-    doomed = _of(operations, _SLOTS).where("verb = 'delete'").selectExpr("array(key) AS schedule_id")
-    named = [
-        operations.select(_ROW),
-        sessions.select(*labels(table_name=_BOOKINGS), F.col("slot_id")[0].alias("key")),
-        lookup(_of(stored, _BOOKINGS), doomed.distinct(), "schedule_id", "semi").select(_ROW),
-    ]
-    return stored.join(union_all(named).distinct(), _ROW, "semi")
-
-
-def _holdings(db: Database, prefix: str) -> Column:
-    """All that a live row holds, given the prefix of the columns with its state."""
-
-    def held_by(table: Table) -> Column:
-        held = [_subject("row", table.name, F.col("key"))]
-        for fk in enforced_keys(table, db):
-            pin = _subject("pin", fk.parent, F.col(prefix + fk.column)[0])
-            if fk.on_delete is OnDelete.RESTRICT:
-                held.append(pin)
-            elif fk.on_delete is OnDelete.CASCADE:
-                held.append(F.when(F.col(prefix + "pins") > 0, pin))
-        if table.unique and table.name in CORE_TABLES:
-            held.append(_subject("value", table.name, *(F.col(prefix + c)[0] for c in table.unique)))
-        return F.array(*held)
-
-    return by_table([name for name in TABLES if name in db], held_by)
-
-
-def _checks(db: Database, value_of: dict[str, Column]) -> Column:
-    """The subjects that an operation asks about, each with its trouble `if_held` and `if_free`."""
-    inserting, deleting = F.col("verb") == "insert", F.col("verb") == "delete"
-    none = F.lit(None).cast("string")
-
-    def check(subject: Column, if_held: Column, if_free: Column, phase: int = _CHECK) -> Column:
-        named = {"subject": subject, "phase": F.lit(phase), "if_held": if_held, "if_free": if_free}
-        return F.struct(*(column.alias(name) for name, column in named.items()))
-
-    if_there = F.when(inserting, "duplicate")
-    if_absent = F.when(~inserting, NO_ROW).when(F.col("requests") > 1, "duplicate")
-
-    def checks_for(table: Table) -> Column:
-        checks = [
-            check(_subject("row", table.name, F.col("key")), if_there, if_absent),
-            check(F.when(deleting, _subject("pin", table.name, F.col("key"))), F.lit("blocked"), none),
-        ]
-        for fk in enforced_keys(table, db):
-            parent = F.when(~deleting, _subject("row", fk.parent, F.col(fk.column)[0]))
-            checks.append(check(parent, none, F.lit("no_parent")))
-        if table.unique:
-            value = _subject("value", table.name, *(value_of[c][0] for c in table.unique))
-            checks.append(check(F.when(~deleting, value), F.lit("duplicate"), none, _CHECK_VALUE))
-        return F.array(*checks)
-
-    return by_table(CORE_TABLES, checks_for)
-
-
-def _opening_counts(db: Database, stored: DataFrame, operations: DataFrame) -> DataFrame:
-    """The stored holders of every subject that may be asked about, which any unique value may."""
-    asked = operations.select(F.inline(_checks(db, {cell: F.col(cell) for cell in _CELLS})))
-    counts = (
-        stored.select(F.explode(_holdings(db, prefix="")).alias("subject"))
-        .groupBy("subject")
-        .agg(F.count("*").alias("change"))
-    )
-    return (
-        counts.join(asked.selectExpr("subject", "true AS asked").distinct(), "subject", "left")
-        .where("asked OR subject LIKE 'value/%'")
-        .drop("asked")
-    )
+    direct = with_stake_in(subjects)
+    pinning = with_stake_in(direct.where(is_anchored()).select(pin_on("row").alias("subject")))
+    valued = events.where(any_of(map(F.isnotnull, VALUES))).select("row")
+    return lookup(events, union_all([direct, pinning, valued]).distinct(), "row", "semi")
 
 
-def _histories(starts: DataFrame, operations: DataFrame) -> DataFrame:
-    """The states of all affected rows. Bookings follow sessions and slots, which act on them."""
-    events = union_all([starts, operations])
-    sessions = _states(_of(events, _SESSIONS))
+def _histories(events: DataFrame) -> DataFrame:
+    """The states of all rows. Anchored rows come second, as their children and parents act on them."""
+    others, anchored = _states(events.where(~is_anchored())), events.where(is_anchored())
     pins = (
-        sessions.where("alive")
-        .selectExpr("now_slot_id[0] AS key", "stack(2, turn, 1, until.turn, -1) AS (turn, change)")
-        .dropna()
-        .groupBy(*labels(table_name=_BOOKINGS), "key", "turn")
+        _entries(others)
+        .select(F.substring("subject", len("pin/") + 1, F.length("subject")).alias("row"), "turn", "change")
+        .where(is_anchored())
+        .groupBy("row", "turn")
         .agg(F.sum("change").alias("pins"))
     )
-    withdrawn = (
-        _of(operations, _SLOTS)
-        .where("effective AND verb = 'delete'")
-        .groupBy(F.array("key").alias("schedule_id"))
-        .agg(F.min("turn").alias("turn"))
+    deleted = (
+        events.where("effective AND verb = 'delete'")
+        .groupBy(pin_on("row").alias(ANCHOR))
+        .agg(F.min("turn").alias("turn"), F.lit("cascade").alias("verb"))
     )
-    places = _of(events, _BOOKINGS).where("effective").select(*_ROW, "schedule_id").distinct()
-    cascades = lookup(places, withdrawn, "schedule_id", "inner").withColumn("verb", F.lit("cascade"))
-    others = events.where(F.col("table_name") != _SESSIONS)
-    return stage(sessions.unionByName(_states(union_all([others, pins, cascades]))))
+    cascades = lookup(anchored.select("row", ANCHOR).distinct(), deleted, ANCHOR, "inner")
+    return others.unionByName(_states(union_all([anchored, pins, cascades])))
 
 
 def _states(events: DataFrame) -> DataFrame:
-    """Add the row's state after each event (`alive`, `now_*`) and `until` when that lasts."""
-    cells = {f"now_{cell}": latest(F.expr(f"if(effective, {cell}, NULL)")) for cell in _CELLS}
+    """Add the row's state after each event (`alive`, `now_*`), and `until` when that lasts."""
+    cells = {f"now_{cell}": latest(F.expr(f"if(effective, {cell}, NULL)")) for cell in CELLS}
     alive = F.expr(
         """CASE WHEN effective AND verb <> 'update' THEN verb = 'insert'
-                WHEN verb = 'cascade' AND schedule_id = now_schedule_id THEN false END"""
+                WHEN verb = 'cascade' AND anchor = now_anchor THEN false END"""
     )
     return (
-        ordered(events, _ROW, ["turn", "schedule_id"])
+        ordered(events, ["row"], ["turn", ANCHOR])
         .scan(**cells, now_pins=running_sum("pins"), until=following("turn"))
         .scan(alive=latest(alive))
         .rows
     )
 
 
-def _check(db: Database, histories: DataFrame, opening: DataFrame) -> DataFrame:
-    changes = (
-        histories.where("alive")
-        .select("key", "turn", "until", F.explode(_holdings(db, prefix="now_")).alias("subject"))
+def _entries(histories: DataFrame) -> DataFrame:
+    """Every `change` in the number of holders of a subject, and the questions about unique values."""
+    proposed = unique_value(lambda cell: F.coalesce(cell, f"now_{cell}"))
+    wanted = F.when(F.expr("verb = 'insert' OR verb = 'update' AND alive"), F.array(proposed))
+    return (
+        histories.withColumns({"held": F.when(F.col("alive"), holdings("now_")), "wanted": wanted})
         .selectExpr(
-            "subject",
-            "key",
-            f"stack(2, turn, {_ACQUIRE}, 1L, until.turn, {_RELEASE}, -1L) AS (turn, phase, change)",
+            "row",
+            f"""stack(3, held, turn, {_ACQUIRE}, 1L, NULL,
+                         held, until.turn, {_RELEASE}, -1L, NULL,
+                         wanted, turn, {_ASK_VALUE}, NULL, 'duplicate')
+                AS (subject, turn, phase, change, if_held)""",
         )
-        .dropna()
-    )
-    has_row = F.expr("alive OR verb = 'insert'")
-    proposed = {cell: F.when(has_row, F.coalesce(cell, f"now_{cell}")) for cell in _CELLS}
-    checks = (
-        histories.where("requests IS NOT NULL")
-        .select("turn", "key", F.inline(_checks(db, proposed)))
-        .where("subject IS NOT NULL")
+        .withColumn("subject", F.explode("subject"))
+        .dropna(subset=["subject", "turn"])
     )
-    twice_in_statement = F.expr(f"phase = {_CHECK_VALUE} AND before <=> (turn, phase)")
-    held = (F.col("holders") > 0) | twice_in_statement
+
+
+def _answer(entries: DataFrame) -> DataFrame:
+    """Count the holders of each subject turn by turn, and keep the questions that meet `trouble`."""
+    claimed_twice = F.expr("if_held <=> 'duplicate' AND before <=> (turn, phase)")
+    held = (F.col("holders") > 0) | claimed_twice
     return (
-        ordered(union_all([opening, changes, checks]), ["subject"], ["turn", "phase", "key"])
+        ordered(entries, ["subject"], ["turn", "phase", "row", "request_id"])
         .scan(holders=running_sum("change"), before=previous("turn", "phase"))
-        .rows.withColumn("trouble", F.when(held, F.col("if_held")).otherwise(F.col("if_free")))
+        .rows.select("turn", "row", F.when(held, F.col("if_held")).otherwise(F.col("if_free")))
+        .toDF("turn", "row", "trouble")
         .where("trouble IS NOT NULL")
-        .groupBy("turn", "key")
-        .agg(F.min_by("trouble", F.array_position(F.lit([*_TROUBLES]), F.col("trouble"))))
-        .toDF("turn", "key", "trouble")
     )
+
+
+def _one_per_row(troubles: DataFrame) -> DataFrame:
+    first = F.min_by("trouble", F.array_position(F.lit(_TROUBLES), F.col("trouble")))
+    return troubles.groupBy("turn", "row").agg(first.alias("trouble"))

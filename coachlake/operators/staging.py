@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coachlake.session import shared_folder
+from coachlake.session import concurrently, shared_folder
 from coachlake.sources import files
 
 _SMALL_BYTES = 16 * 1024 * 1024
@@ -22,6 +22,11 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """Stage several independent sets of rows side by side."""
+    return concurrently(frames[0].sparkSession, stage, frames)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of the rows together are so small that Spark would broadcast them."""
     conf = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -33,7 +33,7 @@ _WAVES = (
 
 def populate_database(
     spark: SparkSession,
-    source: Source | None,
+    source: Source | None = None,
     target: Target = None,
     *,
     seed: int = SEED,

@@ -12,6 +12,7 @@ import json
 import os
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,14 @@ class Warehouse(Mapping[str, DataFrame]):
         listing = self.listings[name]
         return self.read(listing._replace(folders=listing.folders[-1:]))
 
+    def listing_for(self, name: str, rows: DataFrame) -> Listing:
+        """The listing of the table, new or not, that these rows are to join and must fit."""
+        listing = self.listings.get(name, Listing(rows.schema.jsonValue(), []))
+        stored, given = StructType.fromJson(listing.schema).simpleString(), rows.schema.simpleString()
+        if stored != given:
+            raise ValueError(f"{name} has the columns {stored}, not {given}")
+        return listing
+
     def read(self, listing: Listing) -> DataFrame:
         schema = StructType.fromJson(listing.schema)
         if not listing.folders:
@@ -154,16 +163,15 @@ class Append:
     check: Callable[[DataFrame], None] | None = None
 
     def write_to(self, warehouse: Warehouse) -> Listing:
-        schema = self.rows.schema.jsonValue()
         if self.onto is None:
-            kept = warehouse.listings.get(self.name, Listing(schema, [])).folders
-            parts = [self.rows]
+            stored, parts = warehouse.listing_for(self.name, self.rows), [self.rows]
         else:
-            kept, parts = [], [self.onto, self.rows]
-        written = concurrently(warehouse.spark, lambda rows: warehouse.write(self.name, rows), parts)
+            stored = Listing(self.rows.schema.jsonValue(), [])
+            parts = [self.onto.select(*self.rows.columns), self.rows]
+        written = concurrently(warehouse.spark, partial(warehouse.write, self.name), parts)
         if self.check:
-            self.check(warehouse.read(Listing(schema, written[-1:])))
-        return Listing(schema, kept + written)
+            self.check(warehouse.read(stored._replace(folders=written[-1:])))
+        return Listing(stored.schema, stored.folders + written)
 
 
 @dataclass(frozen=True)
@@ -178,7 +186,7 @@ class Upsert:
     keys: DataFrame
 
     def write_to(self, warehouse: Warehouse) -> Listing:
-        stored = warehouse.listings.get(self.name, Listing(self.rows.schema.jsonValue(), []))
+        stored = warehouse.listing_for(self.name, self.rows)
         buckets = stored.buckets or upsert_buckets(warehouse.spark)
         bucket = F.pmod(F.xxhash64(*self.keys.columns), buckets)
         rewritten, rows = stored.folders, self.rows

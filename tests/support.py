@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, DecimalType
@@ -20,6 +24,7 @@ from pyspark.sql.types import DataType, DecimalType
 from coachlake.definitions import definition
 from coachlake.model import CORE_TABLES, SCHEMAS, WRITE_REQUEST
 from coachlake.session import TASK_ROWS
+from coachlake.sources import files
 
 # Settings under which small tables take the paths meant for large ones: nothing is broadcast, and
 # any group of more than a few rows is cut. Time zone and ANSI mode change too, as neither may matter.
@@ -47,6 +52,36 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for the process being killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Stop the job inside just before, or just after, its commit of this number comes into view."""
+    create, calls = files.create_text, itertools.count(1)
+
+    def create_or_stop(*arguments) -> None:
+        reached = next(calls) == number
+        if after or not reached:
+            create(*arguments)
+        if reached:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(files, "create_text", create_or_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+def assert_uniform(values: Iterable, options: Collection) -> None:
+    """Only these options occur, each within five standard deviations of its fair share."""
+    counts = Counter(values)
+    assert set(counts) <= set(options)
+    share = 1 / len(options)
+    expected, spread = counts.total() * share, math.sqrt(counts.total() * share * (1 - share))
+    assert all(abs(counts[option] - expected) <= 5 * spread for option in options), counts
+
+
 def arrow_table(name: str, rows: Sequence[Mapping | Sequence]) -> pa.Table:
     """A declared table from dicts or from tuples of its first columns. Text is cast to each type."""
     schema = to_arrow_schema(SCHEMAS[name])

@@ -80,12 +80,13 @@ class SerialDatabase:
         if verb == "insert" and (key in stored or [e[table.key] for e in entries].count(key) > 1):
             return "duplicate"
         value = [self._image(table, key, written)[column] for column in table.unique]
-        if value and None not in value:
+        if None not in value and written[key].keys() & set(table.unique):
             rivals = [k for k in stored if k not in written] + [k for k in written if str(k) < str(key)]
             if any(value == [self._image(table, k, written)[c] for c in table.unique] for k in rivals if verb == "insert" or k in stored):
                 return "duplicate"
         for fk in enforced_keys(table, CORE_TABLES):
-            if fk.column in written[key] and written[key][fk.column] not in self.tables[fk.parent]:
+            named = {entry[fk.column] for entry in entries if entry[table.key] == key}
+            if named - {None} - self.tables[fk.parent].keys():
                 return "no_parent"
         return None
 
