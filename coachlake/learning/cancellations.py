@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from coachlake.defaults import LEARNING_CUTOFF
 from coachlake.functions.columns import or_zero
 from coachlake.learning.logistic import LogisticModel, fit_logistic
-from coachlake.operators.staging import stage
+from coachlake.operators.joins import lookup
+from coachlake.operators.staging import stage, stage_all
 from coachlake.reports.facts import PLACE_WORDS, booked_sessions, clients, place_type
-from coachlake.session import concurrently
 from coachlake.sources.database import Database, Source, open_database
 from coachlake.sources.warehouse import Replace, Target, Warehouse, open_target
 
@@ -46,11 +46,8 @@ def predict_cancellations(
     counts = F.count("*").alias("sessions"), or_zero(F.sum("cancelled")).alias("cancelled")
     overall = history.agg(*counts).first()
     rate = (overall.cancelled + 1) / (overall.sessions + 2)
-
-    def record(name: str) -> DataFrame:
-        return stage(history.groupBy(_RECORDS[name]).agg(F.struct(*counts).alias(name)))
-
-    records = dict(zip(_RECORDS, concurrently(spark, record, _RECORDS)))
+    tallies = (history.groupBy(k).agg(F.struct(*counts).alias(n)) for n, k in _RECORDS.items())
+    records = dict(zip(_RECORDS, stage_all(*tallies)))
     features = _features(rate, own_outcome=F.col("cancelled"))
     model = fit_logistic(_with_records(history, records), features, F.col("cancelled"))
     warehouse.commit(
@@ -84,8 +81,8 @@ def _sessions(db: Database) -> DataFrame:
 
 
 def _with_records(sessions: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
-    for name, rows in reversed(records.items()):
-        sessions = sessions.join(rows, _RECORDS[name], "left")
+    for name, rows in records.items():
+        sessions = lookup(sessions, rows, _RECORDS[name])
     return sessions
 
 

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coachlake.operators.joins import lookup
 from coachlake.operators.staging import stage
 from coachlake.quality.requests import deliveries, judge
 from coachlake.sources.database import Source, open_database
@@ -31,7 +32,7 @@ class Intake:
         """Those of the deliveries whose request is not in the ledger."""
         if self._ledger not in self.db:
             return delivered
-        return delivered.join(self.db[self._ledger], "request_id", "anti")
+        return lookup(delivered, self.db[self._ledger], "request_id", "anti")
 
     def judged(self, verbs: Collection[str], tables: Collection[str]) -> DataFrame:
         """The undecided requests with these verbs for these tables, each with its `fault`."""

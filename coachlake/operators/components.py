@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     limit = task_rows(links.sparkSession)
     links, renamings = links.select("a", "b"), []
-    while links.count() > limit:
+    while not renamings or links.count() > limit:
         renamings.append(stage(_new_names(links, seed=len(renamings))))
         links = stage(distinct_links(_renamed(links, renamings[-1])))
 

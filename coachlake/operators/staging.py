@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from coachlake.session import concurrently, shared_folder
 from coachlake.sources import files
 
 _SMALL_BYTES = 16 * 1024 * 1024
+_SCOPE = "coachlake.stagingScope"
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -17,7 +21,9 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     pruning and a true size, by which Spark decides whether they may be broadcast.
     """
     spark = rows.sparkSession
-    path = f"{files.create_scratch_folder(spark, shared_folder(spark))}/rows"
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    folder = scope or files.ScratchFolder(spark, shared_folder(spark)).path
+    path = f"{folder}/{files.unique_name('rows')}"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -27,6 +33,19 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, stage, frames)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, instead of when the application does."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with closing(files.ScratchFolder(spark, shared_folder(spark))) as folder:
+        context.setLocalProperty(_SCOPE, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of the rows together are so small that Spark would broadcast them."""
     conf = rows.sparkSession._jsparkSession.sessionState().conf()

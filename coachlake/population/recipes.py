@@ -27,7 +27,7 @@ from coachlake.operators.sampling import (
 )
 from coachlake.population import lists
 from coachlake.reports.facts import clients
-from coachlake.session import parallelism
+from coachlake.session import parallelism, task_rows
 from coachlake.sources.database import Database
 
 CLIENTS_PER_TRAINER = 100
@@ -243,9 +243,11 @@ def _available_slots(db: Database, seed: str) -> RandomOrder:
 def _repeat_each(owners: RandomOrder, times: int, counter: str) -> DataFrame:
     """Each row `times` times, with `counter` counting its copies and `draw_no` all rows."""
     numbered = owners.numbered("owner_no")
-    # Spark sizes tasks by the rows that go in, so it has to be told to spread these few.
+    # Spark would size the tasks by the few rows that go in, not by the many that come out.
+    spark = numbered.sparkSession
+    tasks = min(parallelism(spark), 1 + owners.size * times // task_rows(spark))
     return (
-        numbered.repartition(parallelism(numbered.sparkSession), "owner_no")
+        numbered.repartition(tasks, "owner_no")
         .withColumn(counter, F.explode(F.sequence(F.lit(1), F.lit(times), F.lit(1))))
         .withColumn("draw_no", (F.col("owner_no") - 1) * times + F.col(counter))
     )

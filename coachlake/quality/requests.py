@@ -40,7 +40,7 @@ def deliveries(db: Database, verbs: Collection[str], tables: Collection[str]) ->
 
 def once(delivered: DataFrame, *columns: str) -> DataFrame:
     """One row per request. Deliveries of a request are equal, so only these columns are shuffled."""
-    return delivered.select(*dict.fromkeys(["request_id", *columns])).distinct()
+    return delivered.select("request_id", *columns).distinct()
 
 
 def with_fields(requests: DataFrame) -> DataFrame:
@@ -145,7 +145,9 @@ def judge(db: Database, delivered: DataFrame, tables: Collection[str]) -> DataFr
     row. Rows that are only requested are no parents.
     """
     keys = [carrier(c) for table in tables for c in TABLES[table].columns if carrier(c)]
-    requests = with_fields(once(delivered, *ENVELOPE, *keys, "payload"))
+    # Dropping redeliveries by id leaves the payloads where the join by id needs them.
+    columns = dict.fromkeys([*ENVELOPE, *keys, "payload"])
+    requests = with_fields(delivered.select(*columns).dropDuplicates(["request_id"]))
     orphans = _orphans(db, delivered, tables).withColumn("orphaned", F.lit("no_parent"))
     return (
         requests.join(orphans, "request_id", "left")

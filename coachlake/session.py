@@ -24,6 +24,9 @@ _RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps compile the same code again and again unless it is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -40,7 +43,7 @@ def task_rows(spark: SparkSession) -> int:
 
 def upsert_buckets(spark: SparkSession) -> int:
     """The number of hash buckets that a new upserted table is laid out in."""
-    return int(spark.conf.get(UPSERT_BUCKETS, str(min(parallelism(spark), 1024))))
+    return int(spark.conf.get(UPSERT_BUCKETS, str(min(spark.sparkContext.defaultParallelism, 1024))))
 
 
 def parallelism(spark: SparkSession) -> int:

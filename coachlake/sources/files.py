@@ -65,10 +65,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def create_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder inside `parent` that is removed when the application ends."""
-    folder = f"{parent}/{unique_name('scratch')}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class ScratchFolder:
+    """A new folder inside `parent`. It is removed on `close`, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{unique_name('scratch')}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -96,7 +96,7 @@ def _unseen(delivered: DataFrame, seen: DataFrame) -> DataFrame:
     Requests are numbered as they arrive, so the batch's lowest id lets Parquet skip older files.
     """
     lowest = delivered.agg(F.min("request_id")).first()[0]
-    return delivered.join(seen.where(F.col("request_id") >= lowest), "request_id", "anti")
+    return lookup(delivered, seen.where(F.col("request_id") >= lowest), "request_id", "anti")
 
 
 def _versions(statuses: DataFrame) -> DataFrame:

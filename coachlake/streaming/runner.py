@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from coachlake.operators.staging import staging_scope
 from coachlake.sources.database import Database
 from coachlake.sources.warehouse import Change, Warehouse
 
@@ -47,7 +48,8 @@ def run_stream(
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > warehouse.progress.get(name, -1):
-            warehouse.commit(*changes_for(batch), progress={name: number})
+            with staging_scope(db.spark):
+                warehouse.commit(*changes_for(batch), progress={name: number})
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

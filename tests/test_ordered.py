@@ -18,7 +18,7 @@ from coachlake.operators.ordered import (
     running_sum,
     upcoming,
 )
-from tests.support import in_order, rows, settings, sorted_rows
+from tests.support import rows, settings, sorted_rows
 
 
 def events(size: int, seed: int) -> list[tuple]:
@@ -41,7 +41,8 @@ def frame(spark, tuples, names=("key", "time", "id", "value")):
 
 def test_every_measure_matches_a_loop(spark, either_path):
     data, expected = events(600, seed=1), []
-    for _, members in groupby(in_order(data), key=lambda row: row[0]):
+    nulls_first = sorted(data, key=lambda row: [(value is not None, value) for value in row])
+    for _, members in groupby(nulls_first, key=lambda row: row[0]):
         _, _, ids, values = zip(*members)
         for n, row_id in enumerate(ids):
             before, so_far, ahead = (

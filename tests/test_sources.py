@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coachlake import Warehouse, open_database
 from coachlake.model import TABLES
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import stage, stage_all, staging_scope
 from coachlake.session import shared_folder
 from coachlake.sources import files
 from coachlake.sources.warehouse import Append, Replace, Upsert
@@ -100,6 +100,17 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, target):
     assert len(before - set(warehouse.paths("t"))) <= 2 < len(before)
 
 
+def test_a_staging_scope_removes_only_what_was_staged_inside(spark):
+    def exists(frame) -> bool:
+        return files.is_folder(spark, frame.inputFiles()[0].rpartition("/")[0])
+
+    outside = stage(spark.range(1))
+    with staging_scope(spark):
+        inside = stage_all(spark.range(1), spark.range(2))
+        assert all(map(exists, inside))
+    assert exists(outside) and not any(map(exists, inside))
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     shared = Path(files.qualified(spark, shared_folder(spark)))
     assert all(Path(file).is_relative_to(shared) for file in stage(spark.range(3)).inputFiles())
