@@ -53,8 +53,8 @@ def weight_moving_average(spark: SparkSession, source: Source) -> DataFrame:
     """Each weighing against the client's mean over the 28 days up to it, both ends included.
 
     A weighing enters a running total at its time and leaves it 28 days later. The total is read
-    after all that enter at one instant and before all that leave, so the cost does not depend on how
-    many weighings a period holds.
+    after all that enter at one instant and before all that leave, so the cost does not depend on
+    how many weighings a period holds.
     """
     # `step` orders the entries of one instant and is also their sign, reversed.
     entries = _weighings(open_database(spark, source)).selectExpr(
@@ -95,7 +95,8 @@ def weight_at_session(spark: SparkSession, source: Source) -> DataFrame:
 def parse_measurements(spark: SparkSession, source: Source) -> DataFrame:
     """Free-text body measurements as typed rows in centimetres.
 
-    The text is split at semicolons. Pieces that are no measurement give no row but keep their number.
+    The text is split at semicolons. Pieces that are no measurement give no row but keep their
+    number.
     """
     part, number, unit = (F.regexp_extract("piece", _MEASUREMENT, group) for group in (1, 2, 3))
     size = F.translate(number, ",", ".").cast("decimal(5,2)")
@@ -117,7 +118,7 @@ def parse_measurements(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def goal_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """Weight change and training volume by goal and age band, over clients weighed at least twice."""
+    """Weight change and training volume by goal and age band, of clients weighed at least twice."""
     db = open_database(spark, source)
     changes = (
         _weighings(db)

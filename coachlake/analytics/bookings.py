@@ -116,9 +116,9 @@ def booking_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source)
     completed, confirmed = F.col("status") == "Completed", F.col("status") == "Confirmed"
-    paid = db["payment"].where(completed).selectExpr("package_id", "true AS package_paid").distinct()
+    paid = db["payment"].where(completed).selectExpr("package_id", "true AS package_paid")
     reached = (
-        lookup(db["training_session"], paid, "package_id")
+        lookup(db["training_session"], paid.distinct(), "package_id")
         .groupBy("slot_id")
         .agg(
             F.lit(True).alias("with_session"),

@@ -1,8 +1,8 @@
 """How the time of trainers and places is used.
 
 Overlaps are found by sweeping along the starts and finishes in order, never by pairing up slots. A
-slot runs from its start, included, to its finish, excluded; one that does not finish after it starts
-is ignored.
+slot runs from its start, included, to its finish, excluded; one that does not finish after it
+starts is ignored.
 """
 
 from __future__ import annotations
@@ -52,11 +52,13 @@ def trainer_utilization(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source)
     confirmed = db["schedule_client"].where("status = 'Confirmed'")
+    booked = confirmed.selectExpr("schedule_id", "true AS booked").distinct()
     slots = (
         db["schedule_trainer"]
         .where(HAS_LENGTH)
-        .select("schedule_id", "trainer_id", month_of("day").alias("month"), "start_at", "finish_at")
-        .join(confirmed.selectExpr("schedule_id", "true AS booked").distinct(), "schedule_id", "left")
+        .withColumn("month", month_of("day"))
+        .select("schedule_id", "trainer_id", "month", "start_at", "finish_at")
+        .join(booked, "schedule_id", "left")
     )
     booked_finish = F.when(F.col("booked"), F.col("finish_at"))
 

@@ -28,13 +28,13 @@ _GRADED = {
 def client_timeline(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Export each stored client's bookings, sessions, payments, log entries and review as one list.
 
-    Events are numbered by time, those without one last, then by kind and id. The export replaces the
-    table `client_timeline` in the target.
+    Events are numbered by time, those without one last, then by kind and id. The export replaces
+    the table `client_timeline` in the target.
     """
     db = open_database(spark, source)
 
-    def events(rows: DataFrame, kind: str, record_id: str, when: str) -> DataFrame:
-        return rows.selectExpr("client_phone", f"'{kind}' AS kind", f"{record_id} AS record_id", when)
+    def events(rows: DataFrame, kind: str, key: str, when: str) -> DataFrame:
+        return rows.selectExpr("client_phone", f"'{kind}' AS kind", f"{key} AS record_id", when)
 
     sessions = db["training_session"].join(db["schedule_client"].drop("schedule_id"), "slot_id")
     on_slots = events(db["schedule_client"], "booking", "slot_id", "schedule_id").union(
@@ -118,9 +118,8 @@ def client_value_scores(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     graded = {score: F.expr(number).cast(TOTAL) for score, number in _GRADED.items()}
-    frequencies = (
-        payers.withColumns(graded).unpivot([], [*graded], "score", "value").groupBy("score", "value")
-    ).count()
+    values = payers.withColumns(graded).unpivot([], list(graded), "score", "value")
+    frequencies = values.groupBy("score", "value").count()
     grade = f"int({_GRADES} * (up_to - count) div {max(payers.count(), 1)}) + 1 AS grade"
     # Only the lowest value of each grade is collected, fifteen numbers, and no payer is ranked.
     floors = (

@@ -50,9 +50,9 @@ def _kept(undecided: DataFrame) -> DataFrame:
 
     Conflicts stay within a day, so days are settled side by side once each fits a task. Until then,
     distributed passes thin them out: a booking that is first on both of its claims is kept whatever
-    else happens, and its rivals are dropped. That usually settles most of what is left, but only the
-    head of a long chain of conflicts. After such a pass, the next one therefore also settles as many
-    of each day's earliest bookings as fit a task.
+    else happens, and its rivals are dropped. That usually settles most of what is left, but only
+    the head of a long chain of conflicts. After such a pass, the next one therefore also settles as
+    many of each day's earliest bookings as fit a task.
     """
     limit, kept, before = task_rows(undecided.sparkSession), [], None
     while (largest := _largest_day(undecided)) > limit:
@@ -71,7 +71,8 @@ def _largest_day(bookings: DataFrame) -> int:
 
 def _unrivalled(bookings: DataFrame) -> DataFrame:
     first = F.min("slot_id").alias("slot_id")
-    return bookings.groupBy(_SLOT).agg(first).join(bookings.groupBy(_CLIENT_DAY).agg(first), "slot_id")
+    first_on_slot = bookings.groupBy(_SLOT).agg(first)
+    return first_on_slot.join(bookings.groupBy(_CLIENT_DAY).agg(first), "slot_id")
 
 
 def _earliest(bookings: DataFrame, per_day: int) -> DataFrame:

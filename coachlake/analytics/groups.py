@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlake.functions.columns import or_zero
@@ -48,7 +48,7 @@ def duplicate_clients(spark: SparkSession, source: Source) -> DataFrame:
     and country are equal, the case and padding of the names aside. Matches chain.
     """
 
-    def tidy(name: str):
+    def tidy(name: str) -> Column:
         return F.nullif(F.trim(F.lower(name)), F.lit("")).alias(name)
 
     profiles = open_database(spark, source)["client_profile"]
@@ -62,7 +62,7 @@ def duplicate_clients(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _link_alike(accounts: DataFrame) -> DataFrame:
-    """Link each phone to the smallest one that is equal in all other columns: a star, not all pairs."""
+    """Link each phone to the smallest one with the same other columns: a star, not all pairs."""
     traits = accounts.columns[1:]
     hubs = (
         accounts.groupBy(*traits)

@@ -19,6 +19,7 @@ def news_channel_activity(spark: SparkSession, source: Source) -> DataFrame:
     channel = ["source", "month"]
     posts = open_database(spark, source)["news"].withColumn("month", month_of("date_news"))
     titled = F.isnotnull("title")
+    standing = F.when(titled, F.struct(-F.col("posts"), "title"))
     volumes = (
         posts.groupBy(*channel, "title")
         .agg(F.count("*").alias("posts"), F.sum(F.length("text_news")).alias("chars"))
@@ -26,7 +27,7 @@ def news_channel_activity(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.sum("posts").alias("posts"),
             or_zero(F.sum("chars")).alias("total_chars"),
-            F.min_by("title", F.when(titled, F.struct(-F.col("posts"), "title"))).alias("top_title"),
+            F.min_by("title", standing).alias("top_title"),
             or_zero(F.max(F.when(titled, F.col("posts")))).alias("top_title_posts"),
         )
     )

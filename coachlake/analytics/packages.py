@@ -19,8 +19,8 @@ from coachlake.sources.database import Database, Source, open_database
 def package_balances(spark: SparkSession, source: Source, *, today: date = TODAY) -> DataFrame:
     """How much of each package is used, planned, left or overdrawn, and whether it has expired.
 
-    A missing or negative number of sessions counts as 0. What is left is valued at the rounded price
-    per session.
+    A missing or negative number of sessions counts as 0. What is left is valued at the rounded
+    price per session.
     """
     db = open_database(spark, source)
     size, used = F.greatest("number_sessions", F.lit(0)), or_zero("completed_sessions")
@@ -71,7 +71,7 @@ def package_payment_reconciliation(spark: SparkSession, source: Source) -> DataF
 
 
 def allocate_sessions_to_packages(spark: SparkSession, source: Source) -> DataFrame:
-    """Charge completed sessions afresh to their clients' own packages, to reveal uncovered training.
+    """Charge completed sessions afresh to the clients' own packages, to find uncovered training.
 
     Day by day, a visit goes to the package that expires first among those still valid and not used
     up. A visit that no package can take has a null `allocated_package_id` and `unit_no`.
@@ -87,7 +87,8 @@ def allocate_sessions_to_packages(spark: SparkSession, source: Source) -> DataFr
         .where("client_phone IS NOT NULL AND number_sessions > 0")
         .selectExpr("client_phone", "valid AS day", "package_id AS id", "number_sessions AS units")
     )
-    entries = union_all([visits(db).selectExpr("client_phone", "day", "session_id AS id"), packages])
+    sessions = visits(db).selectExpr("client_phone", "day", "session_id AS id")
+    entries = union_all([sessions, packages])
     is_visit = F.isnull("units")
 
     # A package follows the visits of its last day, so at a visit `units_passed` have expired.

@@ -22,7 +22,7 @@ def best_valid_discount(spark: SparkSession, source: Source) -> DataFrame:
     The highest percentage wins, then the lowest id. Nothing is in force for an undated payment.
     """
     db = open_database(spark, source)
-    payments = db["payment"].select("payment_id", "discount_id", day_of("date_payment").alias("day"))
+    payments = db["payment"].withColumn("day", day_of("date_payment"))
     offers = (
         db["discount"]
         .where("discount_value IS NOT NULL")
@@ -55,7 +55,7 @@ def failed_payment_recovery(spark: SparkSession, source: Source) -> DataFrame:
     purchase = ["client_phone", "package_id"]
     payments = open_database(spark, source)["payment"].dropna(subset=[*purchase, "date_payment"])
     attempts = payments.select("payment_id", *purchase, "date_payment", "status")
-    success = F.when(F.col("status") == "Completed", F.struct("payment_id", "date_payment", "attempt"))
+    success = F.expr("if(status = 'Completed', struct(payment_id, date_payment, attempt), NULL)")
     return (
         ordered(attempts, purchase, ["date_payment", "payment_id"], reread=True)
         .scan(attempt=position())

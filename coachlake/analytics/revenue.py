@@ -65,7 +65,7 @@ def deferred_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def promotion_performance(spark: SparkSession, source: Source) -> DataFrame:
-    """What each promotion brought in and cost, and how much of it was granted outside its period."""
+    """What each promotion brought in and cost, and how much was granted outside its period."""
     db = open_database(spark, source)
     paid_on = day_of("date_payment")
     outside = (paid_on < F.col("valid_from")) | (paid_on > F.col("valid_to"))

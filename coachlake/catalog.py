@@ -23,11 +23,11 @@ _PACKAGES = (
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
-    for name in _PACKAGES:
-        package = importlib.import_module(f"coachlake.{name}")
-        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(listed.name))
-            found |= {name: member for name, member in members.items() if _is_job(member, listed.name)}
+    for area in _PACKAGES:
+        package = importlib.import_module(f"coachlake.{area}")
+        for _, module, _ in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(module))
+            found |= {name: member for name, member in members.items() if _is_job(member, module)}
     return found
 
 

@@ -26,7 +26,7 @@ def or_zero(value: ColumnLike) -> Column:
 
 
 def nulls_last(value: ColumnLike) -> list[Column]:
-    """Ascending sort keys that put nulls last. Unlike `asc_nulls_last` they also work in structs."""
+    """Ascending sort keys that put nulls last. Unlike `asc_nulls_last` they work in structs."""
     return [F.isnull(value), column(value)]
 
 

@@ -16,7 +16,7 @@ from coachlake.functions.columns import ColumnLike
 
 
 class Draws:
-    """Uniform draws for the rows identified by `keys`. Draws with different tags are independent."""
+    """Uniform draws for the rows identified by `keys`. Different tags give independent draws."""
 
     def __init__(self, seed: int | str, *keys: ColumnLike):
         self._seed = seed

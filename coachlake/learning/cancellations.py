@@ -90,11 +90,11 @@ def _features(rate: float, own_outcome: Column | None = None) -> dict[str, Colum
     """A session that is learned from is taken out of the records, or they would give it away."""
 
     def log_odds(record: str) -> Column:
-        cancelled = or_zero(f"{record}.cancelled")
-        attended = or_zero(f"{record}.sessions") - cancelled
+        cancelled = or_zero(f"{record}.cancelled") + _PRIOR_SESSIONS * rate
+        attended = or_zero(f"{record}.sessions") + _PRIOR_SESSIONS - cancelled
         if own_outcome is not None:
             cancelled, attended = cancelled - own_outcome, attended - (1 - own_outcome)
-        return F.log((cancelled + _PRIOR_SESSIONS * rate) / (attended + _PRIOR_SESSIONS * (1 - rate)))
+        return F.log(cancelled / attended)
 
     return {
         **{record: log_odds(record) for record in _RECORDS},

@@ -29,7 +29,7 @@ _FEATURES = {
 def predict_client_lapse(
     spark: SparkSession, source: Source, *, cutoff: date = LEARNING_CUTOFF
 ) -> DataFrame:
-    """The chance that a client who trained in the 90 days before the cutoff will not in the next 90.
+    """The chance that a client seen in the 90 days before the cutoff stays away for the next 90.
 
     The same question is asked of earlier cutoffs, whose answers are known, and a logistic model
     learns them from how recently and how often each client had come.

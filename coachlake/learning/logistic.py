@@ -31,14 +31,16 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def fit_logistic(examples: DataFrame, features: Mapping[str, Column], label: Column) -> LogisticModel:
+def fit_logistic(
+    examples: DataFrame, features: Mapping[str, Column], label: Column
+) -> LogisticModel:
     """Fit the chance that `label` is true. Features must be filled and range over a few units.
 
     Features are rounded to tenths and equal examples counted, so the iterations run over a weighted
-    table that stays small however many examples there are. Unless both labels occur, the model gives
-    everyone the smoothed base rate.
+    table that stays small however many examples there are. Unless both labels occur, the model
+    gives everyone the smoothed base rate.
     """
-    grid = [F.rint(feature.cast("double") * _RESOLUTION) / _RESOLUTION for feature in features.values()]
+    grid = [F.rint(f.cast("double") * _RESOLUTION) / _RESOLUTION for f in features.values()]
     cells = stage(
         examples.groupBy(F.array(*grid).alias("cell"), label.cast("double").alias("label")).count()
     )

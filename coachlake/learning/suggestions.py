@@ -42,17 +42,18 @@ def recommend_session_types(
         .selectExpr("client_phone", "types_tried", "explode(array(favourite, NULL)) AS chart")
     )
     votes = tried.join(memberships, "client_phone").groupBy("chart", "type_session").count()
-    charts = ordered(votes, ["chart"], [-F.col("count"), "type_session"]).scan(place=position()).rows
+    most_tried = [-F.col("count"), "type_session"]
+    charts = ordered(votes, ["chart"], most_tried).scan(place=position()).rows
 
     places = F.explode(F.sequence(F.lit(1), F.col("types_tried") + count))
+    wanted = memberships.withColumn("place", places)
     best_first = Window.partitionBy("client_phone").orderBy("standing")
     return (
-        lookup(
-            memberships.withColumn("place", places), charts, ["chart", "place"], "inner", match_nulls=True
-        )
+        lookup(wanted, charts, ["chart", "place"], "inner", match_nulls=True)
         .join(tried, ["client_phone", "type_session"], "anti")
         .groupBy("client_phone", "type_session")
         .agg(F.min(F.struct(F.isnull("chart"), "place")).alias("standing"))
-        .select("client_phone", F.row_number().over(best_first).alias("suggestion_no"), "type_session")
+        .withColumn("suggestion_no", F.row_number().over(best_first))
         .where(F.col("suggestion_no") <= count)
+        .select("client_phone", "suggestion_no", "type_session")
     )

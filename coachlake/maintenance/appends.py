@@ -99,8 +99,8 @@ def validated_append(spark: SparkSession, source: Source, target: Target = None)
 def append_unique_news(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Append requested posts while keeping trainer, title and time unique.
 
-    Each insert stands alone. It is a `duplicate` if a stored post or an earlier sound insert has the
-    same three values, none of them null. Returns each request's outcome and new `news_id`.
+    Each insert stands alone. It is a `duplicate` if a stored post or an earlier sound insert has
+    the same three values, none of them null. Returns each request's outcome and new `news_id`.
     """
     news = TABLES["news"]
     intake = Intake(spark, source, target, "append_unique_news")

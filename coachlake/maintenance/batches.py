@@ -21,8 +21,8 @@ def append_batch(
 ) -> DataFrame:
     """Append a batch to a table of the warehouse, all or nothing, and return it as stored.
 
-    Serial keys are handed out in the order of `order_by`, by default that of all columns. If any row
-    breaks a rule, `RuleViolation` is raised and the table stays as it was.
+    Serial keys are handed out in the order of `order_by`, by default that of all columns. If any
+    row breaks a rule, `RuleViolation` is raised and the table stays as it was.
     """
     table = TABLES[name]
     unknown = set(batch.columns) - set(table.columns) - set(order_by)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +16,9 @@ from coachlake.session import concurrently
 from coachlake.sources.database import Database, Source, open_database
 from coachlake.sources.warehouse import Replace, Target, Warehouse, open_target
 
-_BLOCKERS = "row_key {}, child_table string, child_column string, row_count long"
-
 
 class Deletion(NamedTuple):
-    """The tables that a delete changes, the `key` of each deleted row, and what blocks the others."""
+    """The tables that a delete changes, the `key` of each deleted row, and what blocks others."""
 
     tables: dict[str, DataFrame]
     deleted: DataFrame
@@ -58,7 +55,8 @@ def delete_trainers_set_null(
 ) -> DataFrame:
     """Delete the requested trainers, and return all clients with whether they were `detached`.
 
-    A trainer who still owns slots or posts is refused. The reasons are written to `refused_deletes`.
+    A trainer who still owns slots or posts is refused. The reasons are written to
+    `refused_deletes`.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, "delete_trainers")
     gone = _delete_requested(db, TABLES["trainer"], warehouse).deleted.toDF("trainer_id")
@@ -146,28 +144,30 @@ def _described(table: Table, blockers: DataFrame) -> DataFrame:
 
 
 def _blockers(db: Database, table: Table, wanted: DataFrame) -> DataFrame:
-    blocking = list(_blocking_rows(db, table, wanted.selectExpr("key", "key AS row_key")))
-    if not blocking:
-        key_type = table.columns[table.key].simpleString()
-        return db.spark.createDataFrame([], _BLOCKERS.format(key_type))
-    return (
-        union_all(blocking)
-        .groupBy("row_key", "child_table", "child_column")
-        .agg(F.count("*").alias("row_count"))
-    )
+    # Spark applies the join before counting if the wanted keys are few enough to broadcast.
+    return _holding_on(db, table).join(wanted, "key", "semi").withColumnRenamed("key", "row_key")
+
 
+def _holding_on(db: Database, table: Table) -> DataFrame:
+    """For each `key` of the table, the number of rows that forbid its delete, by foreign key."""
 
-def _blocking_rows(db: Database, table: Table, doomed: DataFrame) -> Iterator[DataFrame]:
-    """Rows that hold on to a `key` of the table, which would go along with the row `row_key`."""
+    def each_row(rows: DataFrame, name: str, column: str) -> DataFrame:
+        place = labels(child_table=name, child_column=column)
+        return rows.select(F.col(column).alias("key"), *place, F.lit(1).alias("row_count"))
+
+    holders = [each_row(db[table.name].limit(0), table.name, table.key)]
     for child, fk in children_of(table.name):
-        if fk.on_delete is OnDelete.SET_NULL:
-            continue
-        children = lookup(db[child.name], doomed.toDF(fk.column, "row_key"), fk.column, "inner")
-        if fk.on_delete is OnDelete.CASCADE:
-            yield from _blocking_rows(db, child, children.select(child.key, "row_key"))
-        else:
-            place = labels(child_table=child.name, child_column=fk.column)
-            yield children.select("row_key", *place)
+        if fk.on_delete is OnDelete.RESTRICT:
+            holders.append(each_row(db[child.name], child.name, fk.column))
+        elif fk.on_delete is OnDelete.CASCADE:
+            links = db[child.name].select(child.key, fk.column).toDF("child_key", "key")
+            held = _holding_on(db, child).withColumnRenamed("key", "child_key")
+            holders.append(held.join(links, "child_key").drop("child_key"))
+    return (
+        union_all(holders)
+        .groupBy("key", "child_table", "child_column")
+        .agg(F.sum("row_count").alias("row_count"))
+    )
 
 
 def _dependents(db: Database, table: Table, removed: dict[str, DataFrame]) -> DataFrame:

@@ -32,6 +32,7 @@ VALUES = [f"value{n}" for n in range(max(len(table.unique) for table in TABLES.v
 ANCHOR = "anchor"
 CELLS = [*PARENTS, ANCHOR, *VALUES]
 
+_PIN, _VALUE_PART = "pin/", "="
 _ANCHORED = [
     table.name
     for table in TABLES.values()
@@ -44,7 +45,16 @@ def row_subject(table: str, key: Column) -> Column:
 
 
 def pin_on(row: Column | str) -> Column:
-    return F.concat(F.lit("pin/"), row)
+    return F.concat(F.lit(_PIN), row)
+
+
+def pinned_row(subject: str) -> Column:
+    """The row that a subject is a pin on; null if it is no pin."""
+    return F.when(F.col(subject).startswith(_PIN), F.substr(subject, F.lit(len(_PIN) + 1)))
+
+
+def is_unique_value(subject: str) -> Column:
+    return F.col(subject).startswith(_VALUE_PART)
 
 
 def is_anchored() -> Column:
@@ -58,7 +68,7 @@ def unique_value(cell: Callable[[str], Column]) -> Column:
 
 
 def holdings(prefix: str = "") -> Column:
-    """The subjects that a live row holds, given its cells and `pins` in columns with this prefix."""
+    """The subjects that a live row holds, given its cells and `pins` under this prefix."""
 
     def cell(name: str) -> Column:
         return F.nullif(prefix + name, F.lit(""))
@@ -68,7 +78,7 @@ def holdings(prefix: str = "") -> Column:
 
 
 def stored_events(db: Database) -> DataFrame:
-    """Every stored row as an insert without a turn. Anchored rows also have their number of `pins`."""
+    """Every stored row as an insert without a turn. Anchored rows also count their `pins`."""
 
     def inserts(table: Table) -> DataFrame:
         cells = _cells(db, table, F.col)
@@ -76,8 +86,8 @@ def stored_events(db: Database) -> DataFrame:
         columns += [F.coalesce(content, F.lit("")).alias(name) for name, _, content in cells]
         if table.name not in _ANCHORED:
             return db[table.name].select(*columns)
-        children = [db[t.name].select(fk.column).toDF(table.key) for t, fk in children_of(table.name)]
-        pins = union_all(children).groupBy(table.key).agg(F.count("*").alias("pins"))
+        links = [db[t.name].select(fk.column).toDF(table.key) for t, fk in children_of(table.name)]
+        pins = union_all(links).groupBy(table.key).agg(F.count("*").alias("pins"))
         return db[table.name].join(pins, table.key, "left").select(*columns, "pins")
 
     events = union_all(inserts(table) for table in TABLES.values() if table.name in db)
@@ -140,5 +150,6 @@ def _cells(
             name = ANCHOR if fk.on_delete is OnDelete.CASCADE else next(parents)
             cells.append((name, fk.column, pin_on(row_subject(fk.parent, read(fk.column)))))
     for name, column in zip(VALUES, table.unique):
-        cells.append((name, column, F.concat(F.lit("="), F.hex(read(column).cast("string")))))
+        part = F.hex(read(column).cast("string"))
+        cells.append((name, column, F.concat(F.lit(_VALUE_PART), part)))
     return cells

@@ -37,8 +37,8 @@ def upsert_clients(spark: SparkSession, source: Source, target: Target = None) -
 def merge_payment_updates(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Merge sound late settlements and corrections into the stored payments, in request order.
 
-    An update of a payment that is not stored is refused as `no_row`. Returns all payments with their
-    number of `applied_requests`.
+    An update of a payment that is not stored is refused as `no_row`. Returns all payments with
+    their number of `applied_requests`.
     """
     intake = Intake(spark, source, target, "merge_payment_updates")
     return _merge(intake, TABLES["payment"], ["update"])
@@ -66,7 +66,9 @@ def patches(table: Table, edits: DataFrame, *also_by: Column) -> DataFrame:
     )
 
 
-def apply_patches(table: Table, rows: DataFrame, changes: DataFrame, new_keys: DataFrame) -> DataFrame:
+def apply_patches(
+    table: Table, rows: DataFrame, changes: DataFrame, new_keys: DataFrame
+) -> DataFrame:
     """The table's rows, and a blank row for each of the new keys, with their patches applied."""
     # A left join, unlike a full one, leaves the table unshuffled when the patches are few.
     columns = (patched(column, F.col(f"patch_{column}")) for column in editable(table))
@@ -93,18 +95,19 @@ def _merge(intake: Intake, table: Table, verbs: Collection[str]) -> DataFrame:
 
 
 def _decide(table: Table, stored: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add `is_stored` and `outcome`. A row is there if stored, or from its first sound insert on."""
+    """Add `is_stored` and `outcome`. A row exists if stored, or from its first sound insert on."""
     key, turn = carrier(table.key), F.struct(*REQUEST_ORDER)
-    created = (
-        requests.where("verb = 'insert' AND fault IS NULL")
+    known = stored.select(table.key, F.lit(True)).toDF(key, "is_stored")
+    named = (
+        requests.where("fault IS NULL")
         .groupBy(key)
-        .agg(F.min(turn).alias("created"))
+        .agg(F.min(F.when(F.col("verb") == "insert", turn)).alias("created"))
+        .join(known, key, "left")
     )
-    known = stored.select(table.key, F.lit(True)).toDF(key, "is_stored")
-    present = F.col("is_stored") | (turn >= F.col("created"))
+    exists = F.col("is_stored") | (turn >= F.col("created"))
     return (
-        lookup(lookup(requests, known, key), created, key)
+        lookup(requests, named, key)
         .withColumn("is_stored", F.isnotnull("is_stored"))
-        .withColumn("outcome", F.coalesce("fault", F.when(present, APPLIED), F.lit("no_row")))
+        .withColumn("outcome", F.coalesce("fault", F.when(exists, APPLIED), F.lit("no_row")))
         .drop("created")
     )

@@ -30,7 +30,7 @@ _STATEMENT = ["batch_id", "table_name", "verb"]
 
 
 def replay_all_requests(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Bring all tables up to date as if every statement had run in order, under all rights and rules.
+    """Bring all tables up to date as if each statement ran in order, under all rights and rules.
 
     A statement is the requests with one batch, table and verb, and takes its turn when its first
     request does. It sees all that earlier statements did, and succeeds or fails as a whole. Every
@@ -68,7 +68,8 @@ def _queue(intake: Intake) -> DataFrame:
 
 
 def _row_named(table: Table) -> Column:
-    return row_subject(table.name, F.coalesce("new_id", table.key) if table.serial else raw(table.key))
+    key = F.coalesce("new_id", table.key) if table.serial else raw(table.key)
+    return row_subject(table.name, key)
 
 
 def _new_state(db: Database, applied: DataFrame) -> dict[str, DataFrame]:
@@ -84,7 +85,7 @@ def _new_state(db: Database, applied: DataFrame) -> dict[str, DataFrame]:
 
 
 def _edited(table: Table, stored: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A table after its own requests, and the keys deleted. Only what follows a delete survives it."""
+    """A table after its own requests, and the keys deleted. A delete voids earlier edits."""
     key = carrier(table.key)
     if table.serial:
         applied = applied.withColumn(key, F.coalesce("new_id", key))

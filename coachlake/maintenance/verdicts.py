@@ -1,17 +1,18 @@
 """Deciding which statements of a long sequence succeed, without running them one by one.
 
-Given a guess of which events take effect, windows give every row's history, and from that the number
-of holders of every subject at every turn. That answers all questions at once, and the answers are the
-next guess. A statement depends on earlier ones only, so every pass settles at least the earliest that
-was wrong, and a guess that repeats is exactly what running them in order gives.
-
-The number of passes follows the longest chain of verdicts that hinge on each other, not the number of
-statements. The passes see only contested rows, those that can change the answer to some question.
+Given a guess of which events take effect, windows give every row's history, and from that the
+number of holders of every subject at every turn. That answers all questions at once, and the
+answers are the next guess. A statement depends on earlier ones only, so every pass settles at least
+the earliest that was wrong, and a guess that repeats is exactly what running them in order gives.
+
+The number of passes follows the longest chain of verdicts that hinge on each other, not the number
+of statements. The passes see only contested rows, those that can change the answer to some
+question.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachlake.functions.columns import any_of
@@ -23,7 +24,9 @@ from coachlake.maintenance.holdings import (
     VALUES,
     holdings,
     is_anchored,
+    is_unique_value,
     pin_on,
+    pinned_row,
     questions,
     requested_events,
     stored_events,
@@ -37,8 +40,8 @@ from coachlake.sources.database import Database
 # If a row has several troubles in one statement, the first of these is reported.
 _TROUBLES = [NO_ROW, "duplicate", "no_parent", "blocked"]
 
-# What happens within one turn, in order. Unique values are asked about once the statement's own rows
-# have let go of theirs, so that a row never conflicts with itself.
+# What happens within one turn, in order. Unique values are asked about once the statement's own
+# rows have let go of theirs, so that a row never conflicts with itself.
 _ASK, _RELEASE, _ASK_VALUE, _ACQUIRE = range(4)
 
 
@@ -54,13 +57,21 @@ def find_troubles(db: Database, requests: DataFrame) -> DataFrame:
     affected, opening = stage_all(_affected(stored, requested), _holders(stored, subjects))
     events = stage(_contested(union_all([affected, requested]), subjects))
 
-    variable = events.select(F.explode(F.array("row", ANCHOR, *PARENTS)).alias("subject")).distinct()
-    entries = lookup(union_all([opening, asked]), variable.withColumn("varies", F.lit(True)), "subject")
-    varies = F.isnotnull("varies") | _is_value()
-    certain, uncertain = stage_all(_answer(entries.where(~varies)), entries.where(varies))
+    # Questions about subjects that no contested row can hold are answered once and for all.
+    at_stake = events.select(F.explode(F.array("row", ANCHOR, *PARENTS)).alias("subject"))
+    entries = _mark(union_all([opening, asked]), at_stake.distinct())
+    certain, uncertain = stage_all(_answer(entries.where("NOT marked")), entries.where("marked"))
+    return _fixed_point(events, uncertain, certain)
+
+
+def with_troubles(rows: DataFrame, troubles: DataFrame) -> DataFrame:
+    """Add each row's own `trouble`, and `failed`, which is null unless its statement fails."""
+    failed = troubles.where(F.col("trouble") != NO_ROW).selectExpr("turn", "true AS failed")
+    return lookup(lookup(rows, troubles, ["turn", "row"]), failed.distinct(), "turn")
+
 
-    troubles = _one_per_row(certain)
-    guess = stage(_with_effect(events, troubles))
+def _fixed_point(events: DataFrame, uncertain: DataFrame, certain: DataFrame) -> DataFrame:
+    guess = stage(_with_effect(events, _one_per_row(certain)))
     while True:
         answers = _answer(union_all([uncertain, _entries(_histories(guess))]))
         troubles = stage(_one_per_row(certain.union(answers)))
@@ -70,37 +81,28 @@ def find_troubles(db: Database, requests: DataFrame) -> DataFrame:
         guess = stage(guess.drop("guessed"))
 
 
-def with_troubles(rows: DataFrame, troubles: DataFrame) -> DataFrame:
-    """Add each row's own `trouble`, and `failed`, which is null unless its statement fails."""
-    failed = troubles.where(F.col("trouble") != NO_ROW).selectExpr("turn", "true AS failed")
-    return lookup(lookup(rows, troubles, ["turn", "row"]), failed.distinct(), "turn")
-
-
 def _with_effect(events: DataFrame, troubles: DataFrame) -> DataFrame:
-    effective = F.isnull("trouble") & F.isnull("failed")
-    return with_troubles(events, troubles).withColumn("effective", effective).drop("trouble", "failed")
+    effective = F.expr("trouble IS NULL AND failed IS NULL AS effective")
+    return with_troubles(events, troubles).select(*events.columns, effective)
 
 
-def _is_value() -> Column:
-    return F.col("subject").startswith("=")
+def _mark(rows: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Add `marked`: whether the row's subject is one of these or any unique value."""
+    listed = lookup(rows, subjects.withColumn("marked", F.lit(True)), "subject")
+    return listed.withColumn("marked", F.isnotnull("marked") | is_unique_value("subject"))
 
 
 def _holders(stored: DataFrame, subjects: DataFrame) -> DataFrame:
     """The number of stored holders of these subjects and of every unique value, as a `change`."""
     held = stored.select(F.explode(holdings()).alias("subject")).dropna()
-    return (
-        lookup(held, subjects.withColumn("asked", F.lit(True)), "subject")
-        .where(F.col("asked") | _is_value())
-        .groupBy("subject")
-        .agg(F.count("*").alias("change"))
-    )
+    return _mark(held, subjects).where("marked").groupBy("subject").agg(F.expr("count(*) change"))
 
 
 def _affected(stored: DataFrame, requested: DataFrame) -> DataFrame:
     """The stored rows that are named, and the anchored ones whose parent may be deleted."""
     named = stored.join(requested.select("row").distinct(), "row", "semi")
     doomed = requested.where("verb = 'delete'").select(pin_on("row").alias(ANCHOR)).distinct()
-    return named.unionByName(lookup(stored.dropna(subset=ANCHOR), doomed, ANCHOR, "semi")).distinct()
+    return named.unionByName(lookup(stored, doomed, ANCHOR, "semi")).distinct()
 
 
 def _contested(events: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -118,11 +120,11 @@ def _contested(events: DataFrame, subjects: DataFrame) -> DataFrame:
 
 
 def _histories(events: DataFrame) -> DataFrame:
-    """The states of all rows. Anchored rows come second, as their children and parents act on them."""
+    """The states of all rows. Anchored rows come second, as other rows act on them."""
     others, anchored = _states(events.where(~is_anchored())), events.where(is_anchored())
     pins = (
         _entries(others)
-        .select(F.substring("subject", len("pin/") + 1, F.length("subject")).alias("row"), "turn", "change")
+        .select(pinned_row("subject").alias("row"), "turn", "change")
         .where(is_anchored())
         .groupBy("row", "turn")
         .agg(F.sum("change").alias("pins"))
@@ -152,7 +154,7 @@ def _states(events: DataFrame) -> DataFrame:
 
 
 def _entries(histories: DataFrame) -> DataFrame:
-    """Every `change` in the number of holders of a subject, and the questions about unique values."""
+    """Every `change` in the holders of a subject, and the questions about unique values."""
     proposed = unique_value(lambda cell: F.coalesce(cell, f"now_{cell}"))
     wanted = F.when(F.expr("verb = 'insert' OR verb = 'update' AND alive"), F.array(proposed))
     return (
@@ -170,7 +172,7 @@ def _entries(histories: DataFrame) -> DataFrame:
 
 
 def _answer(entries: DataFrame) -> DataFrame:
-    """Count the holders of each subject turn by turn, and keep the questions that meet `trouble`."""
+    """Count the holders of each subject turn by turn; keep the questions that meet `trouble`."""
     claimed_twice = F.expr("if_held <=> 'duplicate' AND before <=> (turn, phase)")
     held = (F.col("holders") > 0) | claimed_twice
     return (

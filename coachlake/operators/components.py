@@ -50,7 +50,7 @@ def _new_names(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    offers = links.select(F.explode(F.array("a", "b")), F.least(*ranked)).toDF("node", "best")
     return offers.groupBy("node").agg(F.min("best")["node"].alias("name"))
 
 

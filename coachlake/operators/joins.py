@@ -22,11 +22,14 @@ def lookup(
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and the
     next step does not build on the join's partitioning. A plain join to an aggregate by the same
     key, or one followed by such an aggregate, meets neither condition and sends all rows of a hot
-    key to one task. A null-safe comparison partitions by expressions of its own, so it meets both.
+    key to one task. A null-safe comparison partitions by expressions of its own, so it meets both,
+    unless the very next step is another lookup by the same key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     hidden = {key: f"_lookup_{key}" for key in keys}
-    table = table if match_nulls else table.dropna(subset=keys)
+    if not match_nulls:
+        filled = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+        rows, table = rows.where(filled) if how in ("inner", "semi") else rows, table.where(filled)
     same = [F.equal_null(key, other) for key, other in hidden.items()]
     return rows.join(table.withColumnsRenamed(hidden), same, how).drop(*hidden.values())
 

@@ -161,7 +161,9 @@ class Ordered:
     @property
     def rows(self) -> DataFrame:
         """The input rows with the columns of all scans."""
-        blocks = self._blocks.orderBy(*self._partition, *self._order) if self._sort else self._blocks
+        blocks = self._blocks
+        if self._sort:
+            blocks = blocks.orderBy(*self._partition, *self._order)
         return blocks.drop(*self._group, *self._order, "_block", "_is_cut")
 
     @property
@@ -169,7 +171,7 @@ class Ordered:
         return [*self._group, "_block"] if self._has_cuts else self._group
 
     def _by_block(self) -> DataFrame:
-        # Left to itself, a window would accept rows that are already partitioned by the group alone.
+        # Left to itself, a window would accept rows that are partitioned by the group alone.
         if self._shuffled:
             return self._blocks
         shuffle = self._blocks.repartitionByRange if self._sort else self._blocks.repartition

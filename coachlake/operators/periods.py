@@ -13,10 +13,10 @@ _FIRST_DAY, _LAST_DAY = -(2**31), 2**31 - 1
 def least_in_force(days: DataFrame, periods: DataFrame) -> DataFrame:
     """For each distinct `day`, the least `value` of the periods that contain it, if there is one.
 
-    Periods run from `first_day` to `last_day`, both included, and a null bound is open. The calendar
-    is divided into cells of 1, 2, 4, ... days. The first and last whole cell of each size inside a
-    period together cover it, and a day lies in one cell of each size. The work is therefore linear
-    in days plus periods, however long the periods are and however many overlap.
+    Periods run from `first_day` to `last_day`, both included, and a null bound is open. The
+    calendar is divided into cells of 1, 2, 4, ... days. The first and last whole cell of each size
+    inside a period together cover it, and a day lies in one cell of each size. The work is
+    therefore linear in days plus periods, however long the periods are and however many overlap.
     """
     cells = (
         periods.selectExpr(

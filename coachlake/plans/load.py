@@ -20,8 +20,8 @@ from coachlake.sources.warehouse import Replace, Target, Warehouse, open_target
 def load_snapshot(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Load a database copy into typed tables, parents first, setting aside rows that break a rule.
 
-    A copy with a repeated key or a null required value is refused as a whole. A row whose parent was
-    not loaded, or that repeats a unique value of a row with a lower key, goes to
+    A copy with a repeated key or a null required value is refused as a whole. A row whose parent
+    was not loaded, or that repeats a unique value of a row with a lower key, goes to
     `<table>_quarantine` with its `broken_rules`. Each level of tables is one commit, and a further
     run on the same copy goes on after the last one. Returns each table's row counts.
     """
@@ -84,10 +84,14 @@ def _offences(copy: Database, warehouse: Warehouse, table: Table) -> list[DataFr
 
 
 def _row_counts(copy: Database, warehouse: Warehouse, names: list[str]) -> DataFrame:
-    columns = ("rows_read", "rows_loaded", "rows_quarantined")
-    counts = [
-        rows.agg(*labels(table_name=name), F.count("*").alias(column))
+    counted = {
+        "rows_read": lambda name: copy[name],
+        "rows_loaded": lambda name: warehouse[name],
+        "rows_quarantined": lambda name: warehouse[f"{name}_quarantine"],
+    }
+    counts = union_all(
+        rows_of(name).agg(*labels(table_name=name), F.count("*").alias(column))
         for name in names
-        for column, rows in zip(columns, (copy[name], warehouse[name], warehouse[f"{name}_quarantine"]))
-    ]
-    return union_all(counts).groupBy("table_name").agg(*(F.sum(c).alias(c) for c in columns))
+        for column, rows_of in counted.items()
+    )
+    return counts.groupBy("table_name").agg(*(F.sum(column).alias(column) for column in counted))

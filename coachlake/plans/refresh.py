@@ -27,13 +27,15 @@ _FIGURES = (*_COUNTS, "total_revenue")
 _PRICING_COLUMNS = ("client_phone", "package_id", "discount_id", "status")
 
 
-def refresh_country_revenue(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def refresh_country_revenue(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Publish revenue by country, then merge each day's payment corrections into it, oldest first.
 
     The effect of all days is worked out in one pass over the payments. Each day is then one commit
     to the report and to a journal of what was merged. A further run merges only what the journal
-    lacks, so it repeats nothing, and still picks up corrections that arrive late for an earlier day.
-    Returns the final figures of each country with its `revenue_change` since the first report.
+    lacks, so it repeats nothing, and still picks up corrections that arrive late for an earlier
+    day. Returns the final figures of each country with its `revenue_change` since the first report.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, REPORT)
     updates = judge(db, deliveries(db, ["update"], ["payment"]), ["payment"]).where("fault IS NULL")
@@ -63,7 +65,7 @@ def _steps_in(rows: DataFrame) -> set[str]:
 
 
 def _postings(db: Database, daily_patches: DataFrame) -> DataFrame:
-    """Payments as signed entries: a day's corrections take back the old row and post the new one."""
+    """Payments as signed entries: a correction takes back the old row and posts the new one."""
     stored = db["payment"].select("payment_id", *_PRICING_COLUMNS)
     # A payment has at most one patch per day, so the calendar bounds this window.
     history = Window.partitionBy("payment_id").orderBy("step")

@@ -166,7 +166,7 @@ def generate_payments(
     seed: int = SEED,
     now: datetime = NOW,
 ) -> DataFrame:
-    """Add payments for distinct pairs of an owned package and a discount, 50 per hundred clients."""
+    """Add payments for distinct pairs of owned package and discount, 50 per hundred clients."""
     return _draw_and_append(spark, source, target, recipes.NEW_PAYMENTS, seed, now)
 
 

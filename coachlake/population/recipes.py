@@ -133,7 +133,8 @@ def slot_bookings(db: Database, seed: str, now: datetime, one_client: bool = Tru
 def pair_bookings(db: Database, seed: str, now: datetime) -> DataFrame:
     everyone = _clients(db, seed)
     count = _per_hundred(SAMPLED_BOOKINGS, everyone.size)
-    return _with_booking_status(sample_pairs(_available_slots(db, seed), everyone, count, seed), seed)
+    pairs = sample_pairs(_available_slots(db, seed), everyone, count, seed)
+    return _with_booking_status(pairs, seed)
 
 
 def new_packages(db: Database, seed: str, now: datetime) -> DataFrame:

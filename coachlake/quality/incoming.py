@@ -85,7 +85,7 @@ def check_value_types(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Foreign key values without a stored parent, with the stored rows and requests that hold them."""
+    """Foreign key values without a stored parent, with the rows and requests that hold them."""
     db = open_database(spark, source)
     parents = [name for name in TABLES if children_of(name) and (name in CORE_TABLES or name in db)]
     return union_all(_missing_parents(db, TABLES[parent]) for parent in parents)
@@ -112,22 +112,30 @@ def _tally(parts: list[DataFrame], *keys: str) -> DataFrame:
 
 
 def _missing_parents(db: Database, parent: Table) -> DataFrame:
-    """All children of one parent meet it in a single join, after which only orphans are left."""
-    holders = []
-    for table, fk in children_of(parent.name):
-        place = labels(table_name=table.name, column_name=fk.column)
-        requests = with_fields(deliveries(db, WRITES, [table.name]))
-        holders += [
-            db[table.name].select(*place, F.col(fk.column).alias("key")),
-            requests.select(*place, raw(fk.column).alias("key"), "request_id"),
-        ]
+    """The children of one parent are counted by key, which partitions them for the join too."""
+    children = children_of(parent.name)
+    (column,) = {fk.column for _, fk in children}
+    requests = with_fields(deliveries(db, WRITES, [table.name for table, _ in children]))
+    holders = [
+        once(requests.withColumn("key", raw(column)).dropna(subset="key"), "table_name", "key"),
+        *(_origin(db[t.name], t, F.col(column).alias("key"), stored=True) for t, _ in children),
+    ]
+
+    def tally(table: Table) -> Column:
+        own = F.col("table_name") == table.name
+        return F.struct(
+            *labels(table_name=table.name, column_name=column),
+            F.col("key").cast("string").alias("missing_key"),
+            F.count_if(own & F.col("stored")).alias("stored_rows"),
+            F.count_if(own & F.isnull("stored")).alias("request_rows"),
+        )
+
     return (
         union_all(holders)
         .where("key IS NOT NULL")
+        .groupBy("key")
+        .agg(F.array(*(tally(table) for table, _ in children)).alias("tallies"))
         .join(db[parent.name].select(parent.key).toDF("key"), "key", "anti")
-        .groupBy("table_name", "column_name", F.col("key").cast("string").alias("missing_key"))
-        .agg(
-            F.count_if(F.isnull("request_id")).alias("stored_rows"),
-            F.count_distinct("request_id").alias("request_rows"),
-        )
+        .select(F.inline("tallies"))
+        .where("stored_rows + request_rows > 0")
     )

@@ -1,9 +1,9 @@
 """Reading write requests and finding their faults.
 
 A request inserts, updates or deletes one row. Keys travel in columns of their own and all other
-values as text in a JSON payload. A request *sets* its non-null keys and the columns that its payload
-names, even as null, and *omits* the rest. It may be delivered more than once and counts once.
-*Request order* is by `issued_at`, then `request_id`.
+values as text in a JSON payload. A request *sets* its non-null keys and the columns that its
+payload names, even as null, and *omits* the rest. It may be delivered more than once and counts
+once. *Request order* is by `issued_at`, then `request_id`.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def deliveries(db: Database, verbs: Collection[str], tables: Collection[str]) ->
 
 
 def once(delivered: DataFrame, *columns: str) -> DataFrame:
-    """One row per request. Deliveries of a request are equal, so only these columns are shuffled."""
+    """One row per request. Its deliveries are equal, so only these columns are shuffled."""
     return delivered.select("request_id", *columns).distinct()
 
 
@@ -84,7 +84,7 @@ def unfit_fields(tables: Collection[str]) -> Column:
         typed = {c: kind for c, kind in table.columns.items() if kind != TEXT and not carrier(c)}
 
         def is_unfit(name: Column, text: Column) -> Column:
-            rejected = ((name == c) & F.isnull(strict_cast(text, kind)) for c, kind in typed.items())
+            rejected = ((name == c) & F.isnull(strict_cast(text, typed[c])) for c in typed)
             return F.isnotnull(text) & any_of(rejected)
 
         return F.map_filter("fields", is_unfit)
@@ -139,7 +139,7 @@ def own_fault(tables: Collection[str]) -> Column:
 
 
 def judge(db: Database, delivered: DataFrame, tables: Collection[str]) -> DataFrame:
-    """One row per request for these tables, with `fields` and `fault`, which is null if it is sound.
+    """One row per request for these tables, with `fields` and `fault`, null if it is sound.
 
     Beyond its own faults, a request has `no_parent` if it sets a foreign key that matches no stored
     row. Rows that are only requested are no parents.

@@ -34,7 +34,7 @@ def audit_constraints(spark: SparkSession, source: Source) -> DataFrame:
 def violations(
     db: Database, table: Table, rows: DataFrame, beside: DataFrame | None = None
 ) -> DataFrame:
-    """All findings for some rows of a table, including their clashes with the rows `beside` them."""
+    """All findings for some rows of a table, including clashes with the rows `beside` them."""
     findings = [
         missing_values(table, rows),
         repeated(table, "primary_key", [table.key], rows, beside),
@@ -49,7 +49,7 @@ def refuse(findings: DataFrame) -> None:
     """Raise if there is any finding."""
     examples = findings.take(_EXAMPLES_IN_ERROR)
     if examples:
-        described = (f"{f.table_name} breaks {f.rule} at {f.key} ({f.row_count}x)" for f in examples)
+        described = (f"{f.table_name} breaks {f.rule} at {f.key}" for f in examples)
         raise RuleViolation("; ".join(described))
 
 
@@ -73,7 +73,7 @@ def repeated(
     rows: DataFrame,
     beside: DataFrame | None = None,
 ) -> DataFrame:
-    """Values of these columns that several rows share. A value with a null in it never conflicts."""
+    """Values of these columns that several rows share. A null never conflicts."""
     values = rows.select(*columns).dropna()
     if beside is not None:
         values = values.union(beside.select(*columns).join(values.distinct(), [*columns], "semi"))

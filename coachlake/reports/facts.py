@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coachlake.functions.columns import or_zero
 from coachlake.functions.money import AMOUNT, percent_of, ratio
 from coachlake.functions.times import month_of
+from coachlake.operators.joins import lookup
 from coachlake.sources.database import Database, Source, open_database
 
 # Classes of place with the words that mark them. The first class that matches wins.
@@ -40,10 +41,10 @@ def sales(db: Database) -> DataFrame:
     separately, so net can differ from gross less discount by a cent.
     """
     percent = or_zero("discount_value")
+    completed = db["payment"].where("status = 'Completed'")
+    prices = db["training_package"].select("package_id", "price_package")
     return (
-        db["payment"]
-        .where("status = 'Completed'")
-        .join(db["training_package"].select("package_id", "price_package"), "package_id")
+        lookup(completed, prices, "package_id", "inner")
         .join(db["discount"], "discount_id", "left")
         .withColumns(
             {
@@ -98,7 +99,7 @@ def priced_payments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def session_facts(spark: SparkSession, source: Source) -> DataFrame:
-    """Each session with its trainer, its client and its price, which is null for an empty package."""
+    """Each session with its trainer, client and price, which is null for an empty package."""
     return priced_sessions(open_database(spark, source)).select(
         "session_id",
         "type_session",

@@ -43,7 +43,8 @@ def task_rows(spark: SparkSession) -> int:
 
 def upsert_buckets(spark: SparkSession) -> int:
     """The number of hash buckets that a new upserted table is laid out in."""
-    return int(spark.conf.get(UPSERT_BUCKETS, str(min(spark.sparkContext.defaultParallelism, 1024))))
+    cores = spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(UPSERT_BUCKETS, str(min(cores, 1024))))
 
 
 def parallelism(spark: SparkSession) -> int:

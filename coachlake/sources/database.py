@@ -32,7 +32,7 @@ _FORMATS = {
 
 
 class Export(Mapping[str, DataFrame]):
-    """A folder with a file or subfolder `<table>.<format>` per table, read with declared schemas."""
+    """A folder with a file or subfolder `<table>.<format>` per table, read by declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

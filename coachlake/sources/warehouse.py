@@ -72,9 +72,9 @@ class Warehouse(Mapping[str, DataFrame]):
     def listing_for(self, name: str, rows: DataFrame) -> Listing:
         """The listing of the table, new or not, that these rows are to join and must fit."""
         listing = self.listings.get(name, Listing(rows.schema.jsonValue(), []))
-        stored, given = StructType.fromJson(listing.schema).simpleString(), rows.schema.simpleString()
-        if stored != given:
-            raise ValueError(f"{name} has the columns {stored}, not {given}")
+        stored = StructType.fromJson(listing.schema).simpleString()
+        if stored != rows.schema.simpleString():
+            raise ValueError(f"{name} has the columns {stored}, not {rows.schema.simpleString()}")
         return listing
 
     def read(self, listing: Listing) -> DataFrame:
@@ -178,7 +178,8 @@ class Append:
 class Upsert:
     """Put `rows` in the place of all stored rows that match one of `keys`, null matching null.
 
-    The table is laid out in hash buckets of the key, and only buckets with such a key are rewritten.
+    The table is laid out in hash buckets of the key, and only buckets with such a key are
+    rewritten.
     """
 
     name: str

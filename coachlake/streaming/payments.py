@@ -94,8 +94,8 @@ def stream_payment_bursts(
 ) -> DataFrame:
     """Keep an alert in `payment_burst` for every run of three or more failed payments by a client.
 
-    A run lasts while failures follow each other within 30 minutes. A late failure can join two runs,
-    so all failures are kept, and the alerts of a client with new ones are worked out afresh.
+    A run lasts while failures follow each other within 30 minutes. A late failure can join two
+    runs, so all failures are kept, and the alerts of a client with new ones are worked out afresh.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, "payment_burst")
     tables = {"failed_payment": _FAILURE, "payment_burst": _BURST}
@@ -114,7 +114,8 @@ def stream_payment_bursts(
 
 
 def _cadence(payments: DataFrame) -> DataFrame:
-    # Spark applies the limit on the rank before the shuffle, so a busy client sends two rows a task.
+    # Spark applies the limit on the rank before the shuffle, so a busy client sends two rows a
+    # task.
     newest_first = Window.partitionBy("client_phone").orderBy(
         F.desc("date_payment"), F.desc("payment_id")
     )

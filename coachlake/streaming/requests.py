@@ -12,7 +12,7 @@ from coachlake.model import CORE_TABLES, TEXT, WRITE_REQUEST
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.ordered import following, ordered, position, previous
 from coachlake.operators.staging import stage
-from coachlake.quality.requests import REQUEST_ORDER, deliveries, is_known, judge, raw, sets
+from coachlake.quality.requests import REQUEST_ORDER, is_known, judge, raw, sets
 from coachlake.sources.database import Source, open_database
 from coachlake.sources.warehouse import Append, Change, Target, Upsert, open_target
 from coachlake.streaming.runner import CATCH_UP, Pace, run_stream
@@ -31,8 +31,8 @@ def stream_request_intake(
 ) -> DataFrame:
     """Take in write requests: drop redeliveries, check the rest and route each request once.
 
-    Sound requests go to `accepted_<table>`, and the others to `quarantined_request` with their fault
-    or as `unknown`. Returns how many were written for each table, verb and outcome.
+    Sound requests go to `accepted_<table>`, and the others to `quarantined_request` with their
+    fault or as `unknown`. Returns how many were written for each table, verb and outcome.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, "request_intake")
     warehouse.create(dict.fromkeys(_ROUTES, _ROUTED_REQUEST))
@@ -42,9 +42,10 @@ def stream_request_intake(
 
     def changes_for(delivered: DataFrame) -> Iterator[Change]:
         outcome = F.when(is_known(), F.coalesce("fault", F.lit("accepted"))).otherwise("unknown")
-        route = F.when(outcome == "accepted", F.concat(F.lit("accepted_"), "table_name"))
+        by_target = F.concat(F.lit("accepted_"), "table_name")
+        route = F.when(outcome == "accepted", by_target).otherwise(QUARANTINE)
         requests = judge(db, _unseen(delivered, routed()), CORE_TABLES).select(
-            *WRITE_REQUEST.names, outcome.alias("outcome"), route.otherwise(QUARANTINE).alias("route")
+            *WRITE_REQUEST.names, outcome.alias("outcome"), route.alias("route")
         )
         requests = stage(requests, partition_by="route")
         for (name,) in requests.select("route").distinct().collect():
@@ -74,7 +75,7 @@ def stream_booking_status_history(
 
     def changes_for(delivered: DataFrame) -> Iterator[Change]:
         stored = warehouse["booking_status_update"]
-        updates = deliveries(db.with_tables(write_request=delivered), ["update"], ["schedule_client"])
+        updates = delivered.where("verb = 'update' AND table_name = 'schedule_client'")
         arrived = stage(
             judge(db, _unseen(updates, stored), ["schedule_client"])
             .where(F.isnull("fault") & sets("status"))

@@ -1,8 +1,8 @@
 """Running a stream whose micro-batches are committed to a warehouse exactly once.
 
 No row is ever too late for these jobs, so a watermark could never release any state. The state is
-therefore kept in tables instead of on the executors. That leaves every micro-batch an ordinary batch
-job, with partial aggregation and adaptive execution to deal with hot keys.
+therefore kept in tables instead of on the executors. That leaves every micro-batch an ordinary
+batch job, with partial aggregation and adaptive execution to deal with hot keys.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from coachlake.sources.warehouse import Change, Warehouse
 class Pace:
     """How a stream is consumed.
 
-    By default it takes all files that are there and stops. With `every`, such as "1 minute", it keeps
-    running. `max_files` limits the files of one micro-batch.
+    By default it takes all files that are there and stops. With `every`, such as "1 minute", it
+    keeps running. `max_files` limits the files of one micro-batch.
     """
 
     every: str | None = None

@@ -1,7 +1,7 @@
-"""A small database that is as awkward as the declared rules allow. All of it is made up for the tests.
+"""A small database, made up for the tests, that is as awkward as the declared rules allow.
 
-Ids need 64 bits, one parent has a third of all children, many times tie or fall into a daylight saving
-gap, every column that may be null often is, and payloads are damaged on purpose.
+Ids need 64 bits, one parent has a third of all children, many times tie or fall into a daylight
+saving gap, every column that may be null often is, and payloads are damaged on purpose.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ _SIZES = {
     "payment": 400,
 }
 _BATCHES = 700
+_REQUESTED_TABLES = [*CORE_TABLES, "client_profile", "payment", "schedule_client"]
+_ROLES = ["admin"] * 9 + ["client", "trainer", "Admin", None]
+_VERBS = ["insert", "update"] * 5 + ["delete"] * 2 + ["INSERT"]
 
 _DAYS = [
     date(1969, 12, 31),
@@ -122,7 +125,8 @@ class _Maker:
 
     def _time(self, day: date | None = None) -> datetime:
         day = day or (date(2025, 3, 9) if self._chance(0.3) else self.random.choice(_DAYS))
-        return datetime(day.year, day.month, day.day) + timedelta(minutes=self.random.choice(_MINUTES))
+        midnight = datetime(day.year, day.month, day.day)
+        return midnight + timedelta(minutes=self.random.choice(_MINUTES))
 
     def _row(self, name: str, stored: bool = True) -> dict:
         table, day = TABLES[name], self._time().date()
@@ -149,22 +153,24 @@ class _Maker:
     def _requests(self) -> list[dict]:
         requests = []
         for batch in range(_BATCHES):
-            name = self.random.choice([*CORE_TABLES, "client_profile", "payment", "schedule_client"])
+            name = self.random.choice(_REQUESTED_TABLES)
             envelope = {
                 "batch_id": batch,
                 "issued_at": self._time(date(2026, 1, self.random.randint(1, 3))),
-                "actor_role": self.random.choice(["admin"] * 9 + ["client", "trainer", "Admin", None]),
-                "verb": self.random.choice(["insert", "update"] * 5 + ["delete"] * 2 + ["INSERT"]),
+                "actor_role": self.random.choice(_ROLES),
+                "verb": self.random.choice(_VERBS),
                 "table_name": "country" if self._chance(0.02) else name,
             }
-            requests += [self._request(name, envelope) for _ in range(self.random.choice([1, 1, 1, 3]))]
+            size = self.random.choice([1, 1, 1, 3])
+            requests += [self._request(name, envelope) for _ in range(size)]
         self.random.shuffle(requests)
         numbered = [{**request, "request_id": 2**40 + n} for n, request in enumerate(requests)]
         return numbered + self.random.choices(numbered, k=80)
 
     def _request(self, name: str, envelope: dict) -> dict:
         table, verb = TABLES[name], envelope["verb"]
-        row = {c: v for c, v in self._row(name, False).items() if self._chance(0.9 if verb == "insert" else 0.5)}
+        share = 0.9 if verb == "insert" else 0.5
+        row = {c: v for c, v in self._row(name, stored=False).items() if self._chance(share)}
         owner = "client_profile" if name == "review" else name
         row[table.key] = self._pick_key(owner, hot=0 if verb == "delete" else 0.2)
         if name == "client_profile" and self._chance(0.4):
@@ -176,11 +182,13 @@ class _Maker:
         fields = {c: v for c, v in row.items() if c not in keys and c != "phone"}
         for column in fields:
             if self._chance(0.12):
-                fields[column] = self.random.choice(_BORDERLINE.get(type(table.columns[column]), [None]))
+                texts = _BORDERLINE.get(type(table.columns[column]), [None])
+                fields[column] = self.random.choice(texts)
         # Names and keys that mean nothing for the table must be ignored.
         fields |= {"Status": "x", "trainer_id": "x", "phone": None}
-        stray = {column: 77 for column in ("trainer_id", "package_id") if column not in table.columns}
-        payload = json.dumps(fields, ensure_ascii=self._chance(0.5), indent=self.random.choice([None, 1]))
+        stray = {key: 77 for key in ("trainer_id", "package_id") if key not in table.columns}
+        escaped, indent = self._chance(0.5), self.random.choice([None, 1])
+        payload = json.dumps(fields, ensure_ascii=escaped, indent=indent)
         if self._chance(0.07):
             payload = self.random.choice([*_UNREADABLE, payload[:-1]])
         return {**envelope, **stray, **keys, "payload": payload}

@@ -27,7 +27,8 @@ from coachlake.session import TASK_ROWS
 from coachlake.sources import files
 
 # Settings under which small tables take the paths meant for large ones: nothing is broadcast, and
-# any group of more than a few rows is cut. Time zone and ANSI mode change too, as neither may matter.
+# any group of more than a few rows is cut. Time zone and ANSI mode change too, as neither may
+# matter.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     TASK_ROWS: "5",
@@ -83,13 +84,17 @@ def assert_uniform(values: Iterable, options: Collection) -> None:
 
 
 def arrow_table(name: str, rows: Sequence[Mapping | Sequence]) -> pa.Table:
-    """A declared table from dicts or from tuples of its first columns. Text is cast to each type."""
+    """A declared table from dicts or tuples of its first columns. Text is cast to each type."""
     schema = to_arrow_schema(SCHEMAS[name])
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     columns = [pa.array([record.get(f.name) for record in records]).cast(f.type) for f in schema]
     return pa.Table.from_arrays(columns, schema=schema)
 
 
+def frame_of(spark: SparkSession, tuples: Sequence[Sequence], *names: str) -> DataFrame:
+    return spark.createDataFrame(pa.table(dict(zip(names, zip(*tuples)))))
+
+
 def write_database(folder: Path, **tables: Sequence[Mapping | Sequence]) -> str:
     """Write a whole database in which the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

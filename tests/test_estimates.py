@@ -58,5 +58,6 @@ def test_payment_gap_quantiles(spark, folder):
     assert {country: count for country, count, *_ in result} == {c: len(g) for c, g in gaps.items()}
     for country, count, *estimates in result:
         for estimate, quantile in zip(estimates, (0.5, 0.9, 0.99)):
-            first, last = math.floor((quantile - 0.002) * count), math.ceil((quantile + 0.002) * count)
+            first = math.floor((quantile - 0.002) * count)
+            last = math.ceil((quantile + 0.002) * count)
             assert estimate in gaps[country][max(first - 1, 0) : last + 1]

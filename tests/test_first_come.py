@@ -30,7 +30,8 @@ def allocated_one_by_one(folder):
 def settled_one_by_one(folder):
     bookings = """SELECT slot_id, schedule_id, client_phone, day
                   FROM schedule_client JOIN schedule_trainer USING (schedule_id)
-                  WHERE status IN ('Pending', 'Confirmed') AND client_phone IS NOT NULL ORDER BY 1"""
+                  WHERE status IN ('Pending', 'Confirmed') AND client_phone IS NOT NULL
+                  ORDER BY slot_id"""
     holders, result = {}, []
     for slot_id, schedule_id, phone, day in query(folder, bookings):
         claims = [schedule_id, (phone, day)]

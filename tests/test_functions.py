@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from coachlake.functions.money import exact_mean, ratio
 from coachlake.functions.parsing import strict_cast, text_object
 from coachlake.functions.times import micros_between, moment
-from tests.support import rows
+from tests.support import frame_of, rows
 
 CENTS = st.integers(-(10**15), 10**15)
 
@@ -34,7 +34,7 @@ def test_ratio_is_the_exact_quotient_with_halves_away_from_zero(spark, pairs):
         exact = Fraction(cents, divisor)
         return Decimal(math.floor(abs(exact) + Fraction(1, 2)) * (1 if exact > 0 else -1)) / 100
 
-    frame = spark.createDataFrame(pa.table(dict(zip(("cents", "divisor"), zip(*pairs)))))
+    frame = frame_of(spark, pairs, "cents", "divisor")
     found = rows(frame.select(ratio(F.col("cents") * Decimal("0.01"), "divisor")))
     assert found == [(expected(*pair) if pair[1] else None,) for pair in pairs]
 
@@ -52,7 +52,11 @@ def test_time_differences_know_no_daylight_saving(spark, as_if_large):
 @pytest.mark.parametrize(
     ("kind", "accepted", "rejected"),
     [
-        (T.ShortType(), {"-32768": -32768, "007": 7}, ["32768", " 40", "+4", "4.0", "4\n", "", "٤"]),
+        (
+            T.ShortType(),
+            {"-32768": -32768, "007": 7},
+            ["32768", " 40", "+4", "4.0", "4\n", "", "٤"],
+        ),
         (T.BooleanType(), {"true": True, "false": False}, ["TRUE", "t", "1", "truefalse"]),
         (
             T.DecimalType(5, 2),

@@ -44,7 +44,8 @@ def test_cancellations_are_ranked_and_calibrated_and_the_model_is_saved(spark, l
     )
     assert set(chance) == {session_id for session_id, _, _ in later}
     settled = [row for row in later if row[2] and row[1] in ("Cancelled", "Completed")]
-    scores, outcomes = [chance[row[0]] for row in settled], [row[1] == "Cancelled" for row in settled]
+    scores = [chance[session_id] for session_id, _, _ in settled]
+    outcomes = [status == "Cancelled" for _, status, _ in settled]
     assert area_under_roc(scores, outcomes) > 0.66
     assert np.mean(scores) == pytest.approx(np.mean(outcomes), abs=0.02)
     assert dict(rows(score_cancellations(spark, large, target), *scored)) == chance
@@ -94,7 +95,8 @@ def test_the_forecast_is_close_to_what_happened(spark, large):
 def test_suggestions_are_untried_and_mostly_taken_up(spark, request, scale):
     folder = request.getfixturevalue(scale)
     typed = f"SELECT client_phone, list(type_session) FROM {VISITS} WHERE type_session IS NOT NULL"
-    tried, later = (dict(query(folder, f"{typed} AND day {op} {CUTOFF} GROUP BY 1")) for op in ("<", ">="))
+    tried = dict(query(folder, f"{typed} AND day < {CUTOFF} GROUP BY 1"))
+    later = dict(query(folder, f"{typed} AND day >= {CUTOFF} GROUP BY 1"))
     known, suggested = set().union(*tried.values()), defaultdict(list)
     for phone, number, kind in sorted_rows(recommend_session_types(spark, folder)):
         suggested[phone].append(kind)
@@ -104,7 +106,8 @@ def test_suggestions_are_untried_and_mostly_taken_up(spark, request, scale):
     hits = []
     for phone in tried:
         candidates = known - set(tried[phone])
-        assert len(set(suggested[phone]) & candidates) == len(suggested[phone]) == min(3, len(candidates))
+        assert len(suggested[phone]) == min(3, len(candidates))
+        assert len(suggested[phone]) == len(candidates & set(suggested[phone]))
         if taken_up := candidates & set(later.get(phone, [])):
             hits.append(bool(taken_up & set(suggested[phone])))
     assert scale == "odd" or np.mean(hits) > 0.75
@@ -123,8 +126,9 @@ def test_outcomes_after_the_cutoff_change_nothing(spark, odd, job, cutoff, hinds
     db = open_database(spark, odd)
     later = db["schedule_trainer"].select("schedule_id", (F.col("day") >= cutoff).alias("later"))
     flipped = F.expr("if(later, if(status = 'Completed', 'Cancelled', 'Completed'), status)")
+    sessions = db["training_session"].join(later, "schedule_id", "left")
     rewritten = db.with_tables(
-        training_session=db["training_session"].join(later, "schedule_id", "left").withColumn("status", flipped),
+        training_session=sessions.withColumn("status", flipped),
         schedule_client=db["schedule_client"].withColumn("status", F.lit("Cancelled")),
     )
     before, after = (sorted_rows(job(spark, source).drop(*hindsight)) for source in (db, rewritten))
@@ -136,8 +140,9 @@ def test_outcomes_after_the_cutoff_change_nothing(spark, odd, job, cutoff, hinds
     "job", [predict_cancellations, predict_client_lapse, segment_clients, forecast_weekly_demand]
 )
 def test_a_history_of_one_session_is_enough(spark, database, job):
+    days = ["2025-09-30", "2025-11-30"]
     source = database(
-        schedule_trainer=[(n, 1, day, day, day) for n, day in enumerate(["2025-09-30", "2025-11-30"])],
+        schedule_trainer=[(n, 1, day, day, day) for n, day in enumerate(days)],
         schedule_client=[(1, 0, "a")],
         training_session=[(n, 1, n, None, None, "Yoga", "Completed") for n in range(2)],
     )

@@ -161,9 +161,12 @@ def test_slots_go_with_their_bookings_unless_a_session_holds_on(spark, database,
         schedule_trainer=[slot(1), slot(2), slot(3)],
         schedule_client=[(11, 1), (12, 2), (13, 3), (14, 4)],
         training_session=[(1, 12, 3)],
-        write_request=[request(n, "delete", "schedule_trainer", schedule_id=n) for n in range(1, 5)],
+        write_request=[
+            request(n, "delete", "schedule_trainer", schedule_id=n) for n in range(1, 5)
+        ],
     )
-    assert sorted_rows(delete_slots_cascade(spark, source, target), "slot_id") == [(12,), (13,), (14,)]
+    bookings = delete_slots_cascade(spark, source, target)
+    assert sorted_rows(bookings, "slot_id") == [(12,), (13,), (14,)]
     warehouse = Warehouse(spark, target)
     assert warehouse.version == 1
     assert sorted_rows(warehouse["schedule_trainer"], "schedule_id") == [(2,), (3,)]

@@ -11,7 +11,7 @@ from coachlake.operators.components import connected_components
 from coachlake.operators.joins import lookup
 from coachlake.operators.periods import least_in_force
 from coachlake.session import TASK_ROWS
-from tests.support import rows, settings, sorted_rows
+from tests.support import frame_of, rows, settings, sorted_rows
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
@@ -28,8 +28,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     sizes = Counter(label.values())
 
     with settings(spark, {TASK_ROWS: "40"}):
-        found = connected_components(spark.createDataFrame(pa.table(dict(zip("ab", zip(*links))))))
-        assert sorted_rows(found) == sorted((node, root, sizes[root]) for node, root in label.items())
+        found = sorted_rows(connected_components(frame_of(spark, links, "a", "b")))
+    assert found == sorted((node, root, sizes[root]) for node, root in label.items())
 
 
 def test_periods_of_any_length_match_a_search(spark):
@@ -40,12 +40,12 @@ def test_periods_of_any_length_match_a_search(spark):
     asked = [date.min, *days, date.max]
 
     def least(day):
-        inside = [v for first, last, v in periods if (first or date.min) <= day <= (last or date.max)]
+        inside = [value for first, last, value in periods if (first or day) <= day <= (last or day)]
         return min(inside, default=None)
 
     found = least_in_force(
         spark.createDataFrame(pa.table({"day": [*asked, *asked, None]})),
-        spark.createDataFrame(pa.table(dict(zip(("first_day", "last_day", "value"), zip(*periods))))),
+        frame_of(spark, periods, "first_day", "last_day", "value"),
     )
     assert sorted_rows(found) == [(day, least(day)) for day in asked if least(day) is not None]
 
@@ -59,7 +59,7 @@ def test_lookup_matches_nulls_only_when_told_to(spark):
 
 def test_spark_splits_a_hot_key_in_a_lookup_but_not_in_a_plain_join(spark, as_if_large):
     def is_split(join) -> bool:
-        facts = spark.range(300_000).selectExpr("xxhash64(id) AS id", "if(id % 4 = 0, id, 0) AS key")
+        facts = spark.range(300_000).selectExpr("xxhash64(id) id", "if(id % 4 = 0, id, 0) key")
         joined = join(facts, facts.groupBy("key").count()).agg(F.max("id"), F.max("count"))
         rows(joined)
         return "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

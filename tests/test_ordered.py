@@ -3,7 +3,6 @@
 import random
 from itertools import groupby
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from coachlake.operators.ordered import (
     running_sum,
     upcoming,
 )
-from tests.support import rows, settings, sorted_rows
+from tests.support import frame_of, rows, settings, sorted_rows
 
 
 def events(size: int, seed: int) -> list[tuple]:
@@ -35,8 +34,8 @@ def events(size: int, seed: int) -> list[tuple]:
     ]
 
 
-def frame(spark, tuples, names=("key", "time", "id", "value")):
-    return spark.createDataFrame(pa.table(dict(zip(names, zip(*tuples))))).repartition(5)
+def frame(spark, tuples):
+    return frame_of(spark, tuples, "key", "time", "id", "value").repartition(5)
 
 
 def test_every_measure_matches_a_loop(spark, either_path):
@@ -59,9 +58,9 @@ def test_every_measure_matches_a_loop(spark, either_path):
         .scan(n=position(), sum=running_sum("value"), max=max_before("value"))
         .scan(sum_of_n=running_sum("n"), prev=previous("id"), next=following("id"))
         .scan(last=latest("value"), first=upcoming("value"))
-        .rows.selectExpr("id", "n", "sum", "max", "sum_of_n", "prev.id p", "next.id x", "last", "first")
+        .rows.withColumns({"prev": F.col("prev.id"), "next": F.col("next.id")})
     )
-    assert rows(scanned) == expected
+    assert rows(scanned.drop("key", "time", "value")) == expected
 
 
 def test_a_group_with_all_rows_is_spread_over_the_tasks(spark, as_if_large):

@@ -103,7 +103,8 @@ def test_a_refresh_repeats_no_day_and_takes_in_late_corrections(spark, database,
     assert sorted_rows(refresh_country_revenue(spark, source, target)) == expected
     assert Warehouse(spark, target).version == 3
 
-    later = database(**stored, write_request=[*updates, update(3, 1, payment_id=2, client_phone="b")])
+    late = update(3, 1, payment_id=2, client_phone="b")
+    later = database(**stored, write_request=[*updates, late])
     refreshed = refresh_country_revenue(spark, later, target)
     assert_matches_definition(refreshed, "refresh_country_revenue", later)
     assert Warehouse(spark, target).version <= 5

@@ -88,7 +88,8 @@ def test_more_clients_than_phones_are_refused(spark, business):
 
 def test_progress(spark, business):
     drawn = columns(jobs.generate_progress(spark, business))
-    assert distinct(drawn, "client_phone") == set(query(business, "SELECT phone FROM client_profile"))
+    phones = set(query(business, "SELECT phone FROM client_profile"))
+    assert distinct(drawn, "client_phone") == phones
     assert_uniform(((TODAY - at.date()).days // 73 for at in drawn["date_progress"]), range(5))
     assert_uniform((at.hour // 6 for at in drawn["date_progress"]), range(4))
     assert 50 <= min(drawn["weight_client"]) < 51 and 99 < max(drawn["weight_client"]) <= 100
@@ -125,7 +126,8 @@ def test_sampled_bookings(spark, business):
         "schedule_id": "SELECT schedule_id AS key FROM schedule_trainer WHERE is_available",
         "client_phone": "SELECT phone AS key FROM client_profile",
     }.items():
-        quarter = dict(query(business, f"SELECT key, ntile(4) OVER (ORDER BY key) FROM ({candidates})"))
+        quartered = f"SELECT key, ntile(4) OVER (ORDER BY key) FROM ({candidates})"
+        quarter = dict(query(business, quartered))
         assert_uniform((quarter[key] for key in drawn[column]), range(1, 5))
 
 
@@ -183,7 +185,8 @@ def test_reviews(spark, business):
 
 def test_payments(spark, business):
     drawn = columns(jobs.generate_payments(spark, business))
-    owned = "SELECT package_id, phone FROM training_package JOIN client_profile ON phone = client_phone"
+    owned = """SELECT package_id, phone
+               FROM training_package JOIN client_profile ON phone = client_phone"""
     assert len(distinct(drawn, "package_id", "discount_id")) == 500
     assert set(zip(drawn["package_id"], drawn["client_phone"])) <= set(query(business, owned))
     assert_uniform(zip(drawn["discount_id"]), query(business, "SELECT discount_id FROM discount"))

@@ -23,7 +23,7 @@ def plan_of(frame) -> str:
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_cross_join_or_row_wise_python_and_empty_tables_are_fine(spark, database, name):
     result = JOBS[name](spark, database())
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not re.search("Cartesian|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert len(result.collect()) == (name == "discount_impact")
 
 

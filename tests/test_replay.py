@@ -1,117 +1,9 @@
 """The set-based replay against running the statements one by one in plain Python."""
 
-from __future__ import annotations
-
-import json
-from collections import Counter, defaultdict
-
-import pyarrow.parquet as pq
-
 from coachlake import Warehouse
-from coachlake.definitions import definition
 from coachlake.maintenance.replay import replay_all_requests
-from coachlake.model import CORE_TABLES, TABLES, OnDelete, children_of, enforced_keys
-from tests.support import in_order, query, request, rows, sorted_rows, typed
-
-
-class SerialDatabase:
-    """Tables as dicts, changed one statement at a time."""
-
-    def __init__(self, folder: str):
-        def read(name):
-            return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
-
-        self.tables = {n: {row[TABLES[n].key]: row for row in read(n)} for n in CORE_TABLES}
-        self.outcomes = {}
-        own = f"SELECT request_id, fault FROM ({definition('judged_writes')}) WHERE fault <> 'no_parent'"
-        keyless = f"""SELECT request_id, 'missing_value' FROM ({definition('request_keys')})
-                      WHERE verb = 'delete' AND row_key IS NULL"""
-        rights = f"SELECT request_id, reason FROM ({definition('check_write_rights')})"
-        self.faults = dict(query(folder, own) + query(folder, keyless) + query(folder, rights))
-
-        requests = {row["request_id"]: row for row in read("write_request")}.values()
-        last_key = {n: max(self.tables[n], default=0) for n in CORE_TABLES if TABLES[n].serial}
-        statements = defaultdict(list)
-        for entry in sorted(requests, key=lambda row: (row["issued_at"], row["request_id"])):
-            name = entry["table_name"]
-            if entry["verb"] == "insert" and name in last_key:
-                entry[TABLES[name].key] = last_key[name] = last_key[name] + 1
-            statements[entry["batch_id"], name, entry["verb"]].append(entry | {"phone": entry["client_phone"]})
-        for (_, name, verb), entries in statements.items():
-            self._run(name, verb, entries)
-
-    def _run(self, name, verb, entries):
-        found = {entry["request_id"]: self.faults.get(entry["request_id"]) for entry in entries}
-        if not any(found.values()):
-            table = TABLES[name]
-            written = self._written(table, verb, entries)
-            troubles = {key: self._trouble(table, verb, key, written, entries) for key in written}
-            found = {entry["request_id"]: troubles[entry[table.key]] for entry in entries}
-        failed = set(found.values()) - {None, "no_row"}
-        for request_id, fault in found.items():
-            self.outcomes[request_id] = fault or ("batch_rejected" if failed else "applied")
-        for key in [] if failed else [key for key in written if not troubles[key]]:
-            if verb == "delete":
-                self._delete(name, key)
-            else:
-                self.tables[name][key] = self._image(table, key, written)
-
-    def _written(self, table, verb, entries):
-        written = defaultdict(dict)
-        for entry in entries:
-            texts = {} if verb == "delete" else json.loads(entry["payload"])
-            texts = {**table.defaults, **texts} if verb == "insert" else texts
-            for column, kind in table.columns.items():
-                if entry.get(column) is not None:
-                    written[entry[table.key]][column] = entry[column]
-                elif column in texts and column not in entry:
-                    written[entry[table.key]][column] = typed(texts[column], kind)
-        return written
-
-    def _image(self, table, key, written):
-        return {**dict.fromkeys(table.columns), **self.tables[table.name].get(key, {}), **written.get(key, {})}
-
-    def _trouble(self, table, verb, key, written, entries):
-        stored = self.tables[table.name]
-        if verb != "insert" and key not in stored:
-            return "no_row"
-        if verb == "delete":
-            return "blocked" if self._blocked(table.name, key) else None
-        if verb == "insert" and (key in stored or [e[table.key] for e in entries].count(key) > 1):
-            return "duplicate"
-        value = [self._image(table, key, written)[column] for column in table.unique]
-        if None not in value and written[key].keys() & set(table.unique):
-            rivals = [k for k in stored if k not in written] + [k for k in written if str(k) < str(key)]
-            if any(value == [self._image(table, k, written)[c] for c in table.unique] for k in rivals if verb == "insert" or k in stored):
-                return "duplicate"
-        for fk in enforced_keys(table, CORE_TABLES):
-            named = {entry[fk.column] for entry in entries if entry[table.key] == key}
-            if named - {None} - self.tables[fk.parent].keys():
-                return "no_parent"
-        return None
-
-    def _children(self, name, key):
-        return [
-            (child.name, fk, child_key)
-            for child, fk in children_of(name)
-            for child_key, row in self.tables[child.name].items()
-            if row[fk.column] == key
-        ]
-
-    def _blocked(self, name, key):
-        return any(
-            fk.on_delete is OnDelete.RESTRICT
-            or (fk.on_delete is OnDelete.CASCADE and self._blocked(child, child_key))
-            for child, fk, child_key in self._children(name, key)
-        )
-
-    def _delete(self, name, key):
-        del self.tables[name][key]
-        for child, fk, child_key in self._children(name, key):
-            if fk.on_delete is OnDelete.CASCADE:
-                self._delete(child, child_key)
-            else:
-                self.tables[child][child_key][fk.column] = None
+from tests.serial import SerialDatabase
+from tests.support import in_order, request, rows, sorted_rows
 
 
 def assert_replays_like_serial(spark, folder, target) -> dict[int, str]:
@@ -119,17 +11,19 @@ def assert_replays_like_serial(spark, folder, target) -> dict[int, str]:
     serial, warehouse = SerialDatabase(folder), Warehouse(spark, target)
     assert outcomes == serial.outcomes
     for name, table in serial.tables.items():
-        assert sorted_rows(warehouse[name]) == in_order(tuple(row.values()) for row in table.values())
+        expected = in_order(tuple(row.values()) for row in table.values())
+        assert sorted_rows(warehouse[name]) == expected
     return outcomes
 
 
 def test_odd_requests_end_as_if_run_one_by_one(spark, odd, target):
-    outcomes = Counter(assert_replays_like_serial(spark, odd, target).values())
-    assert {"applied", "no_row", "duplicate", "no_parent", "blocked", "batch_rejected"} <= set(outcomes)
+    outcomes = set(assert_replays_like_serial(spark, odd, target).values())
+    assert {"applied", "no_row", "duplicate", "no_parent", "blocked", "batch_rejected"} <= outcomes
 
 
 def test_statements_see_what_earlier_ones_did(spark, database, target, either_path):
-    slot = {"day": "2026-01-05", "start_at": "2026-01-05 09:00:00", "finish_at": "2026-01-05 10:00:00"}
+    start = "2026-01-05 09:00:00"
+    slot = {"day": "2026-01-05", "start_at": start, "finish_at": start}
     post = {"title": "Tips", "date_news": "2026-01-01 08:00:00"}
     script = [
         ("blocked", "delete", "schedule_trainer", {"schedule_id": 1}),
@@ -156,7 +50,9 @@ def test_statements_see_what_earlier_ones_did(spark, database, target, either_pa
         schedule_trainer=[{"schedule_id": n, "trainer_id": 1, **slot} for n in (1, 2)],
         schedule_client=[(1, 1, "a"), (2, 2, "b")],
         training_session=[(1, 1)],
-        write_request=[request(n, verb, name, **values) for n, (_, verb, name, values) in enumerate(script)],
+        write_request=[
+            request(n, verb, name, **values) for n, (_, verb, name, values) in enumerate(script)
+        ],
     )
     outcomes = assert_replays_like_serial(spark, source, target)
     assert [outcomes[n] for n in range(len(script))] == [outcome for outcome, *_ in script]

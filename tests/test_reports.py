@@ -38,7 +38,7 @@ def small(tmp_path_factory):
             (4, "D", 5, None),
         ],
         schedule_trainer=[(n, 1, day, day, day, at) for n, (day, at) in enumerate(places, 1)],
-        schedule_client=[(n, slot, c) for n, slot, c in zip(range(1, 7), (1, 2, 3, 4, 5, 1), "AAABCC")],
+        schedule_client=list(zip(range(1, 7), (1, 2, 3, 4, 5, 1), "AAABCC")),
         payment=[
             (1, "A", 1, 1, "2025-01-01 23:00", None, "Completed"),
             (3, "A", None, None, "2025-01-02 01:00", None, "Completed"),
@@ -61,7 +61,8 @@ def small(tmp_path_factory):
 
 
 def test_amounts_are_rounded_separately_and_expired_discounts_apply(spark, small):
-    assert rows(discount_impact(spark, small)) == [(D("700.21"), D("30.02"), D("670.20"), D("4.29"))]
+    expected = (D("700.21"), D("30.02"), D("670.20"), D("4.29"))
+    assert rows(discount_impact(spark, small)) == [expected]
 
 
 def test_discount_impact_without_payments_is_one_row_of_nulls(spark, database):

@@ -42,11 +42,12 @@ def test_grid_cells_are_a_permutation(spark, width, height):
 def test_a_grid_beyond_64_bits_is_sampled_evenly(spark):
     cells = rows(with_grid_cell(spark.range(1, 20_001), "id", 10**12, 10**11, seed=4), "x", "y")
     assert len(set(cells)) == 20_000
-    assert_uniform(((x // 10**11, y // 10**10) for x, y in cells), list(product(range(10), repeat=2)))
+    assert_uniform((x // 10**11 * 10 + y // 10**10 for x, y in cells), range(100))
 
 
 def test_asking_for_too_many_pairs_gives_all(spark):
-    left, right = (RandomOrder(spark.range(n).toDF(c), [c], seed=5) for c, n in (("a", 4), ("b", 3)))
+    left = RandomOrder(spark.range(4).toDF("a"), ["a"], seed=5)
+    right = RandomOrder(spark.range(3).toDF("b"), ["b"], seed=5)
     pairs = sample_pairs(left, right, 100, seed=5)
     assert sorted_rows(pairs, "a", "b") == list(product(range(4), range(3)))
 
@@ -55,7 +56,7 @@ def matching(spark, size, count):
     """Half of each side has key 0, a quarter key 1, and the rest has no partner or no key."""
 
     def side(name, lonely):
-        key = F.expr(f"CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN 1 WHEN id % 8 = 3 THEN {lonely} END")
+        key = F.expr(f"array(0, 1, 0, {lonely}, 0, 1, 0, NULL)[id % 8]")
         return spark.range(size).select(F.col("id").alias(name), key.alias("key"))
 
     pairs = sample_matching_pairs(side("a", 2), side("b", 3), "key", ("a", "b"), count, seed=6)
@@ -72,4 +73,4 @@ def test_billions_of_matching_pairs_are_sampled_evenly_without_listing_them(spar
     assert [number for number, _, _ in sample] == list(range(1, 10_001))
     assert len({(a, b) for _, a, b in sample}) == 10_000
     assert_uniform(((a % 4, b % 4) for _, a, b in sample), [*product((0, 2), repeat=2), (1, 1)])
-    assert_uniform(((a // 50_000, b // 50_000) for _, a, b in sample), [*product(range(4), repeat=2)])
+    assert_uniform((a // 50_000 * 4 + b // 50_000 for _, a, b in sample), range(16))

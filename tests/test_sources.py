@@ -24,7 +24,8 @@ def test_every_export_format_reads_back_exactly(spark, odd, tmp_path, kind):
     original = open_database(spark, odd)
     text = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    options = {"json": text, "csv": text | untrimmed | {"header": True, "escape": '"', "nullValue": r"\N"}}
+    dialect = {"header": True, "escape": '"', "nullValue": r"\N"}
+    options = {"json": text, "csv": text | untrimmed | dialect}
     for name in ("progress", "schedule_trainer"):
         original[name].write.save(f"{tmp_path}/{name}.{kind}", kind, **options.get(kind, {}))
         assert sorted_rows(open_database(spark, tmp_path)[name]) == sorted_rows(original[name])
