@@ -19,6 +19,8 @@ _WEIGHING_ORDER = ("date_progress", "progress_id")
 _MICROS_PER_WEEK = 604_800_000_000
 _FLAT_TREND = 1e-9
 _CM_PER_INCH = Decimal("2.54")
+_KG_PER_POUND = Decimal("0.45359237")
+_USUAL_SPREAD = Decimal("0.15")
 
 # A body part, an optional colon, a number and its unit, such as "waist: 82,5 cm".
 _MEASUREMENT = r"(?i)\A *+([a-z]++) *+:? *+([0-9]{1,3}(?:[.,][0-9]{1,2})?) *+(cm|in) *+\z"
@@ -92,27 +94,50 @@ def weight_at_session(spark: SparkSession, source: Source) -> DataFrame:
     return matched.select(*starts.columns, "match.*")
 
 
+def weights_in_pounds(spark: SparkSession, source: Source) -> DataFrame:
+    """Weighings that look like pounds typed for kilos, each with the weight that was meant.
+
+    Read as pounds, such an entry is within 15 percent of the client's median, of which the lower
+    one is taken if there are two.
+    """
+    weighings = _weighings(open_database(spark, source))
+    frequencies = weighings.groupBy("client_phone", "weight_client").agg(F.count("*").alias("n"))
+    usual = (
+        _with_running_counts(frequencies, ["client_phone"], "weight_client")
+        .groupBy("client_phone")
+        .agg(_lower_middle("weight_client").alias("usual_weight"))
+    )
+    kilos = F.round(F.col("weight_client") * _KG_PER_POUND, 2).cast("decimal(5,2)")
+    return (
+        lookup(weighings, usual, "client_phone")
+        .where(F.abs(kilos - F.col("usual_weight")) <= F.col("usual_weight") * _USUAL_SPREAD)
+        .select("progress_id", "client_phone", "weight_client", "usual_weight")
+        .withColumn("weight_kg", kilos)
+    )
+
+
 def parse_measurements(spark: SparkSession, source: Source) -> DataFrame:
     """Free-text body measurements as typed rows in centimetres.
 
     The text is split at semicolons. Pieces that are no measurement give no row but keep their
     number.
     """
-    part, number, unit = (F.regexp_extract("piece", _MEASUREMENT, group) for group in (1, 2, 3))
-    size = F.translate(number, ",", ".").cast("decimal(5,2)")
     pieces = F.posexplode(F.split("measurements_client", ";")).alias("index", "piece")
+    parts = F.split(F.lower(F.regexp_replace("piece", _MEASUREMENT, "$1;$2;$3")), ";")
+    body_part, number, unit = (F.col("parts")[index] for index in range(3))
+    size = F.translate(number, ",", ".").cast("decimal(5,2)")
+    size_cm = F.round(size * F.when(unit == "in", _CM_PER_INCH).otherwise(1), 2)
     return (
         open_database(spark, source)["progress"]
         .select("progress_id", "client_phone", pieces)
         .where(F.col("piece").rlike(_MEASUREMENT))
+        .withColumn("parts", parts)
         .select(
             "progress_id",
             (F.col("index") + 1).alias("piece_no"),
             "client_phone",
-            F.lower(part).alias("body_part"),
-            F.round(size * F.when(F.lower(unit) == "in", _CM_PER_INCH).otherwise(1), 2)
-            .cast(AMOUNT)
-            .alias("size_cm"),
+            body_part.alias("body_part"),
+            size_cm.cast(AMOUNT).alias("size_cm"),
         )
     )
 
@@ -133,29 +158,46 @@ def goal_outcomes(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("client_phone")
         .agg(F.count("*").alias("sessions"))
     )
-    # The exact median comes from a frequency table. Weights have five digits, so a group has fewer
-    # than 200,000 different changes however many clients it has, which bounds the window.
     group = ["goal", "age_band"]
     frequencies = (
         changes.join(clients(db, "goal", "int(floor(age / 10) * 10) AS age_band"), "client_phone")
         .join(trained, "client_phone", "left")
         .groupBy(*group, "change")
-        .agg(F.count("*").alias("clients"), or_zero(F.sum("sessions")).alias("sessions"))
-        .withColumn("up_to", F.sum("clients").over(Window.partitionBy(group).orderBy("change")))
-        .withColumn("in_all", F.sum("clients").over(Window.partitionBy(group)))
+        .agg(F.count("*").alias("n"), or_zero(F.sum("sessions")).alias("sessions"))
     )
-    lower_middle = F.expr("min(change) FILTER (WHERE 2 * up_to >= in_all)")
-    upper_middle = F.expr("min(change) FILTER (WHERE 2 * up_to > in_all)")
-    measured = F.sum("clients")
-    return frequencies.groupBy(group).agg(
-        measured.alias("measured_clients"),
-        F.expr("sum(if(change < 0, clients, 0)) AS lost_weight"),
-        ratio(F.expr("sum(change * clients)"), measured).alias("avg_change"),
-        ((lower_middle + upper_middle) / 2).cast("decimal(18,3)").alias("median_change"),
-        ratio(F.sum("sessions"), measured).alias("avg_sessions"),
+    median = (_lower_middle("change") + _upper_middle("change")) / 2
+    return (
+        _with_running_counts(frequencies, group, "change")
+        .groupBy(group)
+        .agg(
+            F.sum("n").alias("measured_clients"),
+            F.expr("sum(if(change < 0, n, 0)) AS lost_weight"),
+            ratio(F.expr("sum(change * n)"), F.sum("n")).alias("avg_change"),
+            median.cast("decimal(18,3)").alias("median_change"),
+            ratio(F.sum("sessions"), F.sum("n")).alias("avg_sessions"),
+        )
     )
 
 
+def _with_running_counts(frequencies: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Prepare a table of values and their frequency `n` for reading off exact medians.
+
+    Weights have five digits, so a group has fewer than 200,000 different weights or changes however
+    many rows it has. That bounds the window.
+    """
+    whole = Window.partitionBy(group)
+    counts = {"up_to": F.sum("n").over(whole.orderBy(value)), "in_all": F.sum("n").over(whole)}
+    return frequencies.withColumns(counts)
+
+
+def _lower_middle(value: str) -> Column:
+    return F.expr(f"min({value}) FILTER (WHERE 2 * up_to >= in_all)")
+
+
+def _upper_middle(value: str) -> Column:
+    return F.expr(f"min({value}) FILTER (WHERE 2 * up_to > in_all)")
+
+
 def _weighings(db: Database) -> DataFrame:
     return (
         db["progress"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coachlake.analytics.calendars import HAS_LENGTH
 from coachlake.defaults import TODAY
+from coachlake.functions.columns import names_of_true
 from coachlake.functions.times import month_of
 from coachlake.operators.joins import lookup
 from coachlake.operators.ordered import as_of_join
@@ -70,13 +71,12 @@ def session_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("session_id").alias("first_session_id"), F.count("*").alias("sessions"))
         .where("sessions > 1")
     )
-    broken = [F.when(F.expr(test), rule) for rule, test in _CONSISTENCY_RULES.items()]
     return (
         lookup(sessions, reused, "slot_id")
         .join(bookings, "slot_id", "left")
         .join(packages, "package_id", "left")
         .join(db["schedule_trainer"], "schedule_id", "left")
-        .select("session_id", F.explode(F.array(*broken)).alias("rule"))
+        .select("session_id", F.explode(names_of_true(_CONSISTENCY_RULES)).alias("rule"))
         .where("rule IS NOT NULL")
     )
 

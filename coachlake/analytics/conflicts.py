@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from coachlake.sources.database import Source, open_database
 # What a booking claims for itself. Two bookings conflict if they share a claim.
 _SLOT, _CLIENT_DAY = ["schedule_id"], ["client_phone", "day"]
 
+_log = logging.getLogger(__name__)
+
 
 def resolve_booking_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Settle double bookings first come, first served: one client per slot, one booking a day.
@@ -56,6 +60,7 @@ def _kept(undecided: DataFrame) -> DataFrame:
     """
     limit, kept, before = task_rows(undecided.sparkSession), [], None
     while (largest := _largest_day(undecided)) > limit:
+        _log.info("the busiest day still has %d undecided bookings", largest)
         winners = _unrivalled(undecided)
         if before and 2 * largest > before:
             winners = winners.unionByName(_settle_days(_earliest(undecided, limit))).distinct()

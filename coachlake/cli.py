@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,6 +15,8 @@ from coachlake.streaming.runner import Pace
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("coachlake").setLevel(logging.INFO)
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("max_files"))

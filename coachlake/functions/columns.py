@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,6 +21,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def names_of_true(conditions: Mapping[str, str]) -> Column:
+    """An array with the name of each SQL condition that holds, and a null for each other one."""
+    return F.array(*(F.when(F.expr(condition), name) for name, condition in conditions.items()))
+
+
 def or_zero(value: ColumnLike) -> Column:
     return F.coalesce(value, F.lit(0))
 

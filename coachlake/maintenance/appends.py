@@ -69,7 +69,7 @@ def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
     Each table's keys continue from its largest stored one. Gaps below that are not reused.
     """
     db = open_database(spark, source)
-    inserts = once(deliveries(db, ["insert"], SERIAL_TABLES), "table_name", "issued_at")
+    inserts = stage(once(deliveries(db, ["insert"], SERIAL_TABLES), "table_name", "issued_at"))
     keyed = with_new_ids(db, inserts, SERIAL_TABLES, F.lit(True))
     return keyed.select("request_id", "table_name", "new_id")
 
@@ -86,7 +86,7 @@ def validated_append(spark: SparkSession, source: Source, target: Target = None)
     batch = ["table_name", "batch_id"]
     spoiled = inserts.where("fault IS NOT NULL").select(*batch, *labels(spoiled="batch_rejected"))
     decided = (
-        lookup(inserts, spoiled.distinct(), batch)
+        lookup(inserts, stage(spoiled.distinct()), batch)
         .withColumn("outcome", F.coalesce("fault", "spoiled", F.lit(APPENDED)))
         .drop("spoiled")
     )
@@ -105,7 +105,7 @@ def append_unique_news(spark: SparkSession, source: Source, target: Target = Non
     news = TABLES["news"]
     intake = Intake(spark, source, target, "append_unique_news")
     decided = _first_come(intake.db, news, news.unique, intake.judged(["insert"], ["news"]))
-    decided = stage(with_new_ids(intake.db, decided, ["news"], _is_appended()))
+    decided = stage(with_new_ids(intake.db, stage(decided), ["news"], _is_appended()))
     ledger = intake.commit(decided, [APPENDED], _addition(intake, news, decided))
     return ledger.selectExpr("request_id", "outcome", "new_id AS news_id")
 
@@ -131,8 +131,11 @@ def append_reviews(spark: SparkSession, source: Source, target: Target = None) -
 def with_new_ids(
     db: Database, requests: DataFrame, tables: Collection[str], wanted: Column
 ) -> DataFrame:
-    """Give the `wanted` requests of each table consecutive serial keys as `new_id`."""
-    queues = ordered(requests, ["table_name"], REQUEST_ORDER)
+    """Give the `wanted` requests of each table consecutive serial keys as `new_id`.
+
+    The requests are read several times, so they should be staged.
+    """
+    queues = ordered(requests, ["table_name"], REQUEST_ORDER, reread=True)
     numbered = queues.scan(new_id=running_sum(wanted.cast("int"))).rows
     start = by_table(tables, lambda table: largest_key(db, table))
     return numbered.withColumn("new_id", F.when(wanted, start + F.col("new_id")))

@@ -57,8 +57,8 @@ def replay_all_requests(spark: SparkSession, source: Source, target: Target = No
 
 def _queue(intake: Intake) -> DataFrame:
     """Each request with its own `fault`, its `row`, and its statement's `turn` and `spoiled`."""
-    requests = with_fields(intake.undecided(intake.db["write_request"]).distinct())
-    keyed = with_new_ids(intake.db, requests, SERIAL_TABLES, F.col("verb") == "insert")
+    requests = stage(intake.undecided(intake.db["write_request"]).distinct())
+    keyed = with_fields(with_new_ids(intake.db, requests, SERIAL_TABLES, F.col("verb") == "insert"))
     fault = F.coalesce(rights_fault(), own_fault(CORE_TABLES))
     requests = stage(keyed.withColumns({"fault": fault, "row": by_table(CORE_TABLES, _row_named)}))
     statements = requests.groupBy(_STATEMENT).agg(

@@ -12,6 +12,8 @@ question.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,8 @@ _TROUBLES = [NO_ROW, "duplicate", "no_parent", "blocked"]
 # rows have let go of theirs, so that a row never conflicts with itself.
 _ASK, _RELEASE, _ASK_VALUE, _ACQUIRE = range(4)
 
+_log = logging.getLogger(__name__)
+
 
 def find_troubles(db: Database, requests: DataFrame) -> DataFrame:
     """The `trouble` of each `row` that the statement at some `turn` cannot change.
@@ -76,7 +80,9 @@ def _fixed_point(events: DataFrame, uncertain: DataFrame, certain: DataFrame) ->
         answers = _answer(union_all([uncertain, _entries(_histories(guess))]))
         troubles = stage(_one_per_row(certain.union(answers)))
         guess = _with_effect(guess.withColumnRenamed("effective", "guessed"), troubles)
-        if guess.where("effective <> guessed").isEmpty():
+        revised = guess.where("effective <> guessed").count()
+        _log.info("a pass revised %d verdicts", revised)
+        if not revised:
             return troubles
         guess = stage(guess.drop("guessed"))
 

@@ -9,6 +9,7 @@ deleted. A warehouse takes one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
+import logging
 import os
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from coachlake.sources import files
 
 Target = str | os.PathLike | None
 
+_log = logging.getLogger(__name__)
+
 
 class Listing(NamedTuple):
     """A table's schema and the folders that hold its rows, relative to the warehouse."""
@@ -124,6 +127,7 @@ class Warehouse(Mapping[str, DataFrame]):
         state = json.dumps({"tables": tables, "progress": progress})
         files.create_text(self.spark, self._commit_file(self.version + 1), state)
         self.version, self.listings, self.progress = self.version + 1, listings, progress
+        _log.info("commit %d to %s: %s", self.version, self.folder, ", ".join(changed))
 
     def _latest_version(self) -> int:
         names = files.list_names(self.spark, f"{self.folder}/_commits")

@@ -12,6 +12,8 @@ from tests.support import AS_IF_LARGE, data_folder, settings, write_database
 @pytest.fixture(scope="session")
 def spark():
     conf = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",

@@ -1,20 +1,32 @@
 """Every job that has an SQL definition gives exactly what DuckDB makes of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coachlake.catalog import jobs
 from coachlake.definitions import defined_names
-from tests.support import assert_matches_definition
+from tests.support import AS_IF_LARGE, assert_matches_definition, settings
 
 JOBS = jobs()
 DEFINED = [name for name in defined_names() if name in JOBS]
+CASES = {"business": {}, "odd": AS_IF_LARGE}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_business_tables(spark, business, name):
-    assert_matches_definition(JOBS[name](spark, business), name, business)
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark):
+    """The selected comparisons on one database, run side by side as small jobs mostly wait."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if item.module is request.module]
+
+    def compare(name: str) -> None:
+        assert_matches_definition(JOBS[name](spark, folder), name, folder)
+
+    with settings(spark, CASES[request.param]), ThreadPoolExecutor(6) as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_tables_as_if_they_were_large(spark, odd, as_if_large, name):
-    assert_matches_definition(JOBS[name](spark, odd), name, odd)
+def test_matches_its_definition(comparisons, name):
+    comparisons[name].result()
