@@ -44,3 +44,10 @@ def strict_cast(text: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType):
         return text
     return F.when(matches_whole(text, _FORMS[type(kind)]), text.try_cast(kind))
+
+
+def cast_or_fail(name: str, kind: T.DataType) -> Column:
+    """A column in another type. A value that does not fit fails the job, in ANSI mode or not."""
+    complaint = F.concat(F.lit(f"{name} cannot hold "), F.col(name).cast("string"))
+    cast = F.coalesce(F.col(name).try_cast(kind), F.raise_error(complaint))
+    return F.when(F.isnotnull(name), cast)

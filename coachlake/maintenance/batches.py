@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachlake.functions.columns import or_zero
+from coachlake.functions.parsing import cast_or_fail
 from coachlake.model import TABLES, Table
 from coachlake.operators.ordered import ordered, position
 from coachlake.quality.stored import refuse, violations
@@ -53,11 +54,7 @@ def conform(batch: DataFrame, table: Table) -> DataFrame:
         kind = table.columns[name]
         if name not in given:
             return F.lit(table.defaults.get(name)).cast(kind)
-        if given[name] == kind:
-            return F.col(name)
-        complaint = F.concat(F.lit(f"{table.name}.{name} cannot hold "), F.col(name).cast("string"))
-        cast = F.coalesce(F.col(name).try_cast(kind), F.raise_error(complaint))
-        return F.when(F.isnotnull(name), cast)
+        return F.col(name) if given[name] == kind else cast_or_fail(name, kind)
 
     return batch.select(*(fitted(name).alias(name) for name in table.columns))
 

@@ -63,8 +63,10 @@ def find_troubles(db: Database, requests: DataFrame) -> DataFrame:
 
     # Questions about subjects that no contested row can hold are answered once and for all.
     at_stake = events.select(F.explode(F.array("row", ANCHOR, *PARENTS)).alias("subject"))
-    entries = _mark(union_all([opening, asked]), at_stake.distinct())
-    certain, uncertain = stage_all(_answer(entries.where("NOT marked")), entries.where("marked"))
+    at_stake = at_stake.distinct().withColumn("at_stake", F.lit(True))
+    entries = lookup(union_all([opening, asked]), at_stake, "subject")
+    varies = F.isnotnull("at_stake") | is_unique_value("subject")
+    certain, uncertain = stage_all(_answer(entries.where(~varies)), entries.where(varies))
     return _fixed_point(events, uncertain, certain)
 
 
@@ -92,16 +94,12 @@ def _with_effect(events: DataFrame, troubles: DataFrame) -> DataFrame:
     return with_troubles(events, troubles).select(*events.columns, effective)
 
 
-def _mark(rows: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Add `marked`: whether the row's subject is one of these or any unique value."""
-    listed = lookup(rows, subjects.withColumn("marked", F.lit(True)), "subject")
-    return listed.withColumn("marked", F.isnotnull("marked") | is_unique_value("subject"))
-
-
 def _holders(stored: DataFrame, subjects: DataFrame) -> DataFrame:
     """The number of stored holders of these subjects and of every unique value, as a `change`."""
     held = stored.select(F.explode(holdings()).alias("subject")).dropna()
-    return _mark(held, subjects).where("marked").groupBy("subject").agg(F.expr("count(*) change"))
+    counts = held.groupBy("subject").agg(F.count("*").alias("change"))
+    listed = counts.join(subjects.withColumn("asked", F.lit(True)), "subject", "left")
+    return listed.where(F.col("asked") | is_unique_value("subject")).drop("asked")
 
 
 def _affected(stored: DataFrame, requested: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ _MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 32
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
+_COMPUTED = "_ordered_key"
 
 
 @dataclass(frozen=True)
@@ -78,11 +79,20 @@ def running_sum(value: ColumnLike) -> Measure:
 
 def max_before(value: ColumnLike) -> Measure:
     """The largest value among the rows before this one."""
+    return _extreme_before(value, F.max, F.greatest)
+
+
+def min_before(value: ColumnLike) -> Measure:
+    """The smallest value among the rows before this one."""
+    return _extreme_before(value, F.min, F.least)
+
+
+def _extreme_before(value: ColumnLike, of_rows: Callable, of_two: Callable) -> Measure:
     return Measure(
-        within=lambda forward, _: F.max(value).over(forward.rowsBetween(*_BEFORE)),
-        summary=lambda _: F.max(value),
-        fold=F.max,
-        merge=F.greatest,
+        within=lambda forward, _: of_rows(value).over(forward.rowsBetween(*_BEFORE)),
+        summary=lambda _: of_rows(value),
+        fold=of_rows,
+        merge=of_two,
     )
 
 
@@ -142,7 +152,7 @@ class Ordered:
     _shuffled: bool = False
 
     def scan(self, **measures: Measure) -> Ordered:
-        """Add a column per measure. A further scan may use them and needs no further shuffle."""
+        """Add a column per measure. A further scan may use them, and rereads only cut groups."""
         block = Window.partitionBy(*self._partition)
         forward, backward = block.orderBy(*self._order), block.orderBy(*map(F.desc, self._order))
         values = {name: measure.within(forward, backward) for name, measure in measures.items()}
@@ -164,11 +174,13 @@ class Ordered:
         blocks = self._blocks
         if self._sort:
             blocks = blocks.orderBy(*self._partition, *self._order)
-        return blocks.drop(*self._group, *self._order, "_block", "_is_cut")
+        computed = [name for name in self._group + self._order if name.startswith(_COMPUTED)]
+        return blocks.drop(*computed, "_block", "_is_cut")
 
     @property
     def _partition(self) -> list[str]:
-        return [*self._group, "_block"] if self._has_cuts else self._group
+        # With `_is_cut` among them, Spark can filter on it before the windows and the shuffle.
+        return [*self._group, "_block", "_is_cut"] if self._has_cuts else self._group
 
     def _by_block(self) -> DataFrame:
         # Left to itself, a window would accept rows that are partitioned by the group alone.
@@ -207,13 +219,14 @@ def ordered(
     result is sorted by group and order, within the same single shuffle. Large input is staged
     because it is read several times, unless `reread` says that it is a plain scan anyway.
     """
-    group = {f"_by{i}": column(value) for i, value in enumerate(by or [F.lit(0)])}
-    place = {f"_at{i}": column(value) for i, value in enumerate(order)}
-    rows, has_cuts = rows.withColumns(group | place), False
+    keys = [*(by or [F.lit(0)]), *order]
+    names = [key if isinstance(key, str) else f"{_COMPUTED}{i}" for i, key in enumerate(keys)]
+    group, place = names[: -len(order)], names[-len(order) :]
+    rows, has_cuts = rows.withColumns(dict(zip(names, map(column, keys)))), False
     if not is_small(rows):
         rows = rows if reread and by else stage(rows)
-        rows, has_cuts = _cut_into_blocks(rows, list(group), F.struct(*place))
-    return Ordered(rows, list(group), list(place), has_cuts, sort)
+        rows, has_cuts = _cut_into_blocks(rows, group, F.struct(*place))
+    return Ordered(rows, group, place, has_cuts, sort)
 
 
 def _cut_into_blocks(rows: DataFrame, group: list[str], place: Column) -> tuple[DataFrame, bool]:

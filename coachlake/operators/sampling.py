@@ -11,6 +11,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +42,8 @@ class RandomOrder:
         self._keys = keys
         self._kind = "long" if weight is None else _WIDE
         self._weight = F.lit(1) if weight is None else weight.cast(_WIDE)
-        self._rows = rows.withColumns(
-            {"_ticket": ticket, "_bucket": F.shiftright(ticket, 63 - bits).cast("int")}
-        )
+        bucket = F.shiftright(ticket, 63 - bits)
+        self._rows = rows.withColumns({"_ticket": ticket, "_bucket": bucket})
         sizes = dict(self._rows.groupBy("_bucket").agg(F.sum(self._weight)).collect())
         self._offsets = [0, *accumulate(int(sizes.get(b, 0)) for b in range(1 << bits))]
         self.size = self._offsets[-1]
@@ -58,14 +58,21 @@ class RandomOrder:
         return self._number(self._rows, name)
 
     def _number(self, rows: DataFrame, name: str) -> DataFrame:
-        offsets = F.from_json(F.lit(str(self._offsets)), f"array<{self._kind}>")
+        # There is one offset per bucket, so at most 2**_MAX_BUCKET_BITS of them are broadcast.
+        listed = {"_bucket": range(len(self._offsets)), "_offset": list(map(str, self._offsets))}
+        offsets = rows.sparkSession.createDataFrame(pa.table(listed))
+        offsets = offsets.withColumn("_offset", F.col("_offset").cast(self._kind))
         so_far = (
             Window.partitionBy("_bucket")
             .orderBy("_ticket", *self._keys)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        number = F.get(offsets, "_bucket") + F.sum(self._weight).over(so_far)
-        return rows.withColumn(name, number).drop("_ticket", "_bucket")
+        return (
+            rows.withColumn(name, F.sum(self._weight).over(so_far))
+            .join(F.broadcast(offsets), "_bucket")
+            .withColumn(name, F.col("_offset") + F.col(name))
+            .drop("_ticket", "_bucket", "_offset")
+        )
 
 
 def with_grid_cell(

@@ -31,7 +31,9 @@ def load_snapshot(spark: SparkSession, source: Source, target: Target = None) ->
     levels_done = noted["levels"] if noted.get("copy") == fingerprint else 0
     if not levels_done:
         refuse(union_all(_corruption(TABLES[name], copy[name]) for name in names))
-    warehouse.create({name: TABLES[name].schema for name in names})
+        # Children of an earlier copy must not stay in view beside the parents of this one.
+        warehouse.commit(progress={"load_snapshot": {}})
+        warehouse.create({name: TABLES[name].schema for name in names}, afresh=True)
 
     for number, level in enumerate(dependency_levels(names), start=1):
         if number > levels_done:

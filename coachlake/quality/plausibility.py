@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coachlake.functions.columns import labels, names_of_true
 from coachlake.model import TABLES
 from coachlake.operators.joins import lookup, union_all
-from coachlake.operators.staging import stage
+from coachlake.operators.ordered import min_before, ordered
 from coachlake.sources.database import Source, open_database
 
 # Values that the column types allow and the business does not, by table and rule.
@@ -79,15 +79,13 @@ def check_double_entries(spark: SparkSession, source: Source) -> DataFrame:
         return timed.toDF("table_name", "row_id", "digest")
 
     # Rows meet by their digests, so long texts are never shuffled.
-    events = stage(union_all(digests(name, time) for name, time in _EVENT_TIMES.items()))
-    same = ["table_name", "digest"]
-    repeated = (
-        events.groupBy(same)
-        .agg(F.min("row_id").alias("original_id"), F.count("*").alias("entries"))
-        .where("entries > 1")
+    events = union_all(digests(name, time) for name, time in _EVENT_TIMES.items())
+    return (
+        ordered(events, ["digest", "table_name"], ["row_id"])
+        .scan(original_id=min_before("row_id"))
+        .rows.where("original_id IS NOT NULL")
+        .drop("digest")
     )
-    copies = lookup(events, repeated, same, "inner").where("row_id > original_id")
-    return copies.select("table_name", "row_id", "original_id")
 
 
 def check_spellings(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coachlake.functions.parsing import cast_or_fail
 from coachlake.model import SCHEMAS
 from coachlake.sources import files
 from coachlake.sources.warehouse import Append, Warehouse
@@ -148,9 +149,16 @@ def _open_layer(spark: SparkSession, layer: Layer) -> Mapping[str, DataFrame]:
     if isinstance(layer, Warehouse):
         return Warehouse(spark, layer.folder, layer.version)
     if isinstance(layer, Mapping):
-        return layer
+        return {name: _with_declared_types(name, rows) for name, rows in layer.items()}
     folder = os.fspath(layer)
     if not files.is_folder(spark, folder):
         raise FileNotFoundError(f"no such folder: {folder}")
     warehouse = Warehouse(spark, folder)
     return warehouse if warehouse.version else Export(spark, folder)
+
+
+def _with_declared_types(name: str, rows: DataFrame) -> DataFrame:
+    """Rows from elsewhere, such as JDBC, often have narrower keys and unbounded decimals."""
+    given = {field.name: field.dataType for field in rows.schema}
+    differing = [f for f in SCHEMAS.get(name, []) if given.get(f.name, f.dataType) != f.dataType]
+    return rows.withColumns({f.name: cast_or_fail(f.name, f.dataType) for f in differing})

@@ -94,11 +94,15 @@ class Warehouse(Mapping[str, DataFrame]):
         rows.write.parquet(f"{self.folder}/{folder}", partitionBy=partition_by)
         return folder
 
-    def create(self, schemas: Mapping[str, StructType]) -> None:
-        """Create those of the typed tables that are absent, without rows."""
-        absent = {n: Listing(s.jsonValue(), []) for n, s in schemas.items() if n not in self}
-        if absent:
-            self._publish(absent, {})
+    def create(self, schemas: Mapping[str, StructType], afresh: bool = False) -> None:
+        """Create the typed tables that are absent, without rows. `afresh` empties the others."""
+        empty = {
+            name: Listing(schema.jsonValue(), [])
+            for name, schema in schemas.items()
+            if afresh or name not in self
+        }
+        if empty:
+            self._publish(empty, {})
 
     def commit(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> None:
         """Write the changes and bring them into view at once, along with notes on progress."""

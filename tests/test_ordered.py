@@ -11,6 +11,7 @@ from coachlake.operators.ordered import (
     following,
     latest,
     max_before,
+    min_before,
     ordered,
     position,
     previous,
@@ -50,12 +51,14 @@ def test_every_measure_matches_a_loop(spark, either_path):
             )
             neighbours = ids[n - 1] if n else None, ids[n + 1] if n + 1 < len(ids) else None
             nearest = so_far[-1] if so_far else None, ahead[0] if ahead else None
-            running = n + 1, sum(so_far), max(before, default=None), (n + 1) * (n + 2) // 2
+            extremes = max(before, default=None), min(before, default=None)
+            running = n + 1, sum(so_far), *extremes, (n + 1) * (n + 2) // 2
             expected.append((row_id, *running, *neighbours, *nearest))
 
     scanned = (
         ordered(frame(spark, data), ["key"], ["time", "id"], sort=True)
-        .scan(n=position(), sum=running_sum("value"), max=max_before("value"))
+        .scan(n=position(), sum=running_sum("value"))
+        .scan(max=max_before("value"), min=min_before("value"))
         .scan(sum_of_n=running_sum("n"), prev=previous("id"), next=following("id"))
         .scan(last=latest("value"), first=upcoming("value"))
         .rows.withColumns({"prev": F.col("prev.id"), "next": F.col("next.id")})

@@ -21,7 +21,7 @@ from tests.support import (
 
 
 def test_a_stopped_load_goes_on_where_it_was(spark, odd, target):
-    with stop_at_commit(4):
+    with stop_at_commit(5):
         load_snapshot(spark, odd, target)
     half = Warehouse(spark, target)
     assert set(CORE_TABLES) <= set(half) and half["payment"].isEmpty()
@@ -35,6 +35,14 @@ def test_a_stopped_load_goes_on_where_it_was(spark, odd, target):
     assert Warehouse(spark, target).version == loaded.version
 
 
+def test_a_new_copy_never_shows_old_children_beside_new_parents(spark, database, target):
+    load_snapshot(spark, database(trainer=[(1,)], news=[(1, 1)]), target)
+    with stop_at_commit(3, after=True):
+        load_snapshot(spark, database(trainer=[(2,)]), target)
+    half = Warehouse(spark, target)
+    assert rows(half["trainer"], "trainer_id") == [(2,)] and half["news"].isEmpty()
+
+
 def test_a_corrupt_copy_is_refused_before_anything_is_written(spark, database, target):
     source = database(payment=[(1,), (1,)], client_profile=[{"phone": "a", "age": None}])
     with pytest.raises(RuleViolation) as refusal:

@@ -50,6 +50,13 @@ def test_later_layers_hide_earlier_ones_and_gaps_are_named(spark, database, tmp_
         open_database(spark, tmp_path / "nowhere")
 
 
+def test_given_dataframes_take_the_declared_types(spark):
+    loose = spark.sql("SELECT 1 AS package_id, CAST(9.995 AS decimal(38,18)) AS price_package")
+    packages = open_database(spark, {"training_package": loose})["training_package"]
+    assert packages.dtypes == [("package_id", "bigint"), ("price_package", "decimal(12,2)")]
+    assert rows(packages) == [(1, 10)]
+
+
 def test_create_leaves_existing_tables_alone(spark, target):
     warehouse = Warehouse(spark, target)
     warehouse.commit(Replace("news", spark.range(2)))
