@@ -82,7 +82,7 @@ def validated_append(spark: SparkSession, source: Source, target: Target = None)
     given defaults and keys, and `appended`.
     """
     intake = Intake(spark, source, target, "validated_append")
-    inserts = intake.judged(["insert"], BATCH_TABLES)
+    inserts = intake.pending(["insert"], BATCH_TABLES)
     batch = ["table_name", "batch_id"]
     spoiled = inserts.where("fault IS NOT NULL").select(*batch, *labels(spoiled="batch_rejected"))
     decided = (
@@ -104,7 +104,7 @@ def append_unique_news(spark: SparkSession, source: Source, target: Target = Non
     """
     news = TABLES["news"]
     intake = Intake(spark, source, target, "append_unique_news")
-    decided = _first_come(intake.db, news, news.unique, intake.judged(["insert"], ["news"]))
+    decided = _first_come(intake.db, news, news.unique, intake.pending(["insert"], ["news"]))
     decided = stage(with_new_ids(intake.db, stage(decided), ["news"], _is_appended()))
     ledger = intake.commit(decided, [APPENDED], _addition(intake, news, decided))
     return ledger.selectExpr("request_id", "outcome", "new_id AS news_id")
@@ -119,7 +119,7 @@ def append_reviews(spark: SparkSession, source: Source, target: Target = None) -
     """
     review = TABLES["review"]
     intake = Intake(spark, source, target, "append_reviews")
-    requests = intake.judged(VERBS, ["review"]).withColumn(
+    requests = intake.pending(VERBS, ["review"]).withColumn(
         "fault", F.when(F.col("verb") == "insert", F.col("fault")).otherwise("immutable")
     )
     decided = stage(_first_come(intake.db, review, [review.key], requests))

@@ -5,7 +5,7 @@ number of holders of every subject at every turn. That answers all questions at
 answers are the next guess. A statement depends on earlier ones only, so every pass settles at least
 the earliest that was wrong, and a guess that repeats is exactly what running them in order gives.
 
-The number of passes follows the longest chain of verdicts that hinge on each other, not the number
+The number of passes follows the longest chain of decisions that hinge on each other, not the number
 of statements. The passes see only contested rows, those that can change the answer to some
 question.
 """
@@ -83,7 +83,7 @@ def _fixed_point(events: DataFrame, uncertain: DataFrame, certain: DataFrame) ->
         troubles = stage(_one_per_row(certain.union(answers)))
         guess = _with_effect(guess.withColumnRenamed("effective", "guessed"), troubles)
         revised = guess.where("effective <> guessed").count()
-        _log.info("a pass revised %d verdicts", revised)
+        _log.info("a pass revised %d decisions", revised)
         if not revised:
             return troubles
         guess = stage(guess.drop("guessed"))

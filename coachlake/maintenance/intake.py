@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coachlake.operators.joins import lookup
 from coachlake.operators.staging import stage
-from coachlake.quality.requests import deliveries, judge
+from coachlake.quality.requests import deliveries, with_faults
 from coachlake.sources.database import Source, open_database
 from coachlake.sources.warehouse import Change, Target, open_target
 
@@ -34,9 +34,10 @@ class Intake:
             return delivered
         return lookup(delivered, self.db[self._ledger], "request_id", "anti")
 
-    def judged(self, verbs: Collection[str], tables: Collection[str]) -> DataFrame:
+    def pending(self, verbs: Collection[str], tables: Collection[str]) -> DataFrame:
         """The undecided requests with these verbs for these tables, each with its `fault`."""
-        return stage(judge(self.db, self.undecided(deliveries(self.db, verbs, tables)), tables))
+        delivered = self.undecided(deliveries(self.db, verbs, tables))
+        return stage(with_faults(self.db, delivered, tables))
 
     def commit(self, decided: DataFrame, accepted: Collection[str], *changes: Change) -> DataFrame:
         """Commit the changes with the requests' `outcome`, and return the whole ledger."""

@@ -82,7 +82,7 @@ def patched(column: str, patch: Column) -> Column:
 
 def _merge(intake: Intake, table: Table, verbs: Collection[str]) -> DataFrame:
     stored, key = intake.db[table.name], table.key
-    decided = stage(_decide(table, stored, intake.judged(verbs, [table.name])))
+    decided = stage(_decide(table, stored, intake.pending(verbs, [table.name])))
     edits = decided.where(F.col("outcome") == APPLIED)
     changes = stage(patches(table, edits, F.col("is_stored")))
     merged = apply_patches(table, stored, changes, changes.where("NOT is_stored").select(key))

@@ -10,7 +10,7 @@ from coachlake.maintenance.deletes import children_after_delete
 from coachlake.maintenance.holdings import row_subject
 from coachlake.maintenance.intake import Intake
 from coachlake.maintenance.merges import APPLIED, apply_patches, patches
-from coachlake.maintenance.verdicts import find_troubles, with_troubles
+from coachlake.maintenance.decisions import find_troubles, with_troubles
 from coachlake.model import CORE_TABLES, TABLES, Table
 from coachlake.operators.joins import lookup
 from coachlake.operators.staging import stage

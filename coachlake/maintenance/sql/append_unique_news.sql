@@ -1,8 +1,8 @@
--- uses: judged_writes, largest_keys
+-- uses: checked_writes, largest_keys
 WITH posts AS (
     SELECT request_id, turn, fault, largest, trainer_id, fields ->> 'title' AS title,
            try_cast(fields ->> 'date_news' AS TIMESTAMP) AS date_news
-    FROM judged_writes
+    FROM checked_writes
     JOIN largest_keys USING (table_name)
     WHERE verb = 'insert' AND table_name = 'news'
 ), claims AS (

@@ -1,4 +1,4 @@
--- uses: judged_writes
+-- uses: checked_writes
 -- The stored row counts as a first edit that sets every column.
 WITH edits AS (
     SELECT payment_id, 0 AS turn, client_phone, package_id, discount_id,
@@ -6,7 +6,7 @@ WITH edits AS (
     FROM payment
     UNION ALL
     SELECT payment_id, turn, client_phone, package_id, discount_id, fields
-    FROM judged_writes
+    FROM checked_writes
     SEMI JOIN payment USING (payment_id)
     WHERE verb = 'update' AND table_name = 'payment' AND fault IS NULL
 )

@@ -1,10 +1,10 @@
--- uses: judged_writes
+-- uses: checked_writes
 -- The stored row counts as a first edit that sets every column.
 WITH edits AS (
     SELECT phone, 0 AS turn, trainer_id, to_json(client_profile)::VARCHAR AS fields FROM client_profile
     UNION ALL
     SELECT client_phone, turn, trainer_id, fields
-    FROM judged_writes
+    FROM checked_writes
     WHERE table_name = 'client_profile' AND fault IS NULL
     QUALIFY bool_or(verb = 'insert') OVER (PARTITION BY client_phone ORDER BY turn)
          OR client_phone IN (SELECT phone FROM client_profile)

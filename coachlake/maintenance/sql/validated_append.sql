@@ -1,4 +1,4 @@
--- uses: judged_writes, largest_keys
+-- uses: checked_writes, largest_keys
 SELECT request_id, batch_id, table_name, outcome,
        CASE WHEN outcome = 'appended'
             THEN largest + row_number() OVER (PARTITION BY table_name, outcome ORDER BY turn)
@@ -6,7 +6,7 @@ SELECT request_id, batch_id, table_name, outcome,
 FROM (
     SELECT *, coalesce(fault, if(count(fault) OVER (PARTITION BY table_name, batch_id) > 0,
                                  'batch_rejected', 'appended')) AS outcome
-    FROM judged_writes
+    FROM checked_writes
     JOIN largest_keys USING (table_name)
     WHERE verb = 'insert' AND table_name NOT IN ('news', 'discount')
 )

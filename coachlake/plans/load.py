@@ -14,7 +14,7 @@ from coachlake.operators.staging import stage
 from coachlake.quality.stored import missing_values, refuse, repeated
 from coachlake.session import concurrently
 from coachlake.sources.database import Database, Source, open_database
-from coachlake.sources.warehouse import Replace, Target, Warehouse, open_target
+from coachlake.sources.warehouse import Empty, Replace, Target, Warehouse, open_target
 
 
 def load_snapshot(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -32,8 +32,8 @@ def load_snapshot(spark: SparkSession, source: Source, target: Target = None) ->
     if not levels_done:
         refuse(union_all(_corruption(TABLES[name], copy[name]) for name in names))
         # Children of an earlier copy must not stay in view beside the parents of this one.
-        warehouse.commit(progress={"load_snapshot": {}})
-        warehouse.create({name: TABLES[name].schema for name in names}, afresh=True)
+        blank = (Empty(name, TABLES[name].schema) for name in names)
+        warehouse.commit(*blank, progress={"load_snapshot": {}})
 
     for number, level in enumerate(dependency_levels(names), start=1):
         if number > levels_done:

@@ -48,7 +48,8 @@ def populate_database(
     """
     given = open_database(spark, source or lists.starter_lists(spark, now.date()))
     warehouse = open_target(spark, target, "database")
-    run = f"seed {seed} at {now} from {given.fingerprint(['trainer', 'discount'])}"
+    origin = given.fingerprint(["trainer", "discount"]) if source else "the starter lists"
+    run = f"seed {seed} at {now} from {origin}"
     steps_done = _steps_done(warehouse, run)
     warehouse.create({name: table.schema for name, table in TABLES.items()})
 

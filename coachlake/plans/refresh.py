@@ -12,7 +12,7 @@ from coachlake.maintenance.merges import patched, patches
 from coachlake.model import TABLES
 from coachlake.operators.joins import union_all
 from coachlake.operators.staging import stage
-from coachlake.quality.requests import deliveries, judge
+from coachlake.quality.requests import deliveries, with_faults
 from coachlake.reports.facts import clients, sales
 from coachlake.sources.database import Database, Source, open_database
 from coachlake.sources.warehouse import Append, Replace, Target, Warehouse, open_target
@@ -38,9 +38,9 @@ def refresh_country_revenue(
     day. Returns the final figures of each country with its `revenue_change` since the first report.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, REPORT)
-    updates = judge(db, deliveries(db, ["update"], ["payment"]), ["payment"]).where("fault IS NULL")
+    updates = with_faults(db, deliveries(db, ["update"], ["payment"]), ["payment"])
     step = day_of("issued_at").cast("string").alias("step")
-    daily_patches = stage(patches(TABLES["payment"], updates, step))
+    daily_patches = stage(patches(TABLES["payment"], updates.where("fault IS NULL"), step))
     owed = _country_movements(db, daily_patches)
     if JOURNAL in warehouse:
         owed = owed.unionByName(warehouse[JOURNAL].withColumns({f: -F.col(f) for f in _FIGURES}))

@@ -138,7 +138,7 @@ def own_fault(tables: Collection[str]) -> Column:
     )
 
 
-def judge(db: Database, delivered: DataFrame, tables: Collection[str]) -> DataFrame:
+def with_faults(db: Database, delivered: DataFrame, tables: Collection[str]) -> DataFrame:
     """One row per request for these tables, with `fields` and `fault`, null if it is sound.
 
     Beyond its own faults, a request has `no_parent` if it sets a foreign key that matches no stored

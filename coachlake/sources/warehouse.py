@@ -30,11 +30,16 @@ _log = logging.getLogger(__name__)
 
 
 class Listing(NamedTuple):
-    """A table's schema and the folders that hold its rows, relative to the warehouse."""
+    """A table's schema and the folders that hold its rows, relative to the warehouse.
+
+    An upserted table has a number of `buckets`. The first `compacted` folders of an appended one
+    need no further merging.
+    """
 
     schema: dict
     folders: list[str]
     buckets: int | None = None
+    compacted: int = 0
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -94,15 +99,11 @@ class Warehouse(Mapping[str, DataFrame]):
         rows.write.parquet(f"{self.folder}/{folder}", partitionBy=partition_by)
         return folder
 
-    def create(self, schemas: Mapping[str, StructType], afresh: bool = False) -> None:
-        """Create the typed tables that are absent, without rows. `afresh` empties the others."""
-        empty = {
-            name: Listing(schema.jsonValue(), [])
-            for name, schema in schemas.items()
-            if afresh or name not in self
-        }
-        if empty:
-            self._publish(empty, {})
+    def create(self, schemas: Mapping[str, StructType]) -> None:
+        """Create those of the typed tables that are absent, without rows."""
+        absent = [Empty(name, schema) for name, schema in schemas.items() if name not in self]
+        if absent:
+            self.commit(*absent)
 
     def commit(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> None:
         """Write the changes and bring them into view at once, along with notes on progress."""
@@ -112,9 +113,14 @@ class Warehouse(Mapping[str, DataFrame]):
         listings = concurrently(self.spark, lambda change: change.write_to(self), changes)
         self._publish(dict(zip(names, listings)), progress or {})
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by many small appends into evenly sized files."""
-        self.commit(Replace(name, self[name].hint("rebalance")))
+    def compact(self, at_least: int = 2) -> None:
+        """Merge each table's appends since its last compaction, if there are at least this many."""
+        for name, listing in list(self.listings.items()):
+            recent = listing.folders[listing.compacted :]
+            if not listing.buckets and len(recent) >= at_least:
+                rows = self.read(listing._replace(folders=recent)).hint("rebalance")
+                folders = [*listing.folders[: listing.compacted], self.write(name, rows)]
+                self._publish({name: Listing(listing.schema, folders, compacted=len(folders))}, {})
 
     def superseded(self) -> list[str]:
         """Folders that this commit does not use. They can go once no run reads or writes them."""
@@ -146,6 +152,17 @@ def open_target(spark: SparkSession, target: Target, job: str) -> Warehouse:
     return Warehouse(spark, target or f"{shared_folder(spark)}/{files.unique_name(job)}")
 
 
+@dataclass(frozen=True)
+class Empty:
+    """Make the table one of this schema without rows."""
+
+    name: str
+    schema: StructType
+
+    def write_to(self, warehouse: Warehouse) -> Listing:
+        return Listing(self.schema.jsonValue(), [])
+
+
 @dataclass(frozen=True)
 class Replace:
     """Make `rows` the whole table."""
@@ -179,7 +196,7 @@ class Append:
         written = concurrently(warehouse.spark, partial(warehouse.write, self.name), parts)
         if self.check:
             self.check(warehouse.read(stored._replace(folders=written[-1:])))
-        return Listing(stored.schema, stored.folders + written)
+        return stored._replace(folders=stored.folders + written, buckets=None)
 
 
 @dataclass(frozen=True)
@@ -214,4 +231,4 @@ class Upsert:
         return Listing(stored.schema, kept + written, buckets)
 
 
-Change = Replace | Append | Upsert
+Change = Empty | Replace | Append | Upsert

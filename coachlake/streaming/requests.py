@@ -12,7 +12,7 @@ from coachlake.model import CORE_TABLES, TEXT, WRITE_REQUEST
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.ordered import following, ordered, position, previous
 from coachlake.operators.staging import stage
-from coachlake.quality.requests import REQUEST_ORDER, is_known, judge, raw, sets
+from coachlake.quality.requests import REQUEST_ORDER, is_known, raw, sets, with_faults
 from coachlake.sources.database import Source, open_database
 from coachlake.sources.warehouse import Append, Change, Target, Upsert, open_target
 from coachlake.streaming.runner import CATCH_UP, Pace, run_stream
@@ -44,7 +44,7 @@ def stream_request_intake(
         outcome = F.when(is_known(), F.coalesce("fault", F.lit("accepted"))).otherwise("unknown")
         by_target = F.concat(F.lit("accepted_"), "table_name")
         route = F.when(outcome == "accepted", by_target).otherwise(QUARANTINE)
-        requests = judge(db, _unseen(delivered, routed()), CORE_TABLES).select(
+        requests = with_faults(db, _unseen(delivered, routed()), CORE_TABLES).select(
             *WRITE_REQUEST.names, outcome.alias("outcome"), route.alias("route")
         )
         requests = stage(requests, partition_by="route")
@@ -77,7 +77,7 @@ def stream_booking_status_history(
         stored = warehouse["booking_status_update"]
         updates = delivered.where("verb = 'update' AND table_name = 'schedule_client'")
         arrived = stage(
-            judge(db, _unseen(updates, stored), ["schedule_client"])
+            with_faults(db, _unseen(updates, stored), ["schedule_client"])
             .where(F.isnull("fault") & sets("status"))
             .select("request_id", "issued_at", "slot_id", raw("status").alias("status"))
             .join(bookings, "slot_id", "semi")

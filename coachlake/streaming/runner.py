@@ -16,6 +16,8 @@ from coachlake.operators.staging import staging_scope
 from coachlake.sources.database import Database
 from coachlake.sources.warehouse import Change, Warehouse
 
+_APPENDS_PER_COMPACTION = 64
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,6 +52,7 @@ def run_stream(
         if number > warehouse.progress.get(name, -1):
             with staging_scope(db.spark):
                 warehouse.commit(*changes_for(batch), progress={name: number})
+            warehouse.compact(at_least=_APPENDS_PER_COMPACTION)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (

@@ -1,7 +1,7 @@
--- uses: judged_writes
+-- uses: checked_writes
 WITH updates AS (
     SELECT slot_id, turn, fields ->> 'status' AS status, issued_at
-    FROM judged_writes
+    FROM checked_writes
     SEMI JOIN schedule_client USING (slot_id)
     WHERE verb = 'update' AND table_name = 'schedule_client' AND fault IS NULL
       AND json_exists(fields, 'status')

@@ -1,4 +1,4 @@
--- uses: requests, request_keys, judged_writes
+-- uses: requests, request_keys, checked_writes
 SELECT table_name, verb,
        CASE WHEN NOT known THEN 'unknown'
             WHEN verb = 'delete' AND row_key IS NULL THEN 'missing_value'
@@ -6,5 +6,5 @@ SELECT table_name, verb,
        count(*) AS requests, max(issued_at) AS last_issued_at
 FROM requests
 JOIN request_keys USING (request_id, verb, table_name)
-LEFT JOIN (SELECT request_id, fault FROM judged_writes) USING (request_id)
+LEFT JOIN (SELECT request_id, fault FROM checked_writes) USING (request_id)
 GROUP BY ALL

@@ -13,7 +13,7 @@ from tests.support import query, typed
 
 # Where the faults that show in a request alone come from. Later ones take precedence.
 _OWN_FAULTS = [
-    ("fault", "judged_writes", "fault <> 'no_parent'"),
+    ("fault", "checked_writes", "fault <> 'no_parent'"),
     ("'missing_value'", "request_keys", "verb = 'delete' AND row_key IS NULL"),
     ("reason", "check_write_rights", "true"),
 ]

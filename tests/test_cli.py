@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from coachlake import Warehouse
@@ -14,6 +16,11 @@ def test_help_lists_every_job(capsys):
     assert set(jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"| `{name}`" not in readme] == []
+
+
 def test_a_result_is_shown_or_saved(spark, database, tmp_path, capsys):
     source = database(training_package=[(1, "a", 4, "100", "2026-03-01")])
     main(["package_balances", "--source", source])

@@ -85,8 +85,16 @@ def test_readers_keep_their_state_and_a_second_writer_is_refused(spark, target):
     assert ids(pinned["a"]) == ids(Warehouse(spark, target, version=1)["a"]) == [0, 1]
     with pytest.raises(FileExistsError):
         rival.commit(Append("a", spark.range(9, 10)))
-    warehouse.compact("a")
-    assert ids(warehouse["a"]) == [0, 1, 2] and len(warehouse.paths("a")) == 1
+
+
+def test_compaction_merges_only_what_was_appended_since_the_last_one(spark, target):
+    warehouse, merged = Warehouse(spark, target), []
+    for number in range(4):
+        warehouse.commit(Append("a", spark.range(number, number + 1)))
+        warehouse.compact()
+        merged.append(warehouse.paths("a"))
+    assert ids(Warehouse(spark, target)["a"]) == [0, 1, 2, 3]
+    assert list(map(len, merged)) == [1, 1, 2, 2] and merged[1][0] == merged[3][0]
 
 
 def test_an_append_must_fit_the_table(spark, target):
