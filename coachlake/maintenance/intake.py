@@ -7,15 +7,17 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlake.operators.joins import lookup
+from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.staging import stage
 from coachlake.quality.requests import deliveries, with_faults
 from coachlake.sources.database import Source, open_database
 from coachlake.sources.warehouse import Change, Target, open_target
 
+_LEDGER = "_ledger"
+
 
 class Intake:
-    """One run of a job over the write requests that it has not decided yet.
+    """One run of a job over the write requests that are not decided yet.
 
     The table `<job>_ledger` holds the outcome of every decided request, and `<job>_quarantine` the
     refused requests in full. Both are committed together with the changed tables. A job whose
@@ -26,13 +28,12 @@ class Intake:
     def __init__(self, spark: SparkSession, source: Source, target: Target, job: str):
         self.db = open_database(spark, source)
         self.warehouse = open_target(spark, target, job)
-        self._ledger, self._quarantine = f"{job}_ledger", f"{job}_quarantine"
+        self._ledger, self._quarantine = job + _LEDGER, f"{job}_quarantine"
 
     def undecided(self, delivered: DataFrame) -> DataFrame:
-        """Those of the deliveries whose request is not in the ledger."""
-        if self._ledger not in self.db:
-            return delivered
-        return lookup(delivered, self.db[self._ledger], "request_id", "anti")
+        """Those of the deliveries whose request is in no ledger, this job's or another's."""
+        ledgers = [self.db[name].select("request_id") for name in self.db if name.endswith(_LEDGER)]
+        return lookup(delivered, union_all(ledgers), "request_id", "anti") if ledgers else delivered
 
     def pending(self, verbs: Collection[str], tables: Collection[str]) -> DataFrame:
         """The undecided requests with these verbs for these tables, each with its `fault`."""

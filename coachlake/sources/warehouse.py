@@ -124,11 +124,17 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def superseded(self) -> list[str]:
         """Folders that this commit does not use. They can go once no run reads or writes them."""
+
+        def inside(folder: str) -> list[str]:
+            names = files.list_names(self.spark, f"{self.folder}/{folder}")
+            return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
         unused = []
         for name, listing in self.listings.items():
-            used = {folder.split("/")[1] for folder in listing.folders}
-            written = files.list_names(self.spark, f"{self.folder}/{name}")
-            unused += [f"{self.folder}/{name}/{part}" for part in written if part not in used]
+            partly_used = {folder.rpartition("/")[0] for folder in listing.folders}
+            for version in inside(name):
+                parts = inside(version) if version in partly_used else [version]
+                unused += [f"{self.folder}/{part}" for part in parts if part not in listing.folders]
         return unused
 
     def _publish(self, changed: Mapping[str, Listing], progress: Mapping[str, Any]) -> None:

@@ -94,6 +94,12 @@ def test_batches_are_appended_whole_and_only_once(spark, database, target):
     assert refused == [(3, "batch_rejected"), (4, "no_parent")]
 
 
+def test_a_request_that_another_job_decided_is_left_alone(spark, database, target):
+    source = database(write_request=[request(n, "insert", "news") for n in (1, 2)])
+    decided = {"replay_all_requests_ledger": spark.range(1, 2).toDF("request_id")}
+    assert rows(append_unique_news(spark, [source, decided], target)) == [(2, "appended", 1)]
+
+
 def test_a_rerun_from_the_same_source_replaces_the_posts(spark, database, target):
     post = {"trainer_id": 1, "title": "Tips", "date_news": f"{DAY} 08:00:00"}
     source = database(

@@ -113,7 +113,8 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, target):
     new = changed.where("key IS NULL").withColumn("value", F.lit("new"))
     warehouse.commit(Upsert("t", new, changed.select("key")))
     assert sorted_rows(warehouse["t"]) == [*((n, "old") for n in range(2, 100)), (None, "new")]
-    assert len(before - set(warehouse.paths("t"))) <= 2 < len(before)
+    rewritten = before - set(warehouse.paths("t"))
+    assert len(rewritten) <= 2 < len(before) and set(warehouse.superseded()) == rewritten
 
 
 def test_a_staging_scope_removes_only_what_was_staged_inside(spark):
