@@ -81,12 +81,12 @@ def _fixed_point(events: DataFrame, uncertain: DataFrame, certain: DataFrame) ->
     while True:
         answers = _answer(union_all([uncertain, _entries(_histories(guess))]))
         troubles = stage(_one_per_row(certain.union(answers)))
-        guess = _with_effect(guess.withColumnRenamed("effective", "guessed"), troubles)
+        guess = stage(_with_effect(guess.withColumnRenamed("effective", "guessed"), troubles))
         revised = guess.where("effective <> guessed").count()
         _log.info("a pass revised %d decisions", revised)
         if not revised:
             return troubles
-        guess = stage(guess.drop("guessed"))
+        guess = guess.drop("guessed")
 
 
 def _with_effect(events: DataFrame, troubles: DataFrame) -> DataFrame:
