@@ -10,7 +10,7 @@ from coachlake.functions.money import TOTAL, percentage, total
 from coachlake.functions.times import day_of, month_number, month_of, weeks_between
 from coachlake.operators.joins import union_all
 from coachlake.operators.ordered import ordered, position, running_sum
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import cleans_up, stage
 from coachlake.reports.facts import clients, sales, visits
 from coachlake.sources.database import Source, open_database
 from coachlake.sources.warehouse import Replace, Target, open_target
@@ -25,6 +25,7 @@ _GRADED = {
 }
 
 
+@cleans_up
 def client_timeline(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Export each stored client's bookings, sessions, payments, log entries and review as one list.
 

@@ -17,7 +17,7 @@ from coachlake.defaults import LEARNING_CUTOFF
 from coachlake.functions.columns import or_zero
 from coachlake.learning.logistic import LogisticModel, fit_logistic
 from coachlake.operators.joins import lookup
-from coachlake.operators.staging import stage, stage_all
+from coachlake.operators.staging import cleans_up, stage, stage_all
 from coachlake.reports.facts import PLACE_WORDS, booked_sessions, clients, place_type
 from coachlake.sources.database import Database, Source, open_database
 from coachlake.sources.warehouse import Replace, Target, Warehouse, open_target
@@ -30,6 +30,7 @@ _PRIOR_SESSIONS = 8
 _DAY_PARTS = {"early": (0, 7), "morning": (8, 11), "evening": (17, 23)}
 
 
+@cleans_up
 def predict_cancellations(
     spark: SparkSession, source: Source, target: Target = None, *, cutoff: date = LEARNING_CUTOFF
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from coachlake.maintenance.intake import Intake
 from coachlake.model import CORE_TABLES, TABLES, VERBS, Table
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.ordered import ordered, running_sum
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import cleans_up, stage
 from coachlake.quality.requests import (
     REQUEST_ORDER,
     by_table,
@@ -74,6 +74,7 @@ def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
     return keyed.select("request_id", "table_name", "new_id")
 
 
+@cleans_up
 def validated_append(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Append each batch of inserts whole or not at all, and return every request's outcome.
 
@@ -96,6 +97,7 @@ def validated_append(spark: SparkSession, source: Source, target: Target = None)
     return ledger.select("request_id", "batch_id", "table_name", "outcome", "new_id")
 
 
+@cleans_up
 def append_unique_news(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Append requested posts while keeping trainer, title and time unique.
 

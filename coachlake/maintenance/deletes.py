@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coachlake.functions.columns import labels
 from coachlake.model import CORE_TABLES, TABLES, OnDelete, Table, children_of, dependency_levels
 from coachlake.operators.joins import lookup, union_all
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import cleans_up, stage
 from coachlake.quality.requests import deliveries, raw
 from coachlake.session import concurrently
 from coachlake.sources.database import Database, Source, open_database
@@ -39,6 +39,7 @@ def delete_blockers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@cleans_up
 def delete_slots_cascade(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Delete the requested slots with their bookings, and return the bookings that remain.
 

@@ -13,7 +13,7 @@ from coachlake.maintenance.merges import APPLIED, apply_patches, patches
 from coachlake.maintenance.decisions import find_troubles, with_troubles
 from coachlake.model import CORE_TABLES, TABLES, Table
 from coachlake.operators.joins import lookup
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import cleans_up, stage
 from coachlake.quality.requests import (
     REQUEST_ORDER,
     by_table,
@@ -29,6 +29,7 @@ from coachlake.sources.warehouse import Replace, Target
 _STATEMENT = ["batch_id", "table_name", "verb"]
 
 
+@cleans_up
 def replay_all_requests(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Bring all tables up to date as if each statement ran in order, under all rights and rules.
 

@@ -158,7 +158,7 @@ class Ordered:
         values = {name: measure.within(forward, backward) for name, measure in measures.items()}
         blocks = self._by_block().withColumns(values)
         if self._has_cuts:
-            # There is one carry per block of a cut group, so at most twice _MAX_BLOCKS.
+            # There is one carry per block of a cut group, so at most two per cut.
             carries = F.broadcast(stage(self._carries(measures)))
             merged = {n: m.merge(F.col(n), F.col(f"_carry_{n}")) for n, m in measures.items()}
             blocks = (
@@ -237,12 +237,15 @@ def _cut_into_blocks(rows: DataFrame, group: list[str], place: Column) -> tuple[
     if size <= block_rows:
         return rows, False
 
+    # The sampling rate yields about `blocks` cuts, whatever the size of the input. Any choice of
+    # cuts gives the same result, so twice that can be made a hard bound on what is broadcast.
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
     cuts = stage(
         rows.select(*group, place.alias("cut"))
         .sample(stride / block_rows, seed=0)
         .withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("cut")))
         .where(F.col("n") % stride == 0)
+        .limit(2 * blocks)
         .groupBy(*group)
         .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
     )
@@ -250,7 +253,6 @@ def _cut_into_blocks(rows: DataFrame, group: list[str], place: Column) -> tuple[
     if not most_cuts:
         return rows, False
 
-    # The sampling rate leaves about `blocks` cuts in all, whatever the size of the input.
     rows = lookup(rows, F.broadcast(cuts), group, match_nulls=True).withColumn("_block", F.lit(0))
     # A binary search, unrolled so that it stays in generated code, counts the cuts before each row.
     for bit in reversed(range(most_cuts.bit_length())):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,17 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE, outer)
 
 
+def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a staging scope. Its result must not depend on anything that it staged."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with staging_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of the rows together are so small that Spark would broadcast them."""
     conf = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from coachlake.functions.columns import labels
 from coachlake.model import CORE_TABLES, TABLES, Table, dependency_levels, enforced_keys
 from coachlake.operators.joins import lookup, union_all
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import cleans_up, stage
 from coachlake.quality.stored import missing_values, refuse, repeated
 from coachlake.session import concurrently
 from coachlake.sources.database import Database, Source, open_database
 from coachlake.sources.warehouse import Empty, Replace, Target, Warehouse, open_target
 
 
+@cleans_up
 def load_snapshot(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Load a database copy into typed tables, parents first, setting aside rows that break a rule.
 

@@ -13,6 +13,7 @@ from coachlake.functions.columns import labels, or_zero
 from coachlake.maintenance.batches import checked, conform
 from coachlake.model import TABLES
 from coachlake.operators.joins import union_all
+from coachlake.operators.staging import cleans_up
 from coachlake.plans.publish import report_tables
 from coachlake.population import lists, recipes
 from coachlake.population.recipes import Recipe
@@ -31,6 +32,7 @@ _WAVES = (
 )
 
 
+@cleans_up
 def populate_database(
     spark: SparkSession,
     source: Source | None = None,

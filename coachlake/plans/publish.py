@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coachlake.functions.columns import labels
 from coachlake.functions.money import total
 from coachlake.operators.joins import union_all
+from coachlake.operators.staging import cleans_up
 from coachlake.reports.sequences import next_session, payment_history
 from coachlake.reports.summaries import (
     discount_impact,
@@ -44,6 +45,7 @@ REPORTS = (
 )
 
 
+@cleans_up
 def publish_reports(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Run the six reports on one state of the database and publish each as a table.
 

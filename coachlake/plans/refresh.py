@@ -11,7 +11,7 @@ from coachlake.functions.times import day_of
 from coachlake.maintenance.merges import patched, patches
 from coachlake.model import TABLES
 from coachlake.operators.joins import union_all
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import cleans_up, stage
 from coachlake.quality.requests import deliveries, with_faults
 from coachlake.reports.facts import clients, sales
 from coachlake.sources.database import Database, Source, open_database
@@ -27,6 +27,7 @@ _FIGURES = (*_COUNTS, "total_revenue")
 _PRICING_COLUMNS = ("client_phone", "package_id", "discount_id", "status")
 
 
+@cleans_up
 def refresh_country_revenue(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Models against what really happened after their cutoff, and that none of that leaks into them."""
 
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,30 @@ def test_segments_are_tight_and_settled(spark, large):
     assert ((points - means[segments]) ** 2).sum() < 0.32 * (points**2).sum()
 
 
+def test_fewer_distinct_habits_than_segments(spark, database):
+    starts = ["2025-01-06 07:00", "2025-01-06 19:00"]
+    source = database(
+        schedule_trainer=[(n, 1, "2025-01-06", at, at) for n, at in enumerate(starts)],
+        schedule_client=[(n, None, phone) for n, phone in enumerate(["", "a", "b", "c", None])],
+        training_session=[(n, n, n % 2, None, None, None, "Completed") for n in range(5)],
+    )
+    segment = dict(rows(segment_clients(spark, source), "client_phone", "segment"))
+    assert len(segment) == 4 and segment[""] == segment["b"] != segment["a"] == segment["c"]
+
+
+def test_a_steady_week_is_forecast_to_go_on_and_a_dropped_type_to_stay_away(spark, database):
+    days = [str(FORECAST_START - timedelta(weeks=n)) for n in range(1, 31)]
+    held = [(n, "Yoga") for n in range(30)] * 2 + [(n, "Rings") for n in range(20, 30)]
+    source = database(
+        schedule_trainer=[(n, 1, day, day, day) for n, day in enumerate(days)],
+        training_session=[
+            (n, None, slot, None, None, kind, "Planned") for n, (slot, kind) in enumerate(held)
+        ],
+    )
+    result = sorted_rows(forecast_weekly_demand(spark, source))
+    assert [forecast for _, _, forecast, _ in result] == pytest.approx([0] * 4 + [2] * 4, abs=0.05)
+
+
 def test_the_forecast_is_close_to_what_happened(spark, large):
     result = rows(forecast_weekly_demand(spark, large))
     weekly = """SELECT (type_session, date_trunc('week', day)::DATE), count(*)

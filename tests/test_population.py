@@ -195,8 +195,10 @@ def test_payments(spark, business):
     assert_uniform(drawn["status"], lists.PAYMENT_STATUSES)
 
 
-def test_the_audit_sample_is_a_tenth_rounded_up(spark, business):
-    stored = set(query(business, "FROM training_session"))
-    sample = rows(jobs.sample_sessions(spark, business))
+@pytest.mark.parametrize("tables", ["business", "odd"])
+def test_the_audit_sample_is_a_tenth_rounded_up(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    stored = set(query(folder, "FROM training_session"))
+    sample = rows(jobs.sample_sessions(spark, folder))
     assert sorted(row[-1] for row in sample) == list(range(1, (len(stored) + 9) // 10 + 1))
     assert len({row[:-1] for row in sample} & stored) == len(sample)
