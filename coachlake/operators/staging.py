@@ -26,7 +26,8 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder = scope or files.ScratchFolder(spark, shared_folder(spark)).path
     path = f"{folder}/{files.unique_name('rows')}"
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    return staged.select(rows.columns) if partition_by else staged
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:

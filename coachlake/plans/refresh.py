@@ -48,11 +48,11 @@ def refresh_country_revenue(
     owed = stage(_add_up(owed, "step").where(any_of(F.col(figure) != 0 for figure in _FIGURES)))
 
     applied = set(warehouse.progress.get("applied_steps", []))
-    unapplied = ({_OPENING} | _steps_in(daily_patches)) - applied
-    for name in sorted(unapplied | _steps_in(owed) if applied else unapplied):
-        entries = owed.where(F.col("step") == name)
+    due = _steps_in(owed) | ({_OPENING, *_steps_in(daily_patches)} - applied)
+    for steps in _commits(due, max(applied, default="")):
+        entries = owed.where(F.col("step").isin(steps))
         before = [warehouse[REPORT]] if REPORT in warehouse else []
-        applied.add(name)
+        applied.update(steps)
         warehouse.commit(
             Replace(REPORT, _as_report(union_all([*before, entries]))),
             Append(JOURNAL, entries),
@@ -65,6 +65,12 @@ def _steps_in(rows: DataFrame) -> set[str]:
     return {row.step for row in rows.select("step").distinct().collect()}
 
 
+def _commits(due: set[str], reached: str) -> list[list[str]]:
+    """The steps of each commit. Changes to the past go together, as they may offset each other."""
+    past = [step for step in due if step <= reached]
+    return ([past] if past else []) + [[step] for step in sorted(due) if step > reached]
+
+
 def _postings(db: Database, daily_patches: DataFrame) -> DataFrame:
     """Payments as signed entries: a correction takes back the old row and posts the new one."""
     stored = db["payment"].select("payment_id", *_PRICING_COLUMNS)

@@ -86,7 +86,8 @@ def test_batches_are_appended_whole_and_only_once(spark, database, target):
     assert sorted_rows(first["training_session"], "session_id", "duration", "status") == expected
 
     inbox = database(write_request=[*inserts, request(5, "insert", "training_session")])
-    assert validated_append(spark, [inbox, target], target).count() == 5
+    for _ in range(2):
+        assert validated_append(spark, [inbox, target], target).count() == 5
     second = Warehouse(spark, target)
     assert sorted_rows(second["training_session"], "session_id") == [(10,), (11,), (12,), (13,)]
     assert set(first.paths("training_session")) < set(second.paths("training_session"))

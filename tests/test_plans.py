@@ -91,28 +91,38 @@ def test_reports_are_replaced_together_or_not_at_all(spark, odd, database, targe
     assert_matches_definition(publish_reports(spark, empty, target), "publish_reports", empty)
 
 
-def test_a_refresh_repeats_no_day_and_takes_in_late_corrections(spark, database, target):
-    def update(number, day, **values):
-        return request(number, "update", "payment", issued_at=f"2026-01-0{day}", **values)
-
-    stored = {
-        "client_profile": [(p, None, country, None, None, 30) for p, country in zip("abc", "XYZ")],
-        "training_package": [(1, "a", 1, "100"), (2, "a", 1, None)],
-        "payment": [(n, p, 1, None, None, None, "Completed") for n, p in enumerate("aab", 1)],
-    }
-    updates = [
-        update(1, 1, payment_id=3, client_phone="c", package_id=2),
-        update(2, 2, payment_id=1, status="Refunded"),
+PAID = {
+    "client_profile": [(p, None, country, None, None, 30) for p, country in zip("abc", "XYZ")],
+    "training_package": [(1, "a", 1, "100"), (2, "a", 1, None)],
+    "payment": [(n, p, 1, None, None, None, "Completed") for n, p in enumerate("aab", 1)],
+}
+
+
+def correction(number, day, **values):
+    return request(number, "update", "payment", issued_at=f"2026-01-0{day}", **values)
+
+
+def test_a_stopped_refresh_repeats_no_day(spark, database, target):
+    corrections = [
+        correction(1, 1, payment_id=3, client_phone="c", package_id=2),
+        correction(2, 2, payment_id=1, status="Refunded"),
     ]
-    source = database(**stored, write_request=updates)
+    source = database(**PAID, write_request=corrections)
     with stop_at_commit(2, after=True):
         refresh_country_revenue(spark, source, target)
     expected = [("X", 1, 1, 100, -100), ("Y", 0, 0, None, -100), ("Z", 1, 1, None, 0)]
     assert sorted_rows(refresh_country_revenue(spark, source, target)) == expected
     assert Warehouse(spark, target).version == 3
 
-    late = update(3, 1, payment_id=2, client_phone="b")
-    later = database(**stored, write_request=[*updates, late])
-    refreshed = refresh_country_revenue(spark, later, target)
-    assert_matches_definition(refreshed, "refresh_country_revenue", later)
-    assert Warehouse(spark, target).version <= 5
+
+def test_a_late_correction_may_take_over_the_effect_of_an_applied_day(spark, database, target):
+    on_time = [correction(1, 2, payment_id=3, status="Refunded")]
+    late = [
+        correction(2, 1, payment_id=3, status="Failed"),
+        correction(3, 2, payment_id=2, client_phone="c"),
+        correction(4, 3, payment_id=1, package_id=2),
+    ]
+    refresh_country_revenue(spark, database(**PAID, write_request=on_time), target)
+    source = database(**PAID, write_request=on_time + late)
+    refreshed = refresh_country_revenue(spark, source, target)
+    assert_matches_definition(refreshed, "refresh_country_revenue", source)
