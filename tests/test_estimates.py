@@ -10,18 +10,6 @@ from coachlake.analytics.estimates import approx_active_clients, approx_payment_
 from coachlake.definitions import definition
 from tests.support import data_folder, query, rows, sorted_rows
 
-GAPS = """
-    SELECT country_name, list(gap ORDER BY gap)
-    FROM (
-        SELECT country_name, epoch_us(date_payment) - lag(epoch_us(date_payment))
-                   OVER (PARTITION BY phone ORDER BY date_payment) AS gap
-        FROM payment JOIN client_profile ON phone = client_phone
-        WHERE status = 'Completed' AND date_payment IS NOT NULL
-    )
-    WHERE gap IS NOT NULL
-    GROUP BY country_name
-"""
-
 
 @pytest.fixture(params=["odd", "sf0.1"])
 def folder(request, odd):
@@ -53,7 +41,7 @@ def test_more_visits_by_the_same_clients_change_no_estimate(spark):
 
 
 def test_payment_gap_quantiles(spark, folder):
-    gaps = dict(query(folder, GAPS))
+    gaps = dict(query(folder, definition("payment_gaps")))
     result = rows(approx_payment_gap_quantiles(spark, folder))
     assert {country: count for country, count, *_ in result} == {c: len(g) for c, g in gaps.items()}
     for country, count, *estimates in result:

@@ -36,17 +36,9 @@ def area_under_roc(scores, outcomes) -> float:
 def test_cancellations_are_ranked_and_calibrated_and_the_model_is_saved(spark, large, target):
     scored = ("session_id", "cancel_probability")
     chance = dict(rows(predict_cancellations(spark, large, target), *scored))
-    later = query(
-        large,
-        f"""SELECT session_id, session.status, day < DATE '2026-01-01'
-            FROM training_session AS session
-            JOIN schedule_trainer USING (schedule_id) JOIN schedule_client USING (slot_id)
-            WHERE client_phone IS NOT NULL AND day >= {CUTOFF}""",
-    )
-    assert set(chance) == {session_id for session_id, _, _ in later}
-    settled = [row for row in later if row[2] and row[1] in ("Cancelled", "Completed")]
-    scores = [chance[session_id] for session_id, _, _ in settled]
-    outcomes = [status == "Cancelled" for _, status, _ in settled]
+    cancelled = dict(query(large, definition("scored_sessions")))
+    assert set(chance) == set(cancelled)
+    scores, outcomes = zip(*((chance[n], was) for n, was in cancelled.items() if was is not None))
     assert area_under_roc(scores, outcomes) > 0.66
     assert np.mean(scores) == pytest.approx(np.mean(outcomes), abs=0.02)
     assert dict(rows(score_cancellations(spark, large, target), *scored)) == chance
@@ -54,21 +46,16 @@ def test_cancellations_are_ranked_and_calibrated_and_the_model_is_saved(spark, l
 
 def test_lapses_are_ranked_and_calibrated(spark, large):
     result = sorted_rows(predict_client_lapse(spark, large))
-    recent = f"""SELECT client_phone, max(day), count(*) FROM {VISITS}
-                 WHERE day BETWEEN {CUTOFF} - 90 AND {CUTOFF} - 1 GROUP BY 1"""
-    assert [row[:3] for row in result] == sorted(query(large, recent))
-    returned = f"SELECT client_phone FROM {VISITS} WHERE day BETWEEN {CUTOFF} AND {CUTOFF} + 89"
-    stayed = set(query(large, returned))
-    scores, outcomes = [row[3] for row in result], [row[:1] not in stayed for row in result]
+    expected = sorted(query(large, definition("recent_clients")))
+    assert [row[:3] for row in result] == [row[:3] for row in expected]
+    scores, outcomes = [row[3] for row in result], [row[3] for row in expected]
     assert area_under_roc(scores, outcomes) > 0.8
     assert np.mean(scores) == pytest.approx(np.mean(outcomes), abs=0.05)
 
 
 def test_segments_are_tight_and_settled(spark, large):
     result = sorted_rows(segment_clients(spark, large))
-    habits = f"""SELECT client_phone, count(*), max(day) - min(day), avg(hour(start_at))
-                 FROM {VISITS} GROUP BY 1"""
-    expected = sorted(query(large, habits))
+    expected = sorted(query(large, definition("client_habits")))
     assert [row[:3] for row in result] == [row[:3] for row in expected]
     assert [row[3] for row in result] == pytest.approx([row[3] for row in expected])
 
@@ -80,6 +67,19 @@ def test_segments_are_tight_and_settled(spark, large):
     assert ((points - means[segments]) ** 2).sum() < 0.32 * (points**2).sum()
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "width"),
+    [
+        (predict_cancellations, "scored_sessions", 1),
+        (predict_client_lapse, "recent_clients", 3),
+        (segment_clients, "client_habits", 3),
+    ],
+)
+def test_the_exact_columns_hold_on_odd_tables(spark, odd, job, name, width):
+    expected = sorted(row[:width] for row in query(odd, definition(name)))
+    assert [row[:width] for row in sorted_rows(job(spark, odd))] == expected
+
+
 def test_fewer_distinct_habits_than_segments(spark, database):
     starts = ["2025-01-06 07:00", "2025-01-06 19:00"]
     source = database(
@@ -106,10 +106,7 @@ def test_a_steady_week_is_forecast_to_go_on_and_a_dropped_type_to_stay_away(spar
 
 def test_the_forecast_is_close_to_what_happened(spark, large):
     result = rows(forecast_weekly_demand(spark, large))
-    weekly = """SELECT (type_session, date_trunc('week', day)::DATE), count(*)
-                FROM training_session JOIN schedule_trainer USING (schedule_id)
-                WHERE status IN ('Planned', 'Completed') AND type_session IS NOT NULL GROUP BY 1"""
-    counts = dict(query(large, weekly))
+    counts = {(kind, week): n for kind, week, n in query(large, definition("weekly_sessions"))}
     assert len(result) == 4 * len({kind for kind, week in counts if week < FORECAST_START})
     assert all(actual == counts.get((kind, week), 0) for kind, week, _, actual in result)
     error = sum(abs(forecast - actual) for _, _, forecast, actual in result)

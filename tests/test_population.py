@@ -139,8 +139,7 @@ def test_packages(spark, business):
 
 
 def test_backfill_covers_every_booking_and_then_has_nothing_to_do(spark, business, target):
-    uncovered = """SELECT slot_id, client_phone FROM schedule_client
-                   ANTI JOIN training_package USING (client_phone) WHERE client_phone IS NOT NULL"""
+    uncovered = definition("uncovered_bookings")
     drawn = columns(jobs.backfill_packages(spark, business, target))
     assert distinct(drawn, "slot_id", "client_phone") == set(query(business, uncovered))
     assert_package_terms(drawn)
