@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from coachlake.defaults import FORECAST_START
 from coachlake.functions.columns import or_zero
 from coachlake.functions.times import weeks_between
+from coachlake.operators.staging import stage
 from coachlake.reports.facts import active_sessions
-from coachlake.sources.database import Source, open_database
+from coachlake.sources.database import Database, Source, open_database
 
 # Each week counts this much of the week after it.
 _DECAY = 0.9
@@ -28,10 +29,25 @@ def forecast_weekly_demand(
     A line is fitted to the type's weekly counts since its first session, with older weeks counting
     exponentially less, and continued with a damped slope. Nothing from `start` on is learned from.
     """
-    week = F.col("week")
-    # A type has one entry per week, so the calendar bounds its map and its series.
-    series = (
-        active_sessions(open_database(spark, source))
+    series = stage(_weekly_series(open_database(spark, source), start, weeks))
+    lines = _fitted_lines(series.where("week < 0"))
+    return (
+        series.where("week >= 0")
+        .join(lines, "type_session")
+        .select(
+            "type_session",
+            F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
+            F.expr("greatest(level + slope * (week - mean_week), 0) AS forecast_sessions"),
+            F.col("sessions").alias("actual_sessions"),
+        )
+    )
+
+
+def _weekly_series(db: Database, start: date, weeks: int) -> DataFrame:
+    """Each type's `sessions` in every `week` since its first, with `start` opening week 0."""
+    # A type has one entry per week, so the calendar bounds its map.
+    return (
+        active_sessions(db)
         .where(F.isnotnull("type_session") & (F.col("day") < start + timedelta(weeks=weeks)))
         .groupBy("type_session", weeks_between(F.lit(start), "day").alias("week"))
         .count()
@@ -40,31 +56,21 @@ def forecast_weekly_demand(
             F.min("week").alias("first_week"),
             F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("counts"),
         )
-        .where("first_week < 0")
         .withColumn("week", F.explode(F.sequence("first_week", F.lit(weeks - 1))))
         .withColumn("sessions", or_zero(F.try_element_at("counts", "week")))
+        .select("type_session", "week", "sessions")
     )
 
-    weight = F.when(week < 0, F.pow(F.lit(_DECAY), -week))
+
+def _fitted_lines(history: DataFrame) -> DataFrame:
+    """Each type's weighted least-squares line: its `level` at `mean_week` and a damped `slope`."""
+    weight = F.pow(F.lit(_DECAY), -F.col("week"))
     mean_week, mean_square, level, mean_product = (
         F.sum(weight * F.expr(term)) / F.sum(weight)
         for term in ("week", "pow(week, 2)", "sessions", "week * sessions")
     )
     slope = or_zero(F.try_divide(mean_product - mean_week * level, mean_square - mean_week**2))
-    trust = _DAMPING * F.least((F.count(weight) - 1) / _WEEKS_TO_TRUST, F.lit(1))
-    return (
-        series.groupBy("type_session")
-        .agg(
-            level.alias("level"),
-            mean_week.alias("mean_week"),
-            (slope * trust).alias("slope"),
-            F.collect_list(F.when(week >= 0, F.struct("week", "sessions"))).alias("ahead"),
-        )
-        .select("*", F.inline("ahead"))
-        .select(
-            "type_session",
-            F.date_add(F.lit(start), week * 7).alias("week_start"),
-            F.expr("greatest(level + slope * (week - mean_week), 0) AS forecast_sessions"),
-            F.col("sessions").alias("actual_sessions"),
-        )
+    trust = _DAMPING * F.least((F.count("*") - 1) / _WEEKS_TO_TRUST, F.lit(1))
+    return history.groupBy("type_session").agg(
+        level.alias("level"), mean_week.alias("mean_week"), (slope * trust).alias("slope")
     )

@@ -120,13 +120,16 @@ def questions(db: Database, requests: DataFrame) -> DataFrame:
     """
     inserting, deleting = F.col("verb") == "insert", F.col("verb") == "delete"
 
-    def ask(when: Column, subject: Column, if_held: str | None = None, if_free: str | None = None):
-        answers = {"if_held": if_held, "if_free": if_free}
-        troubles = (F.lit(trouble).cast("string").alias(name) for name, trouble in answers.items())
+    def ask(when: Column, subject: Column, **trouble: str) -> Column:
+        answers = {"if_held": None, "if_free": None} | trouble
+        troubles = (F.lit(text).cast("string").alias(name) for name, text in answers.items())
         return F.struct(F.when(when, subject).alias("subject"), *troubles)
 
     own_row = F.col("row")
-    always = [ask(~inserting, own_row, if_free=NO_ROW), ask(deleting, pin_on(own_row), "blocked")]
+    always = [
+        ask(~inserting, own_row, if_free=NO_ROW),
+        ask(deleting, pin_on(own_row), if_held="blocked"),
+    ]
 
     def asked_for(table: Table) -> Column:
         key_is_free = [] if table.serial else [ask(inserting, own_row, if_held="duplicate")]

@@ -71,6 +71,7 @@ class Recipe(NamedTuple):
 def new_clients(
     db: Database, seed: str, now: datetime, per_trainer: int = CLIENTS_PER_TRAINER
 ) -> DataFrame:
+    """Drawn profiles for each trainer. The phone is a permutation of the client's number."""
     trainers = _trainers(db, seed)
     wanted, phones = trainers.size * per_trainer, _NUMBER_BLOCKS * _BLOCK_SIZE
     if wanted > phones:
@@ -93,6 +94,7 @@ def new_clients(
 
 
 def new_progress(db: Database, seed: str, now: datetime) -> DataFrame:
+    """One body log entry from the past year for every client."""
     draw = Draws(seed, "client_phone")
     offset = span(days=-draw.integer("day", 0, 364), secs=draw.below("second", _SECONDS_PER_DAY))
     size = F.concat(F.lit("Measurements: "), draw.integer("size", 10, 109), F.lit(" cm"))
@@ -107,6 +109,7 @@ def new_progress(db: Database, seed: str, now: datetime) -> DataFrame:
 
 
 def new_slots(db: Database, seed: str, now: datetime, days: int = CALENDAR_DAYS) -> DataFrame:
+    """One available slot for each trainer on each coming day."""
     draw, ahead = Draws(seed, "trainer_id", "days_ahead"), F.col("days_ahead")
     return _repeat_each(_trainers(db, seed), days, "days_ahead").withColumns(
         {
@@ -120,6 +123,7 @@ def new_slots(db: Database, seed: str, now: datetime, days: int = CALENDAR_DAYS)
 
 
 def slot_bookings(db: Database, seed: str, now: datetime, one_client: bool = True) -> DataFrame:
+    """A sample of the available slots, booked by one drawn client or by one each."""
     everyone = _clients(db, seed)
     slots = _available_slots(db, seed).first(_per_hundred(BOOKED_SLOTS, everyone.size))
     if one_client:
@@ -131,6 +135,7 @@ def slot_bookings(db: Database, seed: str, now: datetime, one_client: bool = Tru
 
 
 def pair_bookings(db: Database, seed: str, now: datetime) -> DataFrame:
+    """A sample of all pairs of an available slot and a client."""
     everyone = _clients(db, seed)
     count = _per_hundred(SAMPLED_BOOKINGS, everyone.size)
     pairs = sample_pairs(_available_slots(db, seed), everyone, count, seed)
@@ -138,11 +143,13 @@ def pair_bookings(db: Database, seed: str, now: datetime) -> DataFrame:
 
 
 def new_packages(db: Database, seed: str, now: datetime) -> DataFrame:
+    """One package for each client in a sample."""
     everyone = _clients(db, seed)
     return _with_package_terms(everyone.first(_per_hundred(PACKAGES, everyone.size)), seed, now)
 
 
 def missing_packages(db: Database, seed: str, now: datetime, per_client: bool = False) -> DataFrame:
+    """One package for each booking, or each booked client, that no package covers."""
     bookings = db["schedule_client"].select("slot_id", "client_phone").dropna()
     owners = db["training_package"].select("client_phone").distinct()
     uncovered = lookup(bookings, owners, "client_phone", "anti")
@@ -152,6 +159,7 @@ def missing_packages(db: Database, seed: str, now: datetime, per_client: bool =
 
 
 def new_sessions(db: Database, seed: str, now: datetime) -> DataFrame:
+    """A sample of all pairs of a booking and a package of the same client."""
     pairs = sample_matching_pairs(
         db["schedule_client"].select("slot_id", "schedule_id", "client_phone"),
         db["training_package"].select("package_id", "client_phone"),
@@ -171,6 +179,7 @@ def new_sessions(db: Database, seed: str, now: datetime) -> DataFrame:
 
 
 def new_posts(db: Database, seed: str, now: datetime) -> DataFrame:
+    """Half of the grid of trainers, titles, channels and recent days."""
     grid = (
         db["trainer"]
         .select("trainer_id", F.explode(F.lit(list(lists.NEWS_TITLES))).alias("title"))
@@ -193,6 +202,7 @@ def new_posts(db: Database, seed: str, now: datetime) -> DataFrame:
 
 
 def new_reviews(db: Database, seed: str, now: datetime) -> DataFrame:
+    """One review for each client in a sample, with the ratings dealt out in turn."""
     everyone, draw = _clients(db, seed), Draws(seed, "client_phone")
     photo = F.concat(F.lit("review_photo_"), draw.integer("photo", 0, 999), F.lit(".jpg"))
     return everyone.first(_per_hundred(REVIEWS, everyone.size), "review_no").select(
@@ -206,6 +216,7 @@ def new_reviews(db: Database, seed: str, now: datetime) -> DataFrame:
 
 
 def new_payments(db: Database, seed: str, now: datetime) -> DataFrame:
+    """A sample of all pairs of a stored client's package and a discount."""
     packages = db["training_package"].select("package_id", "client_phone")
     pairs = sample_pairs(
         RandomOrder(packages.join(clients(db), "client_phone", "semi"), ["package_id"], seed),

@@ -57,7 +57,6 @@ def check_unique_news(spark: SparkSession, source: Source) -> DataFrame:
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Required columns that a readable request sets to `null`, or that an insert has `omitted`."""
     tables = [name for name in CORE_TABLES if TABLES[name].required_on_insert]
-    keys = [carrier(c) for name in tables for c in TABLES[name].required_on_insert if carrier(c)]
 
     def problem(column: str) -> Column:
         kind = F.when(sets(column), "null").when(F.col("verb") == "insert", "omitted")
@@ -67,7 +66,7 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     delivered = deliveries(open_database(spark, source), WRITES, tables)
     problems = by_table(tables, lambda table: F.array(*map(problem, table.required_on_insert)))
     return (
-        with_fields(delivered.select("request_id", "table_name", "verb", "payload", *set(keys)))
+        with_fields(delivered)
         .select("request_id", "table_name", F.inline(problems))
         .where("problem IS NOT NULL")
         .distinct()
