@@ -28,7 +28,7 @@ class Deletion(NamedTuple):
 def delete_blockers(spark: SparkSession, source: Source) -> DataFrame:
     """For each stored row that a request wants deleted, the number of rows that forbid it.
 
-    Each row is judged alone. Cascades are followed, so a slot is blocked both by the sessions on it
+    Each row is taken alone. Cascades are followed, so a slot is blocked both by the sessions on it
     and by the sessions on its bookings.
     """
     db = open_database(spark, source)
