@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachlake.operators.joins import lookup
 from coachlake.operators.staging import stage
-from coachlake.session import task_rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every node in the columns `a` and `b` of the links, which are best staged first.
+    """Every `node` of the links with its `component` (the smallest node in it) and its `size`."""
+    roots = component_roots(links)
+    components = roots.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return lookup(roots, components, "root").drop("root")
+
 
-    Returns `node`, `component` (its smallest node) and `size`.
+def component_roots(links: DataFrame) -> DataFrame:
+    """Give every `node` in the columns `a` and `b` a `root` that only its component shares.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass
-    every node takes the name of the neighbour with the lowest hash, itself included, and nodes with
-    the same name merge. That removes a constant share of the nodes whatever the shape of the graph,
-    so long chains and large hubs need few passes. Union-find finishes what is left once that is
-    within the row limit of a task.
+    The links are read twice, so they are best staged first.
+
+    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020) until no link is
+    left. In each pass every node takes the name of its lowest neighbour, itself included, and nodes
+    with the same name merge. Under a fresh random order that removes a constant share of the nodes
+    whatever the shape of the graph, so even long chains need few passes. Each order serves for two
+    passes, which is enough to fold a hub with all its neighbours.
     """
-    limit = task_rows(links.sparkSession)
     links, renamings = links.select("a", "b"), []
-    while not renamings or links.count() > limit:
-        renamings.append(stage(_new_names(links, seed=len(renamings))))
+    while not renamings or not links.isEmpty():
+        renamings.append(stage(_new_names(links, order=len(renamings) // 2)))
         links = stage(distinct_links(_renamed(links, renamings[-1])))
 
-    roots = _union_find(links)
+    roots = renamings.pop().toDF("node", "root")
     for renaming in reversed(renamings):
         known = lookup(renaming, roots.toDF("name", "root"), "name")
         roots = known.select("node", F.coalesce("root", "name").alias("root"))
-    roots = stage(roots)
-    components = roots.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(roots, components, "root").drop("root")
+    return stage(roots)
 
 
 def distinct_links(links: DataFrame) -> DataFrame:
@@ -45,37 +47,18 @@ def distinct_links(links: DataFrame) -> DataFrame:
     return links.where("a <> b").select(*ends).distinct()
 
 
-def _new_names(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = links.select(F.explode(F.array("a", "b")), F.least(*ranked)).toDF("node", "best")
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("name"))
+def _new_names(links: DataFrame, order: int) -> DataFrame:
+    """Each node with its lowest neighbour. Order 0 is the nodes' own, and any other is random."""
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(order), end) if order else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    offers = links.select(F.explode(F.array("a", "b")), F.least(ranked("a"), ranked("b")))
+    return offers.toDF("node", "best").groupBy("node").agg(F.min("best")["node"].alias("name"))
 
 
 def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         links = links.join(names.toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
     return links
-
-
-def _union_find(links: DataFrame) -> DataFrame:
-    """The `root` of each `node`, for links whose number has been checked against the row limit."""
-
-    # Defined in here so that it is shipped by value and executors need not import this package.
-    def roots(edges: pa.Table) -> pa.Table:
-        parent = {}
-
-        def find(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-            parent[find(b)] = find(a)
-        nodes, kind = list(parent), edges["a"].type
-        return pa.table({"node": pa.array(nodes, kind), "root": pa.array(map(find, nodes), kind)})
-
-    return links.groupBy().applyInArrow(roots, links.toDF("node", "root").schema)

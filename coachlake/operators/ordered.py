@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from coachlake.functions.columns import ColumnLike, column, or_zero
 from coachlake.operators.joins import lookup, union_all
-from coachlake.operators.staging import is_small, stage
+from coachlake.operators.staging import stage
 from coachlake.session import parallelism, task_rows
 
 _BLOCKS_PER_TASK = 4
@@ -147,7 +147,6 @@ class Ordered:
     _blocks: DataFrame
     _group: list[str]
     _order: list[str]
-    _has_cuts: bool
     _sort: bool
     _shuffled: bool = False
 
@@ -156,16 +155,14 @@ class Ordered:
         block = Window.partitionBy(*self._partition)
         forward, backward = block.orderBy(*self._order), block.orderBy(*map(F.desc, self._order))
         values = {name: measure.within(forward, backward) for name, measure in measures.items()}
-        blocks = self._by_block().withColumns(values)
-        if self._has_cuts:
-            # There is one carry per block of a cut group, so at most two per cut.
-            carries = F.broadcast(stage(self._carries(measures)))
-            merged = {n: m.merge(F.col(n), F.col(f"_carry_{n}")) for n, m in measures.items()}
-            blocks = (
-                lookup(blocks, carries, self._partition, match_nulls=True)
-                .withColumns(merged)
-                .drop(*(f"_carry_{name}" for name in measures))
-            )
+        merged = {n: m.merge(F.col(n), F.col(f"_carry_{n}")) for n, m in measures.items()}
+        # There is one carry per block of a cut group, so at most two per cut.
+        carries = F.broadcast(self._carries(measures))
+        blocks = (
+            lookup(self._by_block().withColumns(values), carries, self._partition, match_nulls=True)
+            .withColumns(merged)
+            .drop(*(f"_carry_{name}" for name in measures))
+        )
         return replace(self, _blocks=blocks, _shuffled=True)
 
     @property
@@ -180,7 +177,7 @@ class Ordered:
     @property
     def _partition(self) -> list[str]:
         # With `_is_cut` among them, Spark can filter on it before the windows and the shuffle.
-        return [*self._group, "_block", "_is_cut"] if self._has_cuts else self._group
+        return [*self._group, "_block", "_is_cut"]
 
     def _by_block(self) -> DataFrame:
         # Left to itself, a window would accept rows that are partitioned by the group alone.
@@ -216,50 +213,51 @@ def ordered(
     """Group rows `by` some values and put each group in ascending `order`, nulls first.
 
     The order should end in a unique column, as tied rows cannot be cut apart. With `sort`, the
-    result is sorted by group and order, within the same single shuffle. Large input is staged
-    because it is read several times, unless `reread` says that it is a plain scan anyway.
+    result is sorted by group and order, within the same single shuffle. The input is staged because
+    it is read several times, unless `reread` says that it is a plain scan anyway.
     """
     keys = [*(by or [F.lit(0)]), *order]
     names = [key if isinstance(key, str) else f"{_COMPUTED}{i}" for i, key in enumerate(keys)]
     group, place = names[: -len(order)], names[-len(order) :]
-    rows, has_cuts = rows.withColumns(dict(zip(names, map(column, keys)))), False
-    if not is_small(rows):
-        rows = rows if reread and by else stage(rows)
-        rows, has_cuts = _cut_into_blocks(rows, group, F.struct(*place))
-    return Ordered(rows, group, place, has_cuts, sort)
-
+    rows = rows.withColumns(dict(zip(names, map(column, keys))))
+    rows = rows if reread and by else stage(rows)
+    return Ordered(_cut_into_blocks(rows, group, F.struct(*place)), group, place, sort)
 
-def _cut_into_blocks(rows: DataFrame, group: list[str], place: Column) -> tuple[DataFrame, bool]:
-    """Number the blocks of each group, and tell whether any group has more than one."""
-    spark, size = rows.sparkSession, rows.count()
-    blocks = min(parallelism(spark) * _BLOCKS_PER_TASK, _MAX_BLOCKS)
-    block_rows = max(task_rows(spark), size // blocks)
-    if size <= block_rows:
-        return rows, False
 
-    # The sampling rate yields about `blocks` cuts, whatever the size of the input. Any choice of
-    # cuts gives the same result, so twice that can be made a hard bound on what is broadcast.
-    stride = min(_SAMPLES_PER_BLOCK, block_rows)
-    cuts = stage(
-        rows.select(*group, place.alias("cut"))
-        .sample(stride / block_rows, seed=0)
-        .withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("cut")))
-        .where(F.col("n") % stride == 0)
-        .limit(2 * blocks)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-    )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    if not most_cuts:
-        return rows, False
+def _cut_into_blocks(rows: DataFrame, group: list[str], place: Column) -> DataFrame:
+    """Number the blocks of each group as `_block`, and mark the groups with several as `_is_cut`."""
+    sampled = _sampled_cuts(rows.select(*group, place.alias("_cut")), group)
+    found = sampled.toArrow()
+    most_cuts = max(map(len, found["_cuts"]), default=0)
+    cuts = F.broadcast(rows.sparkSession.createDataFrame(found, sampled.schema))
 
-    rows = lookup(rows, F.broadcast(cuts), group, match_nulls=True).withColumn("_block", F.lit(0))
+    rows = lookup(rows, cuts, group, match_nulls=True).withColumn("_block", F.lit(0))
     # A binary search, unrolled so that it stays in generated code, counts the cuts before each row.
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_block") + (1 << bit)
         passed = F.try_element_at("_cuts", further) < place
         rows = rows.withColumn("_block", F.when(passed, further).otherwise(F.col("_block")))
-    return rows.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts"), True
+    return rows.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
+
+
+def _sampled_cuts(keys: DataFrame, group: list[str]) -> DataFrame:
+    """The groups that exceed a block, each with the places at which to cut it.
+
+    The sampling rate yields about one cut per block, whatever the size of the input. Any choice of
+    cuts gives the same result, so twice that is a hard bound on what is collected and broadcast.
+    """
+    spark = keys.sparkSession
+    blocks = min(parallelism(spark) * _BLOCKS_PER_TASK, _MAX_BLOCKS)
+    block_rows = max(task_rows(spark), keys.count() // blocks)
+    stride = min(_SAMPLES_PER_BLOCK, block_rows)
+    return (
+        keys.sample(stride / block_rows, seed=0)
+        .withColumn("_drawn", F.row_number().over(Window.partitionBy(*group).orderBy("_cut")))
+        .where(F.col("_drawn") % stride == 0)
+        .limit(2 * blocks)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    )
 
 
 def as_of_join(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from coachlake.session import concurrently, shared_folder
 from coachlake.sources import files
 
-_SMALL_BYTES = 16 * 1024 * 1024
 _SCOPE = "coachlake.stagingScope"
 
 
@@ -57,11 +56,3 @@ def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return job(spark, *arguments, **options)
 
     return scoped
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs of the rows together are so small that Spark would broadcast them."""
-    conf = rows.sparkSession._jsparkSession.sessionState().conf()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
-    return size <= min(conf.autoBroadcastJoinThreshold(), _SMALL_BYTES)

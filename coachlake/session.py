@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from coachlake.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -38,7 +39,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def task_rows(spark: SparkSession) -> int:
     """The size up to which a group of rows is left to a single task."""
-    return int(spark.conf.get(TASK_ROWS, "100000"))
+    return int(spark.conf.get(TASK_ROWS, "1000"))
 
 
 def upsert_buckets(spark: SparkSession) -> int:
@@ -54,14 +55,19 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results, which every executor must be able to reach."""
+    """The folder for intermediate results, which every executor must be able to reach.
+
+    It is `spark.checkpoint.dir`. Where that is unset, a folder inside `spark.sql.warehouse.dir`
+    serves until the application ends, unless that would be one machine's disk on a cluster.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    tables = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if tables.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coachlake-"))
+    context.setCheckpointDir(files.ScratchFolder(spark, tables).path)
     return context.getCheckpointDir()
 
 
