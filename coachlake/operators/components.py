@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachlake.operators.joins import lookup
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import stage, stage_result
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +29,17 @@ def component_roots(links: DataFrame) -> DataFrame:
     whatever the shape of the graph, so even long chains need few passes. Each order serves for two
     passes, which is enough to fold a hub with all its neighbours.
     """
-    links, renamings = links.select("a", "b"), []
+    return stage_result(links.sparkSession, lambda: _contracted(links.select("a", "b")))
+
+
+def distinct_links(links: DataFrame) -> DataFrame:
+    """Each link between two different nodes once, whatever its direction."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return links.where("a <> b").select(*ends).distinct()
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    renamings = []
     while not renamings or not links.isEmpty():
         renamings.append(stage(_new_names(links, order=len(renamings) // 2)))
         links = stage(distinct_links(_renamed(links, renamings[-1])))
@@ -38,13 +48,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     for renaming in reversed(renamings):
         known = lookup(renaming, roots.toDF("name", "root"), "name")
         roots = known.select("node", F.coalesce("root", "name").alias("root"))
-    return stage(roots)
-
-
-def distinct_links(links: DataFrame) -> DataFrame:
-    """Each link between two different nodes once, whatever its direction."""
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return links.where("a <> b").select(*ends).distinct()
+    return roots
 
 
 def _new_names(links: DataFrame, order: int) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from coachlake.functions.columns import ColumnLike, column, or_zero
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.staging import stage
-from coachlake.session import parallelism, task_rows
+from coachlake.session import block_rows, parallelism
 
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 32_768
@@ -147,6 +147,7 @@ class Ordered:
     _blocks: DataFrame
     _group: list[str]
     _order: list[str]
+    _has_cuts: bool
     _sort: bool
     _shuffled: bool = False
 
@@ -155,14 +156,16 @@ class Ordered:
         block = Window.partitionBy(*self._partition)
         forward, backward = block.orderBy(*self._order), block.orderBy(*map(F.desc, self._order))
         values = {name: measure.within(forward, backward) for name, measure in measures.items()}
-        merged = {n: m.merge(F.col(n), F.col(f"_carry_{n}")) for n, m in measures.items()}
-        # There is one carry per block of a cut group, so at most two per cut.
-        carries = F.broadcast(self._carries(measures))
-        blocks = (
-            lookup(self._by_block().withColumns(values), carries, self._partition, match_nulls=True)
-            .withColumns(merged)
-            .drop(*(f"_carry_{name}" for name in measures))
-        )
+        blocks = self._by_block().withColumns(values)
+        if self._has_cuts:
+            # There is one carry per block of a cut group, so at most two per cut.
+            carries = F.broadcast(self._carries(measures))
+            merged = {n: m.merge(F.col(n), F.col(f"_carry_{n}")) for n, m in measures.items()}
+            blocks = (
+                lookup(blocks, carries, self._partition, match_nulls=True)
+                .withColumns(merged)
+                .drop(*(f"_carry_{name}" for name in measures))
+            )
         return replace(self, _blocks=blocks, _shuffled=True)
 
     @property
@@ -177,7 +180,7 @@ class Ordered:
     @property
     def _partition(self) -> list[str]:
         # With `_is_cut` among them, Spark can filter on it before the windows and the shuffle.
-        return [*self._group, "_block", "_is_cut"]
+        return [*self._group, "_block", "_is_cut"] if self._has_cuts else self._group
 
     def _by_block(self) -> DataFrame:
         # Left to itself, a window would accept rows that are partitioned by the group alone.
@@ -221,17 +224,18 @@ def ordered(
     group, place = names[: -len(order)], names[-len(order) :]
     rows = rows.withColumns(dict(zip(names, map(column, keys))))
     rows = rows if reread and by else stage(rows)
-    return Ordered(_cut_into_blocks(rows, group, F.struct(*place)), group, place, sort)
-
-
-def _cut_into_blocks(rows: DataFrame, group: list[str], place: Column) -> DataFrame:
-    """Number the blocks of each group as `_block`, and mark the groups with several as `_is_cut`."""
-    sampled = _sampled_cuts(rows.select(*group, place.alias("_cut")), group)
-    found = sampled.toArrow()
-    most_cuts = max(map(len, found["_cuts"]), default=0)
-    cuts = F.broadcast(rows.sparkSession.createDataFrame(found, sampled.schema))
-
-    rows = lookup(rows, cuts, group, match_nulls=True).withColumn("_block", F.lit(0))
+    sampled = _sampled_cuts(rows.select(*group, F.struct(*place).alias("_cut")), group)
+    cuts = sampled.toArrow()
+    if cuts:
+        listed = F.broadcast(rows.sparkSession.createDataFrame(cuts, sampled.schema))
+        rows = lookup(rows, listed, group, match_nulls=True)
+        rows = _in_blocks(rows, F.struct(*place), most_cuts=max(map(len, cuts["_cuts"])))
+    return Ordered(rows, group, place, bool(cuts), sort)
+
+
+def _in_blocks(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
+    """Turn each row's `_cuts` into the number of its `_block`, and whether its group `_is_cut`."""
+    rows = rows.withColumn("_block", F.lit(0))
     # A binary search, unrolled so that it stays in generated code, counts the cuts before each row.
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_block") + (1 << bit)
@@ -248,10 +252,10 @@ def _sampled_cuts(keys: DataFrame, group: list[str]) -> DataFrame:
     """
     spark = keys.sparkSession
     blocks = min(parallelism(spark) * _BLOCKS_PER_TASK, _MAX_BLOCKS)
-    block_rows = max(task_rows(spark), keys.count() // blocks)
-    stride = min(_SAMPLES_PER_BLOCK, block_rows)
+    per_block = max(block_rows(spark), keys.count() // blocks)
+    stride = min(_SAMPLES_PER_BLOCK, per_block)
     return (
-        keys.sample(stride / block_rows, seed=0)
+        keys.sample(stride / per_block, seed=0)
         .withColumn("_drawn", F.row_number().over(Window.partitionBy(*group).orderBy("_cut")))
         .where(F.col("_drawn") % stride == 0)
         .limit(2 * blocks)

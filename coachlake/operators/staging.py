@@ -20,13 +20,14 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Staged rows survive the loss of any executor. Being Parquet, they also give later steps column
     pruning and a true size, by which Spark decides whether they may be broadcast.
     """
-    spark = rows.sparkSession
-    scope = spark.sparkContext.getLocalProperty(_SCOPE)
-    folder = scope or files.ScratchFolder(spark, shared_folder(spark)).path
-    path = f"{folder}/{files.unique_name('rows')}"
-    rows.write.parquet(path, partitionBy=partition_by)
-    staged = spark.read.schema(rows.schema).parquet(path)
-    return staged.select(rows.columns) if partition_by else staged
+    return _written(rows, _new_path(rows.sparkSession), partition_by)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of a calculation, and remove whatever it staged on the way."""
+    path = _new_path(spark)
+    with staging_scope(spark):
+        return _written(compute(), path)
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
@@ -56,3 +57,15 @@ def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return job(spark, *arguments, **options)
 
     return scoped
+
+
+def _new_path(spark: SparkSession) -> str:
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    folder = scope or files.ScratchFolder(spark, shared_folder(spark)).path
+    return f"{folder}/{files.unique_name('rows')}"
+
+
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return staged.select(rows.columns) if partition_by else staged

@@ -15,7 +15,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 TASK_ROWS = "spark.coachlake.taskRows"
-UPSERT_BUCKETS = "spark.coachlake.upsertBuckets"
+BLOCK_ROWS = "spark.coachlake.blockRows"
 
 _CONCURRENT_ACTIONS = 8
 
@@ -38,14 +38,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The size up to which a group of rows is left to a single task."""
-    return int(spark.conf.get(TASK_ROWS, "1000"))
+    """The most rows of a chain of dependent decisions that one task settles in one pass."""
+    return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
-def upsert_buckets(spark: SparkSession) -> int:
-    """The number of hash buckets that a new upserted table is laid out in."""
-    cores = spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(UPSERT_BUCKETS, str(min(cores, 1024))))
+def block_rows(spark: SparkSession) -> int:
+    """The size below which the blocks of an ordered group are not cut any finer."""
+    return int(spark.conf.get(BLOCK_ROWS, "1000"))
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -23,15 +23,15 @@ from pyspark.sql.types import DataType, DecimalType
 
 from coachlake.definitions import definition
 from coachlake.model import CORE_TABLES, SCHEMAS, WRITE_REQUEST
-from coachlake.session import TASK_ROWS
+from coachlake.session import BLOCK_ROWS, TASK_ROWS
 from coachlake.sources import files
 
-# Settings under which small tables take the paths meant for large ones: nothing is broadcast, and
-# any group of more than a few rows is cut. Time zone and ANSI mode change too, as neither may
-# matter.
+# Settings under which small tables are treated like large ones: nothing is broadcast, and any group
+# of more than a few rows is cut. Time zone and ANSI mode change too, as neither may matter.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    TASK_ROWS: "5",
+    BLOCK_ROWS: "5",
+    TASK_ROWS: "20",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.ansi.enabled": "false",
 }
