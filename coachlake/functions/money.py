@@ -22,11 +22,11 @@ def ratio(dividend: ColumnLike, divisor: ColumnLike, kind: str = AMOUNT) -> Colu
     """The exact quotient, rounded once; null if the divisor is 0.
 
     Spark's decimal division and `avg` already round to some places, so rounding their result can be
-    off by a cent. Cutting the quotient off after the third place loses nothing that decides.
+    off by a cent. Cutting the quotient off after the third place loses nothing that decides. It is
+    cut by taking off the remainder, since `div` would wrap around at 64 bits.
     """
-    thousandths = F.call_function(
-        "div", column(dividend) * 1000, F.nullif(column(divisor), F.lit(0))
-    )
+    scaled, divisor = column(dividend) * Decimal(1000), F.nullif(column(divisor), F.lit(0))
+    thousandths = (scaled - scaled % divisor) / divisor
     return F.round(thousandths * Decimal("0.001"), 2).cast(kind)
 
 
