@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 from coachlake.analytics.bookings import HOLDS_SLOT
 from coachlake.operators.joins import union_all
 from coachlake.operators.ordered import ordered, position
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import stage, stage_result
 from coachlake.session import task_rows
 from coachlake.sources.database import Source, open_database
 
 # What a booking claims for itself. Two bookings conflict if they share a claim.
 _SLOT, _CLIENT_DAY = ["schedule_id"], ["client_phone", "day"]
 
-_log = logging.getLogger(__name__)
-
 
 def resolve_booking_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Settle double bookings first come, first served: one client per slot, one booking a day.
@@ -34,7 +32,7 @@ def resolve_booking_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         .join(db["schedule_trainer"], "schedule_id")
         .select("slot_id", *_SLOT, *_CLIENT_DAY)
     )
-    kept = _kept(bookings)
+    kept = stage_result(spark, lambda: _kept(bookings))
     holder = F.least("slot_holder", "day_holder")
     return (
         bookings.join(kept.selectExpr(*_SLOT, "slot_id AS slot_holder"), _SLOT, "left")
@@ -52,26 +50,17 @@ def resolve_booking_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 def _kept(undecided: DataFrame) -> DataFrame:
     """The bookings that going through all of them in order would keep.
 
-    Conflicts stay within a day, so days are settled side by side once each fits a task. Until then,
-    distributed passes thin them out: a booking that is first on both of its claims is kept whatever
-    else happens, and its rivals are dropped. That usually settles most of what is left, but only
-    the head of a long chain of conflicts. After such a pass, the next one therefore also settles as
-    many of each day's earliest bookings as fit a task.
+    A booking that is first on both of its claims is kept whatever else happens, and its rivals are
+    dropped. Two such passes, which are plain aggregates, leave only the tails of chains. Conflicts
+    stay within a day, so these are then followed day by day, as many at a time as a task may take.
     """
-    limit, kept, before = task_rows(undecided.sparkSession), [], None
-    while (largest := _largest_day(undecided)) > limit:
-        _log.info("the busiest day still has %d undecided bookings", largest)
-        winners = _unrivalled(undecided)
-        if before and 2 * largest > before:
-            winners = winners.unionByName(_settle_days(_earliest(undecided, limit))).distinct()
-        kept.append(stage(winners))
-        unclaimed = undecided.join(kept[-1], _SLOT, "anti").join(kept[-1], _CLIENT_DAY, "anti")
-        undecided, before = stage(unclaimed), largest
-    return union_all([*kept, stage(_settle_days(undecided))])
-
-
-def _largest_day(bookings: DataFrame) -> int:
-    return bookings.groupBy("day").count().agg(F.max("count")).first()[0] or 0
+    kept, steps = [], cycle([_unrivalled, _unrivalled, _along_chains])
+    while not kept or not undecided.isEmpty():
+        kept.append(stage(next(steps)(undecided)))
+        undecided = stage(
+            undecided.join(kept[-1], _SLOT, "anti").join(kept[-1], _CLIENT_DAY, "anti")
+        )
+    return union_all(kept)
 
 
 def _unrivalled(bookings: DataFrame) -> DataFrame:
@@ -80,12 +69,7 @@ def _unrivalled(bookings: DataFrame) -> DataFrame:
     return first_on_slot.join(bookings.groupBy(_CLIENT_DAY).agg(first), "slot_id")
 
 
-def _earliest(bookings: DataFrame, per_day: int) -> DataFrame:
-    queued = ordered(bookings, ["day"], ["slot_id"], reread=True).scan(turn=position()).rows
-    return queued.where(F.col("turn") <= per_day).drop("turn")
-
-
-def _settle_days(bookings: DataFrame) -> DataFrame:
+def _along_chains(bookings: DataFrame) -> DataFrame:
     # Defined in here so that it is shipped by value and executors need not import this package.
     def first_come(day: pa.Table) -> pa.Table:
         day = day.sort_by("slot_id")
@@ -97,4 +81,6 @@ def _settle_days(bookings: DataFrame) -> DataFrame:
                 clients.add(client)
         return day.filter(keep)
 
-    return bookings.groupBy("day").applyInArrow(first_come, bookings.schema)
+    queued = ordered(bookings, ["day"], ["slot_id"], reread=True).scan(turn=position()).rows
+    earliest = queued.where(F.col("turn") <= task_rows(bookings.sparkSession)).drop("turn")
+    return earliest.groupBy("day").applyInArrow(first_come, bookings.schema)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from coachlake.operators.staging import stage
 
-_RESOLUTION = 10
 _MAX_ITERATIONS = 50
 # The weight of the ridge penalty, in examples. It keeps a model of few examples modest.
 _PENALTY_EXAMPLES = 2.0
@@ -36,24 +35,18 @@ def fit_logistic(
 ) -> LogisticModel:
     """Fit the chance that `label` is true. Features must be filled and range over a few units.
 
-    Features are rounded to tenths and equal examples counted, so the iterations run over a weighted
-    table that stays small however many examples there are. Unless both labels occur, the model
-    gives everyone the smoothed base rate.
+    Every example counts, with the very features that `probability` scores. Unless both labels
+    occur, the model gives everyone the smoothed base rate.
     """
-    grid = [F.rint(f.cast("double") * _RESOLUTION) / _RESOLUTION for f in features.values()]
-    cells = stage(
-        examples.groupBy(F.array(*grid).alias("cell"), label.cast("double").alias("label")).count()
-    )
-    by_label = dict(cells.groupBy("label").agg(F.sum("count")).collect())
+    values = F.array(*(feature.cast("double") for feature in features.values()))
+    table = stage(examples.select(values.alias("values"), label.cast("double").alias("label")))
+    by_label = dict(table.groupBy("label").count().collect())
     if len(by_label) < 2:
         return LogisticModel(math.log((by_label.get(1.0, 0) + 1) / (by_label.get(0.0, 0) + 1)), {})
 
-    learner = LogisticRegression(
-        weightCol="count",
-        maxIter=_MAX_ITERATIONS,
-        regParam=_PENALTY_EXAMPLES / sum(by_label.values()),
-    )
-    fitted = learner.fit(cells.withColumn("features", array_to_vector("cell")))
+    penalty = _PENALTY_EXAMPLES / sum(by_label.values())
+    learner = LogisticRegression(maxIter=_MAX_ITERATIONS, regParam=penalty)
+    fitted = learner.fit(table.withColumn("features", array_to_vector("values")))
     # Rounding hides the last bits, which depend on the order in which tasks were summed.
     weights = [round(weight, 6) for weight in fitted.coefficients.toArray().tolist()]
     return LogisticModel(round(fitted.intercept, 6), dict(zip(features, weights)))
