@@ -26,7 +26,7 @@ from coachlake.quality.requests import (
     with_fields,
 )
 from coachlake.sources.database import Database, Source, open_database
-from coachlake.sources.warehouse import Append, Target
+from coachlake.sources.warehouse import Append, Replace, Target
 
 SERIAL_TABLES = [name for name in CORE_TABLES if TABLES[name].serial]
 BATCH_TABLES = (
@@ -85,13 +85,11 @@ def validated_append(spark: SparkSession, source: Source, target: Target = None)
     intake = Intake(spark, source, target, "validated_append")
     inserts = intake.pending(["insert"], BATCH_TABLES)
     batch = ["table_name", "batch_id"]
-    spoiled = inserts.where("fault IS NOT NULL").select(*batch, *labels(spoiled="batch_rejected"))
-    decided = (
-        lookup(inserts, stage(spoiled.distinct()), batch)
-        .withColumn("outcome", F.coalesce("fault", "spoiled", F.lit(APPENDED)))
-        .drop("spoiled")
-    )
-    decided = stage(with_new_ids(intake.db, decided, BATCH_TABLES, _is_appended()), "table_name")
+    faults = inserts.select(*batch, *REQUEST_ORDER, "fault")
+    spoiled = faults.where("fault IS NOT NULL").select(*batch, *labels(spoiled="batch_rejected"))
+    outcome = F.coalesce("fault", "spoiled", F.lit(APPENDED))
+    outcomes = lookup(faults, spoiled.distinct(), batch).withColumn("outcome", outcome)
+    decided = _keyed(intake.db, inserts, outcomes, BATCH_TABLES)
     additions = [_addition(intake, TABLES[name], decided) for name in BATCH_TABLES]
     ledger = intake.commit(decided, [APPENDED], *additions)
     return ledger.select("request_id", "batch_id", "table_name", "outcome", "new_id")
@@ -106,12 +104,14 @@ def append_unique_news(spark: SparkSession, source: Source, target: Target = Non
     """
     news = TABLES["news"]
     intake = Intake(spark, source, target, "append_unique_news")
-    decided = _first_come(intake.db, news, news.unique, intake.pending(["insert"], ["news"]))
-    decided = stage(with_new_ids(intake.db, stage(decided), ["news"], _is_appended()))
+    inserts = intake.pending(["insert"], ["news"])
+    outcomes = _first_come(intake.db, news, news.unique, inserts)
+    decided = _keyed(intake.db, inserts, outcomes, ["news"])
     ledger = intake.commit(decided, [APPENDED], _addition(intake, news, decided))
     return ledger.selectExpr("request_id", "outcome", "new_id AS news_id")
 
 
+@cleans_up
 def append_reviews(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Add requested reviews, under the rule that a client reviews once and for good.
 
@@ -124,10 +124,11 @@ def append_reviews(spark: SparkSession, source: Source, target: Target = None) -
     requests = intake.pending(VERBS, ["review"]).withColumn(
         "fault", F.when(F.col("verb") == "insert", F.col("fault")).otherwise("immutable")
     )
-    decided = stage(_first_come(intake.db, review, [review.key], requests))
-    intake.commit(decided, [APPENDED], _addition(intake, review, decided))
-    added = decided.where(_is_appended()).select("client_phone", "request_id")
-    return intake.warehouse["review"].join(added, "client_phone", "left")
+    outcomes = _first_come(intake.db, review, [review.key], requests)
+    decided = requests.join(stage(outcomes.select("request_id", "outcome")), "request_id")
+    added = Replace("added_reviews", decided.where(_is_appended()).select(review.key, "request_id"))
+    intake.commit(decided, [APPENDED], _addition(intake, review, decided), added)
+    return intake.warehouse["review"].join(intake.warehouse[added.name], review.key, "left")
 
 
 def with_new_ids(
@@ -143,6 +144,15 @@ def with_new_ids(
     return numbered.withColumn("new_id", F.when(wanted, start + F.col("new_id")))
 
 
+def _keyed(
+    db: Database, inserts: DataFrame, outcomes: DataFrame, tables: Collection[str]
+) -> DataFrame:
+    """The inserts with their `outcome` and `new_id`, which are worked out without the payloads."""
+    outcomes = stage(outcomes.select("table_name", *REQUEST_ORDER, "outcome"))
+    keyed = stage(with_new_ids(db, outcomes, tables, _is_appended()).drop("issued_at"))
+    return inserts.join(keyed, ["request_id", "table_name"])
+
+
 def _is_appended() -> Column:
     return F.col("outcome") == APPENDED
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlake.operators.joins import lookup, union_all
-from coachlake.operators.staging import stage
 from coachlake.quality.requests import deliveries, with_faults
 from coachlake.sources.database import Source, open_database
 from coachlake.sources.warehouse import Change, Target, open_target
@@ -26,6 +25,7 @@ class Intake:
     """
 
     def __init__(self, spark: SparkSession, source: Source, target: Target, job: str):
+        self.job = job
         self.db = open_database(spark, source)
         self.warehouse = open_target(spark, target, job)
         self._ledger, self._quarantine = job + _LEDGER, f"{job}_quarantine"
@@ -38,7 +38,7 @@ class Intake:
     def pending(self, verbs: Collection[str], tables: Collection[str]) -> DataFrame:
         """The undecided requests with these verbs for these tables, each with its `fault`."""
         delivered = self.undecided(deliveries(self.db, verbs, tables))
-        return stage(with_faults(self.db, delivered, tables))
+        return with_faults(self.db, delivered, tables)
 
     def commit(self, decided: DataFrame, accepted: Collection[str], *changes: Change) -> DataFrame:
         """Commit the changes with the requests' `outcome`, and return the whole ledger."""

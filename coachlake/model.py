@@ -225,7 +225,7 @@ _DECLARED = (
 TABLES = {table.name: table for table in _DECLARED}
 
 # The tables that every database holds and that write requests may name. The country list is
-# optional: without it a client's country is free text.
+# optional and kept by hand, so it is audited but never makes a request fail.
 CORE_TABLES = tuple(name for name in TABLES if name != "country")
 
 # One delivery of a request to change one row. Keys travel in columns, the rest as JSON.
@@ -251,7 +251,18 @@ WRITE_REQUEST = schema_of(
     }
 )
 
-SCHEMAS = {name: table.schema for name, table in TABLES.items()} | {"write_request": WRITE_REQUEST}
+# Rows loaded from an older system with the rules switched off. Each line names its table.
+BULK_TABLES = ("client_profile", "schedule_trainer", "news")
+BULK_LOAD = schema_of(
+    {"line_id": ID, "table_name": TEXT}
+    | {column: kind for name in BULK_TABLES for column, kind in TABLES[name].columns.items()}
+)
+
+SCHEMAS = {name: table.schema for name, table in TABLES.items()} | {
+    "write_request": WRITE_REQUEST,
+    "followup_request": WRITE_REQUEST,
+    "bulk_load": BULK_LOAD,
+}
 
 VERBS = ("insert", "update", "delete")
 
@@ -269,8 +280,8 @@ WRITE_RIGHTS = {
 }
 
 
-def enforced_keys(table: Table, present: Collection[str]) -> list[ForeignKey]:
-    """The foreign keys of a table that bind in a database with the `present` tables."""
+def enforced_keys(table: Table, present: Collection[str] = ()) -> list[ForeignKey]:
+    """The foreign keys of a table to the core tables, and to such others as are `present`."""
     return [fk for fk in table.foreign_keys if fk.parent in CORE_TABLES or fk.parent in present]
 
 

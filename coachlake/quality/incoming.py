@@ -86,7 +86,7 @@ def check_value_types(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Foreign key values without a stored parent, with the rows and requests that hold them."""
     db = open_database(spark, source)
-    parents = [name for name in TABLES if children_of(name) and (name in CORE_TABLES or name in db)]
+    parents = [name for name in CORE_TABLES if children_of(name)]
     return union_all(_missing_parents(db, TABLES[parent]) for parent in parents)
 
 
@@ -114,7 +114,7 @@ def _missing_parents(db: Database, parent: Table) -> DataFrame:
     """The children of one parent are counted by key, which partitions them for the join too."""
     children = children_of(parent.name)
     (column,) = {fk.column for _, fk in children}
-    requests = with_fields(deliveries(db, WRITES, [table.name for table, _ in children]))
+    requests = deliveries(db, WRITES, [table.name for table, _ in children])
     holders = [
         once(requests.withColumn("key", raw(column)).dropna(subset="key"), "table_name", "key"),
         *(_origin(db[t.name], t, F.col(column).alias("key"), stored=True) for t, _ in children),

@@ -26,6 +26,7 @@ from coachlake.model import (
     enforced_keys,
 )
 from coachlake.operators.joins import union_all
+from coachlake.operators.staging import stage
 from coachlake.sources.database import Database
 
 REQUEST_ORDER = ("issued_at", "request_id")
@@ -143,26 +144,29 @@ def with_faults(db: Database, delivered: DataFrame, tables: Collection[str]) ->
 
     Beyond its own faults, a request has `no_parent` if it sets a foreign key that matches no stored
     row. Rows that are only requested are no parents.
+
+    The deliveries are read, parsed and staged once, in the order of their tables. Whatever needs
+    only ids and keys, or only one table, then skips the rest of that copy.
     """
     keys = [carrier(c) for table in tables for c in TABLES[table].columns if carrier(c)]
-    # Dropping redeliveries by id leaves the payloads where the join by id needs them.
     columns = dict.fromkeys([*ENVELOPE, *keys, "payload"])
-    requests = with_fields(delivered.select(*columns).dropDuplicates(["request_id"]))
-    orphans = _orphans(db, delivered, tables).withColumn("orphaned", F.lit("no_parent"))
+    distinct = delivered.select(*columns).distinct().sortWithinPartitions("table_name")
+    requests = stage(with_fields(distinct).withColumn("fault", own_fault(tables)))
+    orphans = stage(_orphans(db, requests, tables)).withColumn("orphaned", F.lit("no_parent"))
     return (
         requests.join(orphans, "request_id", "left")
-        .withColumn("fault", F.coalesce(own_fault(tables), "orphaned"))
+        .withColumn("fault", F.coalesce("fault", "orphaned"))
         .drop("orphaned")
     )
 
 
-def _orphans(db: Database, delivered: DataFrame, tables: Collection[str]) -> DataFrame:
+def _orphans(db: Database, requests: DataFrame, tables: Collection[str]) -> DataFrame:
     """The requests with an unknown parent. Only ids and keys meet the parents, never payloads."""
     children: dict[tuple[str, str], list[str]] = {}
     for name in tables:
-        for fk in enforced_keys(TABLES[name], db):
+        for fk in enforced_keys(TABLES[name]):
             children.setdefault((fk.parent, fk.column), []).append(name)
-    writes = with_fields(delivered.where(F.col("verb").isin(*WRITES)))
+    writes = requests.where(F.col("verb").isin(*WRITES))
     unmatched = [
         writes.where(F.col("table_name").isin(*names))
         .select("request_id", raw(column).alias("key"))
@@ -171,4 +175,4 @@ def _orphans(db: Database, delivered: DataFrame, tables: Collection[str]) -> Dat
         .select("request_id")
         for (parent, column), names in children.items()
     ]
-    return union_all(unmatched or [delivered.select("request_id").limit(0)]).distinct()
+    return union_all(unmatched or [requests.select("request_id").limit(0)]).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlake.functions.columns import any_of, labels
-from coachlake.model import TABLES, ForeignKey, Table, enforced_keys
+from coachlake.model import BULK_TABLES, TABLES, ForeignKey, Table, enforced_keys
 from coachlake.operators.joins import union_all
 from coachlake.sources.database import Database, Source, open_database
 
@@ -31,6 +31,20 @@ def audit_constraints(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(violations(db, t, db[t.name]) for t in TABLES.values() if t.name in db)
 
 
+def audit_bulk_load(spark: SparkSession, source: Source) -> DataFrame:
+    """Every breach that the lines of `bulk_load` would bring into the stored tables.
+
+    Lines are checked against each other, the stored rows and, if there is one, the country list.
+    Breaches among stored rows alone, and lines for other tables, are left out.
+    """
+    db = open_database(spark, source)
+    lines = {
+        name: db["bulk_load"].where(F.col("table_name") == name).select(*TABLES[name].columns)
+        for name in BULK_TABLES
+    }
+    return union_all(violations(db, TABLES[name], lines[name], db[name]) for name in lines)
+
+
 def violations(
     db: Database, table: Table, rows: DataFrame, beside: DataFrame | None = None
 ) -> DataFrame:
