@@ -2,79 +2,123 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coachlake.functions.columns import labels
-from coachlake.model import CORE_TABLES, TABLES, Table, dependency_levels, enforced_keys
+from coachlake.model import (
+    CORE_TABLES,
+    TABLES,
+    TEXT,
+    ForeignKey,
+    Table,
+    dependency_levels,
+    enforced_keys,
+)
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.staging import cleans_up, stage
 from coachlake.quality.stored import missing_values, refuse, repeated
 from coachlake.session import concurrently
+from coachlake.sources import files
 from coachlake.sources.database import Database, Source, open_database
-from coachlake.sources.warehouse import Empty, Replace, Target, Warehouse, open_target
+from coachlake.sources.warehouse import Target, Warehouse, Written, open_target
+
+_QUARANTINE = "_quarantine"
 
 
 @cleans_up
-def load_snapshot(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def load_snapshot(
+    spark: SparkSession, source: Source, target: Target = None, *, countries: bool = False
+) -> DataFrame:
     """Load a database copy into typed tables, parents first, setting aside rows that break a rule.
 
     A copy with a repeated key or a null required value is refused as a whole. A row whose parent
     was not loaded, or that repeats a unique value of a row with a lower key, goes to
-    `<table>_quarantine` with its `broken_rules`. Each level of tables is one commit, and a further
-    run on the same copy goes on after the last one. Returns each table's row counts.
+    `<table>_quarantine` with its `broken_rules`. With `countries`, the country list is loaded too
+    and binds the clients.
+
+    The earlier copy stays in view until one commit switches to the whole new one. A further run on
+    the same copy goes on after the last finished level of tables. Returns each table's row counts.
     """
     copy, warehouse = open_database(spark, source), open_target(spark, target, "snapshot")
-    names = [name for name in TABLES if name in CORE_TABLES or name in copy]
-    fingerprint, noted = copy.fingerprint(names), warehouse.progress.get("load_snapshot", {})
-    levels_done = noted["levels"] if noted.get("copy") == fingerprint else 0
-    if not levels_done:
+    names = list(TABLES if countries else CORE_TABLES)
+    fingerprint = copy.fingerprint(names)
+    if warehouse.progress.get("loaded_copy") != fingerprint:
         refuse(union_all(_corruption(TABLES[name], copy[name]) for name in names))
-        # Children of an earlier copy must not stay in view beside the parents of this one.
-        blank = (Empty(name, TABLES[name].schema) for name in names)
-        warehouse.commit(*blank, progress={"load_snapshot": {}})
-
-    for number, level in enumerate(dependency_levels(names), start=1):
-        if number > levels_done:
-            sorted_out = concurrently(spark, partial(_sort_out, copy, warehouse), level)
-            warehouse.commit(
-                *(change for changes in sorted_out for change in changes),
-                progress={"load_snapshot": {"copy": fingerprint, "levels": number}},
-            )
+        warehouse.create({name: TABLES[name].schema for name in names})
+        written = _write_levels(copy, warehouse, names, fingerprint)
+        warehouse.commit(
+            *(Written(name, _schema(name), [folder]) for name, folder in written.items()),
+            progress={"loaded_copy": fingerprint, "loading": {}},
+        )
     return _row_counts(copy, warehouse, names)
 
 
+def _write_levels(
+    copy: Database, warehouse: Warehouse, names: list[str], fingerprint: str
+) -> dict[str, str]:
+    """Write every table and quarantine out of view, noting the folders after each level."""
+    spark, noted = copy.spark, warehouse.progress.get("loading", {}).get(fingerprint, {})
+    intact = all(files.is_folder(spark, f"{warehouse.folder}/{part}") for part in noted.values())
+    written = dict(noted) if intact else {}
+
+    def loaded(name: str) -> DataFrame:
+        return spark.read.schema(_schema(name)).parquet(f"{warehouse.folder}/{written[name]}")
+
+    for level in dependency_levels(names):
+        if level[0].name not in written:
+            parts = ChainMap(*concurrently(spark, partial(_sort_out, copy, loaded, names), level))
+            folders = concurrently(spark, lambda part: warehouse.write(*part), parts.items())
+            written.update(zip(parts, folders))
+            warehouse.commit(progress={"loading": {fingerprint: written}})
+    return written
+
+
+def _schema(name: str) -> StructType:
+    schema = TABLES[name.removesuffix(_QUARANTINE)].schema
+    return schema.add("broken_rules", TEXT) if name.endswith(_QUARANTINE) else schema
+
+
 def _corruption(table: Table, rows: DataFrame) -> DataFrame:
     return missing_values(table, rows).union(repeated(table, "primary_key", [table.key], rows))
 
 
-def _sort_out(copy: Database, warehouse: Warehouse, table: Table) -> list[Replace]:
+def _sort_out(
+    copy: Database, loaded: Callable[[str], DataFrame], names: list[str], table: Table
+) -> dict[str, DataFrame]:
     """Split a table into the rows to load and those to quarantine.
 
     The rules are checked on the key columns alone. The few offenders are then taken out by key,
     which needs no shuffle of the full rows as long as they are small enough to broadcast.
     """
-    rows, offences = copy[table.name], _offences(copy, warehouse, table)
+    parents = {fk: loaded(fk.parent) for fk in enforced_keys(table, names)}
+    rows = copy[table.name]
+    offences = _offences(table, rows, parents)
     if offences:
         rules = F.concat_ws(",", F.sort_array(F.collect_set("rule"))).alias("broken_rules")
         offenders = stage(union_all(offences).groupBy(table.key).agg(rules))
     else:
         offenders = rows.select(table.key, *labels(broken_rules="")).limit(0)
-    return [
-        Replace(table.name, rows.join(offenders, table.key, "anti")),
-        Replace(f"{table.name}_quarantine", rows.join(offenders, table.key)),
-    ]
+    return {
+        table.name: rows.join(offenders, table.key, "anti"),
+        table.name + _QUARANTINE: rows.join(offenders, table.key),
+    }
 
 
-def _offences(copy: Database, warehouse: Warehouse, table: Table) -> list[DataFrame]:
+def _offences(
+    table: Table, rows: DataFrame, parents: dict[ForeignKey, DataFrame]
+) -> list[DataFrame]:
     """For each rule, the keys of the rows that break it."""
-    rows, broken = copy[table.name], {}
-    for fk in enforced_keys(table, copy):
-        parents = warehouse[fk.parent].select(TABLES[fk.parent].key).toDF(fk.column)
+    broken = {}
+    for fk, parent in parents.items():
+        keys = parent.select(TABLES[fk.parent].key).toDF(fk.column)
         linked = rows.where(F.isnotnull(fk.column))
-        broken[f"foreign_key:{fk.column}"] = linked.join(parents, fk.column, "anti")
+        broken[f"foreign_key:{fk.column}"] = linked.join(keys, fk.column, "anti")
     if table.unique:
         shared = (
             rows.groupBy(*table.unique)
@@ -90,7 +134,7 @@ def _row_counts(copy: Database, warehouse: Warehouse, names: list[str]) -> DataF
     counted = {
         "rows_read": lambda name: copy[name],
         "rows_loaded": lambda name: warehouse[name],
-        "rows_quarantined": lambda name: warehouse[f"{name}_quarantine"],
+        "rows_quarantined": lambda name: warehouse[name + _QUARANTINE],
     }
     counts = union_all(
         rows_of(name).agg(*labels(table_name=name), F.count("*").alias(column))

@@ -17,11 +17,9 @@ from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coachlake.operators.joins import lookup
-from coachlake.session import concurrently, shared_folder, upsert_buckets
+from coachlake.session import concurrently, shared_folder
 from coachlake.sources import files
 
 Target = str | os.PathLike | None
@@ -32,13 +30,11 @@ _log = logging.getLogger(__name__)
 class Listing(NamedTuple):
     """A table's schema and the folders that hold its rows, relative to the warehouse.
 
-    An upserted table has a number of `buckets`. The first `compacted` folders of an appended one
-    need no further merging.
+    The first `compacted` folders of an appended table need no further merging.
     """
 
     schema: dict
     folders: list[str]
-    buckets: int | None = None
     compacted: int = 0
 
 
@@ -53,7 +49,8 @@ class Warehouse(Mapping[str, DataFrame]):
         self.progress: dict[str, Any] = {}
         if self.version:
             state = json.loads(files.read_text(spark, self._commit_file(self.version)))
-            self.listings = {name: Listing(**entry) for name, entry in state["tables"].items()}
+            for name, entry in state["tables"].items():
+                self.listings[name] = Listing(*(entry[field] for field in Listing._fields))
             self.progress = state["progress"]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -93,17 +90,16 @@ class Warehouse(Mapping[str, DataFrame]):
             *(f"{self.folder}/{folder}" for folder in listing.folders)
         )
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def write(self, name: str, rows: DataFrame) -> str:
         """Write rows to a new folder of a table. They stay out of view until they are committed."""
         folder = f"{name}/{files.unique_name(f'v{self.version + 1:06d}')}"
-        rows.write.parquet(f"{self.folder}/{folder}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.folder}/{folder}")
         return folder
 
     def create(self, schemas: Mapping[str, StructType]) -> None:
         """Create those of the typed tables that are absent, without rows."""
-        absent = [Empty(name, schema) for name, schema in schemas.items() if name not in self]
-        if absent:
-            self.commit(*absent)
+        if absent := [name for name in schemas if name not in self]:
+            self.commit(*(Written(name, schemas[name], []) for name in absent))
 
     def commit(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> None:
         """Write the changes and bring them into view at once, along with notes on progress."""
@@ -117,25 +113,19 @@ class Warehouse(Mapping[str, DataFrame]):
         """Merge each table's appends since its last compaction, if there are at least this many."""
         for name, listing in list(self.listings.items()):
             recent = listing.folders[listing.compacted :]
-            if not listing.buckets and len(recent) >= at_least:
+            if len(recent) >= at_least:
                 rows = self.read(listing._replace(folders=recent)).hint("rebalance")
                 folders = [*listing.folders[: listing.compacted], self.write(name, rows)]
                 self._publish({name: Listing(listing.schema, folders, compacted=len(folders))}, {})
 
     def superseded(self) -> list[str]:
         """Folders that this commit does not use. They can go once no run reads or writes them."""
-
-        def inside(folder: str) -> list[str]:
-            names = files.list_names(self.spark, f"{self.folder}/{folder}")
-            return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
-
-        unused = []
-        for name, listing in self.listings.items():
-            partly_used = {folder.rpartition("/")[0] for folder in listing.folders}
-            for version in inside(name):
-                parts = inside(version) if version in partly_used else [version]
-                unused += [f"{self.folder}/{part}" for part in parts if part not in listing.folders]
-        return unused
+        return [
+            f"{self.folder}/{name}/{version}"
+            for name, listing in self.listings.items()
+            for version in files.list_names(self.spark, f"{self.folder}/{name}")
+            if not any(folder.startswith(f"{name}/{version}") for folder in listing.folders)
+        ]
 
     def _publish(self, changed: Mapping[str, Listing], progress: Mapping[str, Any]) -> None:
         listings, progress = {**self.listings, **changed}, {**self.progress, **progress}
@@ -153,20 +143,25 @@ class Warehouse(Mapping[str, DataFrame]):
         return f"{self.folder}/_commits/{version:09d}.json"
 
 
+def target_folder(spark: SparkSession, target: Target, job: str) -> str:
+    """The folder that a job writes to. Without a target it is a new one in the shared folder."""
+    return os.fspath(target or f"{shared_folder(spark)}/{files.unique_name(job)}")
+
+
 def open_target(spark: SparkSession, target: Target, job: str) -> Warehouse:
-    """The warehouse that a job writes to. Without a target it is a new one in the shared folder."""
-    return Warehouse(spark, target or f"{shared_folder(spark)}/{files.unique_name(job)}")
+    return Warehouse(spark, target_folder(spark, target, job))
 
 
 @dataclass(frozen=True)
-class Empty:
-    """Make the table one of this schema without rows."""
+class Written:
+    """Make the table consist of these folders, which `Warehouse.write` has already filled."""
 
     name: str
     schema: StructType
+    folders: list[str]
 
     def write_to(self, warehouse: Warehouse) -> Listing:
-        return Listing(self.schema.jsonValue(), [])
+        return Listing(self.schema.jsonValue(), self.folders)
 
 
 @dataclass(frozen=True)
@@ -202,39 +197,7 @@ class Append:
         written = concurrently(warehouse.spark, partial(warehouse.write, self.name), parts)
         if self.check:
             self.check(warehouse.read(stored._replace(folders=written[-1:])))
-        return stored._replace(folders=stored.folders + written, buckets=None)
-
+        return stored._replace(folders=stored.folders + written)
 
-@dataclass(frozen=True)
-class Upsert:
-    """Put `rows` in the place of all stored rows that match one of `keys`, null matching null.
 
-    The table is laid out in hash buckets of the key, and only buckets with such a key are
-    rewritten.
-    """
-
-    name: str
-    rows: DataFrame
-    keys: DataFrame
-
-    def write_to(self, warehouse: Warehouse) -> Listing:
-        stored = warehouse.listing_for(self.name, self.rows)
-        buckets = stored.buckets or upsert_buckets(warehouse.spark)
-        bucket = F.pmod(F.xxhash64(*self.keys.columns), buckets)
-        rewritten, rows = stored.folders, self.rows
-        if stored.buckets:
-            touched = {f"bucket={row[0]}" for row in self.keys.select(bucket).distinct().collect()}
-            rewritten = [folder for folder in rewritten if folder.split("/")[-1] in touched]
-        if rewritten:
-            before = warehouse.read(stored._replace(folders=rewritten))
-            others = lookup(before, self.keys, self.keys.columns, "anti", match_nulls=True)
-            rows = others.unionByName(rows)
-        bucketed = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        folder = warehouse.write(self.name, bucketed, partition_by="bucket")
-        parts = files.list_names(warehouse.spark, f"{warehouse.folder}/{folder}")
-        written = [f"{folder}/{part}" for part in parts if part.startswith("bucket=")]
-        kept = sorted(set(stored.folders) - set(rewritten))
-        return Listing(stored.schema, kept + written, buckets)
-
-
-Change = Empty | Replace | Append | Upsert
+Change = Written | Replace | Append

@@ -4,44 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coachlake.functions.money import total
 from coachlake.functions.times import day_of, micros_between, span
-from coachlake.operators.joins import lookup
+from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.ordered import latest, ordered, previous
 from coachlake.operators.staging import stage
 from coachlake.reports.facts import sales
 from coachlake.sources.database import Source, open_database
-from coachlake.sources.warehouse import Append, Change, Target, Upsert, open_target
+from coachlake.sources.warehouse import Append, Change, Target, open_target
+from coachlake.streaming.changelog import ChangeLog
 from coachlake.streaming.runner import CATCH_UP, Pace, run_stream
 
 BURST_GAP_MINUTES = 30
 BURST_FAILURES = 3
 
-_DAILY_REVENUE = """payment_day date, payments long, gross_revenue decimal(28,2),
-    total_discounts decimal(28,2), net_revenue decimal(28,2)"""
-_CADENCE = """client_phone string, payments long, last_payment_id long,
-    last_payment_at timestamp_ntz, last_status string, prev_payment_at timestamp_ntz,
-    micros_since_prev_payment long"""
-_FAILURE = "payment_id long, client_phone string, package_id long, date_payment timestamp_ntz"
-_BURST = """client_phone string, first_at timestamp_ntz, last_at timestamp_ntz, failures long,
-    packages long"""
-
+DAILY_REVENUE = ChangeLog(
+    "daily_revenue",
+    """payment_day date, payments long, gross_revenue decimal(28,2), total_discounts decimal(28,2),
+       net_revenue decimal(28,2)""",
+    key=("payment_day",),
+)
+CADENCE = ChangeLog(
+    "payment_cadence",
+    """client_phone string, payments long, last_payment_id long, last_payment_at timestamp_ntz,
+       last_status string, prev_payment_at timestamp_ntz, micros_since_prev_payment long""",
+    key=("client_phone",),
+)
+BURSTS = ChangeLog(
+    "payment_burst",
+    """client_phone string, first_at timestamp_ntz, last_at timestamp_ntz, failures long,
+       packages long""",
+    key=("client_phone", "first_at"),
+)
+
+_FAILURE = """payment_id long, client_phone string, package_id long, date_payment timestamp_ntz,
+    day date"""
+_CLIENT_DAY = ["client_phone", "day"]
 _ATTRIBUTABLE = "client_phone IS NOT NULL AND date_payment IS NOT NULL"
 
 
 def stream_daily_revenue(
     spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each day's gross, discount and net revenue current in the table `daily_revenue`.
+    """Keep each day's gross, discount and net revenue current in `DAILY_REVENUE`.
 
     Undated payments form one row with a null day.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, "daily_revenue")
-    warehouse.create({"daily_revenue": StructType.fromDDL(_DAILY_REVENUE)})
+    warehouse.create({DAILY_REVENUE.name: DAILY_REVENUE.schema})
     amounts = ("gross_revenue", "total_discounts", "net_revenue")
 
     def by_day(rows: DataFrame) -> DataFrame:
@@ -53,69 +67,69 @@ def stream_daily_revenue(
             day_of("date_payment"), F.lit(1), "gross_amount", "discount_amount", "net_amount"
         )
         added = stage(by_day(priced.toDF("payment_day", "payments", *amounts)))
-        days = added.select("payment_day")
-        stored = lookup(warehouse["daily_revenue"], days, "payment_day", "semi", match_nulls=True)
-        yield Upsert("daily_revenue", by_day(stored.unionByName(added)), days)
+        stored = DAILY_REVENUE.current(warehouse, among=added.select("payment_day"))
+        yield DAILY_REVENUE.upsert(warehouse, by_day(stored.unionByName(added)))
 
     run_stream(db, "payment", warehouse, "daily_revenue", changes_for, pace)
-    return warehouse["daily_revenue"]
+    return DAILY_REVENUE.current(warehouse)
 
 
 def stream_payment_cadence(
     spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each client's latest payment, and the gap to the one before, in `payment_cadence`.
+    """Keep each client's latest payment, and the gap to the one before, current in `CADENCE`.
 
     A client's stored row holds their two latest times, which is all that new payments compete with.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, "payment_cadence")
-    warehouse.create({"payment_cadence": StructType.fromDDL(_CADENCE)})
+    warehouse.create({CADENCE.name: CADENCE.schema})
 
     def changes_for(payments: DataFrame) -> Iterator[Change]:
         arrived = payments.where(_ATTRIBUTABLE).selectExpr(
             "client_phone", "date_payment", "payment_id", "status", "1L AS payments"
         )
-        payers = arrived.select("client_phone").distinct()
-        stored = warehouse["payment_cadence"].join(payers, "client_phone", "semi")
-        contenders = stored.selectExpr(
+        payers = stage(arrived.select("client_phone").distinct())
+        contenders = CADENCE.current(warehouse, among=payers).selectExpr(
             "client_phone",
             """stack(2, last_payment_at, last_payment_id, last_status, payments,
                         prev_payment_at, NULL, NULL, 0L)
                AS (date_payment, payment_id, status, payments)""",
         )
-        yield Upsert("payment_cadence", _cadence(contenders.unionByName(arrived)), payers)
+        yield CADENCE.upsert(warehouse, _cadence(contenders.unionByName(arrived)))
 
     run_stream(db, "payment", warehouse, "payment_cadence", changes_for, pace)
-    return warehouse["payment_cadence"]
+    return CADENCE.current(warehouse)
 
 
 def stream_payment_bursts(
     spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep an alert in `payment_burst` for every run of three or more failed payments by a client.
+    """Keep an alert in `BURSTS` for every run of three or more failed payments by a client.
 
     A run lasts while failures follow each other within 30 minutes. A late failure can join two
-    runs, so all failures are kept, and the alerts of a client with new ones are worked out afresh.
+    runs, so all failures are kept by day. Only the runs that a new failure is part of are redone.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, "payment_burst")
-    tables = {"failed_payment": _FAILURE, "payment_burst": _BURST}
-    warehouse.create({name: StructType.fromDDL(columns) for name, columns in tables.items()})
+    warehouse.create({"failed_payment": StructType.fromDDL(_FAILURE), BURSTS.name: BURSTS.schema})
 
     def changes_for(payments: DataFrame) -> Iterator[Change]:
         stored = warehouse["failed_payment"]
-        arrived = payments.where(f"status = 'Failed' AND {_ATTRIBUTABLE}").select(*stored.columns)
-        payers = arrived.select("client_phone").distinct()
-        failures = lookup(stored, payers, "client_phone", "semi").unionByName(arrived)
-        yield Append("failed_payment", arrived)
-        yield Upsert("payment_burst", _bursts(failures), payers)
+        failed = payments.where(f"status = 'Failed' AND {_ATTRIBUTABLE}")
+        arrived = stage(failed.withColumn("day", day_of("date_payment")).select(stored.columns))
+        alerts = BURSTS.current(warehouse, among=arrived.select("client_phone").distinct())
+        failures = [_within_reach(stored, arrived, alerts), arrived.withColumn("new", F.lit(True))]
+        runs = stage(_with_runs(union_all(failures)))
+        changed = lookup(runs, runs.where("new").select(*BURSTS.key).distinct(), BURSTS.key, "semi")
+        times = changed.select("client_phone", "date_payment").toDF(*BURSTS.key).distinct()
+        yield Append("failed_payment", arrived.sortWithinPartitions("day"))
+        yield BURSTS.upsert(warehouse, _bursts(changed), lookup(alerts, times, BURSTS.key, "semi"))
 
     run_stream(db, "payment", warehouse, "payment_burst", changes_for, pace)
-    return warehouse["payment_burst"]
+    return BURSTS.current(warehouse)
 
 
 def _cadence(payments: DataFrame) -> DataFrame:
-    # Spark applies the limit on the rank before the shuffle, so a busy client sends two rows a
-    # task.
+    # Spark limits the rank before the shuffle, so even a busy client sends two rows a task.
     newest_first = Window.partitionBy("client_phone").orderBy(
         F.desc("date_payment"), F.desc("payment_id")
     )
@@ -137,16 +151,44 @@ def _cadence(payments: DataFrame) -> DataFrame:
     return counts.join(last_two, "client_phone")
 
 
-def _bursts(failures: DataFrame) -> DataFrame:
+def _within_reach(stored: DataFrame, arrived: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The stored failures of all days of a client that a run through a new failure can reach.
+
+    A run that is too short for an alert reaches only so far, and any longer one has an alert that
+    tells its days. The filter on the days, which the calendar bounds, lets Parquet skip the others.
+    """
+    reach = BURST_GAP_MINUTES * (BURST_FAILURES - 1)
+    near = arrived.select("client_phone", _days("date_payment", "date_payment", reach)).distinct()
+    alert_days = alerts.select(*BURSTS.key, "last_at", _days("first_at", "last_at"))
+    touched = alert_days.join(near, _CLIENT_DAY, "semi").drop("day").distinct()
+    cells = stage(near.union(touched.select("client_phone", _days("first_at", "last_at"))).distinct())
+    days = [day for (day,) in cells.select("day").distinct().collect()]
+    return lookup(stored.where(F.col("day").isin(days)), cells, _CLIENT_DAY, "semi")
+
+
+def _days(first: str, last: str, margin_minutes: int = 0) -> Column:
+    margin = span(mins=margin_minutes)
+    days = F.sequence(day_of(F.col(first) - margin), day_of(F.col(last) + margin))
+    return F.explode(days).alias("day")
+
+
+def _with_runs(failures: DataFrame) -> DataFrame:
+    """Add `first_at`, the time at which the failure's run began."""
     time = F.col("date_payment")
     follows = time <= F.col("before.date_payment") + span(mins=BURST_GAP_MINUTES)
     return (
         ordered(failures, ["client_phone"], ["date_payment", "payment_id"])
         .scan(before=previous("date_payment"))
         .scan(first_at=latest(F.when(follows, None).otherwise(time)))
-        .rows.groupBy("client_phone", "first_at")
+        .rows.drop("before")
+    )
+
+
+def _bursts(failures: DataFrame) -> DataFrame:
+    return (
+        failures.groupBy(*BURSTS.key)
         .agg(
-            F.max(time).alias("last_at"),
+            F.max("date_payment").alias("last_at"),
             F.count("*").alias("failures"),
             F.count_distinct("package_id").alias("packages"),
         )

@@ -10,20 +10,24 @@ from pyspark.sql.types import StructField, StructType
 
 from coachlake.model import CORE_TABLES, TEXT, WRITE_REQUEST
 from coachlake.operators.joins import lookup, union_all
-from coachlake.operators.ordered import following, ordered, position, previous
+from coachlake.operators.ordered import following, latest, ordered, position, previous
 from coachlake.operators.staging import stage
 from coachlake.quality.requests import REQUEST_ORDER, is_known, raw, sets, with_faults
 from coachlake.sources.database import Source, open_database
-from coachlake.sources.warehouse import Append, Change, Target, Upsert, open_target
+from coachlake.sources.warehouse import Append, Change, Target, open_target
+from coachlake.streaming.changelog import ChangeLog
 from coachlake.streaming.runner import CATCH_UP, Pace, run_stream
 
 QUARANTINE = "quarantined_request"
+STATUS_HISTORY = ChangeLog(
+    "booking_status_history",
+    "slot_id long, version int, status string, valid_from timestamp_ntz, valid_to timestamp_ntz",
+    key=("slot_id", "version"),
+)
 
 _ROUTES = (QUARANTINE, *(f"accepted_{name}" for name in CORE_TABLES))
 _ROUTED_REQUEST = StructType([*WRITE_REQUEST.fields, StructField("outcome", TEXT)])
 _STATUS_UPDATE = "request_id long, issued_at timestamp_ntz, slot_id long, status string"
-_STATUS_HISTORY = """slot_id long, version int, status string, valid_from timestamp_ntz,
-    valid_to timestamp_ntz"""
 
 
 def stream_request_intake(
@@ -42,14 +46,12 @@ def stream_request_intake(
 
     def changes_for(delivered: DataFrame) -> Iterator[Change]:
         outcome = F.when(is_known(), F.coalesce("fault", F.lit("accepted"))).otherwise("unknown")
-        by_target = F.concat(F.lit("accepted_"), "table_name")
-        route = F.when(outcome == "accepted", by_target).otherwise(QUARANTINE)
-        requests = with_faults(db, _unseen(delivered, routed()), CORE_TABLES).select(
-            *WRITE_REQUEST.names, outcome.alias("outcome"), route.alias("route")
-        )
-        requests = stage(requests, partition_by="route")
-        for (name,) in requests.select("route").distinct().collect():
-            yield Append(name, requests.where(F.col("route") == name).drop("route"))
+        requests = with_faults(db, _unseen(delivered, routed()), CORE_TABLES)
+        requests = requests.select(*WRITE_REQUEST.names, outcome.alias("outcome"))
+        accepted = requests.where("outcome = 'accepted'")
+        yield Append(QUARANTINE, requests.where("outcome <> 'accepted'"))
+        for (name,) in accepted.select("table_name").distinct().collect():
+            yield Append(f"accepted_{name}", accepted.where(F.col("table_name") == name))
 
     run_stream(db, "write_request", warehouse, "request_intake", changes_for, pace)
     return (
@@ -62,15 +64,15 @@ def stream_request_intake(
 def stream_booking_status_history(
     spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the versions of every updated booking's status in `booking_status_history`.
+    """Keep the versions of every updated booking's status in `STATUS_HISTORY`.
 
     Version 0 is the stored status, and each sound update that changes it opens the next. A late
-    update can split or cancel later versions, so all updates are kept, and the history of a booking
-    with new ones is worked out afresh.
+    update can split or cancel later versions, so all updates are kept. A booking's history is
+    redone only from the version that was in force before its earliest new update.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, "booking_status")
-    tables = {"booking_status_update": _STATUS_UPDATE, "booking_status_history": _STATUS_HISTORY}
-    warehouse.create({name: StructType.fromDDL(columns) for name, columns in tables.items()})
+    tables = {"booking_status_update": StructType.fromDDL(_STATUS_UPDATE)}
+    warehouse.create(tables | {STATUS_HISTORY.name: STATUS_HISTORY.schema})
     bookings = db["schedule_client"].select("slot_id", "status")
 
     def changes_for(delivered: DataFrame) -> Iterator[Change]:
@@ -82,13 +84,16 @@ def stream_booking_status_history(
             .select("request_id", "issued_at", "slot_id", raw("status").alias("status"))
             .join(bookings, "slot_id", "semi")
         )
-        touched = arrived.select("slot_id").distinct()
-        earlier = (lookup(rows, touched, "slot_id", "semi") for rows in (bookings, stored))
+        since = stage(arrived.groupBy("slot_id").agg(F.min("issued_at").alias("since")))
+        known = STATUS_HISTORY.current(warehouse, among=since.select("slot_id"))
+        outdated = lookup(known, since, "slot_id").where("valid_to IS NULL OR valid_to >= since")
+        outdated = stage(outdated)
+        statuses = [_openings(bookings, outdated, since), _issued_since(stored, since), arrived]
         yield Append("booking_status_update", arrived.select(*stored.columns))
-        yield Upsert("booking_status_history", _versions(union_all([*earlier, arrived])), touched)
+        yield STATUS_HISTORY.upsert(warehouse, _versions(union_all(statuses)), retired=outdated)
 
     run_stream(db, "write_request", warehouse, "booking_status", changes_for, pace)
-    return warehouse["booking_status_history"]
+    return STATUS_HISTORY.current(warehouse)
 
 
 def _unseen(delivered: DataFrame, seen: DataFrame) -> DataFrame:
@@ -100,8 +105,24 @@ def _unseen(delivered: DataFrame, seen: DataFrame) -> DataFrame:
     return lookup(delivered, seen.where(F.col("request_id") >= lowest), "request_id", "anti")
 
 
+def _openings(bookings: DataFrame, outdated: DataFrame, since: DataFrame) -> DataFrame:
+    """The version that each touched booking goes on from: 0, unless it has a history already."""
+    in_force = outdated.where("valid_from IS NULL OR valid_from < since")
+    first_timers = bookings.join(since, "slot_id", "semi").join(in_force, "slot_id", "anti")
+    return union_all(
+        [in_force.drop("valid_to", "since"), first_timers.withColumn("version", F.lit(0))]
+    )
+
+
+def _issued_since(updates: DataFrame, since: DataFrame) -> DataFrame:
+    """The updates from each booking's `since` on. The earliest lets Parquet skip older files."""
+    earliest = F.lit(since.agg(F.min("since").cast("string")).first()[0]).cast("timestamp_ntz")
+    recent = lookup(updates.where(F.col("issued_at") >= earliest), since, "slot_id", "inner")
+    return recent.where("issued_at >= since").drop("since")
+
+
 def _versions(statuses: DataFrame) -> DataFrame:
-    """Number the changes of status. The stored status has no time, so it comes first."""
+    """Number the changes of status. The opening version has no time of issue, so it comes first."""
     changes = (
         ordered(statuses, ["slot_id"], REQUEST_ORDER)
         .scan(before=previous("status"))
@@ -109,12 +130,12 @@ def _versions(statuses: DataFrame) -> DataFrame:
         .drop("before")
     )
     numbered = ordered(changes, ["slot_id"], REQUEST_ORDER).scan(
-        number=position(), after=following("issued_at")
+        number=position(), opening=latest("version"), after=following("issued_at")
     )
     return numbered.rows.selectExpr(
         "slot_id",
-        "int(number - 1) AS version",
+        "int(opening + number - 1) AS version",
         "status",
-        "issued_at AS valid_from",
+        "coalesce(issued_at, valid_from) AS valid_from",
         "after.issued_at AS valid_to",
     )

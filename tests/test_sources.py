@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from coachlake import Warehouse, open_database
 from coachlake.model import TABLES
-from coachlake.operators.staging import stage, stage_all, staging_scope
+from coachlake.operators.staging import stage, stage_all, stage_result, staging_scope
 from coachlake.session import shared_folder
 from coachlake.sources import files
-from coachlake.sources.warehouse import Append, Replace, Upsert
+from coachlake.sources.warehouse import Append, Replace
+from coachlake.streaming.changelog import ChangeLog
 from tests.support import rows, sorted_rows
 
 
@@ -104,17 +105,16 @@ def test_an_append_must_fit_the_table(spark, target):
         warehouse.commit(Append("a", spark.range(2).selectExpr("string(id) AS id")))
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, target):
-    warehouse = Warehouse(spark, target)
+def test_a_change_log_appends_only_what_changed(spark, target):
+    warehouse, log = Warehouse(spark, target), ChangeLog("t", "key long, value string", ("key",))
     old = spark.range(100).selectExpr("nullif(id, 0) AS key", "'old' AS value")
-    warehouse.commit(Upsert("t", old, old.select("key")))
-    before = set(warehouse.paths("t"))
+    warehouse.commit(log.upsert(warehouse, old))
     changed = old.where("key IS NULL OR key = 1")
     new = changed.where("key IS NULL").withColumn("value", F.lit("new"))
-    warehouse.commit(Upsert("t", new, changed.select("key")))
-    assert sorted_rows(warehouse["t"]) == [*((n, "old") for n in range(2, 100)), (None, "new")]
-    rewritten = before - set(warehouse.paths("t"))
-    assert len(rewritten) <= 2 < len(before) and set(warehouse.superseded()) == rewritten
+    warehouse.commit(log.upsert(warehouse, new, retired=changed))
+    assert sorted_rows(log.current(warehouse)) == [*((n, "old") for n in range(2, 100)), (None, "new")]
+    assert rows(log.current(warehouse, among=changed.select("key"))) == [(None, "new")]
+    assert warehouse.last_appended("t").count() == 3
 
 
 def test_a_staging_scope_removes_only_what_was_staged_inside(spark):
@@ -125,7 +125,8 @@ def test_a_staging_scope_removes_only_what_was_staged_inside(spark):
     with staging_scope(spark):
         inside = stage_all(spark.range(1), spark.range(2))
         assert all(map(exists, inside))
-    assert exists(outside) and not any(map(exists, inside))
+    result = stage_result(spark, lambda: inside.append(stage(spark.range(3))) or inside[-1])
+    assert exists(outside) and exists(result) and not any(map(exists, inside))
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):

@@ -1,6 +1,7 @@
 """Streams give the same tables however their input is cut, ordered and interrupted."""
 
 import random
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,14 @@ from coachlake.streaming.payments import (
 )
 from coachlake.streaming.requests import stream_booking_status_history, stream_request_intake
 from coachlake.streaming.runner import Pace
-from tests.support import arrow_table, assert_matches_definition, request, rows, stop_at_commit
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    request,
+    rows,
+    sorted_rows,
+    stop_at_commit,
+)
 
 STREAMS = {
     stream_daily_revenue: "payment",
@@ -65,6 +73,53 @@ def test_a_late_failure_joins_two_bursts_into_one_alert(spark, tmp_path, target)
     assert alerts_after() == [(7, 2)]
 
 
+def failure(number, phone, at):
+    return number, phone, 1, None, at, None, "Failed"
+
+
+def test_a_burst_that_lasts_for_days_grows_at_either_end(spark, tmp_path, target):
+    def alerts_after(steps):
+        start = datetime(2026, 1, 2)
+        failures = [failure(n, "a", str(start + timedelta(minutes=30 * n))) for n in steps]
+        deliver(tmp_path, "payment", arrow_table("payment", failures))
+        return rows(stream_payment_bursts(spark, tmp_path, target), "first_at", "failures")
+
+    assert alerts_after([-3, -2, *range(200)]) == [(datetime(2026, 1, 2), 200)]
+    assert alerts_after([200]) == [(datetime(2026, 1, 2), 201)]
+    assert alerts_after([-1]) == [(datetime(2026, 1, 1, 22, 30), 204)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(stream_payment_cadence, "payment_cadence"), (stream_payment_bursts, "payment_burst")],
+)
+def test_one_new_payment_writes_next_to_nothing(spark, tmp_path, target, job, table):
+    days = [str(date(2024, 1, 1) + timedelta(days=n // 3)) for n in range(900)]
+    history = [failure(n, f"client{n // 3}" if n < 450 else "hot", at) for n, at in enumerate(days)]
+    for batch in (history, [failure(900, "hot", days[600])]):
+        deliver(tmp_path, "payment", arrow_table("payment", batch))
+        result = job(spark, tmp_path, target)
+    assert result.count() > 150 and Warehouse(spark, target).last_appended(table).count() <= 2
+
+
+def test_one_late_update_redoes_only_the_versions_after_it(spark, database, tmp_path, target):
+    def update(number, minute, status):
+        at = str(datetime(2026, 1, 1) + timedelta(minutes=minute))
+        return request(number, "update", "schedule_client", slot_id=1, issued_at=at, status=status)
+
+    source = [database(schedule_client=[(1, None, None, "Pending")]), tmp_path / "inbox"]
+    for batch in ([update(n, n, f"step {n}") for n in range(300)], [update(300, 297.5, "late")]):
+        deliver(source[1], "write_request", arrow_table("write_request", batch))
+        history = stream_booking_status_history(spark, source, target)
+    assert sorted_rows(history, "version", "status")[-4:] == [
+        (298, "step 297"),
+        (299, "late"),
+        (300, "step 298"),
+        (301, "step 299"),
+    ]
+    assert Warehouse(spark, target).last_appended("booking_status_history").count() == 7
+
+
 def test_requests_are_routed_by_table(spark, database, target):
     requests = [
         request(1, "insert", "trainer"),
