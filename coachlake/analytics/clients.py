@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from coachlake.functions.columns import nulls_last
 from coachlake.functions.money import TOTAL, percentage, total
 from coachlake.functions.times import day_of, month_number, month_of, weeks_between
-from coachlake.operators.joins import union_all
+from coachlake.operators.joins import HotKeys, union_all
 from coachlake.operators.ordered import ordered, position, running_sum
 from coachlake.operators.staging import cleans_up, stage
 from coachlake.reports.facts import clients, sales, visits
 from coachlake.sources.database import Source, open_database
-from coachlake.sources.warehouse import Replace, Target, open_target
+from coachlake.sources.exports import export_tables
+from coachlake.sources.warehouse import Target, target_folder
 
 _GRADES = 5
 
@@ -30,7 +31,7 @@ def client_timeline(spark: SparkSession, source: Source, target: Target = None)
     """Export each stored client's bookings, sessions, payments, log entries and review as one list.
 
     Events are numbered by time, those without one last, then by kind and id. The export replaces
-    the table `client_timeline` in the target.
+    the folder `client_timeline` in the target.
     """
     db = open_database(spark, source)
 
@@ -49,15 +50,16 @@ def client_timeline(spark: SparkSession, source: Source, target: Target = None)
             events(db["progress"], "progress", "progress_id", "date_progress AS event_at"),
             events(db["review"], "review", "bigint(NULL)", "created_at AS event_at"),
         ]
-    ).join(clients(db), "client_phone")
+    )
+    regulars = HotKeys(db["schedule_client"], "client_phone")
+    records = regulars.lookup(records, clients(db), by="record_id", how="semi")
     timelines = (
         ordered(records, ["client_phone"], [*nulls_last("event_at"), "kind", "record_id"])
         .scan(event_no=position())
         .rows.select("client_phone", "event_no", "kind", "record_id", "event_at")
     )
-    warehouse = open_target(spark, target, "client_timeline")
-    warehouse.commit(Replace("client_timeline", timelines))
-    return warehouse["client_timeline"]
+    folder = target_folder(spark, target, "client_timeline")
+    return export_tables(spark, folder, {"client_timeline": timelines})["client_timeline"]
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:

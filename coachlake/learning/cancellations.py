@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coachlake.defaults import LEARNING_CUTOFF
 from coachlake.functions.columns import or_zero
 from coachlake.learning.logistic import LogisticModel, fit_logistic
-from coachlake.operators.joins import lookup
+from coachlake.operators.joins import HotKeys
 from coachlake.operators.staging import cleans_up, stage, stage_all
 from coachlake.reports.facts import PLACE_WORDS, booked_sessions, clients, place_type
 from coachlake.sources.database import Database, Source, open_database
@@ -50,7 +50,7 @@ def predict_cancellations(
     tallies = (history.groupBy(k).agg(F.struct(*counts).alias(n)) for n, k in _RECORDS.items())
     records = dict(zip(_RECORDS, stage_all(*tallies)))
     features = _features(rate, own_outcome=F.col("cancelled"))
-    model = fit_logistic(_with_records(history, records), features, F.col("cancelled"))
+    model = fit_logistic(_with_records(db, history, records), features, F.col("cancelled"))
     warehouse.commit(
         *(Replace(name, rows) for name, rows in records.items()),
         progress={_MODEL: {"rate": rate, "logistic": asdict(model)}},
@@ -66,25 +66,24 @@ def score_cancellations(
     saved = warehouse.progress[_MODEL]
     probability = LogisticModel(**saved["logistic"]).probability(_features(saved["rate"]))
     sessions = _sessions(open_database(spark, source)).where(F.col("day") >= since).drop("status")
-    return _with_records(sessions, {name: warehouse[name] for name in _RECORDS}).select(
+    return _with_records(db, sessions, {name: warehouse[name] for name in _RECORDS}).select(
         "session_id", "client_phone", "day", probability.alias("cancel_probability")
     )
 
 
 def _sessions(db: Database) -> DataFrame:
     place = place_type(F.col("location")).alias("place_type")
-    return (
-        booked_sessions(db)
-        .where("client_phone IS NOT NULL")
-        .select("session_id", "client_phone", "trainer_id", "day", "start_at", place, "status")
-        .join(clients(db, "age"), "client_phone", "left")
-    )
+    attributed = booked_sessions(db).where("client_phone IS NOT NULL")
+    return attributed.select(*_RECORDS.values(), "session_id", "day", "start_at", place, "status")
 
 
-def _with_records(sessions: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
-    for name, rows in records.items():
-        sessions = lookup(sessions, rows, _RECORDS[name])
-    return sessions
+def _with_records(db: Database, sessions: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
+    """Add the client's age and both records. One client or trainer may have very many sessions."""
+    regulars = HotKeys(db["schedule_client"], "client_phone")
+    busy_trainers = HotKeys(db["schedule_trainer"], "trainer_id")
+    profiles = clients(db, "age").join(records["client_record"], "client_phone", "full")
+    sessions = regulars.lookup(sessions, profiles, by="session_id")
+    return busy_trainers.lookup(sessions, records["trainer_record"], by="session_id")
 
 
 def _features(rate: float, own_outcome: Column | None = None) -> dict[str, Column]:

@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coachlake.session import parallelism
+
+_SALTS_PER_TASK = 8
+_SAMPLES_PER_SALT = 16
+_MAX_HOT_KEYS = 64
+
 
 def lookup(
     rows: DataFrame,
@@ -34,6 +40,30 @@ def lookup(
     return rows.join(table.withColumnsRenamed(hidden), same, how).drop(*hidden.values())
 
 
+class HotKeys:
+    """The most frequent values of a `key` in a table, found in one sample, for salted lookups.
+
+    Adaptive execution leaves a hot key in one task until it fills hundreds of megabytes. Salting
+    spreads it at any size, over a number of tasks in proportion to its share of the rows.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        drawn = parallelism(table.sparkSession) * _SALTS_PER_TASK * _SAMPLES_PER_SALT
+        sample = table.select(key).sample(min(drawn / max(table.count(), 1), 1.0), seed=0)
+        counts = sample.dropna().groupBy(key).count().where(F.col("count") > _SAMPLES_PER_SALT)
+        self._key = key
+        self._salts = F.lit(1)
+        for value, count in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS):
+            salts = F.when(F.col(key) == value, count // _SAMPLES_PER_SALT + 1)
+            self._salts = salts.otherwise(self._salts)
+
+    def lookup(self, rows: DataFrame, table: DataFrame, by: str, how: str = "left") -> DataFrame:
+        """A `lookup` on the key, in which the rows of a hot value are dealt out by the column `by`."""
+        rows = rows.withColumn("_salt", F.pmod(F.hash(by), self._salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return lookup(rows, table, [self._key, "_salt"], how).drop("_salt")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name. Columns that a part lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -20,7 +20,7 @@ from coachlake.population.recipes import Recipe
 from coachlake.quality.stored import audit_constraints
 from coachlake.session import concurrently
 from coachlake.sources.database import Database, Source, open_database
-from coachlake.sources.warehouse import Append, Target, Warehouse, open_target
+from coachlake.sources.warehouse import Append, Replace, Target, Warehouse, open_target
 
 # The recipes of a wave read only what earlier waves wrote, so they run side by side.
 _WAVES = (
@@ -58,7 +58,7 @@ def populate_database(
     steps = [
         partial(_copy_lists, given),
         *(partial(_draw, wave, seed, now) for wave in _WAVES),
-        report_tables,
+        _reports,
     ]
     for number, step in enumerate(steps, start=1):
         if number > steps_done:
@@ -89,6 +89,10 @@ def _draw(wave: tuple[Recipe, ...], seed: int, now: datetime, db: Database) -> l
     return concurrently(db.spark, batch, wave)
 
 
+def _reports(db: Database) -> list[Replace]:
+    return [Replace(name, rows) for name, rows in report_tables(db).items()]
+
+
 def _inventory(warehouse: Warehouse) -> DataFrame:
     def count(name: str, rows: DataFrame, column: str) -> DataFrame:
         return rows.agg(*labels(table_name=name), F.count("*").alias(column))

@@ -21,7 +21,8 @@ from coachlake.reports.summaries import (
 )
 from coachlake.session import concurrently
 from coachlake.sources.database import Database, Source, open_database
-from coachlake.sources.warehouse import Replace, Target, open_target
+from coachlake.sources.exports import export_tables
+from coachlake.sources.warehouse import Target, target_folder
 
 
 class Report(NamedTuple):
@@ -47,15 +48,15 @@ REPORTS = (
 
 @cleans_up
 def publish_reports(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Run the six reports on one state of the database and publish each as a table.
+    """Run the six reports on one state of the database and export each to a folder of its name.
 
-    All six replace the earlier ones in a single commit. Returns the `row_count` and `control_total`
-    of each report as written.
+    None replaces its predecessor until all six are written. Returns the `row_count` and
+    `control_total` of each report as written.
     """
-    warehouse = open_target(spark, target, "reports")
-    warehouse.commit(*report_tables(open_database(spark, source)))
+    reports = report_tables(open_database(spark, source))
+    published = export_tables(spark, target_folder(spark, target, "reports"), reports)
     return union_all(
-        warehouse[report.name].agg(
+        published[report.name].agg(
             *labels(report=report.name),
             F.count("*").alias("row_count"),
             total(F.expr(report.control)).alias("control_total"),
@@ -64,6 +65,6 @@ def publish_reports(spark: SparkSession, source: Source, target: Target = None)
     )
 
 
-def report_tables(db: Database) -> list[Replace]:
-    """The changes that put the six reports of a database into a warehouse."""
-    return concurrently(db.spark, lambda r: Replace(r.name, r.compute(db.spark, db)), REPORTS)
+def report_tables(db: Database) -> dict[str, DataFrame]:
+    """The six reports of a database, by name."""
+    return dict(concurrently(db.spark, lambda r: (r.name, r.compute(db.spark, db)), REPORTS))

@@ -65,6 +65,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a path that is not taken yet, creating the folders above it."""
+    system, location = _locate(spark, path)
+    _, new_location = _locate(spark, destination)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"cannot move {path} to {destination}")
+
+
 class ScratchFolder:
     """A new folder inside `parent`. It is removed on `close`, or else when the application ends."""
 

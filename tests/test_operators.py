@@ -8,9 +8,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from coachlake.operators.components import connected_components
-from coachlake.operators.joins import lookup
+from coachlake.operators.joins import HotKeys, lookup
 from coachlake.operators.periods import least_in_force
-from coachlake.session import TASK_ROWS
 from tests.support import frame_of, rows, settings, sorted_rows
 
 
@@ -27,8 +26,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
             label[a] = label[b] = min(label[a], label[b])
     sizes = Counter(label.values())
 
-    with settings(spark, {TASK_ROWS: "40"}):
-        found = sorted_rows(connected_components(frame_of(spark, links, "a", "b")))
+    found = sorted_rows(connected_components(frame_of(spark, links, "a", "b")))
     assert found == sorted((node, root, sizes[root]) for node, root in label.items())
 
 
@@ -71,3 +69,15 @@ def test_spark_splits_a_hot_key_in_a_lookup_but_not_in_a_plain_join(spark, as_if
     with settings(spark, sensitive):
         assert is_split(lambda facts, counts: lookup(facts, counts, "key"))
         assert not is_split(lambda facts, counts: facts.join(counts, "key", "left"))
+
+
+def test_salting_spreads_a_hot_key_far_below_the_skew_threshold(spark, as_if_large):
+    facts = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    doubles = spark.range(50_000).selectExpr("id AS key", "2 * id AS double")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = HotKeys(facts, "key").lookup(facts, doubles, by="id")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("size"), F.expr("count_if(double = 2 * key) AS right")
+        )
+        sizes, right = zip(*rows(tasks, "size", "right"))
+    assert sum(sizes) == 60_000 and sum(right) == 53_333 and max(sizes) < 60_000 / 5
