@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlake.functions.columns import labels
+from coachlake.functions.columns import labels, or_zero
 from coachlake.model import CORE_TABLES, TABLES, OnDelete, Table, children_of, dependency_levels
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.staging import cleans_up, stage
-from coachlake.quality.requests import deliveries, raw
+from coachlake.quality.requests import deliveries, once, raw
 from coachlake.session import concurrently
 from coachlake.sources.database import Database, Source, open_database
 from coachlake.sources.warehouse import Replace, Target, Warehouse, open_target
 
+_REFERENCED_TABLES = ("schedule_client", "training_package", "discount")
+
 
 class Deletion(NamedTuple):
     """The tables that a delete changes, the `key` of each deleted row, and what blocks others."""
@@ -32,11 +35,12 @@ def delete_blockers(spark: SparkSession, source: Source) -> DataFrame:
     and by the sessions on its bookings.
     """
     db = open_database(spark, source)
+
+    def blockers(table: Table) -> DataFrame:
+        return _described(table, _blockers(db, table, _stored(db, table, _requested(db, table))))
+
     parents = [TABLES[name] for name in CORE_TABLES if children_of(name)]
-    return union_all(
-        _described(table, _blockers(db, table, _stored(db, table, _requested(db, table))))
-        for table in parents
-    )
+    return union_all(concurrently(spark, blockers, parents))
 
 
 @cleans_up
@@ -44,49 +48,87 @@ def delete_slots_cascade(spark: SparkSession, source: Source, target: Target = N
     """Delete the requested slots with their bookings, and return the bookings that remain.
 
     A slot is refused if a session points at it or at one of its bookings. The reasons are written
-    to `refused_deletes`.
+    to `refused_slot_deletes`.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, "delete_slots")
-    _delete_requested(db, TABLES["schedule_trainer"], warehouse)
+    deletion = delete_rows(db, "schedule_trainer", _requested(db, TABLES["schedule_trainer"]))
+    _replace(warehouse, **deletion.tables, refused_slot_deletes=deletion.blockers)
     return warehouse["schedule_client"]
 
 
+@cleans_up
 def delete_trainers_set_null(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:
     """Delete the requested trainers, and return all clients with whether they were `detached`.
 
     A trainer who still owns slots or posts is refused. The reasons are written to
-    `refused_deletes`.
+    `refused_trainer_deletes`, and who lost which trainer to `detached_clients`.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, "delete_trainers")
-    gone = _delete_requested(db, TABLES["trainer"], warehouse).deleted.toDF("trainer_id")
-    detached = db["client_profile"].join(gone, "trainer_id").selectExpr("phone", "true AS detached")
-    clients = warehouse["client_profile"].join(stage(detached), "phone", "left")
-    return clients.withColumn("detached", F.isnotnull("detached"))
+    deletion = delete_rows(db, "trainer", _requested(db, TABLES["trainer"]))
+    assigned = db["client_profile"].select("phone", "trainer_id")
+    _replace(
+        warehouse,
+        **deletion.tables,
+        refused_trainer_deletes=deletion.blockers,
+        detached_clients=lookup(assigned, deletion.deleted.toDF("trainer_id"), "trainer_id", "semi"),
+    )
+    detached = warehouse["detached_clients"].selectExpr("phone", "true AS detached")
+    return warehouse["client_profile"].join(detached, "phone", "left").fillna({"detached": False})
+
 
+@cleans_up
+def delete_unreferenced_rows(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
+    """Delete the requested bookings, packages and discounts that no session or payment refers to.
+
+    Returns each requested key with its `requests`, its `blocking_rows`, the `outcome` (`deleted`,
+    `blocked`, or `no_row` if it is null or unknown) and the `rows_left` in its table. The same goes
+    to the table `unreferenced_deletes`, where the outcome is the reason for a refusal.
+    """
+    db, warehouse = open_database(spark, source), open_target(spark, target, "delete_unreferenced")
+    tables = [TABLES[name] for name in _REFERENCED_TABLES]
+    outcomes = concurrently(spark, lambda table: stage(_outcomes(db, table)), tables)
+    remaining = {
+        table.name: _without(db, table, decided.where("outcome = 'deleted'"))
+        for table, decided in zip(tables, outcomes)
+    }
+    noted = union_all(outcomes).withColumnRenamed("key", "row_id")
+    _replace(warehouse, **remaining, unreferenced_deletes=noted)
+    sizes = union_all(
+        warehouse[name].agg(*labels(table_name=name), F.count("*").alias("rows_left"))
+        for name in remaining
+    )
+    return warehouse["unreferenced_deletes"].join(sizes, "table_name")
 
+
+@cleans_up
 def erase_clients(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Delete the requested clients along with every row that depends on them, to any depth.
 
     That includes other people's sessions and payments on an erased client's packages. Returns the
     removed rows by `table_name` and `row_key`, with `depth`, the fewest foreign keys that lead from
-    the row to an erased client. Earlier versions stay on disk, see `Warehouse.superseded`.
+    the row to an erased client. That list is kept as the table `erased_rows` until the next run.
+    Earlier versions of all tables stay on disk, see `Warehouse.superseded`.
     """
     db, root = open_database(spark, source), TABLES["client_profile"]
     requested = _stored(db, root, _requested(db, root))
-    removed = {root.name: stage(requested.withColumn("depth", F.lit(0)))}
+    removed = {root.name: requested.withColumn("depth", F.lit(0))}
     for level in dependency_levels(CORE_TABLES):
         reached = [t for t in level if any(fk.parent in removed for fk in t.foreign_keys)]
         found = concurrently(spark, lambda table: stage(_dependents(db, table, removed)), reached)
         removed.update(zip((table.name for table in reached), found))
 
-    remaining = [Replace(name, _without(db, TABLES[name], keys)) for name, keys in removed.items()]
-    open_target(spark, target, "erase_clients").commit(*remaining)
-    return union_all(
+    erased = union_all(
         keys.select(*labels(table_name=name), F.col("key").cast("string").alias("row_key"), "depth")
         for name, keys in removed.items()
     )
+    remaining = {name: _without(db, TABLES[name], keys) for name, keys in removed.items()}
+    warehouse = open_target(spark, target, "erase_clients")
+    _replace(warehouse, **remaining, erased_rows=erased)
+    return warehouse["erased_rows"]
 
 
 def delete_rows(db: Database, name: str, keys: DataFrame) -> Deletion:
@@ -119,11 +161,25 @@ def children_after_delete(db: Database, table: Table, keys: DataFrame) -> dict[s
     return changed
 
 
-def _delete_requested(db: Database, table: Table, warehouse: Warehouse) -> Deletion:
-    deletion = delete_rows(db, table.name, _requested(db, table))
-    tables = {**deletion.tables, "refused_deletes": deletion.blockers}
+def _replace(warehouse: Warehouse, **tables: DataFrame) -> None:
     warehouse.commit(*(Replace(name, rows) for name, rows in tables.items()))
-    return deletion
+
+
+def _outcomes(db: Database, table: Table) -> DataFrame:
+    requests = once(deliveries(db, ["delete"], [table.name]), table.key)
+    requested = requests.groupBy(table.key).count().toDF("key", "requests")
+    wanted = _stored(db, table, requested.select("key"))
+    blockers = _blockers(db, table, wanted).groupBy("row_key").sum("row_count")
+    judged = wanted.join(blockers.toDF("key", "blocking_rows"), "key", "left").withColumn(
+        "outcome", F.when(F.isnull("blocking_rows"), "deleted").otherwise("blocked")
+    )
+    return requested.join(judged, "key", "left").select(
+        *labels(table_name=table.name),
+        "key",
+        "requests",
+        or_zero("blocking_rows").alias("blocking_rows"),
+        F.coalesce("outcome", F.lit("no_row")).alias("outcome"),
+    )
 
 
 def _requested(db: Database, table: Table) -> DataFrame:
@@ -131,8 +187,9 @@ def _requested(db: Database, table: Table) -> DataFrame:
 
 
 def _stored(db: Database, table: Table, keys: DataFrame) -> DataFrame:
+    """Each `key` that exists, once. Staging lets Spark size it by itself, not by the table."""
     stored = db[table.name].select(table.key).toDF("key")
-    return stored.join(keys.toDF("key").distinct(), "key", "semi")
+    return stage(stored.join(keys.toDF("key").distinct(), "key", "semi"))
 
 
 def _without(db: Database, table: Table, keys: DataFrame) -> DataFrame:
@@ -145,30 +202,27 @@ def _described(table: Table, blockers: DataFrame) -> DataFrame:
 
 
 def _blockers(db: Database, table: Table, wanted: DataFrame) -> DataFrame:
-    # Spark applies the join before counting if the wanted keys are few enough to broadcast.
-    return _holding_on(db, table).join(wanted, "key", "semi").withColumnRenamed("key", "row_key")
-
+    """For each wanted `row_key`, the number of rows that forbid its delete, by foreign key."""
+    doomed = wanted.withColumn("row_key", F.col("key"))
+    nothing = doomed.select("row_key", *labels(child_table="", child_column="")).limit(0)
+    return (
+        union_all([nothing, *_holding_on(db, table, doomed)])
+        .groupBy(nothing.columns)
+        .agg(F.count("*").alias("row_count"))
+    )
 
-def _holding_on(db: Database, table: Table) -> DataFrame:
-    """For each `key` of the table, the number of rows that forbid its delete, by foreign key."""
 
-    def each_row(rows: DataFrame, name: str, column: str) -> DataFrame:
-        place = labels(child_table=name, child_column=column)
-        return rows.select(F.col(column).alias("key"), *place, F.lit(1).alias("row_count"))
+def _holding_on(db: Database, table: Table, doomed: DataFrame) -> Iterator[DataFrame]:
+    """The children that forbid deleting a `key`, each with the `row_key` that it is doomed by.
 
-    holders = [each_row(db[table.name].limit(0), table.name, table.key)]
+    Children meet the doomed keys before anything else, so only theirs are counted or followed.
+    """
     for child, fk in children_of(table.name):
+        reached = lookup(db[child.name], doomed.toDF(fk.column, "row_key"), fk.column, "inner")
         if fk.on_delete is OnDelete.RESTRICT:
-            holders.append(each_row(db[child.name], child.name, fk.column))
+            yield reached.select("row_key", *labels(child_table=child.name, child_column=fk.column))
         elif fk.on_delete is OnDelete.CASCADE:
-            links = db[child.name].select(child.key, fk.column).toDF("child_key", "key")
-            held = _holding_on(db, child).withColumnRenamed("key", "child_key")
-            holders.append(held.join(links, "child_key").drop("child_key"))
-    return (
-        union_all(holders)
-        .groupBy("key", "child_table", "child_column")
-        .agg(F.sum("row_count").alias("row_count"))
-    )
+            yield from _holding_on(db, child, stage(reached.select(child.key, "row_key")))
 
 
 def _dependents(db: Database, table: Table, removed: dict[str, DataFrame]) -> DataFrame:

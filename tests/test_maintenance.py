@@ -146,6 +146,12 @@ def test_an_update_before_the_sign_up_stays_refused_on_a_rerun(spark, database,
     assert rows(refused, "request_id", "outcome") == [(1, "no_row")]
 
 
+def test_the_country_list_refuses_no_request(spark, database):
+    sign_up = request(1, "insert", "client_profile", client_phone="a", age="9", country_name="Oz")
+    source = database(country=[("Norway", "+47")], write_request=[sign_up])
+    assert rows(upsert_clients(spark, source), "phone", "country_name") == [("a", "Oz")]
+
+
 def test_payment_updates_apply_by_time_of_issue(spark, database, target):
     source = database(
         payment=[{"payment_id": 1, "method": "Card", "status": "Pending"}],
@@ -177,7 +183,7 @@ def test_slots_go_with_their_bookings_unless_a_session_holds_on(spark, database,
     warehouse = Warehouse(spark, target)
     assert warehouse.version == 1
     assert sorted_rows(warehouse["schedule_trainer"], "schedule_id") == [(2,), (3,)]
-    refused = sorted_rows(warehouse["refused_deletes"], "row_key", "child_column")
+    refused = sorted_rows(warehouse["refused_slot_deletes"], "row_key", "child_column")
     assert refused == [("2", "slot_id"), ("3", "schedule_id")]
 
 
@@ -203,10 +209,14 @@ def test_rows_without_children_can_always_be_deleted(spark, database):
 
 
 def test_erasing_removes_what_it_reports_and_orphans_nothing(spark, odd, target):
+    with stop_at_commit(1):
+        erase_clients(spark, odd, target)
+    assert not Warehouse(spark, target)
     removed = dict(rows(erase_clients(spark, odd, target).groupBy("table_name").count()))
     before, after = open_database(spark, odd), Warehouse(spark, target)
-    assert len(after) == 7
-    assert all(before[name].count() - after[name].count() == removed.get(name, 0) for name in after)
+    names = set(after) - {"erased_rows"}
+    assert len(names) == 7
+    assert all(before[name].count() - after[name].count() == removed.get(name, 0) for name in names)
     breaches = [
         set(rows(audit_constraints(spark, source), "table_name", "rule", "key"))
         for source in (odd, [odd, target])
