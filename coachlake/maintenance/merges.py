@@ -12,18 +12,24 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlake.functions.columns import or_zero
+from coachlake.functions.columns import labels, or_zero
 from coachlake.maintenance.intake import Intake
+from coachlake.maintenance.unique import duplicating_edits
 from coachlake.model import TABLES, Table
 from coachlake.operators.joins import lookup, union_all
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import cleans_up, stage
 from coachlake.quality.requests import REQUEST_ORDER, WRITES, carrier, inserted_value, raw, sets
-from coachlake.sources.database import Source
+from coachlake.session import concurrently
+from coachlake.sources.database import Source, open_database
 from coachlake.sources.warehouse import Replace, Target
 
 APPLIED = "applied"
+RECORD_TABLES = ("schedule_client", "schedule_trainer", "progress", "news")
 
+_TALLIES = ("applied_requests", "refused_requests")
 
+
+@cleans_up
 def upsert_clients(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Merge sound sign-ups and profile edits into the client table, in request order.
 
@@ -31,9 +37,11 @@ def upsert_clients(spark: SparkSession, source: Source, target: Target = None) -
     of a phone that is absent at that moment is refused as `no_row`. Returns all clients with their
     number of `applied_requests`.
     """
-    return _merge(Intake(spark, source, target, "upsert_clients"), TABLES["client_profile"], WRITES)
+    (clients,) = _merge(Intake(spark, source, target, "upsert_clients"), ["client_profile"], WRITES)
+    return clients.drop("refused_requests")
 
 
+@cleans_up
 def merge_payment_updates(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Merge sound late settlements and corrections into the stored payments, in request order.
 
@@ -41,29 +49,50 @@ def merge_payment_updates(spark: SparkSession, source: Source, target: Target =
     their number of `applied_requests`.
     """
     intake = Intake(spark, source, target, "merge_payment_updates")
-    return _merge(intake, TABLES["payment"], ["update"])
+    (payments,) = _merge(intake, ["payment"], ["update"])
+    return payments.drop("refused_requests")
+
+
+@cleans_up
+def merge_record_updates(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Merge sound edits of bookings, slots, log entries and posts, in request order.
+
+    The edits come from `write_request` and, if the source has it, `followup_request`. One is
+    refused as `no_row` if its row is not stored, and as `duplicate` if it would leave its post with
+    the trainer, title and time that another has at that moment. Returns the rows of all four tables
+    by `table_name` and `row_id`, with their `applied_requests` and `refused_requests`.
+    """
+    db = open_database(spark, source)
+    weeks = [db[name] for name in ("write_request", "followup_request") if name in db]
+    db = db.with_tables(write_request=union_all(weeks))
+    merged = _merge(Intake(spark, db, target, "merge_record_updates"), RECORD_TABLES, ["update"])
+    rows = union_all(
+        table.select(*labels(table_name=name), "*").withColumnRenamed(TABLES[name].key, "row_id")
+        for name, table in zip(RECORD_TABLES, merged)
+    )
+    return rows.select(*rows.drop(*_TALLIES).columns, *_TALLIES)
 
 
 def editable(table: Table) -> list[str]:
     return [column for column in table.columns if column != table.key]
 
 
-def patches(table: Table, edits: DataFrame, *also_by: Column) -> DataFrame:
-    """One row per key, with the number of `applied_requests` and `patch_<column>` for each column.
+def patches(table: Table, edits: DataFrame, *also_by: str) -> DataFrame:
+    """One row per key, with `patch_<column>` for each column.
 
-    A patch wraps the last value set in a struct, which tells "set to null" from "never set".
+    A patch wraps the last `value` set in a struct, which tells "set to null" from "never set". It
+    starts with the request's place in the order, so the greater of two patches is the later one.
     """
 
     def last_set(column: str) -> Column:
         written = sets(column)
         if column in table.defaults:
             written |= F.col("verb") == "insert"
-        wrapped = F.struct(inserted_value(table, column).alias("value"))
-        return F.max_by(wrapped, F.when(written, F.struct(*REQUEST_ORDER))).alias(f"patch_{column}")
+        patch = F.struct(*REQUEST_ORDER, inserted_value(table, column).alias("value"))
+        return F.max(F.when(written, patch)).alias(f"patch_{column}")
 
-    return edits.groupBy(raw(table.key).alias(table.key), *also_by).agg(
-        F.count("*").alias("applied_requests"), *map(last_set, editable(table))
-    )
+    by_row = edits.groupBy(raw(table.key).alias(table.key), *also_by)
+    return by_row.agg(*map(last_set, editable(table)))
 
 
 def apply_patches(
@@ -80,22 +109,34 @@ def patched(column: str, patch: Column) -> Column:
     return F.when(F.isnotnull(patch), patch["value"]).otherwise(F.col(column)).alias(column)
 
 
-def _merge(intake: Intake, table: Table, verbs: Collection[str]) -> DataFrame:
-    stored, key = intake.db[table.name], table.key
-    decided = stage(_decide(table, stored, intake.pending(verbs, [table.name])))
-    edits = decided.where(F.col("outcome") == APPLIED)
-    changes = stage(patches(table, edits, F.col("is_stored")))
-    merged = apply_patches(table, stored, changes, changes.where("NOT is_stored").select(key))
-    intake.commit(decided.drop("is_stored"), [APPLIED], Replace(table.name, merged))
-    return (
+def _merge(intake: Intake, names: Collection[str], verbs: Collection[str]) -> list[DataFrame]:
+    """Commit the merged tables as one state, and return each with the tallies of its requests."""
+    requests, tables = intake.pending(verbs, names), [TABLES[name] for name in names]
+
+    def decide(table: Table) -> DataFrame:
+        own = requests.where(F.col("table_name") == table.name)
+        return own.join(stage(_outcomes(table, intake.db[table.name], own)), "request_id")
+
+    decisions, changes = concurrently(intake.db.spark, decide, tables), []
+    applied = F.col("outcome") == APPLIED
+    for table, decided in zip(tables, decisions):
+        key, edits = raw(table.key).alias(table.key), decided.where(applied)
+        new_keys = edits.where("NOT is_stored").select(key).distinct()
+        merged = apply_patches(table, intake.db[table.name], patches(table, edits), new_keys)
+        tallies = decided.groupBy(key).agg(F.count_if(applied), F.count_if(~applied))
+        tallies = Replace(f"{intake.job}_{table.name}_tally", tallies.toDF(table.key, *_TALLIES))
+        changes += [Replace(table.name, merged), tallies]
+    intake.commit(union_all(decisions).drop("is_stored"), [APPLIED], *changes)
+    return [
         intake.warehouse[table.name]
-        .join(changes.select(key, "applied_requests"), key, "left")
-        .withColumn("applied_requests", or_zero("applied_requests"))
-    )
+        .join(intake.warehouse[f"{intake.job}_{table.name}_tally"], table.key, "left")
+        .withColumns({tally: or_zero(tally) for tally in _TALLIES})
+        for table in tables
+    ]
 
 
-def _decide(table: Table, stored: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add `is_stored` and `outcome`. A row exists if stored, or from its first sound insert on."""
+def _outcomes(table: Table, stored: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request's `outcome`. A row exists if it `is_stored`, or from its first sound insert on."""
     key, turn = carrier(table.key), F.struct(*REQUEST_ORDER)
     known = stored.select(table.key, F.lit(True)).toDF(key, "is_stored")
     named = (
@@ -105,9 +146,10 @@ def _decide(table: Table, stored: DataFrame, requests: DataFrame) -> DataFrame:
         .join(known, key, "left")
     )
     exists = F.col("is_stored") | (turn >= F.col("created"))
-    return (
-        lookup(requests, named, key)
-        .withColumn("is_stored", F.isnotnull("is_stored"))
-        .withColumn("outcome", F.coalesce("fault", F.when(exists, APPLIED), F.lit("no_row")))
-        .drop("created")
-    )
+    outcome = F.coalesce("fault", F.when(exists, APPLIED), F.lit("no_row"))
+    decided = lookup(requests, named, key).withColumn("outcome", outcome)
+    if table.unique:
+        refused = duplicating_edits(table, stored, decided.where(F.col("outcome") == APPLIED))
+        decided = decided.join(refused.withColumn("clash", F.lit("duplicate")), "request_id", "left")
+        decided = decided.withColumn("outcome", F.coalesce("clash", "outcome"))
+    return decided.select("request_id", F.isnotnull("is_stored").alias("is_stored"), "outcome")

@@ -1,16 +1,20 @@
-"""Keeping the published revenue by country current."""
+"""Keeping the published revenue by country current.
+
+Beside the report, the target keeps what a refresh needs to work on the changes alone: a journal of
+what each step did to each country, every payer's number of payments, and the corrections taken in.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coachlake.functions.columns import any_of, or_zero
+from coachlake.functions.columns import or_zero
 from coachlake.functions.money import TOTAL, ratio, total
 from coachlake.functions.times import day_of
 from coachlake.maintenance.merges import patched, patches
 from coachlake.model import TABLES
-from coachlake.operators.joins import union_all
+from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.staging import cleans_up, stage
 from coachlake.quality.requests import deliveries, with_faults
 from coachlake.reports.facts import clients, sales
@@ -19,12 +23,14 @@ from coachlake.sources.warehouse import Append, Replace, Target, Warehouse, open
 
 REPORT = "country_revenue"
 JOURNAL = "country_revenue_journal"
+PAYERS = "country_revenue_payers"
+CORRECTIONS = "country_revenue_corrections"
 
 # The stored payments make up the first step. It sorts before all dates, which name the others.
 _OPENING = "(opening)"
 _COUNTS = ("unique_payers", "payments_count", "priced_count")
-_FIGURES = (*_COUNTS, "total_revenue")
 _PRICING_COLUMNS = ("client_phone", "package_id", "discount_id", "status")
+_STORED_TABLES = ("payment", "training_package", "discount", "client_profile")
 
 
 @cleans_up
@@ -33,65 +39,82 @@ def refresh_country_revenue(
 ) -> DataFrame:
     """Publish revenue by country, then merge each day's payment corrections into it, oldest first.
 
-    The effect of all days is worked out in one pass over the payments. Each day is then one commit
-    to the report and to a journal of what was merged. A further run merges only what the journal
-    lacks, so it repeats nothing, and still picks up corrections that arrive late for an earlier
-    day. Returns the final figures of each country with its `revenue_change` since the first report.
+    All payments are priced once, for the first report, and again only if the stored tables change.
+    After that, a run prices just the payments that new corrections touch, late ones for an earlier
+    day included, and commits day by day, so it repeats nothing after a stop. Returns the final
+    figures of each country with its `revenue_change` since the first report.
     """
     db, warehouse = open_database(spark, source), open_target(spark, target, REPORT)
-    updates = with_faults(db, deliveries(db, ["update"], ["payment"]), ["payment"])
-    step = day_of("issued_at").cast("string").alias("step")
-    daily_patches = stage(patches(TABLES["payment"], updates.where("fault IS NULL"), step))
-    owed = _country_movements(db, daily_patches)
-    if JOURNAL in warehouse:
-        owed = owed.unionByName(warehouse[JOURNAL].withColumns({f: -F.col(f) for f in _FIGURES}))
-    owed = stage(_add_up(owed, "step").where(any_of(F.col(figure) != 0 for figure in _FIGURES)))
-
-    applied = set(warehouse.progress.get("applied_steps", []))
-    due = _steps_in(owed) | ({_OPENING, *_steps_in(daily_patches)} - applied)
-    for steps in _commits(due, max(applied, default="")):
-        entries = owed.where(F.col("step").isin(steps))
-        before = [warehouse[REPORT]] if REPORT in warehouse else []
-        applied.update(steps)
-        warehouse.commit(
-            Replace(REPORT, _as_report(union_all([*before, entries]))),
-            Append(JOURNAL, entries),
-            progress={"applied_steps": sorted(applied)},
-        )
+    basis = db.fingerprint(_STORED_TABLES)
+    if warehouse.progress.get("revenue_basis") != basis:
+        _open(db, warehouse, basis)
+    updates = deliveries(db, ["update"], ["payment"])
+    if CORRECTIONS in warehouse:
+        updates = lookup(updates, warehouse[CORRECTIONS], "request_id", "anti")
+    if not updates.isEmpty():
+        step = day_of("issued_at").cast("string")
+        _merge(db, warehouse, with_faults(db, updates, ["payment"]).withColumn("step", step))
     return _since_opening(warehouse)
 
 
-def _steps_in(rows: DataFrame) -> set[str]:
-    return {row.step for row in rows.select("step").distinct().collect()}
+def _open(db: Database, warehouse: Warehouse, basis: str) -> None:
+    postings = db["payment"].withColumns({"step": F.lit(_OPENING), "sign": F.lit(1)})
+    payers = stage(_payer_movements(db, postings))
+    entries = stage(_country_movements(db, payers))
+    forgotten = [warehouse[CORRECTIONS].limit(0)] if CORRECTIONS in warehouse else []
+    warehouse.commit(
+        Replace(REPORT, _as_report(entries)),
+        Replace(JOURNAL, entries),
+        Replace(PAYERS, payers),
+        *(Replace(CORRECTIONS, nothing) for nothing in forgotten),
+        progress={"revenue_basis": basis, "applied_dates": []},
+    )
 
 
-def _commits(due: set[str], reached: str) -> list[list[str]]:
-    """The steps of each commit. Changes to the past go together, as they may offset each other."""
-    past = [step for step in due if step <= reached]
-    return ([past] if past else []) + [[step] for step in sorted(due) if step > reached]
+def _merge(db: Database, warehouse: Warehouse, updates: DataFrame) -> None:
+    """Work out what each day of the new updates changes, and commit the days one by one."""
+    touched = stage(updates.where("fault IS NULL").select("payment_id").distinct())
+    taken = warehouse[CORRECTIONS] if CORRECTIONS in warehouse else updates.limit(0)
+    taken = lookup(taken, touched, "payment_id", "semi").withColumn("step", F.lit(_OPENING))
+    sound = union_all([taken, updates]).where("fault IS NULL")
+    payments = db["payment"].join(touched, "payment_id", "semi")
+    payers = stage(_payer_movements(db, _postings(payments, sound)))
+
+    before = (
+        lookup(warehouse[PAYERS], payers.select("client_phone").distinct(), "client_phone", "semi")
+        .groupBy("client_phone", F.lit(_OPENING).alias("step"))
+        .agg(F.sum("payments_count").alias("payments_count"))
+    )
+    entries = stage(_country_movements(db, union_all([before, payers])))
+    for (step,) in sorted(updates.select("step").distinct().collect()):
+        due = F.col("step") == step
+        warehouse.commit(
+            Replace(REPORT, _as_report(union_all([warehouse[REPORT], entries.where(due)]))),
+            Append(JOURNAL, entries.where(due)),
+            Append(PAYERS, payers.where(due)),
+            Append(CORRECTIONS, updates.where(due).drop("payload")),
+            progress={"applied_dates": sorted({*warehouse.progress["applied_dates"], step})},
+        )
 
 
-def _postings(db: Database, daily_patches: DataFrame) -> DataFrame:
-    """Payments as signed entries: a correction takes back the old row and posts the new one."""
-    stored = db["payment"].select("payment_id", *_PRICING_COLUMNS)
+def _postings(payments: DataFrame, updates: DataFrame) -> DataFrame:
+    """Corrections as signed entries: each takes back the old payment and posts the new one."""
     # A payment has at most one patch per day, so the calendar bounds this window.
     history = Window.partitionBy("payment_id").orderBy("step")
-    corrected = [patched(c, F.last(f"patch_{c}", True).over(history)) for c in _PRICING_COLUMNS]
-    corrections = (
-        stored.join(daily_patches, "payment_id")
+    corrected = [patched(c, F.max(f"patch_{c}").over(history)) for c in _PRICING_COLUMNS]
+    return (
+        payments.join(patches(TABLES["payment"], updates, "step"), "payment_id")
         .withColumn("new", F.struct(*corrected))
         .withColumn("old", F.coalesce(F.lag("new").over(history), F.struct(*_PRICING_COLUMNS)))
+        .where(F.col("step") != _OPENING)
         .selectExpr("step", "stack(2, -1, old, 1, new) AS (sign, payment)")
         .select("step", "sign", "payment.*")
     )
-    opening = stored.drop("payment_id").withColumns({"step": F.lit(_OPENING), "sign": F.lit(1)})
-    return corrections.unionByName(opening)
 
 
-def _country_movements(db: Database, daily_patches: DataFrame) -> DataFrame:
-    """How each step moves the figures of each payer, with the payer's country."""
-    payers = (
-        sales(db.with_tables(payment=_postings(db, daily_patches)))
+def _payer_movements(db: Database, postings: DataFrame) -> DataFrame:
+    return (
+        sales(db.with_tables(payment=postings))
         .groupBy("client_phone", "step")
         .agg(
             F.sum("sign").alias("payments_count"),
@@ -99,13 +122,14 @@ def _country_movements(db: Database, daily_patches: DataFrame) -> DataFrame:
             total(F.col("sign") * F.col("net_amount")).alias("total_revenue"),
         )
     )
+
+
+def _country_movements(db: Database, payers: DataFrame) -> DataFrame:
+    """How each step moves each country. A payer counts while they have any completed payment."""
     after = F.sum("payments_count").over(Window.partitionBy("client_phone").orderBy("step"))
     before = after - F.col("payments_count")
-    return (
-        payers.withColumn("unique_payers", (after > 0).cast("long") - (before > 0).cast("long"))
-        .join(clients(db, "country_name"), "client_phone")
-        .drop("client_phone")
-    )
+    payers = payers.withColumn("unique_payers", (after > 0).cast("long") - (before > 0).cast("long"))
+    return _add_up(payers.join(clients(db, "country_name"), "client_phone"), "step")
 
 
 def _add_up(entries: DataFrame, *also_by: str) -> DataFrame:

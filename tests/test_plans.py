@@ -1,17 +1,25 @@
 """Workflows that are stopped half way and run again."""
 
+from pathlib import Path
+from unittest import mock
+
 import pytest
 
 from coachlake import Warehouse
+from coachlake.analytics.clients import client_timeline
 from coachlake.definitions import definition
 from coachlake.model import CORE_TABLES
 from coachlake.plans.load import load_snapshot
 from coachlake.plans.populate import populate_database
 from coachlake.plans.publish import REPORTS, publish_reports
-from coachlake.plans.refresh import refresh_country_revenue
+from coachlake.plans.refresh import PAYERS, refresh_country_revenue
 from coachlake.quality.stored import RuleViolation, audit_constraints
+from coachlake.reports.facts import sales
 from tests.support import (
+    Stopped,
+    arrow_table,
     assert_matches_definition,
+    in_order,
     query,
     request,
     rows,
@@ -28,19 +36,32 @@ def test_a_stopped_load_goes_on_where_it_was(spark, odd, target):
 
     assert_matches_definition(load_snapshot(spark, odd, target), "load_snapshot", odd)
     loaded = Warehouse(spark, target)
-    assert loaded.paths("client_profile") == half.paths("client_profile") != []
+    assert len(list(Path(target, "client_profile").iterdir())) == 1
     assert audit_constraints(spark, target).isEmpty()
     assert ("unique",) in rows(loaded["news_quarantine"], "broken_rules")
     load_snapshot(spark, odd, target)
     assert Warehouse(spark, target).version == loaded.version
 
 
-def test_a_new_copy_never_shows_old_children_beside_new_parents(spark, database, target):
-    load_snapshot(spark, database(trainer=[(1,)], news=[(1, 1)]), target)
+def test_a_stopped_reload_still_shows_the_whole_old_copy(spark, database, target):
+    def shown():
+        warehouse = Warehouse(spark, target)
+        return rows(warehouse["trainer"], "trainer_id"), rows(warehouse["news"], "news_id")
+
+    load_snapshot(spark, database(trainer=[(1,)], news=[(5, 1)]), target)
+    new_copy = database(trainer=[(2,)])
     with stop_at_commit(2, after=True):
-        load_snapshot(spark, database(trainer=[(2,)]), target)
-    half = Warehouse(spark, target)
-    assert rows(half["trainer"], "trainer_id") == [(2,)] and half["news"].isEmpty()
+        load_snapshot(spark, new_copy, target)
+    assert shown() == ([(1,)], [(5,)])
+    load_snapshot(spark, new_copy, target)
+    assert shown() == ([(2,)], [])
+
+
+def test_the_country_list_binds_only_when_asked_to(spark, database):
+    source = database(country=[("X", "+1")], client_profile=PAID["client_profile"])
+    for countries, loaded in ((False, 3), (True, 1)):
+        counts = load_snapshot(spark, source, countries=countries)
+        assert dict(rows(counts, "table_name", "rows_loaded"))["client_profile"] == loaded
 
 
 def test_a_corrupt_copy_is_refused_before_anything_is_written(spark, database, target):
@@ -80,15 +101,37 @@ def test_a_stopped_population_ends_with_every_batch_once(spark, target):
         populate_database(spark, target=target, seed=7)
 
 
-def test_reports_are_replaced_together_or_not_at_all(spark, odd, database, target):
+def test_one_seed_gives_one_database_from_given_trainers_without_discounts(spark, database, tmp_path):
+    first, second = (
+        database(trainer=[(n, "Coach") for n in order]) for order in ([7, 3, 2**40], [2**40, 7, 3])
+    )
+    inventory = {name: figures for name, *figures in rows(populate_database(spark, first, tmp_path / "a"))}
+    assert inventory["client_profile"] == [300, 0, 0] and inventory["training_session"] == [150, 0, 0]
+    assert inventory["discount"] == inventory["payment"] == [0, 0, 0]
+    populate_database(spark, second, tmp_path / "b")
+    one, other = Warehouse(spark, tmp_path / "a"), Warehouse(spark, tmp_path / "b")
+    assert all(sorted_rows(one[name]) == sorted_rows(other[name]) for name in CORE_TABLES)
+
+
+def test_report_folders_hold_exactly_the_last_whole_run(spark, odd, database, target):
+    def assert_published(source):
+        for report in REPORTS:
+            found = rows(spark.read.parquet(f"{target}/{report.name}"))
+            assert in_order(found) == in_order(query(source, definition(report.name)))
+
     publish_reports(spark, odd, target)
     empty = database()
-    with stop_at_commit(1):
+    with mock.patch("coachlake.sources.files.move", side_effect=Stopped), pytest.raises(Stopped):
         publish_reports(spark, empty, target)
-    published = Warehouse(spark, target)
-    for report in REPORTS:
-        assert set(rows(published[report.name])) == set(query(odd, definition(report.name)))
+    assert_published(odd)
     assert_matches_definition(publish_reports(spark, empty, target), "publish_reports", empty)
+    assert_published(empty)
+
+
+def test_a_second_timeline_export_replaces_the_first(spark, database, target):
+    client_timeline(spark, database(**PAID), target)
+    client_timeline(spark, database(**PAID | {"payment": [(9, "c")]}), target)
+    assert rows(spark.read.parquet(f"{target}/client_timeline")) == [("c", 1, "payment", 9, None)]
 
 
 PAID = {
@@ -122,7 +165,34 @@ def test_a_late_correction_may_take_over_the_effect_of_an_applied_day(spark, dat
         correction(3, 2, payment_id=2, client_phone="c"),
         correction(4, 3, payment_id=1, package_id=2),
     ]
-    refresh_country_revenue(spark, database(**PAID, write_request=on_time), target)
     source = database(**PAID, write_request=on_time + late)
+    so_far = {"write_request": spark.createDataFrame(arrow_table("write_request", on_time))}
+    refresh_country_revenue(spark, [source, so_far], target)
     refreshed = refresh_country_revenue(spark, source, target)
     assert_matches_definition(refreshed, "refresh_country_revenue", source)
+
+    changed = database(**PAID | {"payment": PAID["payment"][:2]}, write_request=late)
+    refreshed = refresh_country_revenue(spark, changed, target)
+    assert_matches_definition(refreshed, "refresh_country_revenue", changed)
+
+
+def test_a_refresh_prices_only_what_new_corrections_touch(spark, database, target):
+    payments = [(n, f"payer{n}", 1, None, None, None, "Completed") for n in range(500)]
+    source = database(**PAID | {"payment": payments})
+    refresh_country_revenue(spark, source, target)
+    new = arrow_table("write_request", [correction(1, 1, payment_id=7, status="Refunded")])
+    inbox = {"write_request": spark.createDataFrame(new)}
+
+    def priced_rows() -> list[int]:
+        counts = []
+
+        def counting(db):
+            counts.append(db["payment"].count())
+            return sales(db)
+
+        with mock.patch("coachlake.plans.refresh.sales", counting):
+            refresh_country_revenue(spark, [source, inbox], target)
+        return counts
+
+    assert priced_rows() == [2] and priced_rows() == []
+    assert Warehouse(spark, target).last_appended(PAYERS).count() == 1
