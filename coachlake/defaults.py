@@ -9,3 +9,6 @@ TODAY = NOW.date()
 # Models learn from sessions before these days and make statements about the time from them on.
 LEARNING_CUTOFF = date(2025, 10, 1)
 FORECAST_START = date(2025, 12, 1)
+
+# History before this day may be archived.
+ARCHIVE_CUTOFF = date(2025, 1, 1)
