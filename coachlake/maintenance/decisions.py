@@ -5,16 +5,15 @@ number of holders of every subject at every turn. That answers all questions at
 answers are the next guess. A statement depends on earlier ones only, so every pass settles at least
 the earliest that was wrong, and a guess that repeats is exactly what running them in order gives.
 
-The number of passes follows the longest chain of decisions that hinge on each other, not the number
-of statements. The passes see only contested rows, those that can change the answer to some
-question.
+The passes see only contested rows, those that can change the answer to some question. Between two
+passes, `ripples` follows each revision down its chain, so even long chains take few of them.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachlake.functions.columns import any_of
@@ -34,6 +33,8 @@ from coachlake.maintenance.holdings import (
     stored_events,
     unique_value,
 )
+from coachlake.maintenance.ripples import chain_groups, knock_on_effects
+from coachlake.maintenance.touched import touched_rows
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.ordered import following, latest, ordered, previous, running_sum
 from coachlake.operators.staging import stage, stage_all
@@ -55,9 +56,9 @@ def find_troubles(db: Database, requests: DataFrame) -> DataFrame:
     `requests` have these two columns and no faults of their own. Any trouble but `no_row` makes the
     whole statement fail.
     """
-    requested, asked = stage_all(requested_events(db, requests), questions(db, requests))
+    requested, asked = stage_all(requested_events(requests), questions(requests))
     asked, subjects = asked.withColumn("phase", F.lit(_ASK)), asked.select("subject").distinct()
-    stored = stored_events(db)
+    stored = stored_events(touched_rows(db, requests))
     affected, opening = stage_all(_affected(stored, requested), _holders(stored, subjects))
     events = stage(_contested(union_all([affected, requested]), subjects))
 
@@ -66,8 +67,8 @@ def find_troubles(db: Database, requests: DataFrame) -> DataFrame:
     at_stake = at_stake.distinct().withColumn("at_stake", F.lit(True))
     entries = lookup(union_all([opening, asked]), at_stake, "subject")
     varies = F.isnotnull("at_stake") | is_unique_value("subject")
-    certain, uncertain = stage_all(_answer(entries.where(~varies)), entries.where(varies))
-    return _fixed_point(events, uncertain, certain)
+    certain = _one_per_row(_answer(entries.where(~varies)))
+    return _fixed_point(events, *stage_all(entries.where(varies), certain))
 
 
 def with_troubles(rows: DataFrame, troubles: DataFrame) -> DataFrame:
@@ -77,16 +78,24 @@ def with_troubles(rows: DataFrame, troubles: DataFrame) -> DataFrame:
 
 
 def _fixed_point(events: DataFrame, uncertain: DataFrame, certain: DataFrame) -> DataFrame:
-    guess = stage(_with_effect(events, _one_per_row(certain)))
+    guess = stage(_with_effect(events, certain).withColumn("possible", F.col("effective")))
+    groups = None
     while True:
-        answers = _answer(union_all([uncertain, _entries(_histories(guess))]))
-        troubles = stage(_one_per_row(certain.union(answers)))
-        guess = stage(_with_effect(guess.withColumnRenamed("effective", "guessed"), troubles))
-        revised = guess.where("effective <> guessed").count()
+        histories = stage(_histories(guess))
+        answers = stage(_answer(union_all([uncertain, _entries(histories)])))
+        troubles = stage(_one_per_row(union_all([certain, answers])))
+        guessed = histories.dropna(subset="effective").withColumnRenamed("effective", "guessed")
+        checked = stage(_with_effect(guessed, troubles))
+        revised = checked.where("effective <> guessed").count()
         _log.info("a pass revised %d decisions", revised)
         if not revised:
             return troubles
-        guess = guess.drop("guessed")
+
+        decisions = checked.where("possible AND turn IS NOT NULL")
+        groups = groups or chain_groups(decisions, answers)
+        foreseen = lookup(checked, knock_on_effects(decisions, answers, groups), ["turn", "row"])
+        foreseen = foreseen.withColumn("effective", F.coalesce("likely", "effective"))
+        guess = stage(foreseen.select(guess.columns))
 
 
 def _with_effect(events: DataFrame, troubles: DataFrame) -> DataFrame:
@@ -125,7 +134,7 @@ def _contested(events: DataFrame, subjects: DataFrame) -> DataFrame:
 
 def _histories(events: DataFrame) -> DataFrame:
     """The states of all rows. Anchored rows come second, as other rows act on them."""
-    others, anchored = _states(events.where(~is_anchored())), events.where(is_anchored())
+    others, anchored = stage(_states(events.where(~is_anchored()))), events.where(is_anchored())
     pins = (
         _entries(others)
         .select(pinned_row("subject").alias("row"), "turn", "change")
@@ -143,26 +152,41 @@ def _histories(events: DataFrame) -> DataFrame:
 
 
 def _states(events: DataFrame) -> DataFrame:
-    """Add the row's state after each event (`alive`, `now_*`), and `until` when that lasts."""
+    """Add the row's state after each event (`alive`, `now_*`, `held`), and `until` when it lasts.
+
+    `taken` and `given_up` are the subjects that the event changes if it takes effect.
+    """
     cells = {f"now_{cell}": latest(F.expr(f"if(effective, {cell}, NULL)")) for cell in CELLS}
     alive = F.expr(
         """CASE WHEN effective AND verb <> 'update' THEN verb = 'insert'
                 WHEN verb = 'cascade' AND anchor = now_anchor THEN false END"""
     )
-    return (
+    held = F.when(F.col("alive"), holdings(lambda cell: F.col(f"now_{cell}"), "now_pins"))
+    states = (
         ordered(events, ["row"], ["turn", ANCHOR])
         .scan(**cells, now_pins=running_sum("pins"), until=following("turn"))
         .scan(alive=latest(alive))
+        .scan(before=previous(held.alias("held")))
         .rows
     )
+    old = F.coalesce("before.held", F.array())
+    new = F.when(_would_live(), holdings(_proposed, "now_pins")).otherwise(F.array())
+    changes = {"taken": F.array_except(new, old), "given_up": F.array_except(old, new)}
+    return states.withColumns({"held": held, **changes}).drop("before")
+
+
+def _proposed(cell: str) -> Column:
+    return F.coalesce(cell, f"now_{cell}")
+
+
+def _would_live() -> Column:
+    return F.expr("verb = 'insert' OR verb = 'update' AND alive")
 
 
 def _entries(histories: DataFrame) -> DataFrame:
     """Every `change` in the holders of a subject, and the questions about unique values."""
-    proposed = unique_value(lambda cell: F.coalesce(cell, f"now_{cell}"))
-    wanted = F.when(F.expr("verb = 'insert' OR verb = 'update' AND alive"), F.array(proposed))
     return (
-        histories.withColumns({"held": F.when(F.col("alive"), holdings("now_")), "wanted": wanted})
+        histories.withColumn("wanted", F.when(_would_live(), F.array(unique_value(_proposed))))
         .selectExpr(
             "row",
             f"""stack(3, held, turn, {_ACQUIRE}, 1L, NULL,
@@ -176,18 +200,18 @@ def _entries(histories: DataFrame) -> DataFrame:
 
 
 def _answer(entries: DataFrame) -> DataFrame:
-    """Count the holders of each subject turn by turn; keep the questions that meet `trouble`."""
+    """Count the `holders` of each subject turn by turn, and give each question its `trouble`."""
     claimed_twice = F.expr("if_held <=> 'duplicate' AND before <=> (turn, phase)")
-    held = (F.col("holders") > 0) | claimed_twice
     return (
         ordered(entries, ["subject"], ["turn", "phase", "row", "request_id"])
         .scan(holders=running_sum("change"), before=previous("turn", "phase"))
-        .rows.select("turn", "row", F.when(held, F.col("if_held")).otherwise(F.col("if_free")))
-        .toDF("turn", "row", "trouble")
-        .where("trouble IS NOT NULL")
+        .rows.where("change IS NULL")
+        .withColumn("holders", F.col("holders") + claimed_twice.cast("int"))
+        .select("turn", "row", "subject", "holders", "if_held", "if_free")
+        .withColumn("trouble", F.expr("if(holders > 0, if_held, if_free)"))
     )
 
 
-def _one_per_row(troubles: DataFrame) -> DataFrame:
+def _one_per_row(answers: DataFrame) -> DataFrame:
     first = F.min_by("trouble", F.array_position(F.lit(_TROUBLES), F.col("trouble")))
-    return troubles.groupBy("turn", "row").agg(first.alias("trouble"))
+    return answers.dropna(subset="trouble").groupBy("turn", "row").agg(first.alias("trouble"))

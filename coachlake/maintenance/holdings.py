@@ -67,21 +67,21 @@ def unique_value(cell: Callable[[str], Column]) -> Column:
     return F.concat(*(F.nullif(cell(name), F.lit("")) for name in VALUES))
 
 
-def holdings(prefix: str = "") -> Column:
-    """The subjects that a live row holds, given its cells and `pins` under this prefix."""
+def holdings(content: Callable[[str], Column] = F.col, pins: str = "pins") -> Column:
+    """The subjects that a live row holds, given the content of its cells and its number of pins."""
 
     def cell(name: str) -> Column:
-        return F.nullif(prefix + name, F.lit(""))
+        return F.nullif(content(name), F.lit(""))
 
-    anchor = F.when(F.col(prefix + "pins") > 0, cell(ANCHOR))
-    return F.array("row", *map(cell, PARENTS), anchor, unique_value(cell))
+    anchor = F.when(F.col(pins) > 0, cell(ANCHOR))
+    return F.array_compact(F.array("row", *map(cell, PARENTS), anchor, unique_value(cell)))
 
 
 def stored_events(db: Database) -> DataFrame:
     """Every stored row as an insert without a turn. Anchored rows also count their `pins`."""
 
     def inserts(table: Table) -> DataFrame:
-        cells = _cells(db, table, F.col)
+        cells = _cells(table, F.col)
         columns = [row_subject(table.name, F.col(table.key)).alias("row")]
         columns += [F.coalesce(content, F.lit("")).alias(name) for name, _, content in cells]
         if table.name not in _ANCHORED:
@@ -90,15 +90,15 @@ def stored_events(db: Database) -> DataFrame:
         pins = union_all(links).groupBy(table.key).agg(F.count("*").alias("pins"))
         return db[table.name].join(pins, table.key, "left").select(*columns, "pins")
 
-    events = union_all(inserts(table) for table in TABLES.values() if table.name in db)
+    events = union_all(inserts(TABLES[name]) for name in CORE_TABLES)
     return events.withColumn("verb", F.lit("insert"))
 
 
-def requested_events(db: Database, requests: DataFrame) -> DataFrame:
+def requested_events(requests: DataFrame) -> DataFrame:
     """What each statement would do to each row. Updates that change no cell are left out."""
     inserting, written = F.col("verb") == "insert", {name: [] for name in CELLS}
     for table in CORE_TABLES:
-        for name, column, content in _cells(db, TABLES[table], raw):
+        for name, column, content in _cells(TABLES[table], raw):
             is_set = (F.col("table_name") == table) & (inserting | sets(column))
             written[name].append(F.when(is_set, F.coalesce(content, F.lit(""))))
     last_set = [
@@ -113,7 +113,7 @@ def requested_events(db: Database, requests: DataFrame) -> DataFrame:
     )
 
 
-def questions(db: Database, requests: DataFrame) -> DataFrame:
+def questions(requests: DataFrame) -> DataFrame:
     """The rows and pins that each request asks about, with its trouble `if_held` and `if_free`.
 
     Unique values are not among them, as an update's value depends on what became of its row.
@@ -135,7 +135,7 @@ def questions(db: Database, requests: DataFrame) -> DataFrame:
         key_is_free = [] if table.serial else [ask(inserting, own_row, if_held="duplicate")]
         parents_exist = [
             ask(~deleting, row_subject(fk.parent, raw(fk.column)), if_free="no_parent")
-            for fk in enforced_keys(table, db)
+            for fk in enforced_keys(table)
         ]
         return F.array(*always, *key_is_free, *parents_exist)
 
@@ -143,12 +143,10 @@ def questions(db: Database, requests: DataFrame) -> DataFrame:
     return requests.select("turn", "row", "request_id", asked).where("subject IS NOT NULL")
 
 
-def _cells(
-    db: Database, table: Table, read: Callable[[str], Column]
-) -> list[tuple[str, str, Column]]:
+def _cells(table: Table, read: Callable[[str], Column]) -> list[tuple[str, str, Column]]:
     """The name, column and content of each of a table's cells."""
     cells, parents = [], iter(PARENTS)
-    for fk in enforced_keys(table, db):
+    for fk in enforced_keys(table):
         if fk.on_delete is not OnDelete.SET_NULL:
             name = ANCHOR if fk.on_delete is OnDelete.CASCADE else next(parents)
             cells.append((name, fk.column, pin_on(row_subject(fk.parent, read(fk.column)))))

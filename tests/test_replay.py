@@ -1,7 +1,9 @@
 """The set-based replay against running the statements one by one in plain Python."""
 
-from coachlake import Warehouse
+from coachlake import Warehouse, open_database
 from coachlake.maintenance.replay import replay_all_requests
+from coachlake.maintenance.touched import touched_rows
+from coachlake.quality.requests import with_fields
 from tests.serial import SerialDatabase
 from tests.support import in_order, request, rows, sorted_rows
 
@@ -58,3 +60,43 @@ def test_statements_see_what_earlier_ones_did(spark, database, target, either_pa
     assert [outcomes[n] for n in range(len(script))] == [outcome for outcome, *_ in script]
     reborn = Warehouse(spark, target)["client_profile"].where("phone = 'a'")
     assert rows(reborn, "age", "goal", "trainer_id") == [(9, None, None)]
+
+
+def test_chains_of_two_hundred_links_take_a_few_passes(spark, database, target, caplog):
+    # Post 0 keeps its title, so each of the next two hundred fails because the one before did.
+    # Further on, the posts go for the free titles in such a way that every other attempt succeeds.
+    edits = [(n, f"T{n - 1}") for n in range(1, 201)]
+    edits += [(300 + (n + 1) // 2, f"free {n // 2}") for n in range(200)]
+    source = database(
+        trainer=[(1,)],
+        news=[(n, 1, f"T{n}", None, "2026-01-01") for n in range(401)],
+        write_request=[
+            request(n, "update", "news", news_id=post, title=title)
+            for n, (post, title) in enumerate(edits)
+        ],
+    )
+    with caplog.at_level("INFO", "coachlake.maintenance.decisions"):
+        outcomes = assert_replays_like_serial(spark, source, target)
+    expected = ["duplicate"] * 200 + ["applied", "duplicate"] * 100
+    assert [outcomes[n] for n in range(400)] == expected
+    assert caplog.text.count("a pass revised") <= 3
+
+
+def test_only_rows_that_can_decide_a_request_are_looked_at(spark, database):
+    day = "2026-01-05"
+    source = database(
+        trainer=[(1,), (2,)],
+        schedule_trainer=[(n, 2, day, day, day) for n in (1, 2)],
+        schedule_client=[(1, 1), (2, 2)],
+        training_session=[(1, 1), (2, 2)],
+        news=[(1, 2, "A", None, day), (2, 2, "B", None, day), (3, 2, "B", None, "2020-01-01")],
+        write_request=[
+            request(1, "delete", "schedule_trainer", schedule_id=1),
+            request(2, "update", "news", news_id=1, trainer_id=1),
+        ],
+    )
+    db = open_database(spark, source)
+    touched = touched_rows(db, with_fields(db["write_request"]))
+    keys = {name: [row[0] for row in sorted_rows(table)] for name, table in touched.items()}
+    expected = dict.fromkeys(["trainer", "schedule_trainer", "schedule_client", "training_session"], [1])
+    assert {name: found for name, found in keys.items() if found} == expected | {"news": [1, 2]}
