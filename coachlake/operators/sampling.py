@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from coachlake.functions.draws import Draws
 from coachlake.operators.joins import lookup
 from coachlake.operators.ordered import ordered, position
+from coachlake.operators.staging import stage
 from coachlake.session import parallelism
 
 _MAX_BUCKET_BITS = 16
@@ -124,7 +125,8 @@ def sample_matching_pairs(
     left_key, right_key = keys
     right = right.where(F.isnotnull(on))
     partners = right.groupBy(on).agg(F.count("*").alias("_partners"))
-    line = RandomOrder(lookup(left, partners, on, "inner"), [left_key], seed, F.col("_partners"))
+    matched = stage(lookup(left, partners, on, "inner"))
+    line = RandomOrder(matched, [left_key], seed, F.col("_partners"))
     count, length = min(count, line.size), max(line.size, 1)
     start = random.Random(f"{seed}/start").randrange(length)
 

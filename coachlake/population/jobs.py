@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from coachlake.defaults import NOW, SEED
 from coachlake.model import TABLES
 from coachlake.operators.sampling import RandomOrder
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import cleans_up, stage
 from coachlake.population import recipes
 from coachlake.population.recipes import Recipe
 from coachlake.sources.database import Database, Source, open_database
-from coachlake.sources.warehouse import Replace, Target, open_target
+from coachlake.sources.warehouse import Replace, Target, Warehouse, open_target
 
 
+@cleans_up
 def generate_clients(
     spark: SparkSession,
     source: Source,
@@ -35,8 +36,7 @@ def generate_clients(
     there are numbers is an error.
     """
     drawn = recipes.CLIENTS.rows(open_database(spark, source), seed, NOW, per_trainer=per_trainer)
-    _create(spark, target, recipes.CLIENTS, drawn)
-    return drawn
+    return _create_numbered(spark, target, recipes.CLIENTS, drawn, "client_no")
 
 
 def generate_progress(
@@ -102,6 +102,7 @@ def generate_packages(
     return _draw_and_append(spark, source, target, recipes.NEW_PACKAGES, seed, now)
 
 
+@cleans_up
 def backfill_packages(
     spark: SparkSession,
     source: Source,
@@ -113,14 +114,17 @@ def backfill_packages(
 ) -> DataFrame:
     """Add a package for every booking of a client who owns none, so that sessions can be charged.
 
-    With `per_client`, such a client gets a single package, for their first booking.
+    With `per_client`, such a client gets a single package, for their first booking. The result is
+    also kept as the table `backfilled_bookings`.
     """
-    db = open_database(spark, source)
-    drawn = stage(recipes.MISSING_PACKAGES.rows(db, seed, now, per_client=per_client))
-    _append(db, target, recipes.MISSING_PACKAGES, drawn)
-    return drawn.select("slot_id", "client_phone", "number_sessions", "price_package", "valid")
+    db, recipe = open_database(spark, source), recipes.MISSING_PACKAGES
+    drawn = stage(recipe.rows(db, seed, now, per_client=per_client))
+    covered = drawn.select("slot_id", "client_phone", "number_sessions", "price_package", "valid")
+    noted = Replace("backfilled_bookings", covered)
+    return _append(db, target, recipe, drawn, noted)[noted.name]
 
 
+@cleans_up
 def derive_sessions(
     spark: SparkSession, source: Source, target: Target = None, *, seed: int = SEED
 ) -> DataFrame:
@@ -141,9 +145,10 @@ def generate_news(
 ) -> DataFrame:
     """Populate a new post table from half of the grid of trainers, titles, channels and days."""
     drawn = recipes.POSTS.rows(open_database(spark, source), seed, now)
-    return _create(spark, target, recipes.POSTS, drawn).drop("news_id")
+    return _create(spark, target, recipes.POSTS, drawn)["news"].drop("news_id")
 
 
+@cleans_up
 def assign_reviews(
     spark: SparkSession,
     source: Source,
@@ -154,8 +159,7 @@ def assign_reviews(
 ) -> DataFrame:
     """Populate a new review table for 20 drawn clients per hundred, with ratings 1 to 5 in turn."""
     drawn = recipes.NEW_REVIEWS.rows(open_database(spark, source), seed, now)
-    _create(spark, target, recipes.NEW_REVIEWS, drawn)
-    return drawn
+    return _create_numbered(spark, target, recipes.NEW_REVIEWS, drawn, "review_no")
 
 
 def generate_payments(
@@ -191,17 +195,31 @@ def _draw_and_append(
     **options,
 ) -> DataFrame:
     db = open_database(spark, source)
-    added = _append(db, target, recipe, recipe.rows(db, seed, now, **options))
-    return added.drop(TABLES[recipe.table].key)
+    warehouse = _append(db, target, recipe, recipe.rows(db, seed, now, **options))
+    return warehouse.last_appended(recipe.table).drop(TABLES[recipe.table].key)
 
 
-def _append(db: Database, target: Target, recipe: Recipe, drawn: DataFrame) -> DataFrame:
+def _append(
+    db: Database, target: Target, recipe: Recipe, drawn: DataFrame, *beside: Replace
+) -> Warehouse:
     warehouse = open_target(db.spark, target, recipe.table)
-    warehouse.commit(db.extended(recipe.table, recipe.keyed(db, drawn), warehouse))
-    return warehouse.last_appended(recipe.table)
+    warehouse.commit(db.extended(recipe.table, recipe.keyed(db, drawn), warehouse), *beside)
+    return warehouse
 
 
-def _create(spark: SparkSession, target: Target, recipe: Recipe, drawn: DataFrame) -> DataFrame:
+def _create(
+    spark: SparkSession, target: Target, recipe: Recipe, drawn: DataFrame, *beside: Replace
+) -> Warehouse:
     warehouse = open_target(spark, target, recipe.table)
-    warehouse.commit(Replace(recipe.table, recipe.keyed(open_database(spark, {}), drawn)))
-    return warehouse[recipe.table]
+    warehouse.commit(Replace(recipe.table, recipe.keyed(open_database(spark, {}), drawn)), *beside)
+    return warehouse
+
+
+def _create_numbered(
+    spark: SparkSession, target: Target, recipe: Recipe, drawn: DataFrame, number: str
+) -> DataFrame:
+    """Draw once, and keep each row's `number`, which its table has no column for, beside it."""
+    drawn, key = stage(drawn), TABLES[recipe.table].key
+    numbers = Replace(f"{recipe.table}_numbers", drawn.select(key, number))
+    warehouse = _create(spark, target, recipe, drawn, numbers)
+    return warehouse[recipe.table].join(warehouse[numbers.name], key).select(drawn.columns)

@@ -25,6 +25,7 @@ from coachlake.operators.sampling import (
     sample_pairs,
     with_grid_cell,
 )
+from coachlake.operators.staging import stage
 from coachlake.population import lists
 from coachlake.reports.facts import clients
 from coachlake.session import parallelism, task_rows
@@ -155,7 +156,8 @@ def missing_packages(db: Database, seed: str, now: datetime, per_client: bool =
     uncovered = lookup(bookings, owners, "client_phone", "anti")
     if per_client:
         uncovered = uncovered.groupBy("client_phone").agg(F.min("slot_id").alias("slot_id"))
-    return _with_package_terms(RandomOrder(uncovered, ["slot_id"], seed).numbered(), seed, now)
+    numbered = RandomOrder(stage(uncovered), ["slot_id"], seed).numbered()
+    return _with_package_terms(numbered, seed, now)
 
 
 def new_sessions(db: Database, seed: str, now: datetime) -> DataFrame:
