@@ -3,7 +3,8 @@
 Equal vectors are merged into one weighted point. The points of a label are laid out by orthant and
 cut into tiles of a fixed size, so no label ever meets in one task, and each tile gets a cover tree.
 The top step of the traversal runs as a join on the trees' roots: two tiles are brought together
-only if their covering balls come within the limit. Tasks then descend each such pair of trees.
+only if their covering balls come within the limit. Tasks then descend each such pair of trees. A
+task takes all pairs between two bands of 16 tiles, so a tree travels once per band, not per pair.
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave every pair of
 tiles to be visited, as they do for any exact method; labels are then what keeps the work in bounds.
@@ -11,7 +12,7 @@ tiles to be visited, as they do for any exact method; labels are then what keeps
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,11 @@ from coachlake.operators.ordered import ordered, position
 from coachlake.operators.staging import stage
 
 _SPACE = ["label", "dimensions"]
+_BANDS = [*_SPACE, "band", "other_band"]
+_TILES_PER_BAND = 16
+
+# What to report of two trees, or of a tree and itself, at a threshold.
+_Report = Callable[[CoverTree, CoverTree, float], Iterator[pa.RecordBatch]]
 
 # The default rule stated directly for DuckDB, by comparing all pairs of a label.
 VECTOR_GROUPS_SQL = """
@@ -64,11 +70,8 @@ def near_duplicate_vectors(
     """
     rows = embeddings.select("vec_id", _usable_point().alias("point"))
     points = _distinct_points(rows)
-    found = stage(
-        _tree_pairs(points, threshold, tile_size).mapInArrow(
-            lambda batches: _summaries(batches, threshold), "a long, b long, links long"
-        )
-    )
+    trees = _trees(points, tile_size)
+    found = stage(_traversed(trees, threshold, _summary, "a long, b long, links long"))
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     grouped = with_first_of_group(points.select("node", "first"), found.where("a <> b"))
     results = points.drop("first").join(grouped.join(counts, "node", "left"), "node")
@@ -90,8 +93,7 @@ def similar_pairs(
     """
     rows = embeddings.select("vec_id", _usable_point().alias("point")).dropna()
     points = _distinct_points(rows).withColumn("node", F.col("first").cast("long"))
-    pairs = _tree_pairs(points, threshold, tile_size)
-    return pairs.mapInArrow(lambda batches: _pairs(batches, threshold), "a long, b long")
+    return _traversed(_trees(points, tile_size), threshold, _pairs, "a long, b long")
 
 
 def _usable_point() -> Column:
@@ -109,25 +111,41 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return stage(numbered.where(F.isnotnull("point")))
 
 
-def _tree_pairs(points: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """The trees `left` and `right` whose roots may hold links. `right` is null for `left` itself."""
-    trees = _trees(points, tile_size)
+def _traversed(trees: DataFrame, threshold: float, report: _Report, schema: str) -> DataFrame:
+    """The reports on all pairs of trees whose roots may hold links."""
+
+    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded, partners = {}, {}
+        for batch in batches:
+            tiles = batch["tile"].to_pylist()
+            loaded.update(zip(tiles, (CoverTree.from_bytes(t.as_py()) for t in batch["tree"])))
+            partners.update(zip(tiles, batch["others"].to_pylist()))
+        for tile, others in partners.items():
+            for other in others:
+                yield from report(loaded[tile], loaded[other], threshold)
+
+    needed = _near_roots(trees, threshold).selectExpr(
+        *_SPACE,
+        f"tile div {_TILES_PER_BAND} AS band",
+        f"other div {_TILES_PER_BAND} AS other_band",
+        "stack(2, tile, other, other, NULL) AS (tile, other)",
+    )
+    needed = needed.groupBy(*_BANDS, "tile").agg(F.collect_list("other").alias("others"))
+    shipped = needed.join(trees.select(*_SPACE, "tile", "tree"), [*_SPACE, "tile"])
+    return shipped.groupBy(_BANDS).applyInArrow(traverse, schema)
+
+
+def _near_roots(trees: DataFrame, threshold: float) -> DataFrame:
+    """Each `tile` with every `other` one, up to itself, whose ball comes within the limit."""
     roots = trees.select(*_SPACE, "tile", "centre", "radius")
     others = roots.toDF(*_SPACE, "other", "other_centre", "other_radius")
     squares = F.zip_with("centre", "other_centre", lambda x, y: (x - y) * (x - y))
     apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     reach = F.col("radius") + F.col("other_radius") + float(distance(threshold)) + SLACK
-    near = (
+    return (
         roots.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "tile")))
         .join(others, [*_SPACE, "other"])
         .where(apart <= reach)
-        .select(*_SPACE, "tile", F.nullif("other", "tile").alias("other"))
-    )
-    trees = trees.select(*_SPACE, "tile", "tree")
-    return (
-        near.join(trees.toDF(*_SPACE, "other", "right"), [*_SPACE, "other"], "left")
-        .join(trees.toDF(*_SPACE, "tile", "left"), [*_SPACE, "tile"])
-        .select("left", "right")
     )
 
 
@@ -153,31 +171,23 @@ def _build_tree(tile: pa.Table) -> pa.Table:
     return pa.table(keys | root)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[CoverTree, CoverTree]]:
-    for batch in batches:
-        for left, right in zip(batch["left"], batch["right"]):
-            tree = CoverTree.from_bytes(left.as_py())
-            yield tree, CoverTree.from_bytes(right.as_py()) if right.is_valid else tree
-
-
-def _summaries(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Per pair of trees, a row a = b with each point's `links`, and a spanning forest of them."""
-    for left, right in _unpacked(batches):
-        if not (found := list(linked_nodes(left, right, threshold))):
-            continue
-        a, b = map(np.concatenate, zip(*found))
-        if right is left:
-            yield _link_counts(left, a, left, b, without_self=True)
-        else:
-            yield _link_counts(left, a, right, b)
-            yield _link_counts(right, b, left, a)
-        # All points of two linked nodes are connected, so each need only be tied to its centre.
-        ends = [(left.ids[left.start[a]], right.ids[right.start[b]])]
-        for tree, nodes in ((left, np.unique(a)), (right, np.unique(b))):
-            centres = np.repeat(tree.start[nodes], tree.size[nodes])
-            ends.append((tree.ids[centres], tree.ids[tree.points_of(nodes)]))
-        a, b = spanning_links(*map(np.concatenate, zip(*ends)))
-        yield pa.record_batch({"a": a, "b": b, "links": np.zeros_like(a)})
+def _summary(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[pa.RecordBatch]:
+    """A row a = b with the number of each point's `links`, and a spanning forest of the links."""
+    if not (found := list(linked_nodes(left, right, threshold))):
+        return
+    a, b = map(np.concatenate, zip(*found))
+    if right is left:
+        yield _link_counts(left, a, left, b, without_self=True)
+    else:
+        yield _link_counts(left, a, right, b)
+        yield _link_counts(right, b, left, a)
+    # All points of two linked nodes are connected, so each need only be tied to its centre.
+    ends = [(left.ids[left.start[a]], right.ids[right.start[b]])]
+    for tree, nodes in ((left, np.unique(a)), (right, np.unique(b))):
+        centres = np.repeat(tree.start[nodes], tree.size[nodes])
+        ends.append((tree.ids[centres], tree.ids[tree.points_of(nodes)]))
+    a, b = spanning_links(*map(np.concatenate, zip(*ends)))
+    yield pa.record_batch({"a": a, "b": b, "links": np.zeros_like(a)})
 
 
 def _link_counts(
@@ -208,11 +218,10 @@ def _range_sums(low: np.ndarray, high: np.ndarray, amounts: np.ndarray | int, n:
     return np.cumsum(steps[:-1])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for left, right in _unpacked(batches):
-        for nodes, partners in linked_nodes(left, right, threshold):
-            partners = np.repeat(partners, left.size[nodes])
-            i, j = np.repeat(left.points_of(nodes), right.size[partners]), right.points_of(partners)
-            i, j = (i[i < j], j[i < j]) if right is left else (i, j)
-            a, b = left.ids[i], right.ids[j]
-            yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+def _pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[pa.RecordBatch]:
+    for nodes, partners in linked_nodes(left, right, threshold):
+        partners = np.repeat(partners, left.size[nodes])
+        i, j = np.repeat(left.points_of(nodes), right.size[partners]), right.points_of(partners)
+        i, j = (i[i < j], j[i < j]) if right is left else (i, j)
+        a, b = left.ids[i], right.ids[j]
+        yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})

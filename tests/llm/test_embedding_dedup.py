@@ -54,7 +54,7 @@ def test_a_label_cut_into_many_tiles_matches_all_pairs(spark, as_if_large):
     expected = [(n, linked[n].sum(), first[n], first[n] == n) for n in range(500)]
 
     tuples = list(zip(range(500), vectors.tolist(), labels.tolist()))
-    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, tuples), tile_size=40)
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, tuples), tile_size=8)
     assert sorted_rows(found) == expected
     assert sorted(sql_rows(VECTOR_GROUPS_SQL, embeddings=table(EMBEDDINGS, tuples))) == expected
     pairs = similar_pairs(frame(spark, EMBEDDINGS, tuples[:400]), tile_size=40)
@@ -69,5 +69,6 @@ def test_odd_rows(spark):
     tuples += [(None, [2.0, 2.0], 0)]
     expected = [(n, 0, n, True) for n in range(15)]
     expected += [(20, 3, 20, True), (20, 3, 20, True), (21, 3, 20, False), (None, 3, 20, False)]
-    assert sorted_rows(near_duplicate_vectors(frame(spark, EMBEDDINGS, tuples))) == in_order(expected)
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, tuples))
+    assert sorted_rows(found) == in_order(expected)
     assert near_duplicate_vectors(frame(spark, EMBEDDINGS, [])).isEmpty()
