@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from coachlake.llm.calibrated import Examples, Linear, fit_calibrated, prior_log_odds
 from coachlake.llm.examples import labelled_sample
 from coachlake.llm.frames import restored, whole_row
-from coachlake.llm.quality_views import WIDTHS, content_view, metadata_view
+from coachlake.llm.quality_views import METADATA, WIDTHS, content_view, metadata_view
 from coachlake.operators.joins import union_all
 from coachlake.operators.staging import stage, staging_scope
 
@@ -62,13 +62,14 @@ def fit_quality(
     label 1, which is 0.5 for an empty table.
     """
     with staging_scope(docs.sparkSession):
-        described = stage(docs.select("doc_id", *_views()))
-        sample = labelled_sample(described, labels, label, per_label, seed).toArrow()
-        sample = sample.sort_by("ticket")
+        described = stage(docs.select("doc_id", *METADATA, content_view().alias("content")))
+        sample = labelled_sample(described, labels, label, per_label, seed)
+        sample = sample.withColumn("metadata", metadata_view()).toArrow().sort_by("ticket")
         known = {view: _examples(sample, view) for view in _PUPILS}
         guessed = {view: _examples(sample[:0], view) for view in _PUPILS}
         with_label = labels.where(F.isnotnull(label)).select("doc_id")
         unlabelled = stage(described.join(with_label, "doc_id", "anti").distinct())
+        unlabelled = unlabelled.withColumn("metadata", metadata_view())
 
         def fitted() -> dict[str, Linear]:
             return {v: fit_calibrated(known[v], guessed[v], _RIDGES[v]) for v in _PUPILS}
@@ -94,7 +95,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     an empty result.
     """
     odds = {view: linear.log_odds(view) for view, linear in model.views.items()}
-    rows = docs.select(whole_row(), *_views()).withColumns(odds)
+    views = content_view().alias("content"), metadata_view().alias("metadata")
+    rows = docs.select(whole_row(), *views).withColumns(odds)
     content, metadata = F.col("content"), F.col("metadata")
     score = _chance(content + metadata - model.prior)
     return restored(
@@ -106,10 +108,6 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     )
 
 
-def _views() -> list[Column]:
-    return [content_view().alias("content"), metadata_view().alias("metadata")]
-
-
 def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
@@ -122,7 +120,7 @@ def _examples(table: pa.Table, view: str) -> Examples:
 def _surest(
     unlabelled: DataFrame, models: dict[str, Linear], count: int, confidence: float, seed: int
 ) -> pa.Table:
-    """For each view and `label`, the `count` documents it is surest of, for the other as `pupil`."""
+    """Per view and `label`, the `count` documents it is surest of, for the other as `pupil`."""
     least, ticket = float(np.log(confidence / (1 - confidence))), F.xxhash64(F.lit(seed), "doc_id")
     picks = []
     for teacher, pupil in _PUPILS.items():

@@ -18,6 +18,7 @@ _PROSE_PUNCTUATION = ".,;:'\"()-’“”«»、。，"
 _CONTENT_FEATURES = 12
 _CELLS = {"source": 64, "lang": 16, "n_chars": 24}
 
+METADATA = list(_CELLS)
 WIDTHS = {"content": _CONTENT_FEATURES, "metadata": sum(_CELLS.values())}
 
 

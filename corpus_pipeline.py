@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from coachlake.llm.mixing import emit_copies, mix_sources
 from coachlake.llm.quality import fit_quality, score_quality
 from coachlake.llm.queries import SOURCE_WEIGHTS, VOCABULARY
 from coachlake.llm.simhash import drop_near_duplicates
-from coachlake.operators.staging import stage
+from coachlake.operators.staging import stage_result
 
 # What every stage reads. Any further column of its input is dropped, whatever its name.
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -84,8 +86,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`; an empty table gives an empty result.
 
     Each stage's result is written as Parquet to the shared folder and read back for the next.
+    Whatever else a stage put there is removed when it ends.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(step, spark, docs, sf_dir))
     return docs
