@@ -10,7 +10,7 @@ from coachlake.operators.joins import lookup
 
 
 def with_first_of_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace `first` of each `node` by the smallest among all nodes that the links connect to it."""
+    """Replace `first` of each `node` by the smallest among all nodes that links connect to it."""
     rooted = lookup(nodes, component_roots(links), "node")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))

@@ -134,7 +134,7 @@ class _RunRule:
         )
 
     def extended(self, places: str) -> Column:
-        """The `content` and the line numbers `low` to `high` of each stretch around these places."""
+        """The `content` and line numbers, `low` to `high`, of each stretch around the places."""
         reach = self.min_lines
 
         # A stretch is numbered start * reach + (stop - start), as numbers are quick to deduplicate.

@@ -25,7 +25,7 @@ _EMPTY = np.iinfo(np.uint64).max
 
 @dataclass(frozen=True)
 class MinHash:
-    """A fingerprint format. The default takes 128 bytes, and its standard error is at most 0.035."""
+    """A fingerprint format. The default takes 128 bytes and has a standard error near 0.03."""
 
     bins: int = 256
     bits: int = 4

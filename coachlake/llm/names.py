@@ -5,12 +5,13 @@ GIVEN_NAMES = {
     ("latin", "female"): """
         Alice Amanda Anna Barbara Camille Carmen Catherine Charlotte Claire Elena Elizabeth Emily
         Emma Françoise Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía
-        Margaret Maria María Marie Mary Monika Nancy Olivia Patricia Sabine Sarah Sophie Susan Ursula
+        Margaret Maria María Marie Mary Monika Nancy Olivia Patricia Sabine Sarah Sophie Susan
+        Ursula
     """.split(),
     ("latin", "male"): """
-        Alexander Andreas Andrew Antonio Bob Brian Carlos Charles Daniel David Edward François George
-        Hans Henry Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Louis Luis Matthew
-        Michael Miguel Nicolas Paul Peter Pierre Richard Robert Stefan Steven Thomas William
+        Alexander Andreas Andrew Antonio Bob Brian Carlos Charles Daniel David Edward François
+        George Hans Henry Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Louis Luis
+        Matthew Michael Miguel Nicolas Paul Peter Pierre Richard Robert Stefan Steven Thomas William
     """.split(),
     ("cyrillic", "female"): """
         Анастасия Анна Екатерина Елена Ирина Мария Наталья Оксана Ольга Светлана Татьяна Юлия

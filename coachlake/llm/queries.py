@@ -81,7 +81,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words `taken` from every document for a mix as large as the corpus, at weights 5, 2, 1."""
+    """The words `taken` from each document for a mix as large as the corpus, weighted 5, 2, 1."""
     docs = read_table(spark, folder, "documents")
     sized = docs.select("doc_id", "source", word_count().alias("size"))
     mixed = mix_sources(sized, "size", SOURCE_WEIGHTS, share=1.0, max_copies=3)

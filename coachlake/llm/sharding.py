@@ -62,7 +62,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write a new folder with `shard=<n>` subfolders, whose files by name hold the slots in order."""
+    """Write a new folder of `shard=<n>` subfolders, whose files hold the slots in order."""
     place = ["shard", "slot"]
     in_order = assigned.repartitionByRange(*place).sortWithinPartitions(*place)
     in_order.write.partitionBy("shard").parquet(folder)

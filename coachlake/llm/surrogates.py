@@ -57,7 +57,8 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """Give each distinct `kind` and `value` a `surrogate` of its own.
 
     Every entity draws a candidate. One that is taken, by an entity of the corpus or an earlier
-    surrogate, is refused, and of equal candidates only one wins. The others draw again.
+    surrogate, is refused, and of equal candidates only one wins. The others draw again. Rather than
+    merge two entities or leave one in place, it fails if a format has no free value left.
     """
     value, attempt, traded = F.col("value"), F.col("attempt"), _traded_names(secret)
     seed = _hmac_sha256(secret, F.concat_ws(" ", "kind", attempt, value))

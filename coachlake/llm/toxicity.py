@@ -28,7 +28,7 @@ def fit_toxicity(
     bytes_per_label: int = 6 << 20,
     seed: int = 0,
 ) -> SubwordModel:
-    """Train on a seeded sample of whole texts: per label, `per_label` and `bytes_per_label` at most.
+    """Train on a seeded sample of at most `per_label` whole texts and `bytes_per_label` a label.
 
     Null and contradictory labels, null ids and labels without a document are ignored. A repeated
     row counts once and a null text as empty. Unless both labels occur, as in an empty table, the

@@ -61,7 +61,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_odd_rows_pass_all_stages(spark, tmp_path):
     long = prose(random.Random(2), 50_000)
     docs = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, long)]
-    good, cut, distinct, mixed, encoded = through_all_stages(spark, write_corpus(tmp_path, docs, []))
+    folder = write_corpus(tmp_path, docs, [])
+    good, cut, distinct, mixed, encoded = through_all_stages(spark, folder)
     for result in (good, cut):
         assert sorted_rows(result, "doc_id", "text") == in_order(docs)
     for result in (distinct, mixed, encoded):

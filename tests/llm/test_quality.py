@@ -72,5 +72,6 @@ def test_odd_rows(spark, model):
 def test_without_labels_everything_is_kept(spark):
     empty = documents(spark, [])
     model = fit_quality(empty, frame(spark, LABELS, []), exchanges=1)
-    assert rows(score_quality(documents(spark, [(1, "a")]), model), "score", "keep") == [(0.5, True)]
+    scored = score_quality(documents(spark, [(1, "a")]), model)
+    assert rows(scored, "score", "keep") == [(0.5, True)]
     assert score_quality(empty, model).isEmpty()

@@ -66,7 +66,8 @@ def test_the_mix_is_as_large_as_the_corpus(spark, business, texts):
     result = queries.source_mix(spark, business).toArrow()
     sizes = {n: len(text.encode().split()) for n, text in texts.items()}
     assert dict(rows(result, "doc_id", "size")) == sizes
-    assert sum(dict(rows(result, "source", "target")).values()) == pytest.approx(sum(sizes.values()))
+    targets = dict(rows(result, "source", "target"))
+    assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     assert sum(result["taken"].to_pylist()) == pytest.approx(sum(sizes.values()), rel=0.03)
 
 

@@ -82,7 +82,8 @@ def test_rows_follow_the_packing_of_their_groups(spark, as_if_large, tmp_path):
     write_shards(assigned, str(tmp_path / "shards"))
     for shard, taken in slots.items():
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        assert [s for file in files for s in pq.read_table(file)["slot"].to_pylist()] == sorted(taken)
+        read = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert read == sorted(taken)
 
 
 def test_a_fixed_number_of_shards_is_even_beside_a_huge_group(spark):

@@ -25,7 +25,7 @@ def text_with(draw, insults, length):
 @pytest.fixture(scope="module")
 def model(spark):
     draw, toxic = random.Random(1), [n % 5 == 0 for n in range(400)]
-    docs = [(n, text_with(draw, INSULTS * bad, draw.randint(5, 200))) for n, bad in enumerate(toxic)]
+    docs = list(enumerate(text_with(draw, INSULTS * bad, draw.randint(5, 200)) for bad in toxic))
     labels = [(n, None, int(bad)) for n, bad in enumerate(toxic)] + [(400, None, 0), (None, 1, 1)]
     return fit_toxicity(documents(spark, [*docs, (400, None)]), frame(spark, LABELS, labels))
 
