@@ -62,10 +62,10 @@ def score_cancellations(
     spark: SparkSession, source: Source, model: str, *, since: date = LEARNING_CUTOFF
 ) -> DataFrame:
     """The `cancel_probability` of every session from a day on, by the model saved in a folder."""
-    warehouse = Warehouse(spark, model)
+    db, warehouse = open_database(spark, source), Warehouse(spark, model)
     saved = warehouse.progress[_MODEL]
     probability = LogisticModel(**saved["logistic"]).probability(_features(saved["rate"]))
-    sessions = _sessions(open_database(spark, source)).where(F.col("day") >= since).drop("status")
+    sessions = _sessions(db).where(F.col("day") >= since).drop("status")
     return _with_records(db, sessions, {name: warehouse[name] for name in _RECORDS}).select(
         "session_id", "client_phone", "day", probability.alias("cancel_probability")
     )

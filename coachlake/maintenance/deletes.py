@@ -68,11 +68,12 @@ def delete_trainers_set_null(
     db, warehouse = open_database(spark, source), open_target(spark, target, "delete_trainers")
     deletion = delete_rows(db, "trainer", _requested(db, TABLES["trainer"]))
     assigned = db["client_profile"].select("phone", "trainer_id")
+    gone = deletion.deleted.toDF("trainer_id")
     _replace(
         warehouse,
         **deletion.tables,
         refused_trainer_deletes=deletion.blockers,
-        detached_clients=lookup(assigned, deletion.deleted.toDF("trainer_id"), "trainer_id", "semi"),
+        detached_clients=lookup(assigned, gone, "trainer_id", "semi"),
     )
     detached = warehouse["detached_clients"].selectExpr("phone", "true AS detached")
     return warehouse["client_profile"].join(detached, "phone", "left").fillna({"detached": False})

@@ -136,7 +136,7 @@ def _merge(intake: Intake, names: Collection[str], verbs: Collection[str]) -> li
 
 
 def _outcomes(table: Table, stored: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's `outcome`. A row exists if it `is_stored`, or from its first sound insert on."""
+    """Each request's `outcome`. A row exists if it `is_stored` or from its first sound insert."""
     key, turn = carrier(table.key), F.struct(*REQUEST_ORDER)
     known = stored.select(table.key, F.lit(True)).toDF(key, "is_stored")
     named = (
@@ -150,6 +150,7 @@ def _outcomes(table: Table, stored: DataFrame, requests: DataFrame) -> DataFrame
     decided = lookup(requests, named, key).withColumn("outcome", outcome)
     if table.unique:
         refused = duplicating_edits(table, stored, decided.where(F.col("outcome") == APPLIED))
-        decided = decided.join(refused.withColumn("clash", F.lit("duplicate")), "request_id", "left")
+        refused = refused.withColumn("clash", F.lit("duplicate"))
+        decided = decided.join(refused, "request_id", "left")
         decided = decided.withColumn("outcome", F.coalesce("clash", "outcome"))
     return decided.select("request_id", F.isnotnull("is_stored").alias("is_stored"), "outcome")

@@ -25,7 +25,8 @@ def touched_rows(db: Database, requests: DataFrame) -> Database:
     def narrowed(table: Table) -> DataFrame:
         columns = [table.key, *(fk.column for fk in enforced_keys(table)), *table.unique]
         rows = db[table.name].select(*dict.fromkeys(columns))
-        lists = stage_all(*(values.distinct() for values in _wanted(table, rows, requests, touched)))
+        wanted = _wanted(table, rows, requests, touched)
+        lists = stage_all(*(values.distinct() for values in wanted))
         found = union_all(lookup(rows, values, values.columns, "semi") for values in lists)
         return stage(found.distinct())
 

@@ -72,11 +72,11 @@ def _rivalries(rows: DataFrame, edits: DataFrame) -> DataFrame:
 def _within_reach(rows: DataFrame, edits: DataFrame) -> DataFrame:
     """With their `group`, the edited rows and those whose every part one of them can come by."""
     edited = rows.join(edits.select("row", "group").distinct(), "row")
-    known = union_all([edited, edits]).select("group", F.posexplode(F.reverse("parts")))
-    known = stage(known.toDF("group", "place", "part").distinct())
+    each_part = F.posexplode(F.reverse("parts")).alias("place", "part")
+    known = stage(union_all([edited, edits]).select("group", each_part).distinct())
     by_last = known.where("place = 0").selectExpr("part AS last", "group")
     rivals = lookup(rows.select("*", _last_part()), by_last, "last", "inner")
-    matches = rivals.select(*edited.columns, F.posexplode(F.reverse("parts")).alias("place", "part"))
+    matches = rivals.select(*edited.columns, each_part)
     complete = (
         lookup(matches, known, known.columns, "semi")
         .groupBy(edited.columns)

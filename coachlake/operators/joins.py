@@ -58,7 +58,7 @@ class HotKeys:
             self._salts = salts.otherwise(self._salts)
 
     def lookup(self, rows: DataFrame, table: DataFrame, by: str, how: str = "left") -> DataFrame:
-        """A `lookup` on the key, in which the rows of a hot value are dealt out by the column `by`."""
+        """A `lookup` on the key that deals out the rows of a hot value by the column `by`."""
         rows = rows.withColumn("_salt", F.pmod(F.hash(by), self._salts))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return lookup(rows, table, [self._key, "_salt"], how).drop("_salt")

@@ -128,7 +128,8 @@ def _country_movements(db: Database, payers: DataFrame) -> DataFrame:
     """How each step moves each country. A payer counts while they have any completed payment."""
     after = F.sum("payments_count").over(Window.partitionBy("client_phone").orderBy("step"))
     before = after - F.col("payments_count")
-    payers = payers.withColumn("unique_payers", (after > 0).cast("long") - (before > 0).cast("long"))
+    joined_or_left = (after > 0).cast("long") - (before > 0).cast("long")
+    payers = payers.withColumn("unique_payers", joined_or_left)
     return _add_up(payers.join(clients(db, "country_name"), "client_phone"), "step")
 
 

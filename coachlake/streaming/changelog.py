@@ -18,7 +18,7 @@ from coachlake.sources.warehouse import Append, Warehouse
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """A table of this `name` with these `columns`, in DDL, and at most one current row per `key`."""
+    """A table with these `columns`, in DDL, and at most one current row per `key`."""
 
     name: str
     columns: str

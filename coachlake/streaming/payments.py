@@ -161,7 +161,8 @@ def _within_reach(stored: DataFrame, arrived: DataFrame, alerts: DataFrame) -> D
     near = arrived.select("client_phone", _days("date_payment", "date_payment", reach)).distinct()
     alert_days = alerts.select(*BURSTS.key, "last_at", _days("first_at", "last_at"))
     touched = alert_days.join(near, _CLIENT_DAY, "semi").drop("day").distinct()
-    cells = stage(near.union(touched.select("client_phone", _days("first_at", "last_at"))).distinct())
+    further = touched.select("client_phone", _days("first_at", "last_at"))
+    cells = stage(near.union(further).distinct())
     days = [day for (day,) in cells.select("day").distinct().collect()]
     return lookup(stored.where(F.col("day").isin(days)), cells, _CLIENT_DAY, "semi")
 

@@ -80,7 +80,9 @@ def test_chains_of_post_edits_end_as_if_applied_one_by_one(spark, database, task
     source = database(
         trainer=[(1,), (2,)],
         news=[{"news_id": n, **post} for n, post in posts.items()],
-        write_request=[request(n, "update", "news", news_id=k, **e) for n, (k, e) in enumerate(edits)],
+        write_request=[
+            request(n, "update", "news", news_id=key, **edit) for n, (key, edit) in enumerate(edits)
+        ],
     )
 
     refusals = dict.fromkeys(posts, 0)
@@ -108,7 +110,8 @@ def test_unreferenced_rows_go_and_each_delete_job_keeps_its_own_refusals(spark,
         write_request=[
             *(request(n, "delete", "schedule_client", slot_id=k) for n, k in enumerate([1, 2, 2])),
             *[request(3, "delete", "training_package", package_id=1)] * 2,
-            *(request(n, "delete", "discount", discount_id=k) for n, k in enumerate([1, 9, None], 4)),
+            *(request(n, "delete", "discount", discount_id=k) for n, k in enumerate([1, 9], 4)),
+            request(6, "delete", "discount"),
             request(7, "delete", "schedule_trainer", schedule_id=1),
             request(8, "delete", "trainer", trainer_id=1),
         ],

@@ -101,12 +101,14 @@ def test_a_stopped_population_ends_with_every_batch_once(spark, target):
         populate_database(spark, target=target, seed=7)
 
 
-def test_one_seed_gives_one_database_from_given_trainers_without_discounts(spark, database, tmp_path):
+def test_one_seed_gives_one_database_from_trainers_without_discounts(spark, database, tmp_path):
     first, second = (
         database(trainer=[(n, "Coach") for n in order]) for order in ([7, 3, 2**40], [2**40, 7, 3])
     )
-    inventory = {name: figures for name, *figures in rows(populate_database(spark, first, tmp_path / "a"))}
-    assert inventory["client_profile"] == [300, 0, 0] and inventory["training_session"] == [150, 0, 0]
+    counted = rows(populate_database(spark, first, tmp_path / "a"))
+    inventory = {name: figures for name, *figures in counted}
+    assert inventory["client_profile"] == [300, 0, 0]
+    assert inventory["training_session"] == [150, 0, 0]
     assert inventory["discount"] == inventory["payment"] == [0, 0, 0]
     populate_database(spark, second, tmp_path / "b")
     one, other = Warehouse(spark, tmp_path / "a"), Warehouse(spark, tmp_path / "b")

@@ -36,7 +36,7 @@ def written_frames():
 
 
 def test_every_step_of_the_reading_jobs_on_empty_tables(spark, database):
-    source, names = database(), [name for name in JOBS if name not in WRITING]
+    source, names = database(bulk_load=[]), [name for name in JOBS if name not in WRITING]
     with written_frames() as frames, ThreadPoolExecutor(6) as pool:
         results = dict(zip(names, pool.map(lambda name: JOBS[name](spark, source), names)))
         sizes = dict(zip(names, pool.map(lambda rows: len(rows.collect()), results.values())))

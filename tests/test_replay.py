@@ -98,5 +98,6 @@ def test_only_rows_that_can_decide_a_request_are_looked_at(spark, database):
     db = open_database(spark, source)
     touched = touched_rows(db, with_fields(db["write_request"]))
     keys = {name: [row[0] for row in sorted_rows(table)] for name, table in touched.items()}
-    expected = dict.fromkeys(["trainer", "schedule_trainer", "schedule_client", "training_session"], [1])
+    first_rows = ["trainer", "schedule_trainer", "schedule_client", "training_session"]
+    expected = dict.fromkeys(first_rows, [1])
     assert {name: found for name, found in keys.items() if found} == expected | {"news": [1, 2]}

@@ -112,7 +112,8 @@ def test_a_change_log_appends_only_what_changed(spark, target):
     changed = old.where("key IS NULL OR key = 1")
     new = changed.where("key IS NULL").withColumn("value", F.lit("new"))
     warehouse.commit(log.upsert(warehouse, new, retired=changed))
-    assert sorted_rows(log.current(warehouse)) == [*((n, "old") for n in range(2, 100)), (None, "new")]
+    expected = [*((n, "old") for n in range(2, 100)), (None, "new")]
+    assert sorted_rows(log.current(warehouse)) == expected
     assert rows(log.current(warehouse, among=changed.select("key"))) == [(None, "new")]
     assert warehouse.last_appended("t").count() == 3
 

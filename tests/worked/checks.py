@@ -110,7 +110,11 @@ CASES["check_value_ranges"] = case(
 )
 
 CASES["check_double_entries"] = case(
-    payment=[*map(payment, (5, 3, 8)), payment(9, method=""), payment(1, at=None), payment(2, at=None)],
+    payment=[
+        *map(payment, (5, 3, 8)),
+        payment(9, method=""),
+        *(payment(n, at=None) for n in (1, 2)),
+    ],
     schedule_trainer=[slot(1), slot(2), slot(3, trainer=2)],
     expected="""
         payment|5|3

@@ -56,7 +56,7 @@ CASES["weights_in_pounds"] = case(
 
 CASES["parse_measurements"] = case(
     progress=[
-        (1, None, None, None, "Waist: 82,5 cm;; ARM0.25IN ;arm 1234 cm;hip\t9 cm;hüfte 9 cm;arm 7cm"),
+        (1, *[None] * 3, "Waist: 82,5 cm;; ARM0.25IN ;arm 1234 cm;hip\t9 cm;hüfte 9 cm;arm 7cm"),
         (2, "a", None, None, None),
     ],
     expected="""

@@ -146,7 +146,11 @@ CASES["payment_outcome_cube"] = case(
 )
 
 CASES["package_balances"] = case(
-    training_package=[(1, "a", 3, "100", "2026-01-01"), (2, "a", -2, "50", "2025-12-31"), (3, "b", 1)],
+    training_package=[
+        (1, "a", 3, "100", "2026-01-01"),
+        (2, "a", -2, "50", "2025-12-31"),
+        (3, "b", 1),
+    ],
     training_session=[
         session(1, package=1),
         session(2, package=1, status="Planned"),
