@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +25,8 @@ from coachlake.operators.staging import stage
 _FIRST_WINDOW = 64
 _OUTPUT_BATCH_BYTES = 4 << 20
 
-# A step turns one Arrow value into the values of its result columns.
-_Step = Callable[[Vocabulary, pa.Scalar], dict[str, bytes | str]]
+# A step gives the token ids for each value of a batch.
+_Step = Callable[[Vocabulary, pa.Array], Iterator[np.ndarray]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -54,7 +53,6 @@ def encode_documents(
     named like the results. An empty table gives an empty result.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
-    results = "ids binary, decoded string" if decode else "ids binary"
     rows = docs.select(whole_row(), readable_text().alias("text"))
     rows = rows.withColumn("row", F.col("row").dropFields("text"))
     is_long = F.length("text") > leaf_chars
@@ -63,16 +61,12 @@ def encode_documents(
     long = stage(rows.where(is_long).withColumn("tree", F.monotonically_increasing_id()))
     leaves = long.select("tree", F.posexplode(_leaves(leaf_chars)).alias("place", "leaf"))
     leaves = leaves.repartition("tree", "place").withColumn("text", F.col("leaf"))
-    leaves = _mapped(leaves, "text", partial(_encode_leaf, decode=False), "ids binary", definition)
+    leaves = _encoded(leaves, "text", Vocabulary.encode_all, definition, decode=False)
     in_order = F.sort_array(F.collect_list(F.struct("place", "leaf", "ids")))
     trees = leaves.groupBy("tree").agg(in_order.alias("leaves")).join(long.drop("text"), "tree")
 
-    joined = _mapped(
-        trees.drop("tree"), "leaves", partial(_join_leaves, decode=decode), results, definition
-    )
-    single = _mapped(
-        rows.where(~is_long), "text", partial(_encode_leaf, decode=decode), results, definition
-    )
+    joined = _encoded(trees.drop("tree"), "leaves", _join_leaves, definition, decode)
+    single = _encoded(rows.where(~is_long), "text", Vocabulary.encode_all, definition, decode)
     return restored(
         single.unionByName(joined),
         token_ids="ids",
@@ -89,7 +83,7 @@ def decoded_text(token_ids: ColumnLike, tokenizer: str | os.PathLike) -> Column:
         vocabulary = Vocabulary(definition)
         for batch in batches:
             ids = (np.frombuffer(packed.as_py() or b"", ID_TYPE) for packed in batch)
-            yield pa.array(map(vocabulary.decode, ids), pa.string())
+            yield from map(vocabulary.decode, _in_portions(ids))
 
     return F.arrow_udf(decoded, "string")(token_ids)
 
@@ -101,35 +95,38 @@ def _leaves(leaf_chars: int) -> Column:
     return F.regexp_extract_all("text", F.format_string("(?s).{1,%d}+", size), 0)
 
 
-def _mapped(rows: DataFrame, source: str, step: _Step, results: str, definition: str) -> DataFrame:
-    """Replace the column `source` by the step's results, handing them back in small batches."""
+def _encoded(rows: DataFrame, source: str, step: _Step, definition: str, decode: bool) -> DataFrame:
+    """Replace the column `source` by `ids` and perhaps `decoded`, handed back in small batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = None
         for batch in batches:
             vocabulary = vocabulary or Vocabulary(definition)
-            others, made, size = batch.drop_columns(source), [], 0
-            for done, value in enumerate(batch[source], 1):
-                made.append(step(vocabulary, value))
-                size += len(made[-1]["ids"])
-                if size >= _OUTPUT_BATCH_BYTES or done == len(batch):
-                    old, new = others[done - len(made) : done], pa.RecordBatch.from_pylist(made)
-                    names = old.schema.names + new.schema.names
-                    yield pa.record_batch(old.columns + new.columns, names=names)
-                    made, size = [], 0
+            others = batch.drop_columns(source)
+            for made in _in_portions(step(vocabulary, batch[source])):
+                result = others[: len(made)].append_column("ids", [ids.tobytes() for ids in made])
+                yield result.append_column("decoded", vocabulary.decode(made)) if decode else result
+                others = others[len(made) :]
 
+    results = "ids binary, decoded string" if decode else "ids binary"
     return rows.mapInArrow(run, f"{rows.drop(source).schema.toDDL()}, {results}")
 
 
-def _encode_leaf(vocabulary: Vocabulary, text: pa.Scalar, decode: bool) -> dict:
-    return _results(vocabulary, vocabulary.encode(text.as_py()), decode)
+def _in_portions(encodings: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    portion, size = [], 0
+    for ids in encodings:
+        portion.append(ids)
+        size += ids.nbytes
+        if size >= _OUTPUT_BATCH_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
-def _join_leaves(vocabulary: Vocabulary, leaves: pa.Scalar, decode: bool) -> dict:
-    parts = [Encoded(leaf["leaf"], np.frombuffer(leaf["ids"], ID_TYPE)) for leaf in leaves.as_py()]
+def _join_leaves(vocabulary: Vocabulary, trees: pa.Array) -> Iterator[np.ndarray]:
     window = max(_FIRST_WINDOW, 4 * vocabulary.longest_special)
-    return _results(vocabulary, concatenate(parts, vocabulary.encode, window).ids, decode)
-
-
-def _results(vocabulary: Vocabulary, ids: np.ndarray, decode: bool) -> dict:
-    return {"ids": ids.tobytes()} | ({"decoded": vocabulary.decode(ids)} if decode else {})
+    for tree in trees:
+        texts, packed = (tree.values.field(name).to_pylist() for name in ("leaf", "ids"))
+        leaves = [Encoded(text, np.frombuffer(ids, ID_TYPE)) for text, ids in zip(texts, packed)]
+        yield concatenate(leaves, vocabulary.encode, window).ids

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import filterfalse, pairwise
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from coachlake.llm.arrays import slices_by_bytes
+
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 20_000
-# The split pattern of vocabularies with word ends. No match of it holds white space.
-_SPACELESS_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDS_PER_CALL = 2_000
+_BYTES_AT_ONCE = 1 << 20
 # The steps ahead of BPE under which white space does nothing but separate words.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -25,61 +26,88 @@ _WORDWISE_NORMALIZERS = [
 ]
 _WORDWISE_SPLIT = {
     "type": "Split",
-    "pattern": {"Regex": _SPACELESS_SPLIT},
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
     "behavior": "Removed",
     "invert": True,
 }
+# Latin-1 letters up to ASCII punctuation or the word's end, which those steps merely lower-case.
+_STEM_AND_REST = r"(?s)^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[!-@\[-`{-~].*|)$"
 
 
 class Vocabulary:
-    """Encodes without added special tokens, truncation or padding, and decodes every token.
-
-    Where the definition shows that words are encoded one by one, each distinct word is merged once
-    and remembered, which is some ten times faster than merging it wherever it occurs.
-    """
+    """Encodes without added special tokens, truncation or padding, and decodes every token."""
 
     def __init__(self, definition: str):
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self.longest_special = max(map(len, special), default=0)
-        self._wordwise = _is_wordwise(json.loads(definition)) and not re.search(
-            r"\s", "".join(special)
-        )
-        self._words: dict[bytes, bytes] = {}
-        ids = range(self._tokenizer.get_vocab_size())
-        self._tokens = pa.array(map(self._tokenizer.id_to_token, ids), pa.string())
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self.longest_special = max(map(len, self._special), default=0)
 
     def encode(self, text: str) -> np.ndarray:
-        if not self._wordwise:
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-        if len(self._words) > _CACHED_WORDS:
-            self._words.clear()
-        words = text.encode().split()
-        unknown = list(set(filterfalse(self._words.__contains__, words)))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._remember(unknown[start : start + _WORDS_PER_CALL])
-        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), ID_TYPE)
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of the ids. Unknown ids are skipped; without a decoder, spaces part the tokens."""
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The same as `encode` for each text.
+
+        Where the definition shows that words are encoded one by one, each distinct word of the
+        batch is merged only once, which is many times faster.
+        """
+        if not self._is_wordwise:
+            yield from (self.encode(text.as_py()) for text in texts)
+            return
+        split = pc.ascii_split_whitespace(texts)
+        words, offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        word_ids = self._encode_words(words.dictionary)
+        for part in slices_by_bytes(texts, _BYTES_AT_ONCE):
+            bounds = offsets[part.start : part.stop + 1]
+            pieces = word_ids.take(words.indices[bounds[0] : bounds[-1]])
+            joined = pc.binary_join(pa.ListArray.from_arrays(bounds - bounds[0], pieces), b"")
+            yield from (np.frombuffer(packed, ID_TYPE) for packed in joined.to_pylist())
+
+    def decode(self, encodings: Sequence[np.ndarray]) -> pa.Array:
+        """The text of each array of ids. Without a decoder, spaces part the tokens."""
         if self._tokenizer.decoder is not None:
-            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        tokens = self._tokens.take(ids[ids < len(self._tokens)])
-        return pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), " ")[0].as_py()
+            texts = (self._tokenizer.decode(ids.tolist(), False) for ids in encodings)
+            return pa.array(texts, pa.string())
+        bounds = np.cumsum([0, *map(len, encodings)])
+        tokens = self._tokens.take(np.concatenate(encodings))
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), " ")
 
-    def _remember(self, words: list[bytes]) -> None:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        ids = range(self._tokenizer.get_vocab_size())
+        return pa.array(map(self._tokenizer.id_to_token, ids), pa.string())
+
+    @cached_property
+    def _is_wordwise(self) -> bool:
+        steps = json.loads(self._definition)
+        return (
+            (steps["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
+            and (steps["pre_tokenizer"] or {}).get("pretokenizers", [])[:-1] == [_WORDWISE_SPLIT]
+            and all(re.fullmatch(r"[^\w\s]\S*", token) for token in self._special)
         )
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._words.update(zip(words, (packed[a:b] for a, b in pairwise(bounds.tolist()))))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain stems go straight to the merges, and only the rest through the steps before."""
+        parts = pc.extract_regex(words, _STEM_AND_REST)
+        stems = pc.utf8_lower(pc.struct_field(parts, "stem").fill_null(""))
+        rests = pc.coalesce(pc.struct_field(parts, "rest"), words)
+        merger = Tokenizer(self._tokenizer.model)
+        merger.pre_tokenizer = self._tokenizer.pre_tokenizer[1]
+        packed = _packed_ids(merger, stems), _packed_ids(self._tokenizer, rests)
+        return pc.binary_join_element_wise(*packed, b"")
 
 
-def _is_wordwise(definition: dict) -> bool:
-    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first_split = splitter.get("pretokenizers", [splitter])[:1]
-    return first_split == [_WORDWISE_SPLIT] and all(n in _WORDWISE_NORMALIZERS for n in normalizers)
+def _packed_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word as bytes, with every distinct word encoded once."""
+    distinct, ids, lengths = words.dictionary_encode(), [np.zeros(0, ID_TYPE)], [[0]]
+    for start in range(0, len(distinct.dictionary), _WORDS_PER_CALL):
+        some = distinct.dictionary[start : start + _WORDS_PER_CALL].to_pylist()
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, ID_TYPE))
+        lengths.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)))
+    offsets = (np.cumsum(np.concatenate(lengths)) * ID_TYPE.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(ids))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers).take(distinct.indices)

@@ -2,6 +2,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,7 +41,16 @@ def test_joins_at_any_cuts_equal_the_whole_encoding(name):
         joined = concatenate(leaves, vocabulary.encode, window=64)
         expected = library.encode(text, add_special_tokens=False).ids
         assert joined.ids.tolist() == expected
-        assert vocabulary.decode(joined.ids) == library.decode(expected, skip_special_tokens=False)
+        assert vocabulary.decode([joined.ids]).to_pylist() == [library.decode(expected, False)]
+
+
+def test_merging_each_distinct_word_once_changes_no_id():
+    definition = tokenizer_file(FILES[0]).read_text(encoding="utf-8")
+    library, draw = Tokenizer.from_str(definition), random.Random(3)
+    signs = [*map(chr, range(0x180)), *FRAGMENTS * 9, "<|ENDOFTEXT|>"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(9))) for _ in range(20_000)]
+    found = [ids.tolist() for ids in Vocabulary(definition).encode_all(pa.array(texts))]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_a_join_in_prose_encodes_only_a_small_window():
