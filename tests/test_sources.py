@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,16 @@ def test_a_staging_scope_removes_only_what_was_staged_inside(spark):
 def test_staged_rows_lie_in_the_shared_folder(spark):
     shared = Path(files.qualified(spark, shared_folder(spark)))
     assert all(Path(file).is_relative_to(shared) for file in stage(spark.range(3)).inputFiles())
+
+
+@pytest.mark.parametrize("master", ["local[2]", "yarn", "local-cluster[2,1,1024]"])
+def test_without_a_shared_folder_only_a_local_run_may_use_the_local_disk(spark, tmp_path, master):
+    conf = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = mock.Mock(_jvm=spark._jvm, _jsc=spark._jsc, conf=conf)
+    session.sparkContext.configure_mock(master=master, **{"getCheckpointDir.return_value": None})
+    if master == "local[2]":
+        shared_folder(session)
+        assert str(tmp_path) in session.sparkContext.setCheckpointDir.call_args.args[0]
+    else:
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session)
