@@ -10,6 +10,18 @@ from coachlake.functions.columns import ColumnLike, column
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session has a setting of its own.
+
+    A batch is held several times over, outside the heap and in the worker, so Spark's default size
+    can cost a small executor more memory than it has beside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlake.llm.bpe import encode_documents, tokenizer_file
-from coachlake.llm.frames import WORD, read_table, word_count
+from coachlake.llm.frames import WORD, read_table, use_small_batches, word_count
 from coachlake.llm.line_dedup import remove_repeated_runs
 from coachlake.llm.mixing import emit_copies, mix_sources
 from coachlake.llm.quality import fit_quality, score_quality
@@ -29,6 +29,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A null text is judged as an empty one, and repeated rows share their fate. Without labels, all
     documents stay.
     """
+    use_small_batches(spark)
     docs = docs.select(COLUMNS)
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, model).where("keep").select(COLUMNS)
@@ -51,6 +52,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and wordless texts form one such group.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs.select(COLUMNS), shingle_words=3, max_distance=2)
 
 
@@ -68,6 +70,7 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text has no tokens.
     """
+    use_small_batches(spark)
     encoded = encode_documents(docs.select(COLUMNS), tokenizer_file(VOCABULARY), decode=True)
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return encoded.withColumns(digests).drop("decoded")
