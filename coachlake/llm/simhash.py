@@ -54,7 +54,8 @@ def drop_near_duplicates(
     """
     firsts = _with_first(docs, shingle_words, max_distance).where("key = first").select("key")
     delivery = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = docs.select(whole_row(), document_key().alias("key"))
+    # With the very same type of key, the window and the join share one shuffle of the texts.
+    rows = docs.select(whole_row(), document_key().cast(firsts.schema[0].dataType).alias("key"))
     once = rows.withColumn("delivery", delivery).where("delivery = 1")
     return restored(once.join(firsts, "key", "semi"))
 
