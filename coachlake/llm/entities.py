@@ -161,7 +161,7 @@ _BY_FORM = {
         _cased,
     ),
     "secret": Kind(
-        rf"{_SECRET_LEAD}(?=[A-Za-z_+/-]{{0,64}}+\d)[\w+/-]{{16,512}}+",
+        rf"{_SECRET_LEAD}(?=[A-Za-z_+/-]{{0,64}}+\d)[\w+/-]{{16,}}+",
         lambda surface: F.regexp_replace(surface, f"^{_SECRET_LEAD}{{1,2}}", ""),
         _draw_token,
         _after_lead,
