@@ -57,16 +57,24 @@ def _signs(surface: Column) -> Column:
     return F.regexp_replace(surface, "[^0-9A-Z]", "")
 
 
-def _scrambled(template: Column, seed: Column, hexadecimal: Column | bool = False) -> Column:
+def _same_sound(letter: Column) -> Column:
+    """The vowels or the consonants of a small letter's script, whichever it is one of."""
+    options = []
+    for script, (vowels, consonants, other_vowels) in ALPHABETS.items():
+        options.append(F.when(F.contains(F.lit(vowels + other_vowels), letter), vowels))
+        options.append(F.when(letter.rlike(rf"\p{{Is{script}}}"), consonants))
+    return F.coalesce(*options, F.when(letter.rlike(r"\p{L}"), ALPHABETS["Latin"][1]))
+
+
+def _scrambled(
+    template: Column, seed: Column, letters_like: Callable[[Column], Column] = _same_sound
+) -> Column:
     """A drawn text with the template's digits, script, case, vowels and punctuation in place."""
 
     def redrawn(character: Column, place: Column) -> Column:
         small = F.lower(character)
-        options = F.when(small.between("0", "9"), "0123456789").when(F.lit(hexadecimal), "abcdef")
-        for script, (vowels, consonants, other_vowels) in ALPHABETS.items():
-            options = options.when(F.contains(F.lit(vowels + other_vowels), small), vowels)
-            options = options.when(small.rlike(rf"\p{{Is{script}}}"), consonants)
-        options = options.when(small.rlike(r"\p{L}"), ALPHABETS["Latin"][1]).otherwise(character)
+        digits = F.when(small.between("0", "9"), "0123456789")
+        options = F.coalesce(digits, letters_like(small), character)
         drawn = F.substr(options, F.pmod(F.xxhash64(seed, place), F.length(options)) + 1, F.lit(1))
         return F.when(small == character, drawn).otherwise(F.upper(drawn))
 
@@ -129,7 +137,8 @@ def _draw_ip(value: Column, seed: Column, attempt: Column) -> Column:
 
 
 def _draw_token(value: Column, seed: Column, _attempt: Column) -> Column:
-    return _scrambled(value, seed, hexadecimal=value.rlike(r"^\p{XDigit}+$"))
+    hexadecimal = _scrambled(value, seed, lambda _: F.lit("abcdef"))
+    return F.when(value.rlike(r"^\p{XDigit}++$"), hexadecimal).otherwise(_scrambled(value, seed))
 
 
 def _poured(surface: Column, surrogate: Column) -> Column:
@@ -191,7 +200,7 @@ _BY_FORM = {
             r"|\+\d(?:\)?[ .-]?\(?\d){9,13}"
         ),
         lambda surface: F.right(_signs(surface), F.lit(_PHONE_DIGITS)),
-        _draw_token,
+        lambda value, seed, _attempt: _scrambled(value, seed),
         _poured,
     ),
 }
