@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coachlake.llm.bpe import encode_documents, tokenizer_file
 from coachlake.llm.embedding_dedup import near_duplicate_vectors
-from coachlake.llm.frames import read_table, text_or_empty, word_count
+from coachlake.llm.frames import read_table, text_or_empty, use_small_batches, word_count
 from coachlake.llm.line_dedup import remove_repeated_runs
 from coachlake.llm.mixing import mix_sources
 from coachlake.llm.quality import fit_quality, score_quality
@@ -96,6 +96,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
+    use_small_batches(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return encode_documents(docs, tokenizer_file(VOCABULARY), decode=True).select(
         "doc_id",
