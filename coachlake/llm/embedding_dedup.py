@@ -74,9 +74,10 @@ def near_duplicate_vectors(
     found = stage(_traversed(trees, threshold, _summary, "a long, b long, links long"))
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     grouped = with_first_of_group(points.select("node", "first"), found.where("a <> b"))
-    results = points.drop("first").join(grouped.join(counts, "node", "left"), "node")
+    results = points.select(_digest(), "node", "weight")
+    results = results.join(grouped.join(counts, "node", "left"), "node")
     component = F.coalesce("first", "vec_id")
-    return lookup(rows, results, "point").select(
+    return lookup(rows.select("vec_id", _digest()), results, "digest").select(
         "vec_id",
         (or_zero("links") + or_zero(F.col("weight") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -104,6 +105,12 @@ def _usable_point() -> Column:
     return F.when(usable, F.struct("label", "embedding"))
 
 
+def _digest() -> Column:
+    """128 bits that stand for a `point`, so that results find their rows without the vectors."""
+    halves = (F.xxhash64(F.lit(seed), "point") for seed in (1, 2))
+    return F.when(F.isnotnull("point"), F.array(*halves)).alias("digest")
+
+
 def _distinct_points(rows: DataFrame) -> DataFrame:
     """Each usable `point` with its `weight` in rows, its `first` id and a `node` number."""
     merged = rows.groupBy("point").agg(F.count("*").alias("weight"), F.min("vec_id").alias("first"))
@@ -150,7 +157,7 @@ def _near_roots(trees: DataFrame, threshold: float) -> DataFrame:
 
 
 def _trees(points: DataFrame, tile_size: int) -> DataFrame:
-    vector = F.col("point.embedding").cast("array<double>")
+    vector = F.col("point.embedding")
     points = points.select(
         "point.label", F.size(vector).alias("dimensions"), vector.alias("vector"), "node", "weight"
     )
@@ -165,7 +172,8 @@ def _trees(points: DataFrame, tile_size: int) -> DataFrame:
 
 def _build_tree(tile: pa.Table) -> pa.Table:
     vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    tree = CoverTree.build(vectors, tile["node"].to_numpy(), tile["weight"].to_numpy())
+    nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
+    tree = CoverTree.build(vectors.astype(np.float64), nodes, weights)
     keys = {name: tile[name][:1] for name in [*_SPACE, "tile"]}
     root = {"centre": [tree.points[0]], "radius": tree.radius[:1], "tree": [tree.to_bytes()]}
     return pa.table(keys | root)
