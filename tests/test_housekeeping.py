@@ -1,11 +1,15 @@
 """Merging edits and accounts, deleting unreferenced rows and archiving history."""
 
+import json
 import random
+from collections import Counter
 from datetime import date
 
+import pyarrow.compute as pc
 import pytest
 
 from coachlake import Warehouse, open_database
+from coachlake.definitions import definition
 from coachlake.maintenance.accounts import merge_duplicate_clients
 from coachlake.maintenance.archive import archive_history
 from coachlake.maintenance.deletes import (
@@ -16,7 +20,16 @@ from coachlake.maintenance.deletes import (
 from coachlake.maintenance.merges import RECORD_TABLES, merge_record_updates
 from coachlake.model import TABLES
 from coachlake.session import TASK_ROWS
-from tests.support import in_order, request, rows, settings, sorted_rows, stop_at_commit
+from tests.support import (
+    connect,
+    in_order,
+    request,
+    rows,
+    settings,
+    sorted_rows,
+    stop_at_commit,
+    typed,
+)
 from tests.worked.notation import client, payment, session, slot, written
 
 NOON = "2026-01-01 12:00:00"
@@ -61,6 +74,38 @@ def test_edits_of_four_tables_are_merged_in_request_order(spark, database, targe
     assert refused == [(2, "missing_value"), (3, "no_row"), (4, "duplicate")]
 
 
+def test_two_weeks_of_sample_edits_end_as_if_applied_one_by_one(spark, business):
+    with connect(business) as duck:
+        duck.execute("CREATE TABLE weeks AS FROM write_request UNION ALL FROM followup_request")
+        duck.execute("CREATE OR REPLACE VIEW write_request AS FROM weeks WHERE verb = 'update'")
+        checked = duck.sql(f"FROM ({definition('checked_writes')}) ORDER BY issued_at, request_id")
+        updates = checked.to_arrow_table().to_pylist()
+        stored = {n: duck.sql(f"FROM {n}").to_arrow_table().to_pylist() for n in RECORD_TABLES}
+    result = merge_record_updates(spark, business).toArrow()
+
+    for name in RECORD_TABLES:
+        table, tallies = TABLES[name], Counter()
+        current = {row[table.key]: row for row in stored[name]}
+        for update in (u for u in updates if u["table_name"] == name and u[table.key] in current):
+            key, refused = update[table.key], update["fault"] is not None
+            texts, row = {} if refused else json.loads(update["payload"]), dict(current[key])
+            for column, kind in table.columns.items():
+                if update.get(column) is not None:
+                    row[column] = update[column]
+                elif column in texts and column not in update:
+                    row[column] = typed(texts[column], kind)
+            value = [row[column] for column in table.unique]
+            if value and None not in value:
+                others = (other for k, other in current.items() if k != key)
+                refused |= any(value == [other[c] for c in table.unique] for other in others)
+            tallies[key, refused] += 1
+            current[key] = current[key] if refused else row
+        columns = "row_id", *list(table.columns)[1:], "applied_requests", "refused_requests"
+        expected = [(*r.values(), tallies[k, False], tallies[k, True]) for k, r in current.items()]
+        found = result.filter(pc.field("table_name") == name)
+        assert sorted_rows(found, *columns) == in_order(expected)
+
+
 @pytest.mark.parametrize("task_rows", ["100000", "150"])
 def test_chains_of_post_edits_end_as_if_applied_one_by_one(spark, database, task_rows):
     draw = random.Random(1)
