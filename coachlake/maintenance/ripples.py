@@ -2,14 +2,16 @@
 
 When a decision is revised, the subjects that it takes and gives up have one holder more or less
 from then on, which may change later answers, and so on. Turns that share no subject cannot affect
-each other, so they fall into groups that are followed side by side, a bounded run in each task.
-This only improves a guess: the next pass checks every decision again.
+each other, so they fall into groups. Those with a revision are cut into bounded runs, which are
+followed side by side. Most runs are tiny, so a task streams through many in one call. This only
+improves a guess: the next pass checks every decision again.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,6 +26,8 @@ from coachlake.operators.staging import stage
 from coachlake.session import task_rows
 
 _DECISION = ["turn", "row", "taken", "given_up", "possible", "guessed", "effective"]
+_FORESEEN = ["turn", "row", "effective"]
+_DECISIONS_PER_BATCH = 10_000
 
 
 def chain_groups(decisions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -41,10 +45,10 @@ def chain_groups(decisions: DataFrame, answers: DataFrame) -> DataFrame:
 def knock_on_effects(decisions: DataFrame, answers: DataFrame, groups: DataFrame) -> DataFrame:
     """The `turn` and `row` of each decision that earlier revisions reach, and what is `likely`."""
 
-    # Defined in here so that it is shipped by value and executors need not import this package.
-    def follow(run: pa.Table) -> pa.Table:
-        surplus, reached = Counter(), []
-        for _, entries in groupby(run.sort_by("place").to_pylist(), itemgetter("turn")):
+    # Defined in here so that they are shipped by value and executors need not import this package.
+    def follow(run: Iterator[dict]) -> Iterator[dict]:
+        surplus = Counter()
+        for _, entries in groupby(run, itemgetter("turn")):
             entries = list(entries)
             asked = [entry for entry in entries if entry["subject"]]
             troubles = {
@@ -56,15 +60,31 @@ def knock_on_effects(decisions: DataFrame, answers: DataFrame, groups: DataFrame
             for decision in (entry for entry in entries if entry["possible"]):
                 if affected:
                     decision["effective"] = not failed and (decision["row"], NO_ROW) not in troubles
-                    reached.append(decision)
+                    yield decision
                 step = decision["effective"] - decision["guessed"]
                 surplus.update(dict.fromkeys(decision["taken"], step))
                 surplus.update(dict.fromkeys(decision["given_up"], -step))
-        return pa.Table.from_pylist(reached, run.select(["turn", "row", "effective"]).schema)
 
+    def follow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        entries = (entry for batch in chain([first], batches) for entry in batch.to_pylist())
+        runs = groupby(entries, itemgetter("group", "run"))
+        reached = (decision for _, run in runs for decision in follow(run))
+        while some := list(islice(reached, _DECISIONS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, first.select(_FORESEEN).schema)
+
+    def grouped(rows: DataFrame, members: DataFrame) -> DataFrame:
+        return lookup(rows.withColumn("node", F.xxhash64("turn")), members, "node", "inner")
+
+    unsettled = grouped(decisions.where("effective <> guessed"), groups).select("group").distinct()
     entries = union_all([decisions.select(_DECISION), answers.drop("trouble")])
-    grouped = lookup(entries.withColumn("node", F.xxhash64("turn")), groups, "node", "inner")
-    placed = ordered(grouped, ["group"], ["turn", "row", "subject"]).scan(place=position()).rows
-    runs = placed.withColumn("run", F.expr(f"place div {task_rows(answers.sparkSession)}"))
-    schema = placed.select("turn", "row", "effective").schema
-    return runs.groupBy("group", "run").applyInArrow(follow, schema).toDF("turn", "row", "likely")
+    entries = grouped(entries, lookup(groups, unsettled, "group", "semi"))
+    placed = ordered(entries, ["group"], ["turn", "row", "subject"]).scan(place=position()).rows
+    return (
+        placed.withColumn("run", F.expr(f"place div {task_rows(answers.sparkSession)}"))
+        .repartition("group", "run")
+        .sortWithinPartitions("group", "place")
+        .mapInArrow(follow_all, placed.select(_FORESEEN).schema)
+        .withColumnRenamed("effective", "likely")
+    )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachlake.model import CORE_TABLES, TABLES, OnDelete, Table, dependency_levels, enforced_keys
+from coachlake.model import CORE_TABLES, TABLES, OnDelete, Table, enforced_keys
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.staging import stage, stage_all
-from coachlake.quality.requests import raw, value
+from coachlake.quality.requests import carrier, raw, value
 from coachlake.session import concurrently
 from coachlake.sources.database import Database
 
@@ -17,38 +17,58 @@ def touched_rows(db: Database, requests: DataFrame) -> Database:
     """The keys and unique values of the rows that can decide one of these requests.
 
     They are the rows that a request names or refers to, the children of those it may delete, and
-    the rivals for a unique value. Each is found by a semi join of its table with a staged list of
-    typed values, so all other rows are dropped where they are read while the lists are short.
+    the rivals for a unique value. Each is found by a semi join of its table with staged, typed
+    values, so all other rows are dropped where they are read while those values are few.
     """
+    keys = dict.fromkeys(carrier(TABLES[name].key) for name in CORE_TABLES)
+    deletes = requests.where("verb = 'delete'").select("table_name", *keys)
+    mentioned, deletes = stage_all(requests.select(*keys), deletes)
     touched: dict[str, DataFrame] = {}
 
-    def narrowed(table: Table) -> DataFrame:
+    def narrowed(name: str) -> DataFrame:
+        table = TABLES[name]
         columns = [table.key, *(fk.column for fk in enforced_keys(table)), *table.unique]
-        rows = db[table.name].select(*dict.fromkeys(columns))
-        wanted = _wanted(table, rows, requests, touched)
-        lists = stage_all(*(values.distinct() for values in wanted))
+        rows = db[name].select(*dict.fromkeys(columns))
+        named = mentioned.select(raw(table.key).alias(table.key)).distinct()
+        lists = [named, *_doomed_parents(table, deletes, touched)]
+        if table.unique:
+            lists.append(_contested_values(table, rows.join(named, table.key, "semi"), requests))
         found = union_all(lookup(rows, values, values.columns, "semi") for values in lists)
         return stage(found.distinct())
 
-    for level in dependency_levels(CORE_TABLES):
-        touched.update(zip((t.name for t in level), concurrently(db.spark, narrowed, level)))
+    for depth in sorted(set(map(_cascade_depth, CORE_TABLES))):
+        names = [name for name in CORE_TABLES if _cascade_depth(name) == depth]
+        touched.update(zip(names, concurrently(db.spark, narrowed, names)))
     return Database(db.spark, [touched])
 
 
-def _wanted(
-    table: Table, rows: DataFrame, requests: DataFrame, parents: dict[str, DataFrame]
+def _is_cascaded(name: str) -> bool:
+    return any(fk.on_delete is OnDelete.CASCADE for fk in TABLES[name].foreign_keys)
+
+
+def _cascade_depth(name: str) -> int:
+    """How many tables above this one must be narrowed first, because deletes cascade to them."""
+    parents = [fk.parent for fk in enforced_keys(TABLES[name]) if _is_cascaded(fk.parent)]
+    return max((_cascade_depth(parent) + 1 for parent in parents), default=0)
+
+
+def _doomed_parents(
+    table: Table, deletes: DataFrame, touched: dict[str, DataFrame]
 ) -> list[DataFrame]:
-    """Lists of values, each under the name of the column in which it makes a row touched."""
-    named = requests.select(raw(table.key).alias(table.key))
-    wanted = [named]
+    """Lists of keys that may be deleted, each named after the column that refers to them."""
+    doomed = []
     for fk in enforced_keys(table):
-        parent = TABLES[fk.parent]
+        key = TABLES[fk.parent].key
         if fk.on_delete is not OnDelete.SET_NULL:
-            deletes = requests.where(f"verb = 'delete' AND table_name = '{parent.name}'")
-            wanted.append(deletes.select(raw(parent.key).alias(fk.column)))
-        if any(above.on_delete is OnDelete.CASCADE for above in parent.foreign_keys):
-            wanted.append(parents[parent.name].select(F.col(parent.key).alias(fk.column)))
-    for last in table.unique[-1:]:
-        claimed = requests.where(F.col("table_name") == table.name).select(value(table, last))
-        wanted.append(rows.join(named.distinct(), table.key, "semi").select(last).union(claimed))
-    return wanted
+            direct = deletes.where(F.col("table_name") == fk.parent)
+            doomed.append(direct.select(raw(key).alias(fk.column)).distinct())
+        if _is_cascaded(fk.parent):
+            doomed.append(touched[fk.parent].select(F.col(key).alias(fk.column)))
+    return doomed
+
+
+def _contested_values(table: Table, named: DataFrame, requests: DataFrame) -> DataFrame:
+    """What the named rows hold and the requests claim in the last column of the unique value."""
+    last = table.unique[-1]
+    claimed = requests.where(F.col("table_name") == table.name).select(value(table, last))
+    return stage(named.select(last).union(claimed).distinct())
