@@ -20,6 +20,8 @@ _SIGN = r"\p{Lu}\p{Ll}\p{M}\d"
 _START, _END = rf"(?<![{_SIGN}])", rf"(?![{_SIGN}])"
 _NAME = r"(?:O'|Ma?c)?\p{Lu}[\p{Ll}\p{M}]{1,30}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEX = r"\p{XDigit}"
+_HEXTET = rf"(?::{_HEX}{{1,4}}+)"
 _SECRET_LEAD = (
     r"(?:(?i:(?:api|access|secret)[_-]?key|password|secret|token)[\"']? ?[:=] ?[\"']?"
     r"|AKIA|gh[opsu]_|sk[_-]|xox[bp]-)"
@@ -136,9 +138,31 @@ def _draw_ip(value: Column, seed: Column, attempt: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
-def _draw_token(value: Column, seed: Column, _attempt: Column) -> Column:
+def _ipv6_groups(surface: Column) -> Column:
+    """All eight groups without their leading zeros. Null if there are more, or only a first."""
+    skipped = 8 - F.regexp_count(surface, F.lit(f"{_HEX}+"))
+    full = F.replace(F.lower(surface), F.lit("::"), F.repeat(F.lit(":"), skipped + 1))
+    groups = F.regexp_replace(full, ":0+", ":")
+    return F.when((skipped >= 0) & groups.rlike(_HEXTET), groups)
+
+
+def _draw_ipv6(value: Column, seed: Column, attempt: Column) -> Column:
+    """Zero groups stay, so that a surrogate can be shortened wherever its address was."""
+
+    def group(old: Column, place: Column) -> Column:
+        width = F.when(attempt < _ATTEMPTS_PER_FORM, F.length(old)).otherwise(4)
+        drawn = F.format_string("%x", 0x1000 + F.pmod(F.xxhash64(seed, place), F.lit(0xF000)))
+        return F.when((place == 0) | (old == ""), old).otherwise(F.left(drawn, width))
+
+    return F.array_join(F.transform(F.split(value, ":"), group), ":")
+
+
+def _draw_token(value: Column, seed: Column, attempt: Column) -> Column:
+    """A token that is mostly punctuation has few like it, so later attempts draw that too."""
+    loosened = F.regexp_replace(value, r"\p{Punct}", "0")
+    template = F.when(attempt < _ATTEMPTS_PER_FORM, value).otherwise(loosened)
     hexadecimal = _scrambled(value, seed, lambda _: F.lit("abcdef"))
-    return F.when(value.rlike(r"^\p{XDigit}++$"), hexadecimal).otherwise(_scrambled(value, seed))
+    return F.when(value.rlike(f"^{_HEX}++$"), hexadecimal).otherwise(_scrambled(template, seed))
 
 
 def _poured(surface: Column, surrogate: Column) -> Column:
@@ -157,6 +181,23 @@ def _cased(surface: Column, surrogate: Column) -> Column:
     return shouted.when(surface.rlike(r"^\p{Lu}"), F.initcap(surrogate)).otherwise(surrogate)
 
 
+def _hex_cased(surface: Column, surrogate: Column) -> Column:
+    return F.when(surface.rlike("[A-F]"), F.upper(surrogate)).otherwise(F.lower(surrogate))
+
+
+def _shortened(surface: Column, surrogate: Column) -> Column:
+    """The groups of an IPv6 surrogate with the surface's leading zeros and double colon."""
+    written, groups = F.split(surface, ":"), F.split(surrogate, ":")
+
+    def group(old: Column, place: Column) -> Column:
+        past_gap = F.array_position(written, "").between(1, place)
+        new = F.get(groups, F.when(past_gap, place + 8 - F.size(written)).otherwise(place))
+        padded = F.lpad(new, F.greatest(F.length(old), F.length(new)), "0")
+        return F.when(old == "", old).otherwise(padded)
+
+    return _hex_cased(surface, F.array_join(F.transform(written, group), ":"))
+
+
 def _after_lead(surface: Column, surrogate: Column) -> Column:
     return F.concat(F.left(surface, F.length(surface) - F.length(surrogate)), surrogate)
 
@@ -194,6 +235,22 @@ _BY_FORM = {
         _draw_ip,
         lambda _, surrogate: surrogate,
     ),
+    # Global, unique local and link-local addresses, whose first group sets them apart from code.
+    "ipv6": Kind(
+        rf"(?:[23]{_HEX}|[fF][c-eC-E]){_HEX}{{2}}"
+        rf"(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}+:{_HEXTET}{{1,6}}+)(?!\.\d)",
+        _ipv6_groups,
+        _draw_ipv6,
+        _shortened,
+    ),
+    # Exactly six pairs. With hyphens, they need a letter to be more than a list of numbers.
+    "mac": Kind(
+        rf"(?={_HEX}{{2}}[:-])(?<!\b{_HEX}{{2}}[:-])(?![\d-]{{17}})"
+        rf"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})(?![:-]{_HEX}{{2}}\b)",
+        lambda surface: _signs(F.upper(surface)),
+        lambda value, seed, _attempt: F.overlay(value, F.upper(F.left(seed, F.lit(10))), 3),
+        lambda surface, surrogate: _hex_cased(surface, _poured(F.upper(surface), surrogate)),
+    ),
     "phone": Kind(
         _number(
             r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"

@@ -21,9 +21,10 @@ _MAX_ATTEMPTS = 100
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """All rows, with surrogates in `text` and their `kind`, `start` (from 1), `length` as `spans`.
 
-    Email addresses, phone, card, account and social security numbers, IPv4 addresses, access tokens
-    and names of people are replaced. A surrogate keeps the format, case and script of its mention,
-    has valid check digits, and for a name keeps its gender. Numbers with wrong check digits stay.
+    Email, IPv4, IPv6 and MAC addresses, phone, card, account and social security numbers, access
+    tokens and names of people are replaced. A surrogate keeps the format, case and script of its
+    mention, has valid check digits, and for a name keeps its gender. Numbers with wrong check
+    digits stay.
 
     All mentions of an entity get the same surrogate throughout the corpus, and different entities
     get different ones. No surrogate is an entity of the corpus itself, except that listed given
