@@ -26,10 +26,12 @@ class CoverTree(NamedTuple):
 
     Node n covers the `size[n]` points from `start[n]` on, all within `radius[n]` of the first, its
     centre. Its `children[n]` children are numbered from `first_child[n]`. A leaf is one point and
-    counts as its own only child. `ids` and `weights` describe the points in the same order.
+    counts as its own only child. `vectors`, `ids` and `weights` are what the points were made from,
+    in the same order.
     """
 
     points: np.ndarray
+    vectors: np.ndarray
     ids: np.ndarray
     weights: np.ndarray
     start: np.ndarray
@@ -46,8 +48,7 @@ class CoverTree(NamedTuple):
         also that of its first child (nesting), every point is within the level's radius of its
         centre (covering), and the centres of siblings are further apart than that (separation).
         """
-        points = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        points = _directions(vectors)
         cosines = points @ points.T
         order, nodes = np.empty(len(points), np.intp), []
         queue = [(np.arange(len(points)), 0)]
@@ -62,7 +63,8 @@ class CoverTree(NamedTuple):
             for part in parts:
                 queue.append((part, start))
                 start += len(part)
-        return cls(points[order], ids[order], weights[order], *map(np.array, zip(*nodes)))
+        by_point = (values[order] for values in (points, vectors, ids, weights))
+        return cls(*by_point, *map(np.array, zip(*nodes)))
 
     def children_of(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.first_child[nodes], self.children[nodes])
@@ -71,15 +73,24 @@ class CoverTree(NamedTuple):
         return ranges(self.start[nodes], self.size[nodes])
 
     def to_bytes(self) -> bytes:
+        """All but the points, which follow from the vectors and are often twice their size."""
         buffer = io.BytesIO()
-        for array in self:
+        for array in self[1:]:
             np.save(buffer, array)
         return buffer.getvalue()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> CoverTree:
         buffer = io.BytesIO(data)
-        return cls(*(np.load(buffer) for _ in cls._fields))
+        vectors, *others = (np.load(buffer) for _ in cls._fields[1:])
+        return cls(_directions(vectors), vectors, *others)
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors in double precision. Scaling comes first, so that no square overflows."""
+    points = vectors.astype(np.float64)
+    points /= np.abs(points).max(axis=1, keepdims=True)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
 def _cover(cosines: np.ndarray, members: np.ndarray, radius: float) -> list[np.ndarray]:

@@ -74,7 +74,7 @@ def near_duplicate_vectors(
     found = stage(_traversed(trees, threshold, _summary, "a long, b long, links long"))
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     grouped = with_first_of_group(points.select("node", "first"), found.where("a <> b"))
-    results = points.select(_digest(), "node", "weight")
+    results = points.select("digest", "node", "weight")
     results = results.join(grouped.join(counts, "node", "left"), "node")
     component = F.coalesce("first", "vec_id")
     return lookup(rows.select("vec_id", _digest()), results, "digest").select(
@@ -112,10 +112,22 @@ def _digest() -> Column:
 
 
 def _distinct_points(rows: DataFrame) -> DataFrame:
-    """Each usable `point` with its `weight` in rows, its `first` id and a `node` number."""
+    """Each usable `vector` of a label with its `weight` in rows, `first` id and `node` number.
+
+    What later steps need to know of a vector is staged beside it, so that only the trees read it.
+    """
     merged = rows.groupBy("point").agg(F.count("*").alias("weight"), F.min("vec_id").alias("first"))
-    numbered = merged.withColumn("node", F.monotonically_increasing_id())
-    return stage(numbered.where(F.isnotnull("point")))
+    vector = F.col("point.embedding")
+    signs = F.transform(F.slice(vector, 1, 30), lambda value: (value > 0).cast("int"))
+    described = {
+        "label": F.col("point.label"),
+        "vector": vector,
+        "dimensions": F.size(vector),
+        "orthant": F.aggregate(signs, F.lit(0), lambda code, sign: 2 * code + sign),
+        "digest": _digest(),
+        "node": F.monotonically_increasing_id(),
+    }
+    return stage(merged.withColumns(described).where(F.isnotnull("point")).drop("point"))
 
 
 def _traversed(trees: DataFrame, threshold: float, report: _Report, schema: str) -> DataFrame:
@@ -157,14 +169,9 @@ def _near_roots(trees: DataFrame, threshold: float) -> DataFrame:
 
 
 def _trees(points: DataFrame, tile_size: int) -> DataFrame:
-    vector = F.col("point.embedding")
-    points = points.select(
-        "point.label", F.size(vector).alias("dimensions"), vector.alias("vector"), "node", "weight"
-    )
-    signs = F.transform(F.slice("vector", 1, 30), lambda value: (value > 0).cast("int"))
-    orthant = F.aggregate(signs, F.lit(0), lambda code, sign: 2 * code + sign)
-    laid_out = ordered(points, _SPACE, [orthant, "node"]).scan(rank=position()).rows
-    tiled = laid_out.withColumn("tile", F.expr(f"(rank - 1) div {tile_size}"))
+    laid_out = ordered(points.drop("digest", "first"), _SPACE, ["orthant", "node"], reread=True)
+    ranked = laid_out.scan(rank=position()).rows
+    tiled = ranked.withColumn("tile", F.expr(f"(rank - 1) div {tile_size}"))
     keys = tiled.select(*_SPACE, "tile")
     schema = f"{keys.schema.toDDL()}, centre array<double>, radius double, tree binary"
     return stage(tiled.groupBy(keys.columns).applyInArrow(_build_tree, schema))
@@ -173,7 +180,7 @@ def _trees(points: DataFrame, tile_size: int) -> DataFrame:
 def _build_tree(tile: pa.Table) -> pa.Table:
     vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
-    tree = CoverTree.build(vectors.astype(np.float64), nodes, weights)
+    tree = CoverTree.build(vectors, nodes, weights)
     keys = {name: tile[name][:1] for name in [*_SPACE, "tile"]}
     root = {"centre": [tree.points[0]], "radius": tree.radius[:1], "tree": [tree.to_bytes()]}
     return pa.table(keys | root)

@@ -44,6 +44,15 @@ def test_a_tight_cluster_is_linked_as_one_pair_of_nodes():
     assert [(list(a), list(b)) for a, b in linked_nodes(tree, tree, 0.93)] == [([0], [0])]
 
 
+def test_a_tree_travels_in_single_precision_and_comes_back_unchanged():
+    vectors = blobs(5, 500, 64).astype(np.float32)
+    tree = tree_of(vectors)
+    data = tree.to_bytes()
+    assert len(data) < 1.5 * vectors.nbytes
+    assert all(map(np.array_equal, CoverTree.from_bytes(data), tree))
+    assert np.array_equal(tree.points, tree_of(vectors.astype(np.float64)).points)
+
+
 def test_a_label_cut_into_many_tiles_matches_all_pairs(spark, as_if_large):
     vectors = blobs(4, 400, 4)
     vectors = np.concatenate([vectors, np.repeat(vectors[:10], 10, axis=0)])
