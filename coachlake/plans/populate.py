@@ -18,7 +18,7 @@ from coachlake.plans.publish import report_tables
 from coachlake.population import lists, recipes
 from coachlake.population.recipes import Recipe
 from coachlake.quality.stored import audit_constraints
-from coachlake.session import concurrently
+from coachlake.session import concurrently, with_measured_broadcasts
 from coachlake.sources.database import Database, Source, open_database
 from coachlake.sources.warehouse import Append, Replace, Target, Warehouse, open_target
 
@@ -49,7 +49,7 @@ def populate_database(
     table's `base_rows`, `backfilled_rows` and `violations`, counted from what was written.
     """
     given = open_database(spark, source or lists.starter_lists(spark, now.date()))
-    warehouse = open_target(spark, target, "database")
+    warehouse = open_target(with_measured_broadcasts(spark), target, "database")
     origin = given.fingerprint(["trainer", "discount"]) if source else "the starter lists"
     run = f"seed {seed} at {now} from {origin}"
     steps_done = _steps_done(warehouse, run)
@@ -62,9 +62,9 @@ def populate_database(
     ]
     for number, step in enumerate(steps, start=1):
         if number > steps_done:
-            changes = step(open_database(spark, warehouse))
+            changes = step(open_database(warehouse.spark, warehouse))
             warehouse.commit(*changes, progress={"populate": {"run": run, "steps": number}})
-    return _inventory(warehouse)
+    return _inventory(Warehouse(spark, warehouse.folder, warehouse.version))
 
 
 def _steps_done(warehouse: Warehouse, run: str) -> int:

@@ -102,10 +102,15 @@ def orphans(db: Database, table: Table, fk: ForeignKey, rows: DataFrame) -> Data
         rows.where(F.isnotnull(fk.column))
         .groupBy(F.col(fk.column).alias("key"))
         .agg(F.count("*").alias("row_count"))
-        .join(db[fk.parent].select(TABLES[fk.parent].key).toDF("key"), "key", "anti")
+        .join(parent_keys(db, TABLES[fk.parent]), "key", "anti")
         .select(
             *labels(table_name=table.name, rule=f"foreign_key:{fk.column}"),
             F.col("key").cast("string"),
             "row_count",
         )
     )
+
+
+def parent_keys(db: Database, parent: Table) -> DataFrame:
+    """Every stored `key` of a table, for a join that never takes them through the driver."""
+    return db[parent.name].select(parent.key).toDF("key").hint("merge")

@@ -18,6 +18,8 @@ TASK_ROWS = "spark.coachlake.taskRows"
 BLOCK_ROWS = "spark.coachlake.blockRows"
 
 _CONCURRENT_ACTIONS = 8
+_ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -37,6 +39,21 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_measured_broadcasts(spark: SparkSession) -> SparkSession:
+    """A copy of the session that holds the broadcast limit against measured rows, not file sizes.
+
+    Regular rows compress so well that millions pass for a small table, and the driver has to unpack
+    whatever is broadcast. The given session stays as it is.
+    """
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    limit = spark.conf.get(_MEASURED_BROADCAST, None) or spark.conf.get(_ESTIMATED_BROADCAST)
+    copy.conf.set(_MEASURED_BROADCAST, limit)
+    copy.conf.set(_ESTIMATED_BROADCAST, "-1")
+    return copy
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of a chain of dependent decisions that one task settles in one pass."""
     return int(spark.conf.get(TASK_ROWS, "100000"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from coachlake.catalog import jobs
 from coachlake.session import shared_folder
+from tests.support import rows
 
 JOBS = {name: job for name, job in jobs().items() if name != "score_cancellations"}
 WRITING = [name for name, job in JOBS.items() if "target" in inspect.signature(job).parameters]
@@ -101,3 +102,14 @@ def test_a_sorted_history_shuffles_and_sorts_its_rows_once(spark, business, eith
 
 def test_leaders_are_picked_before_the_shuffle(spark, business):
     assert "row_number(), 10, Partial" in plan_of(JOBS["top_clients_by_country"](spark, business))
+
+
+def test_populating_broadcasts_no_table_by_the_size_of_its_files(spark, database):
+    source, before = database(trainer=[(1,), (2,)], discount=[(1,)]), spark.conf.getAll
+    with written_frames() as frames:
+        inventory = JOBS["populate_database"](spark, source)
+    plans = "".join(map(plan_of, [*frames, inventory]))
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plans)
+    assert set(broadcast) == {"_bucket"}
+    assert ("client_profile", 200, 0, 0) in rows(inventory)
+    assert inventory.sparkSession is spark and spark.conf.getAll == before
