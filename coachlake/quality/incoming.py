@@ -21,6 +21,7 @@ from coachlake.quality.requests import (
     value,
     with_fields,
 )
+from coachlake.quality.stored import without_parent
 from coachlake.sources.database import Database, Source, open_database
 
 
@@ -111,7 +112,10 @@ def _tally(parts: list[DataFrame], *keys: str) -> DataFrame:
 
 
 def _missing_parents(db: Database, parent: Table) -> DataFrame:
-    """The children of one parent are counted by key, which partitions them for the join too."""
+    """The children of one parent are counted by key, which partitions them for the join too.
+
+    Only bare counts are sorted for that join. Names are added to the keys that it leaves over.
+    """
     children = children_of(parent.name)
     (column,) = {fk.column for _, fk in children}
     requests = deliveries(db, WRITES, [table.name for table, _ in children])
@@ -119,22 +123,23 @@ def _missing_parents(db: Database, parent: Table) -> DataFrame:
         once(requests.withColumn("key", raw(column)).dropna(subset="key"), "table_name", "key"),
         *(_origin(db[t.name], t, F.col(column).alias("key"), stored=True) for t, _ in children),
     ]
+    counts = [
+        F.count_if((F.col("table_name") == table.name) & origin).alias(f"{table.name}_{name}")
+        for table, _ in children
+        for name, origin in (("stored", F.col("stored")), ("requested", F.isnull("stored")))
+    ]
 
     def tally(table: Table) -> Column:
-        own = F.col("table_name") == table.name
         return F.struct(
             *labels(table_name=table.name, column_name=column),
             F.col("key").cast("string").alias("missing_key"),
-            F.count_if(own & F.col("stored")).alias("stored_rows"),
-            F.count_if(own & F.isnull("stored")).alias("request_rows"),
+            F.col(f"{table.name}_stored").alias("stored_rows"),
+            F.col(f"{table.name}_requested").alias("request_rows"),
         )
 
+    counted = union_all(holders).where("key IS NOT NULL").groupBy("key").agg(*counts)
     return (
-        union_all(holders)
-        .where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(F.array(*(tally(table) for table, _ in children)).alias("tallies"))
-        .join(db[parent.name].select(parent.key).toDF("key"), "key", "anti")
-        .select(F.inline("tallies"))
+        without_parent(db, parent, counted)
+        .select(F.inline(F.array(*(tally(table) for table, _ in children))))
         .where("stored_rows + request_rows > 0")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coachlake.functions.columns import any_of, labels
 from coachlake.model import BULK_TABLES, TABLES, ForeignKey, Table, enforced_keys
 from coachlake.operators.joins import union_all
+from coachlake.session import parallelism
 from coachlake.sources.database import Database, Source, open_database
 
 _EXAMPLES_IN_ERROR = 5
@@ -98,19 +99,30 @@ def repeated(
 
 def orphans(db: Database, table: Table, fk: ForeignKey, rows: DataFrame) -> DataFrame:
     """Non-null values of a foreign key that match no row of the parent table."""
-    return (
+    counts = (
         rows.where(F.isnotnull(fk.column))
         .groupBy(F.col(fk.column).alias("key"))
         .agg(F.count("*").alias("row_count"))
-        .join(parent_keys(db, TABLES[fk.parent]), "key", "anti")
-        .select(
-            *labels(table_name=table.name, rule=f"foreign_key:{fk.column}"),
-            F.col("key").cast("string"),
-            "row_count",
-        )
     )
+    return without_parent(db, TABLES[fk.parent], counts).select(
+        *labels(table_name=table.name, rule=f"foreign_key:{fk.column}"),
+        F.col("key").cast("string"),
+        "row_count",
+    )
+
+
+def without_parent(db: Database, parent: Table, counts: DataFrame) -> DataFrame:
+    """Those of the counts by `key` whose key no stored row of the parent has.
+
+    The parent's keys never go through the driver, and the counts are spread as widely as they are.
+    """
+    keys = _spread(db[parent.name].select(parent.key).toDF("parent_key"), "parent_key")
+    # An anti join may be moved ahead of the counting, which sends a hot key's rows to one task.
+    matched = counts.join(keys.hint("merge"), F.col("key") == F.col("parent_key"), "left")
+    return matched.where("parent_key IS NULL").drop("parent_key")
 
 
-def parent_keys(db: Database, parent: Table) -> DataFrame:
-    """Every stored `key` of a table, for a join that never takes them through the driver."""
-    return db[parent.name].select(parent.key).toDF("key").hint("merge")
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    # Bare keys compress so well that adaptive execution would put many millions into one task,
+    # unless their number of partitions is stated.
+    return rows.repartition(parallelism(rows.sparkSession), *keys)

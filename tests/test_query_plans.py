@@ -10,8 +10,8 @@ from unittest import mock
 from pyspark.sql import DataFrameWriter
 
 from coachlake.catalog import jobs
-from coachlake.session import shared_folder
-from tests.support import rows
+from coachlake.session import parallelism, shared_folder
+from tests.support import request, rows
 
 JOBS = {name: job for name, job in jobs().items() if name != "score_cancellations"}
 WRITING = [name for name, job in JOBS.items() if "target" in inspect.signature(job).parameters]
@@ -113,3 +113,17 @@ def test_populating_broadcasts_no_table_by_the_size_of_its_files(spark, database
     assert set(broadcast) == {"_bucket"}
     assert ("client_profile", 200, 0, 0) in rows(inventory)
     assert inventory.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_foreign_keys_are_sorted_as_bare_counts_in_unmerged_partitions(spark, database):
+    source = database(
+        trainer=[(1,)],
+        news=[(1, 1), (2, 7), (3, 7)],
+        write_request=[request(1, "insert", "news", trainer_id=7)] * 2,
+    )
+    missing = JOBS["check_foreign_keys"](spark, source)
+    assert missing.collect() == [("news", "trainer_id", "7", 2, 1)]
+    assert missing.rdd.getNumPartitions() >= parallelism(spark)
+    sorted_columns = re.findall(r"\) Sort\b.*\nInput .*?: (.*)", plan_of(missing))
+    assert any("news_stored" in columns for columns in sorted_columns)
+    assert not any("table_name" in columns for columns in sorted_columns)
