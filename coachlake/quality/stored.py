@@ -93,7 +93,8 @@ def repeated(
     if beside is not None:
         values = values.union(beside.select(*columns).join(values.distinct(), [*columns], "semi"))
     key = F.concat_ws("|", *columns).alias("key")
-    shared = values.groupBy(*columns).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    counts = _spread(values, *columns).groupBy(*columns).agg(F.count("*").alias("row_count"))
+    shared = counts.where("row_count > 1")
     return shared.select(*labels(table_name=table.name, rule=rule), key, "row_count")
 
 

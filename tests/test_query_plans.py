@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from coachlake.catalog import jobs
 from coachlake.session import parallelism, shared_folder
@@ -127,3 +128,13 @@ def test_foreign_keys_are_sorted_as_bare_counts_in_unmerged_partitions(spark, da
     sorted_columns = re.findall(r"\) Sort\b.*\nInput .*?: (.*)", plan_of(missing))
     assert any("news_stored" in columns for columns in sorted_columns)
     assert not any("table_name" in columns for columns in sorted_columns)
+
+
+def test_an_audit_counts_keys_in_unmerged_partitions(spark, database):
+    source = database(trainer=[(n % 200,) for n in range(400)])
+    findings = JOBS["audit_constraints"](spark, source).withColumn("task", F.spark_partition_id())
+    found = findings.collect()
+    assert sorted(row[:4] for row in found) == sorted(
+        ("trainer", "primary_key", str(n), 2) for n in range(200)
+    )
+    assert len({row.task for row in found}) == parallelism(spark)
