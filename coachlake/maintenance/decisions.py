@@ -35,7 +35,7 @@ from coachlake.maintenance.holdings import (
 )
 from coachlake.maintenance.ripples import chain_groups, knock_on_effects
 from coachlake.maintenance.touched import touched_rows
-from coachlake.operators.joins import lookup, union_all
+from coachlake.operators.joins import lookup, sift, sparse_lookup, union_all
 from coachlake.operators.ordered import following, latest, ordered, previous, running_sum
 from coachlake.operators.staging import stage, stage_all
 from coachlake.sources.database import Database
@@ -64,17 +64,21 @@ def find_troubles(db: Database, requests: DataFrame) -> DataFrame:
 
     # Questions about subjects that no contested row can hold are answered once and for all.
     at_stake = events.select(F.explode(F.array("row", ANCHOR, *PARENTS)).alias("subject"))
-    at_stake = at_stake.distinct().withColumn("at_stake", F.lit(True))
-    entries = lookup(union_all([opening, asked]), at_stake, "subject")
+    at_stake = stage(at_stake.distinct()).withColumn("at_stake", F.lit(True))
+    entries = sparse_lookup(union_all([opening, asked]), at_stake, "subject")
     varies = F.isnotnull("at_stake") | is_unique_value("subject")
-    certain = _one_per_row(_answer(entries.where(~varies)))
+    settled = entries.where(~varies & F.isnull("change")).drop("change")
+    settled = lookup(settled, opening.toDF("subject", "holders"), "subject")
+    certain = _one_per_row(settled.withColumn("trouble", _trouble()))
     return _fixed_point(events, *stage_all(entries.where(varies), certain))
 
 
 def with_troubles(rows: DataFrame, troubles: DataFrame) -> DataFrame:
     """Add each row's own `trouble`, and `failed`, which is null unless its statement fails."""
     failed = troubles.where(F.col("trouble") != NO_ROW).selectExpr("turn", "true AS failed")
-    return lookup(lookup(rows, troubles, ["turn", "row"]), failed.distinct(), "turn")
+    suspects, sound = sift(rows, troubles, "turn")
+    judged = lookup(lookup(suspects, troubles, ["turn", "row"]), failed.distinct(), "turn")
+    return union_all([judged, sound])
 
 
 def _fixed_point(events: DataFrame, uncertain: DataFrame, certain: DataFrame) -> DataFrame:
@@ -93,7 +97,8 @@ def _fixed_point(events: DataFrame, uncertain: DataFrame, certain: DataFrame) ->
 
         decisions = checked.where("possible AND turn IS NOT NULL")
         groups = groups or chain_groups(decisions, answers)
-        foreseen = lookup(checked, knock_on_effects(decisions, answers, groups), ["turn", "row"])
+        reached = stage(knock_on_effects(decisions, answers, groups))
+        foreseen = sparse_lookup(checked, reached, ["turn", "row"])
         foreseen = foreseen.withColumn("effective", F.coalesce("likely", "effective"))
         guess = stage(foreseen.select(guess.columns))
 
@@ -113,9 +118,9 @@ def _holders(stored: DataFrame, subjects: DataFrame) -> DataFrame:
 
 def _affected(stored: DataFrame, requested: DataFrame) -> DataFrame:
     """The stored rows that are named, and the anchored ones whose parent may be deleted."""
-    named = stored.join(requested.select("row").distinct(), "row", "semi")
+    named = sparse_lookup(stored, requested.select("row").distinct(), "row", "semi")
     doomed = requested.where("verb = 'delete'").select(pin_on("row").alias(ANCHOR)).distinct()
-    return named.unionByName(lookup(stored, doomed, ANCHOR, "semi")).distinct()
+    return named.unionByName(sparse_lookup(stored, doomed, ANCHOR, "semi")).distinct()
 
 
 def _contested(events: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -124,12 +129,13 @@ def _contested(events: DataFrame, subjects: DataFrame) -> DataFrame:
     stakes = events.select("row", F.explode(F.array(existence, ANCHOR, *PARENTS)).alias("subject"))
 
     def with_stake_in(contested: DataFrame) -> DataFrame:
-        return lookup(stakes.dropna(), contested, "subject", "semi").select("row").distinct()
+        return sparse_lookup(stakes.dropna(), contested, "subject", "semi").select("row").distinct()
 
-    direct = with_stake_in(subjects)
+    direct = stage(with_stake_in(subjects))
     pinning = with_stake_in(direct.where(is_anchored()).select(pin_on("row").alias("subject")))
     valued = events.where(any_of(map(F.isnotnull, VALUES))).select("row")
-    return lookup(events, union_all([direct, pinning, valued]).distinct(), "row", "semi")
+    contested = stage(union_all([direct, pinning, valued]).distinct())
+    return sparse_lookup(events, contested, "row", "semi")
 
 
 def _histories(events: DataFrame) -> DataFrame:
@@ -208,10 +214,14 @@ def _answer(entries: DataFrame) -> DataFrame:
         .rows.where("change IS NULL")
         .withColumn("holders", F.col("holders") + claimed_twice.cast("int"))
         .select("turn", "row", "subject", "holders", "if_held", "if_free")
-        .withColumn("trouble", F.expr("if(holders > 0, if_held, if_free)"))
+        .withColumn("trouble", _trouble())
     )
 
 
+def _trouble() -> Column:
+    return F.expr("if(holders > 0, if_held, if_free)")
+
+
 def _one_per_row(answers: DataFrame) -> DataFrame:
     first = F.min_by("trouble", F.array_position(F.lit(_TROUBLES), F.col("trouble")))
     return answers.dropna(subset="trouble").groupBy("turn", "row").agg(first.alias("trouble"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,17 +146,19 @@ def delete_rows(db: Database, name: str, keys: DataFrame) -> Deletion:
     return Deletion(tables, deleted, _described(table, blockers))
 
 
-def children_after_delete(db: Database, table: Table, keys: DataFrame) -> dict[str, DataFrame]:
+def children_after_delete(
+    db: Database, table: Table, keys: DataFrame, join: Callable[..., DataFrame] = lookup
+) -> dict[str, DataFrame]:
     """The other tables that change, by cascade or by detaching, when these keys are deleted."""
     changed = {}
     for child, fk in children_of(table.name):
         gone = keys.toDF(fk.column)
         if fk.on_delete is OnDelete.CASCADE:
-            changed[child.name] = lookup(db[child.name], gone, fk.column, "anti")
-            dropped = lookup(db[child.name], gone, fk.column, "semi").select(child.key)
-            changed |= children_after_delete(db, child, dropped)
+            changed[child.name] = join(db[child.name], gone, fk.column, "anti")
+            dropped = join(db[child.name], gone, fk.column, "semi").select(child.key)
+            changed |= children_after_delete(db, child, dropped, join)
         elif fk.on_delete is OnDelete.SET_NULL:
-            marked = lookup(db[child.name], gone.withColumn("gone", F.lit(True)), fk.column)
+            marked = join(db[child.name], gone.withColumn("gone", F.lit(True)), fk.column)
             parent = F.when(F.isnull("gone"), F.col(fk.column))
             changed[child.name] = marked.withColumn(fk.column, parent).drop("gone")
     return changed

@@ -12,7 +12,7 @@ from coachlake.maintenance.holdings import row_subject
 from coachlake.maintenance.intake import Intake
 from coachlake.maintenance.merges import APPLIED, apply_patches, patches
 from coachlake.model import CORE_TABLES, TABLES, Table
-from coachlake.operators.joins import lookup
+from coachlake.operators.joins import lookup, sift, sparse_lookup
 from coachlake.operators.staging import cleans_up, stage
 from coachlake.quality.requests import (
     REQUEST_ORDER,
@@ -58,14 +58,16 @@ def replay_all_requests(spark: SparkSession, source: Source, target: Target = No
 
 def _queue(intake: Intake) -> DataFrame:
     """Each request with its own `fault`, its `row`, and its statement's `turn` and `spoiled`."""
-    requests = stage(intake.undecided(intake.db["write_request"]).distinct())
-    keyed = with_fields(with_new_ids(intake.db, requests, SERIAL_TABLES, F.col("verb") == "insert"))
+    requests = with_fields(intake.undecided(intake.db["write_request"]).distinct())
     fault = F.coalesce(rights_fault(), own_fault(CORE_TABLES))
-    requests = stage(keyed.withColumns({"fault": fault, "row": by_table(CORE_TABLES, _row_named)}))
+    # The `fields` repeat the payload, so they are parsed again after the last shuffle.
+    requests = stage(requests.withColumn("fault", fault).drop("fields"))
     statements = requests.groupBy(_STATEMENT).agg(
         F.min(F.struct(*REQUEST_ORDER)).alias("turn"), (F.count("fault") > 0).alias("spoiled")
     )
-    return lookup(requests, stage(statements), _STATEMENT)
+    keyed = with_new_ids(intake.db, requests, SERIAL_TABLES, F.col("verb") == "insert")
+    queued = with_fields(lookup(keyed, stage(statements), _STATEMENT))
+    return stage(queued.withColumn("row", by_table(CORE_TABLES, _row_named)))
 
 
 def _row_named(table: Table) -> Column:
@@ -81,7 +83,7 @@ def _new_state(db: Database, applied: DataFrame) -> dict[str, DataFrame]:
         own = applied.where(F.col("table_name") == name)
         tables[name], deleted[name] = _edited(TABLES[name], db[name], own)
     for name, keys in deleted.items():
-        tables |= children_after_delete(db.with_tables(**tables), TABLES[name], keys)
+        tables |= children_after_delete(db.with_tables(**tables), TABLES[name], keys, sparse_lookup)
     return tables
 
 
@@ -91,8 +93,11 @@ def _edited(table: Table, stored: DataFrame, applied: DataFrame) -> tuple[DataFr
     if table.serial:
         applied = applied.withColumn(key, F.coalesce("new_id", key))
     deletes = applied.where("verb = 'delete'").groupBy(key).agg(F.max("turn").alias("deleted"))
-    edits = lookup(applied, deletes, key).where("deleted IS NULL OR turn > deleted")
+    edits = sparse_lookup(applied, deletes, key).where("deleted IS NULL OR turn > deleted")
     gone = deletes.select(key).toDF(table.key)
     created = edits.where("verb = 'insert'").select(key).toDF(table.key)
-    kept = stored.join(gone, table.key, "anti")
-    return apply_patches(table, kept, patches(table, edits), created), gone
+    named = applied.where("new_id IS NULL").select(key).toDF(table.key)
+    candidates, untouched = sift(stored, named, table.key)
+    kept = candidates.join(gone, table.key, "anti")
+    edited = apply_patches(table, kept, patches(table, edits), created)
+    return edited.union(untouched.select(edited.columns)), gone

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachlake.model import CORE_TABLES, TABLES, OnDelete, Table, enforced_keys
-from coachlake.operators.joins import lookup, union_all
+from coachlake.operators.joins import sparse_lookup, union_all
 from coachlake.operators.staging import stage, stage_all
 from coachlake.quality.requests import carrier, raw, value
 from coachlake.session import concurrently
@@ -18,7 +18,7 @@ def touched_rows(db: Database, requests: DataFrame) -> Database:
 
     They are the rows that a request names or refers to, the children of those it may delete, and
     the rivals for a unique value. Each is found by a semi join of its table with staged, typed
-    values, so all other rows are dropped where they are read while those values are few.
+    values, and nearly all other rows are dropped where they are read.
     """
     keys = dict.fromkeys(carrier(TABLES[name].key) for name in CORE_TABLES)
     deletes = requests.where("verb = 'delete'").select("table_name", *keys)
@@ -33,7 +33,7 @@ def touched_rows(db: Database, requests: DataFrame) -> Database:
         lists = [named, *_doomed_parents(table, deletes, touched)]
         if table.unique:
             lists.append(_contested_values(table, rows.join(named, table.key, "semi"), requests))
-        found = union_all(lookup(rows, values, values.columns, "semi") for values in lists)
+        found = union_all(sparse_lookup(rows, values, values.columns, "semi") for values in lists)
         return stage(found.distinct())
 
     for depth in sorted(set(map(_cascade_depth, CORE_TABLES))):

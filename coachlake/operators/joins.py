@@ -13,6 +13,9 @@ from coachlake.session import parallelism
 _SALTS_PER_TASK = 8
 _SAMPLES_PER_SALT = 16
 _MAX_HOT_KEYS = 64
+# A full Bloom filter has this many rows of so many 64-bit words, which is under 8 MB in memory.
+_FILTER_ROWS, _FILTER_WORDS = 45_000, 16
+_FILTER_BITS_PER_KEY = 3
 
 
 def lookup(
@@ -40,6 +43,39 @@ def lookup(
     return rows.join(table.withColumnsRenamed(hidden), same, how).drop(*hidden.values())
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A `lookup` in which few rows find a match. The others are not shuffled; see `sift`."""
+    candidates, others = sift(rows, table, on)
+    joined = lookup(candidates, table, on, how)
+    return joined if how in ("inner", "semi") else union_all([joined, others])
+
+
+def sift(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those that may match `table` and those that cannot.
+
+    The table's keys are folded into a Bloom filter of bounded size, so it is safe to broadcast
+    however many they are. Many millions only let more rows pass for candidates. Each part reads
+    both inputs, so they are best staged.
+    """
+    keys, kinds = [on] if isinstance(on, str) else list(on), dict(rows.dtypes)
+    code = F.xxhash64(*(F.col(key).cast(kinds[key]) for key in keys))
+    line = F.shiftrightunsigned(code, 32) % _FILTER_ROWS
+    word = F.pmod(F.shiftright(code, 24), _FILTER_WORDS).cast("int")
+    places = (F.pmod(F.shiftright(code, 6 * n), 64) for n in range(_FILTER_BITS_PER_KEY))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), n.cast("int")) for n in places)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), ones)
+
+    filled = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    marks = filled.select(line, word, bits).toDF("_line", "_word", "_bits")
+    words = ", ".join(f"bit_or(if(_word = {n}, _bits, 0))" for n in range(_FILTER_WORDS))
+    bloom = marks.groupBy("_line").agg(F.expr(f"array({words}) AS _words"))
+    probed = rows.join(F.broadcast(bloom), line == F.col("_line"), "left")
+    passes = F.equal_null(F.get("_words", word).bitwiseAND(bits), bits)
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
 class HotKeys:
     """The most frequent values of a `key` in a table, found in one sample, for salted lookups.
 

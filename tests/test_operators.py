@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from coachlake.operators.components import connected_components
-from coachlake.operators.joins import HotKeys, lookup
+from coachlake.operators.joins import HotKeys, lookup, sift, sparse_lookup
 from coachlake.operators.periods import least_in_force
 from tests.support import frame_of, rows, settings, sorted_rows
 
@@ -81,3 +81,19 @@ def test_salting_spreads_a_hot_key_far_below_the_skew_threshold(spark, as_if_lar
         )
         sizes, right = zip(*rows(tasks, "size", "right"))
     assert sum(sizes) == 60_000 and sum(right) == 53_333 and max(sizes) < 60_000 / 5
+
+
+def test_sifting_keeps_every_match_and_few_other_rows(spark):
+    numbers = spark.range(200_000)
+    wanted = spark.range(0, 200_000, 10).select(F.col("id").cast("int"))
+    candidates, others = sift(numbers, wanted, "id")
+    assert others.where("id % 10 = 0").isEmpty() and candidates.count() < 21_000
+    assert sorted_rows(candidates.union(others)) == rows(numbers)
+
+
+def test_a_sparse_lookup_gives_the_rows_of_a_plain_one(spark):
+    many = frame_of(spark, [("a", 1), ("a", 1), ("a", 2), (None, 1), ("b", None)], "name", "n")
+    table = frame_of(spark, [("a", 1, "x"), (None, 1, "y"), ("c", 3, "z")], "name", "n", "value")
+    for how in ("left", "inner", "semi", "anti"):
+        expected = sorted_rows(lookup(many, table, ["name", "n"], how))
+        assert sorted_rows(sparse_lookup(many, table, ["name", "n"], how)) == expected

@@ -1,8 +1,12 @@
 """The set-based replay against running the statements one by one in plain Python."""
 
+from pyspark.sql import functions as F
+
 from coachlake import Warehouse, open_database
+from coachlake.maintenance.batches import conform
 from coachlake.maintenance.replay import replay_all_requests
 from coachlake.maintenance.touched import touched_rows
+from coachlake.model import TABLES
 from coachlake.quality.requests import with_fields
 from tests.serial import SerialDatabase
 from tests.support import in_order, request, rows, sorted_rows
@@ -101,3 +105,28 @@ def test_only_rows_that_can_decide_a_request_are_looked_at(spark, database):
     first_rows = ["trainer", "schedule_trainer", "schedule_client", "training_session"]
     expected = dict.fromkeys(first_rows, [1])
     assert {name: found for name, found in keys.items() if found} == expected | {"news": [1, 2]}
+
+
+def test_rows_that_no_request_touches_are_not_shuffled(spark, database, target, as_if_large):
+    def shuffled_bytes() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty(60_000)
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    day, count = "2026-01-05", 1_000_000
+    folder = database(
+        schedule_trainer=[(1, 1, day, day, day)],
+        write_request=[
+            request(1, "delete", "schedule_trainer", schedule_id=1),
+            request(2, "update", "schedule_client", slot_id=2, status="Confirmed"),
+        ],
+    )
+    bookings = spark.range(count).toDF("slot_id").withColumn("schedule_id", F.col("slot_id"))
+    source = [folder, {"schedule_client": conform(bookings, TABLES["schedule_client"])}]
+    before = shuffled_bytes()
+    outcomes = rows(replay_all_requests(spark, source, target), "outcome")
+    assert shuffled_bytes() - before < count
+    written = Warehouse(spark, target)["schedule_client"]
+    assert outcomes == [("applied",)] * 2 and written.count() == count - 1
+    edited = written.where("status IS DISTINCT FROM 'Pending'")
+    assert rows(edited, "slot_id", "status") == [(2, "Confirmed")]
