@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coachlake.functions.columns import or_zero
 from coachlake.functions.parsing import cast_or_fail
 from coachlake.model import TABLES, Table
+from coachlake.operators.joins import union_all
 from coachlake.operators.ordered import ordered, position
 from coachlake.quality.stored import refuse, violations
+from coachlake.session import concurrently
 from coachlake.sources.database import Database, open_database
-from coachlake.sources.warehouse import Append, Warehouse
+from coachlake.sources.warehouse import Append, Warehouse, Written
 
 
 def append_batch(
@@ -59,7 +62,23 @@ def conform(batch: DataFrame, table: Table) -> DataFrame:
     return batch.select(*(fitted(name).alias(name) for name in table.columns))
 
 
-def checked(db: Database, change: Append) -> Append:
-    """The same append, which now comes into view only if its rows break no rule."""
+def checked(db: Database, change: Append, report: Callable[[DataFrame], None] = refuse) -> Append:
+    """The same append, which now reports the rules that its rows break, by default by raising."""
     table = TABLES[change.name]
-    return replace(change, check=lambda rows: refuse(violations(db, table, rows, db[table.name])))
+    return replace(change, check=lambda rows: report(violations(db, table, rows, db[table.name])))
+
+
+def write_checked(db: Database, warehouse: Warehouse, changes: Sequence[Append]) -> list[Written]:
+    """Write appends to different tables, ready to be committed, and raise if a row breaks a rule.
+
+    One query checks them all, so the keys of a parent that they share are read and shuffled once.
+    """
+    findings: list[DataFrame] = []
+
+    def write(change: Append) -> Written:
+        listing = checked(db, change, findings.append).write_to(warehouse)
+        return Written(change.name, StructType.fromJson(listing.schema), listing.folders)
+
+    written = concurrently(db.spark, write, changes)
+    refuse(union_all(findings))
+    return written

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coachlake.defaults import NOW, SEED
 from coachlake.functions.columns import labels, or_zero
-from coachlake.maintenance.batches import checked, conform
+from coachlake.maintenance.batches import conform, write_checked
 from coachlake.model import TABLES
 from coachlake.operators.joins import union_all
 from coachlake.operators.staging import cleans_up
@@ -20,7 +20,7 @@ from coachlake.population.recipes import Recipe
 from coachlake.quality.stored import audit_constraints
 from coachlake.session import concurrently, with_measured_broadcasts
 from coachlake.sources.database import Database, Source, open_database
-from coachlake.sources.warehouse import Append, Replace, Target, Warehouse, open_target
+from coachlake.sources.warehouse import Append, Replace, Target, Warehouse, Written, open_target
 
 # The recipes of a wave read only what earlier waves wrote, so they run side by side.
 _WAVES = (
@@ -56,8 +56,8 @@ def populate_database(
     warehouse.create({name: table.schema for name, table in TABLES.items()})
 
     steps = [
-        partial(_copy_lists, given),
-        *(partial(_draw, wave, seed, now) for wave in _WAVES),
+        partial(_copy_lists, warehouse, given),
+        *(partial(_draw, warehouse, wave, seed, now) for wave in _WAVES),
         _reports,
     ]
     for number, step in enumerate(steps, start=1):
@@ -76,17 +76,20 @@ def _steps_done(warehouse: Warehouse, run: str) -> int:
     return 0
 
 
-def _copy_lists(given: Database, db: Database) -> list[Append]:
+def _copy_lists(warehouse: Warehouse, given: Database, db: Database) -> list[Written]:
     given = given.with_tables(country=lists.countries(db.spark))
     names = ("country", "trainer", "discount")
-    return [checked(db, Append(name, conform(given[name], TABLES[name]))) for name in names]
+    batches = [Append(name, conform(given[name], TABLES[name])) for name in names]
+    return write_checked(db, warehouse, batches)
 
 
-def _draw(wave: tuple[Recipe, ...], seed: int, now: datetime, db: Database) -> list[Append]:
+def _draw(
+    warehouse: Warehouse, wave: tuple[Recipe, ...], seed: int, now: datetime, db: Database
+) -> list[Written]:
     def batch(recipe: Recipe) -> Append:
-        return checked(db, Append(recipe.table, recipe.keyed(db, recipe.rows(db, seed, now))))
+        return Append(recipe.table, recipe.keyed(db, recipe.rows(db, seed, now)))
 
-    return concurrently(db.spark, batch, wave)
+    return write_checked(db, warehouse, concurrently(db.spark, batch, wave))
 
 
 def _reports(db: Database) -> list[Replace]:

@@ -162,6 +162,7 @@ def assign_reviews(
     return _create_numbered(spark, target, recipes.NEW_REVIEWS, drawn, "review_no")
 
 
+@cleans_up
 def generate_payments(
     spark: SparkSession,
     source: Source,

@@ -220,8 +220,9 @@ def new_reviews(db: Database, seed: str, now: datetime) -> DataFrame:
 def new_payments(db: Database, seed: str, now: datetime) -> DataFrame:
     """A sample of all pairs of a stored client's package and a discount."""
     packages = db["training_package"].select("package_id", "client_phone")
+    owned = stage(packages.join(clients(db), "client_phone", "semi"))
     pairs = sample_pairs(
-        RandomOrder(packages.join(clients(db), "client_phone", "semi"), ["package_id"], seed),
+        RandomOrder(owned, ["package_id"], seed),
         RandomOrder(db["discount"].select("discount_id"), ["discount_id"], seed),
         _per_hundred(PAYMENTS, db["client_profile"].count()),
         seed,

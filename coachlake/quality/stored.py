@@ -62,7 +62,8 @@ def violations(
 
 def refuse(findings: DataFrame) -> None:
     """Raise if there is any finding."""
-    examples = findings.take(_EXAMPLES_IN_ERROR)
+    # Without an order, Spark would search the partitions in several jobs, and mostly find nothing.
+    examples = findings.orderBy("table_name", "rule", "key").take(_EXAMPLES_IN_ERROR)
     if examples:
         described = (f"{f.table_name} breaks {f.rule} at {f.key}" for f in examples)
         raise RuleViolation("; ".join(described))
@@ -89,7 +90,7 @@ def repeated(
     beside: DataFrame | None = None,
 ) -> DataFrame:
     """Values of these columns that several rows share. A null never conflicts."""
-    values = rows.select(*columns).dropna()
+    values = _filled(rows, *columns)
     if beside is not None:
         values = values.union(beside.select(*columns).join(values.distinct(), [*columns], "semi"))
     key = F.concat_ws("|", *columns).alias("key")
@@ -117,12 +118,17 @@ def without_parent(db: Database, parent: Table, counts: DataFrame) -> DataFrame:
 
     The parent's keys never go through the driver, and the counts are spread as widely as they are.
     """
-    keys = _spread(db[parent.name].select(parent.key).toDF("parent_key"), "parent_key")
+    keys = _spread(_filled(db[parent.name], parent.key), parent.key).toDF("parent_key")
     # An anti join may be moved ahead of the counting, which sends a hot key's rows to one task.
     matched = counts.join(keys.hint("merge"), F.col("key") == F.col("parent_key"), "left")
     return matched.where("parent_key IS NULL").drop("parent_key")
 
 
+def _filled(rows: DataFrame, *keys: str) -> DataFrame:
+    # Checks that pick a table's keys in the very same way share one scan and shuffle of them.
+    return rows.select(*keys).where(~any_of(map(F.isnull, keys)))
+
+
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     # Bare keys compress so well that adaptive execution would put many millions into one task,
     # unless their number of partitions is stated.

@@ -7,7 +7,7 @@ import pytest
 
 from coachlake import Warehouse, open_database
 from coachlake.maintenance.appends import append_reviews, append_unique_news, validated_append
-from coachlake.maintenance.batches import append_batch
+from coachlake.maintenance.batches import append_batch, write_checked
 from coachlake.maintenance.deletes import (
     delete_rows,
     delete_slots_cascade,
@@ -15,7 +15,9 @@ from coachlake.maintenance.deletes import (
     erase_clients,
 )
 from coachlake.maintenance.merges import merge_payment_updates, upsert_clients
+from coachlake.model import TABLES
 from coachlake.quality.stored import RuleViolation, audit_constraints
+from coachlake.sources.warehouse import Append
 from tests.support import request, rows, sorted_rows, stop_at_commit
 
 DAY = "2026-01-05"
@@ -70,6 +72,35 @@ def test_a_dataframe_batch_is_cast_defaulted_keyed_and_checked(spark, target):
     assert stored == [(1, date(2026, 1, 5), True), (2, date(2026, 1, 5), True)]
 
 
+def test_batches_checked_together_are_refused_together(spark, database, target):
+    warehouse = Warehouse(spark, target)
+    warehouse.create({name: table.schema for name, table in TABLES.items()})
+
+    def append(**tables):
+        given = open_database(spark, database(**tables))
+        batches = [Append(name, given[name]) for name in tables]
+        warehouse.commit(*write_checked(open_database(spark, warehouse), warehouse, batches))
+
+    append(client_profile=[client("a")], trainer=[])
+    append(progress=[(1, "a"), (2, None)])
+    with pytest.raises(RuleViolation) as refusal:
+        append(
+            progress=[(2, "a"), (3, "b")],
+            training_package=[(1, "a"), (1, "a"), (None, "a")],
+            review=[("a",)],
+        )
+    assert str(refusal.value).split("; ") == [
+        "progress breaks foreign_key:client_phone at b",
+        "progress breaks primary_key at 2",
+        "training_package breaks not_null:package_id at None",
+        "training_package breaks primary_key at 1",
+    ]
+    append(progress=[(3, "a")])
+    stored = Warehouse(spark, target)
+    assert sorted_rows(stored["progress"], "progress_id") == [(1,), (2,), (3,)]
+    assert stored["review"].isEmpty() and stored["training_package"].isEmpty()
+
+
 def test_batches_are_appended_whole_and_only_once(spark, database, target):
     inserts = [
         request(1, "insert", "training_session", duration="47.125"),

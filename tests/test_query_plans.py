@@ -11,12 +11,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coachlake.catalog import jobs
+from coachlake.quality.stored import refuse
 from coachlake.session import parallelism, shared_folder
-from tests.support import request, rows
+from tests.support import request, rows, settings
 
 JOBS = {name: job for name, job in jobs().items() if name != "score_cancellations"}
 WRITING = [name for name, job in JOBS.items() if "target" in inspect.signature(job).parameters]
 FORBIDDEN = "Cartesian|NestedLoopJoin|BatchEvalPython"
+# Without adaptive execution, a plan shows which shuffles it shares before it has run.
+STATIC_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
 
 def plan_of(frame, mode: str = "formatted") -> str:
@@ -24,6 +27,11 @@ def plan_of(frame, mode: str = "formatted") -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, mode)
 
 
+def scans_of(frame, column: str) -> int:
+    """The number of scans in the plan that read just this column."""
+    return len(re.findall(rf"FileScan parquet \[{column}#\w+\]", plan_of(frame, "simple")))
+
+
 @contextmanager
 def written_frames():
     """Gathers everything that is staged or written inside."""
@@ -138,3 +146,29 @@ def test_an_audit_counts_keys_in_unmerged_partitions(spark, database):
         ("trainer", "primary_key", str(n), 2) for n in range(200)
     )
     assert len({row.task for row in found}) == parallelism(spark)
+
+
+def test_an_audit_reads_keys_once_for_repeats_and_for_references(spark, database):
+    with settings(spark, STATIC_PLANS):
+        assert scans_of(JOBS["audit_constraints"](spark, database()), "phone") == 1
+
+
+def test_populating_reads_the_clients_keys_once_per_wave_of_batches(spark, database):
+    source = database(trainer=[(1,)], discount=[(1,)])
+    noting = mock.patch("coachlake.maintenance.batches.refuse", wraps=refuse)
+    with settings(spark, STATIC_PLANS), noting as checks:
+        JOBS["populate_database"](spark, source)
+    assert [scans_of(*call.args, "phone") for call in checks.call_args_list] == [0, 1, 1, 1, 1, 1]
+
+
+def test_drawing_payments_matches_packages_with_their_owners_once(spark, database):
+    source = database(
+        client_profile=[("a",), ("a",), (None,)],
+        training_package=[(1, "a"), (2, None), (3, "unknown")],
+        discount=[(7,)],
+    )
+    with written_frames() as frames:
+        payments = JOBS["generate_payments"](spark, source)
+    assert rows(payments, "client_phone", "package_id", "discount_id") == [("a", 1, 7)]
+    joining = [set(frame.columns) for frame in frames if "LeftSemi" in plan_of(frame)]
+    assert joining == [{"package_id", "client_phone"}]
