archive_history: read only the states a step needs

Symptom: Archiving read each staged table in full for its live rows, for its archived rows and for every table that it holds.
Evidence: For 5,868,836 stored rows it read 38,371,565 and shuffled 322 MB, at 854 CPU seconds a GB. Current sessions were joined and staged twice, and the date filter never reached the slot files.
Fix: Staged rows lie in a folder per state, written without a sort in a copy of the session. Only old sessions meet the live packages, only held rows are matched with slots, and the date filter is pushed down.
Effect: at 1 GB of input CPU 772 -> 728 s, shuffle 3.26 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.58 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 303 -> 268 MB; at 6 GB of input CPU 3331 -> 2760 s, shuffle 19.81 -> 17.03 GB, spill 0.30 -> 0.00 GB, read 24.25 -> 15.72 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 839 -> 673 MB; with hot keys, at 1 GB of input CPU 790 -> 761 s, shuffle 3.19 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.54 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -13,11 +13,14 @@ from coachlake.functions.times import day_of
 from coachlake.model import TABLES
 from coachlake.operators.joins import lookup, union_all
 from coachlake.operators.staging import cleans_up, stage
+from coachlake.session import with_unsorted_writes, writes_unsorted
 from coachlake.sources.database import Database, Source, open_database
 from coachlake.sources.warehouse import Append, Replace, Target, Warehouse, open_target
 
 _STATES = "archive_states"
 _LIVE = "state <> 'archived'"
+_HELD = "state = 'held'"
+_NUMBER_OF_STATES = 3
 
 
 @cleans_up
@@ -33,6 +36,7 @@ def archive_history(
 
     Returns every row's `state`: `current`, `held` or `archived`.
     """
+    caller, spark = spark, with_unsorted_writes(spark, _NUMBER_OF_STATES)
     db, warehouse = open_database(spark, source), open_target(spark, target, "archive")
     changes, states = [], []
     for name, rows in _with_states(db, cutoff).items():
@@ -41,7 +45,7 @@ def archive_history(
         changes.append(_archived(warehouse, name, rows.where(f"NOT {_LIVE}").select(columns)))
         states.append(rows.select(*labels(table_name=name), key, "state"))
     warehouse.commit(*changes, Replace(_STATES, union_all(states)))
-    return warehouse[_STATES]
+    return Warehouse(caller, warehouse.folder, warehouse.version)[_STATES]
 
 
 def _with_states(db: Database, cutoff: date) -> dict[str, DataFrame]:
@@ -58,14 +62,16 @@ def _with_states(db: Database, cutoff: date) -> dict[str, DataFrame]:
         _aged(lookup(db[name], old_slots, "schedule_id"), F.col("old"))
         for name in ("schedule_client", "training_session")
     )
-    sessions = stage(sessions)
+    sessions = _staged_by(sessions, "old")
+    current_sessions = sessions.where("NOT old").drop("old").withColumn("state", F.lit("current"))
 
-    current = sessions.where("NOT old"), payments.where("NOT old")
-    packages = _held_by(packages, "package_id", *current)
+    packages = _held_by(packages, "package_id", current_sessions, payments.where("NOT old"))
     payments = _held_by(payments, "package_id", packages.where(_LIVE))
-    sessions = _held_by(sessions, "package_id", packages.where(_LIVE))
+    old_sessions = _held_by(sessions.where("old"), "package_id", packages.where(_LIVE))
+    sessions = union_all([current_sessions, old_sessions])
     bookings = _held_by(bookings, "slot_id", sessions.where(_LIVE))
-    slots = _held_by(slots, "schedule_id", sessions.where(_LIVE), bookings.where(_LIVE))
+    # Whatever refers to an old slot is old itself, so current rows hold no slot.
+    slots = _held_by(slots, "schedule_id", sessions.where(_HELD), bookings.where(_HELD))
     return {
         "schedule_trainer": slots,
         "schedule_client": bookings,
@@ -76,7 +82,8 @@ def _with_states(db: Database, cutoff: date) -> dict[str, DataFrame]:
 
 
 def _aged(rows: DataFrame, old: Column) -> DataFrame:
-    return rows.withColumn("old", F.coalesce(old, F.lit(False)))
+    # Unlike a `coalesce`, this lets a filter for old rows reach the files and skip recent ones.
+    return rows.withColumn("old", old & old.isNotNull())
 
 
 def _held_by(rows: DataFrame, column: str, *live: DataFrame) -> DataFrame:
@@ -84,7 +91,17 @@ def _held_by(rows: DataFrame, column: str, *live: DataFrame) -> DataFrame:
     holding = union_all(part.select(column) for part in live).distinct()
     state = F.when(~F.col("old"), "current").when(F.col("held"), "held").otherwise("archived")
     marked = lookup(rows, holding.withColumn("held", F.lit(True)), column)
-    return stage(marked.withColumn("state", state).drop("held", "old"))
+    return _staged_by(marked.withColumn("state", state).drop("held", "old"), "state")
+
+
+def _staged_by(rows: DataFrame, column: str) -> DataFrame:
+    """Stage the rows in a folder per value of the column, so that each step reads only its own.
+
+    Tables given as DataFrames belong to the caller's session. If that would have to sort them for
+    this, they are staged in one piece.
+    """
+    apart = writes_unsorted(rows.sparkSession, _NUMBER_OF_STATES)
+    return stage(rows, partition_by=column if apart else None)
 
 
 def _archived(warehouse: Warehouse, name: str, rows: DataFrame) -> Append:

@@ -20,6 +20,8 @@ BLOCK_ROWS = "spark.coachlake.blockRows"
 _CONCURRENT_ACTIONS = 8
 _ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_OWN_CLASSES = "spark.sql.artifact.isolation.enabled"
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -29,7 +31,7 @@ _RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs of many steps compile the same code again and again unless it is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
+    _OWN_CLASSES: "false",
 }
 
 
@@ -45,15 +47,39 @@ def with_measured_broadcasts(spark: SparkSession) -> SparkSession:
     Regular rows compress so well that millions pass for a small table, and the driver has to unpack
     whatever is broadcast. The given session stays as it is.
     """
-    copy = spark.newSession()
-    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(key, value)
+    copy = _copy_of(spark)
     limit = spark.conf.get(_MEASURED_BROADCAST, None) or spark.conf.get(_ESTIMATED_BROADCAST)
     copy.conf.set(_MEASURED_BROADCAST, limit)
     copy.conf.set(_ESTIMATED_BROADCAST, "-1")
     return copy
 
 
+def with_unsorted_writes(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session in which a task writes up to so many partition folders side by side.
+
+    Otherwise a task holds all its rows in order to sort them by folder. The given session stays as
+    it is.
+    """
+    copy = _copy_of(spark)
+    # Spark falls back to sorting as soon as the limit is reached.
+    copy.conf.set(_OPEN_FILES, partitions + 1)
+    # With classes of its own, each copy would compile all generated code again.
+    copy.conf.set(_OWN_CLASSES, "false")
+    return copy
+
+
+def writes_unsorted(spark: SparkSession, partitions: int) -> bool:
+    """Whether a task can write so many partition folders without sorting its rows."""
+    return int(spark.conf.get(_OPEN_FILES)) > partitions
+
+
+def _copy_of(spark: SparkSession) -> SparkSession:
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of a chain of dependent decisions that one task settles in one pass."""
     return int(spark.conf.get(TASK_ROWS, "100000"))

@@ -232,3 +232,31 @@ def test_archiving_holds_what_live_rows_need_and_repeats_nothing(spark, database
     for name in expected:
         both = rows(warehouse[name]) + rows(warehouse[f"{name}_archive"])
         assert in_order(both) == sorted_rows(stored[name])
+
+
+@pytest.mark.parametrize("as_frames", [False, True])
+def test_archiving_with_repeated_and_missing_keys(spark, database, target, as_frames):
+    source = database(
+        schedule_trainer=[slot(1, OLD), slot(1, "2025-01-01"), slot(2, OLD), slot(None, OLD)],
+        schedule_client=[(1, 1), (2, 2), (2, 2), (None, 2), (3, None)],
+        training_session=[session(1, 2, None, None), session(2, 1, 1, None), session(2, 1, 1, 9)],
+    )
+    given = dict(open_database(spark, source)) if as_frames else source
+    assert sorted_rows(archive_history(spark, given, target)) == [
+        ("schedule_client", 1, "archived"),
+        ("schedule_client", 2, "held"),
+        ("schedule_client", 2, "held"),
+        ("schedule_client", 3, "current"),
+        ("schedule_client", None, "archived"),
+        ("schedule_trainer", 1, "archived"),
+        ("schedule_trainer", 1, "current"),
+        ("schedule_trainer", 2, "held"),
+        ("schedule_trainer", None, "archived"),
+        ("training_session", 1, "current"),
+        ("training_session", 2, "archived"),
+        ("training_session", 2, "archived"),
+    ]
+    warehouse = Warehouse(spark, target)
+    assert rows(warehouse["training_session"], "session_id") == [(1,)]
+    assert rows(warehouse["training_session_archive"], "session_id") == [(2,), (2,)]
+    assert warehouse["payment"].isEmpty() and warehouse["payment_archive"].isEmpty()

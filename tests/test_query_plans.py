@@ -172,3 +172,15 @@ def test_drawing_payments_matches_packages_with_their_owners_once(spark, databas
     assert rows(payments, "client_phone", "package_id", "discount_id") == [("a", 1, 7)]
     joining = [set(frame.columns) for frame in frames if "LeftSemi" in plan_of(frame)]
     assert joining == [{"package_id", "client_phone"}]
+
+
+def test_archiving_reads_only_the_states_that_each_step_needs(spark, business):
+    before = spark.conf.getAll
+    with written_frames() as frames:
+        states = JOBS["archive_history"](spark, business)
+    plans = "".join(map(plan_of, frames))
+    assert re.search(r"PushedFilters: .*LessThan\(day,2025-01-01\)", plans)
+    assert not re.search(r"PushedFilters: .*\((state|old)\b", plans)
+    pruned = re.findall(r"PartitionFilters: .*, \(state#\d+ = (\w+)\)", plans)
+    assert sorted(pruned) == ["archived"] * 5 + ["held"] * 2
+    assert states.sparkSession is spark and spark.conf.getAll == before
