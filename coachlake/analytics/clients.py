client_timeline: reread only the busiest clients

Symptom: Numbering the timelines read all staged records four times, though two of those passes need only the few clients who exceed a block.
Evidence: Exporting 4,796,011 events read 36,324,454 rows, of which 19,184,044 were those four passes.
Fix: The records are staged without their sort keys and counted by client. The sample and the carries then name the large clients in a filter that lets Parquet skip the others. Other callers of ordered can ask for this with clustered=True.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 739 s, shuffle 2.59 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.55 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 2873 -> 2813 s, shuffle 20.19 -> 20.43 GB, spill 0.00 -> 0.00 GB, read 16.85 -> 11.15 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 474 -> 470 MB; with hot keys, at 1 GB of input CPU 709 -> 710 s, shuffle 2.51 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -52,9 +52,11 @@ def client_timeline(spark: SparkSession, source: Source, target: Target = None)
         ]
     )
     regulars = HotKeys(db["schedule_client"], "client_phone")
-    records = regulars.lookup(records, clients(db), by="record_id", how="semi")
+    # Unless the clients are few enough to be broadcast, this join leaves the rows sorted by phone.
+    records = stage(regulars.lookup(records, clients(db), by="record_id", how="semi"))
+    order = [*nulls_last("event_at"), "kind", "record_id"]
     timelines = (
-        ordered(records, ["client_phone"], [*nulls_last("event_at"), "kind", "record_id"])
+        ordered(records, ["client_phone"], order, reread=True, clustered=True)
         .scan(event_no=position())
         .rows.select("client_phone", "event_no", "kind", "record_id", "event_at")
     )

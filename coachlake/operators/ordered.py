@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coachlake.functions.columns import ColumnLike, column, or_zero
@@ -147,6 +147,7 @@ class Ordered:
     _blocks: DataFrame
     _group: list[str]
     _order: list[str]
+    _may_be_cut: Column
     _has_cuts: bool
     _sort: bool
     _shuffled: bool = False
@@ -192,7 +193,7 @@ class Ordered:
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         place = F.struct(*self._order)
         summaries = (
-            self._blocks.where("_is_cut")
+            self._blocks.where(self._may_be_cut & F.col("_is_cut"))
             .groupBy(*self._partition)
             .agg(*(measure.summary(place).alias(name) for name, measure in measures.items()))
         )
@@ -212,25 +213,31 @@ def ordered(
     *,
     sort: bool = False,
     reread: bool = False,
+    clustered: bool = False,
 ) -> Ordered:
     """Group rows `by` some values and put each group in ascending `order`, nulls first.
 
     The order should end in a unique column, as tied rows cannot be cut apart. With `sort`, the
     result is sorted by group and order, within the same single shuffle. The input is staged because
     it is read several times, unless `reread` says that it is a plain scan anyway.
+
+    `clustered` says that `by` is one column, and that its equal values mostly lie together. The
+    groups are then counted first, so that the sample and the carries can skip all the small ones.
     """
     keys = [*(by or [F.lit(0)]), *order]
     names = [key if isinstance(key, str) else f"{_COMPUTED}{i}" for i, key in enumerate(keys)]
     group, place = names[: -len(order)], names[-len(order) :]
     rows = rows.withColumns(dict(zip(names, map(column, keys))))
     rows = rows if reread and by else stage(rows)
-    sampled = _sampled_cuts(rows.select(*group, F.struct(*place).alias("_cut")), group)
+    may_be_cut, size = _large_groups(rows, *group) if clustered else (F.lit(True), rows.count())
+    places = rows.where(may_be_cut).select(*group, F.struct(*place).alias("_cut"))
+    sampled = _sampled_cuts(places, group, size)
     cuts = sampled.toArrow()
     if cuts:
         listed = F.broadcast(rows.sparkSession.createDataFrame(cuts, sampled.schema))
         rows = lookup(rows, listed, group, match_nulls=True)
         rows = _in_blocks(rows, F.struct(*place), most_cuts=max(map(len, cuts["_cuts"])))
-    return Ordered(rows, group, place, bool(cuts), sort)
+    return Ordered(rows, group, place, may_be_cut, bool(cuts), sort)
 
 
 def _in_blocks(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
@@ -244,15 +251,37 @@ def _in_blocks(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
     return rows.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
 
 
-def _sampled_cuts(keys: DataFrame, group: list[str]) -> DataFrame:
+def _block_count(spark: SparkSession) -> int:
+    return min(parallelism(spark) * _BLOCKS_PER_TASK, _MAX_BLOCKS)
+
+
+def _large_groups(rows: DataFrame, key: str) -> tuple[Column, int]:
+    """A filter for the groups that exceed a block and, if there are any, the number of all rows.
+
+    There are fewer such groups than blocks. Naming them lets a file reader skip the others.
+    """
+    spark = rows.sparkSession
+    sizes = rows.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("size"))
+    per_block = F.greatest(F.lit(block_rows(spark)), F.col("total") / _block_count(spark))
+    large = (
+        sizes.withColumn("total", sizes.agg(F.sum("size")).scalar())
+        .where(F.col("size") > per_block)
+        .collect()
+    )
+    values = [group.key for group in large]
+    is_large = F.col(key).isin(values) | (F.isnull(key) & F.lit(None in values))
+    return is_large, large[0].total if large else 0
+
+
+def _sampled_cuts(keys: DataFrame, group: list[str], size: int) -> DataFrame:
     """The groups that exceed a block, each with the places at which to cut it.
 
-    The sampling rate yields about one cut per block, whatever the size of the input. Any choice of
+    The sampling rate yields about one cut per block, whatever the input's `size`. Any choice of
     cuts gives the same result, so twice that is a hard bound on what is collected and broadcast.
     """
     spark = keys.sparkSession
-    blocks = min(parallelism(spark) * _BLOCKS_PER_TASK, _MAX_BLOCKS)
-    per_block = max(block_rows(spark), keys.count() // blocks)
+    blocks = _block_count(spark)
+    per_block = max(block_rows(spark), size // blocks)
     stride = min(_SAMPLES_PER_BLOCK, per_block)
     return (
         keys.sample(stride / per_block, seed=0)

@@ -66,11 +66,23 @@ def test_every_measure_matches_a_loop(spark, either_path):
     assert rows(scanned.drop("key", "time", "value")) == expected
 
 
-def test_a_group_with_all_rows_is_spread_over_the_tasks(spark, as_if_large):
+def test_counting_the_groups_first_changes_no_result(spark, either_path):
+    def scanned(**options):
+        groups = ordered(frame(spark, events(600, seed=4)), ["key"], ["time", "id"], **options)
+        return sorted_rows(groups.scan(n=position()).scan(sum=running_sum("n")).rows)
+
+    assert scanned(clustered=True) == scanned()
+
+
+@pytest.mark.parametrize(
+    "key, clustered", [("'hot'", False), ("'hot'", True), ("string(NULL)", True)]
+)
+def test_a_group_with_all_rows_is_spread_over_the_tasks(spark, as_if_large, key, clustered):
     wide = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, wide):
-        one_group = spark.range(200_000).selectExpr("'hot' AS key", "0 AS time", "id")
-        numbered = ordered(one_group, ["key"], ["time", "id"]).scan(n=position()).rows
+        one_group = spark.range(200_000).selectExpr(f"{key} AS key", "0 AS time", "id")
+        groups = ordered(one_group, ["key"], ["time", "id"], clustered=clustered)
+        numbered = groups.scan(n=position()).rows
         tasks = numbered.groupBy(F.spark_partition_id()).agg(
             F.count("*").alias("size"), F.expr("count_if(n <> id + 1) AS wrong")
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coachlake.catalog import jobs
 from coachlake.quality.stored import refuse
 from coachlake.session import parallelism, shared_folder
-from tests.support import request, rows, settings
+from tests.support import assert_matches_definition, request, rows, settings
 
 JOBS = {name: job for name, job in jobs().items() if name != "score_cancellations"}
 WRITING = [name for name, job in JOBS.items() if "target" in inspect.signature(job).parameters]
@@ -184,3 +184,21 @@ def test_archiving_reads_only_the_states_that_each_step_needs(spark, business):
     pruned = re.findall(r"PartitionFilters: .*, \(state#\d+ = (\w+)\)", plans)
     assert sorted(pruned) == ["archived"] * 5 + ["held"] * 2
     assert states.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_a_timeline_reads_only_its_busy_clients_a_second_time(spark, database, as_if_large):
+    phones = ["busy"] * 30 + ["calm", "unknown", None]
+    source = database(
+        client_profile=[("busy",), ("calm",), ("calm",), ("idle",), (None,)],
+        schedule_trainer=[(1, 1, "2025-01-01", "2025-01-01 09:00:00")] * 2,
+        schedule_client=[(n, n % 3 or None, phone) for n, phone in enumerate(phones)],
+        training_session=[(1, 1, 1), (1, 1, 1), (2, 30, None), (3, None, 1), (None, 2, 9)],
+        payment=[(7, phone) for phone in phones],
+        review=[("busy",), ("calm",)],
+    )
+    with written_frames() as frames:
+        timelines = JOBS["client_timeline"](spark, source)
+    assert_matches_definition(timelines, "client_timeline", source)
+    staged, exported = frames
+    assert staged.columns == ["client_phone", "kind", "record_id", "event_at"]
+    assert re.search(r"PushedFilters: .*EqualTo\(client_phone,busy\)", plan_of(exported))
